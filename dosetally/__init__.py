@@ -1,3 +1 @@
 """Spark jobs that load, check, rank and monitor the dose records of a vaccination campaign."""
-
-__version__ = "0.1.0"

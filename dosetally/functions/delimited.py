@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dosetally.functions import ColumnOrName, as_column
 
 SEPARATOR = ";"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on any input.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -58,6 +58,13 @@ def field_count(col: ColumnOrName) -> Column:
     return F.size(_raw_fields(as_column(col)))
 
 
+def has_closed_fields(col: ColumnOrName, count: ColumnOrName) -> Column:
+    """Whether a record has exactly ``count`` fields and no open quote, in one pass that copies nothing."""
+    last_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^;]*+\z'
+    pattern = F.concat(F.lit(f"^(?:{_FIELD};){{"), as_column(count) - 1, F.lit(f"}}+{last_field}"))
+    return F.regexp_instr(col, pattern) > 0
+
+
 def ends_inside_quotes(col: ColumnOrName) -> Column:
     """Whether the text stops before its last field's closing quote."""
     return as_column(col).rlike(rf'^(?:{_FIELD};)*+"{_QUOTED_TEXT}\z')

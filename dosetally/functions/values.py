@@ -1,4 +1,6 @@
-"""Strict conversions of text to dates and numbers. Bad input gives null, never an error."""
+"""Dates, numbers and classes. Conversions from text are strict: bad input gives null, never an error."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def parse_age(col: ColumnOrName) -> Column:
 def age_band(col: ColumnOrName) -> Column:
     """The band of an age given as text, or ``unknown``."""
     age = parse_age(col)
-    return F.coalesce(*[F.when(age <= oldest, band) for band, oldest in AGE_BANDS.items()], F.lit(UNKNOWN))
+    return first_match({band: age <= oldest for band, oldest in AGE_BANDS.items()} | {UNKNOWN: F.lit(True)})
 
 
 def dose_step(col: ColumnOrName) -> Column:
@@ -59,3 +61,13 @@ def is_finite(col: ColumnOrName) -> Column:
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if ``whole`` is zero."""
     return F.try_divide(as_column(part) * 100.0, whole)
+
+
+def sum_if(condition: Column, col: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``col`` over the rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, as_column(col)).otherwise(0))
+
+
+def first_match(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds; null if none does."""
+    return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

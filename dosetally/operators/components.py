@@ -12,9 +12,9 @@ def with_component(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of node values; direction, repeats and links of a node to itself do not
     matter. A component is named after one of its nodes, and an unlinked node after itself.
 
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks any graph by a
-    constant share, so even a long chain needs only a logarithmic number of passes, each smaller than the
-    last (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into the one with the lowest hash within two links of it. That shrinks any
+    graph by a constant share, so even a long chain needs only a logarithmic number of passes, each smaller
+    than the last (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     edges = _simplify(links.toDF("a", "b"))
     passes = []
@@ -38,10 +38,13 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, target)``: the one with the lowest hash among each node and its neighbours."""
+    """``(node, target)``: the node with the lowest hash within two links of each node."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return checkpoint_as_table(offers.groupBy("node").agg(F.min("offer")["node"].alias("target")))
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    arcs = edges.select(F.inline(directions), F.least(*ends).alias("lower_end"))
+    within_one = arcs.groupBy("b").agg(F.min("lower_end").alias("lowest"))
+    within_two = arcs.join(within_one, "b").groupBy("a").agg(F.min("lowest")["node"])
+    return checkpoint_as_table(within_two.toDF("node", "target"))
 
 
 def _follow(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -9,14 +9,18 @@ BROADCAST_LIMIT_SETTING = "spark.dosetally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 _HASH_ENTRY_BYTES = 48
+_MAX_EXPANSION = 256
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and tell whether a copy on every executor stays within the session's limit.
+    """Tell whether a copy of ``df`` on every executor stays within the session's limit.
 
-    This runs ``df``, so pass a stored table or a checkpoint.
+    A table whose files are hundreds of times smaller than the limit fits. Any other is measured, which
+    runs it, so pass a stored table or a checkpoint.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _MAX_EXPANSION <= limit:
+        return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

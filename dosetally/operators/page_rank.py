@@ -17,7 +17,7 @@ _STEPS = 8
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS + 1)]
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(node, score)`` for the distinct ``nodes(node)`` and their ``edges(source, target, weight)``.
 
     The scores add up to 1, each within a relative error of twice ``tolerance``. After every few steps the
@@ -48,12 +48,11 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
 
 def _spread(state: DataFrame, transitions: DataFrame, residual: str, name: str) -> DataFrame:
     """Add ``A`` times a residual. A node's other columns travel on its edge to itself, saving a join."""
-    stays = F.col("node") == F.col("target")
-    carried = [F.max(F.when(stays, F.col(kept))).alias(kept) for kept in state.columns[1:]]
+    carried = [f"max(if(node = target, {kept}, null)) AS {kept}" for kept in state.columns[1:]]
     return (
-        state.join(transitions, "node")
+        transitions.join(state.hint("shuffle_hash"), "node")
         .groupBy("target")
-        .agg(*carried, F.sum(F.col(residual) * F.col("share")).alias(name))
+        .agg(*map(F.expr, carried), F.expr(f"sum({residual} * share) AS {name}"))
         .withColumnRenamed("target", "node")
     )
 
@@ -89,4 +88,4 @@ def _least_squares_blend(history: DataFrame) -> np.ndarray:
 
 
 def _weighted_sum(weights: np.ndarray) -> Column:
-    return sum(F.col(residual) * float(weight) for residual, weight in zip(_RESIDUALS, weights))
+    return F.expr(" + ".join(f"{residual} * {weight:.17e}" for residual, weight in zip(_RESIDUALS, weights)))

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.functions.values import is_finite
@@ -23,24 +23,26 @@ def stage_rows(df: DataFrame, stages: Sequence[str]) -> DataFrame:
     return df.unpivot([name for name in df.columns if name not in stages], list(stages), "stage", "seconds")
 
 
-def stage_matrix(
-    df: DataFrame, engine: str, stages: Sequence[str], engines: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per stage, and per value of ``by``, with a column of seconds for each of ``engines``."""
-    cells = [F.sum(F.when(F.col(engine) == name, F.col("seconds"))).alias(name) for name in engines]
-    return stage_rows(df, stages).groupBy(*by, "stage").agg(*cells)
+def stage_matrix(df: DataFrame, engine: str, stages: Sequence[str], engines: Sequence[str]) -> DataFrame:
+    """One row per stage, with a column of summed seconds for each of ``engines``."""
+    cells = [F.sum(seconds_of(engine, name)).alias(name) for name in engines]
+    return stage_rows(df, stages).groupBy("stage").agg(*cells)
 
 
-def stage_winner(
-    df: DataFrame, engine: str, stages: Sequence[str], tie_break: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each stage's fastest engine and its seconds, as ``winner`` and ``winner_s``, per value of ``by``.
+def stage_winner(df: DataFrame, engine: str, stages: Sequence[str], tie_break: str) -> DataFrame:
+    """One row per stage, with its :func:`fastest` entry."""
+    return stage_rows(df, stages).groupBy("stage").agg(*fastest(engine, tie_break))
+
+
+def seconds_of(engine: str, name: str) -> Column:
+    """The seconds of :func:`stage_rows` where the ``engine`` column holds ``name``, and null elsewhere."""
+    return F.when(F.col(engine) == name, F.col("seconds"))
+
+
+def fastest(engine: str, tie_break: str) -> list[Column]:
+    """Aggregates over :func:`stage_rows`: the fastest engine and its seconds, as ``winner`` and ``winner_s``.
 
     A tie goes to the smaller ``tie_break``, then to the smaller name.
     """
-    best = F.min(F.struct("seconds", F.col(tie_break).alias("tie_break"), F.col(engine).alias("engine")))
-    return (
-        stage_rows(df, stages)
-        .groupBy(*by, "stage")
-        .agg(best["engine"].alias("winner"), best["seconds"].alias("winner_s"))
-    )
+    winner = F.min_by(engine, F.struct("seconds", tie_break, engine))
+    return [winner.alias("winner"), F.min("seconds").alias("winner_s")]

@@ -46,7 +46,9 @@ def busiest_facilities(doses: DataFrame, n: int = FACILITIES_SHOWN) -> DataFrame
     keys = [upper_key("local_uf").alias("state"), F.col("local_codigo").alias("facility"), "local_nome"]
     names = group_count(drop_empty(doses, ["local_uf", "local_codigo"]), keys)
     usual_name = F.min_by("local_nome", F.when(is_filled("local_nome"), F.struct(-F.col("count"), "local_nome")))
-    facilities = names.groupBy("state", "facility").agg(usual_name.alias("facility_name"), F.sum("count").alias("doses"))
+    facilities = names.groupBy("state", "facility").agg(
+        usual_name.alias("facility_name"), F.sum("count").alias("doses")
+    )
 
     national = number_rows(facilities, ["-doses", "state", "facility"], "national_position")
     ranks = national.groupBy("doses").agg(F.min("national_position").alias("national_rank"))
@@ -58,20 +60,23 @@ def busiest_facilities(doses: DataFrame, n: int = FACILITIES_SHOWN) -> DataFrame
 
 
 def vaccine_lot_trace(doses: DataFrame) -> DataFrame:
-    """The doses, patients, facilities, states and days that each lot reached, as a recall would need."""
-    lots = doses.withColumns(
-        {"vaccine_code": filled_or("vacina_codigo", UNKNOWN_CODE), "lot": F.trim(upper_key("vacina_lote"))}
+    """The doses, patients, facilities, states and days that each lot reached, as a recall would need.
+
+    Patients are counted on their own. Everything else comes from the far fewer rows per lot and facility.
+    """
+    lot = {"vaccine_code": filled_or("vacina_codigo", UNKNOWN_CODE), "lot": F.trim(upper_key("vacina_lote"))}
+    records = drop_empty(doses.withColumns(lot | {"day": parse_date("vacina_data")}), ["lot"])
+    patients = records.groupBy(*lot).agg(F.count_distinct(empty_to_null("paciente_id")).alias("patients"))
+    sites = records.groupBy(*lot, "local_codigo", "local_uf").agg(
+        F.count("*").alias("doses"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
-    day = parse_date("vacina_data")
-    return (
-        drop_empty(lots, ["lot"])
-        .groupBy("vaccine_code", "lot")
-        .agg(
-            F.count("*").alias("doses"),
-            F.count_distinct(empty_to_null("paciente_id")).alias("patients"),
-            F.count_distinct(empty_to_null("local_codigo")).alias("facilities"),
-            F.sort_array(F.collect_set(upper_key(empty_to_null("local_uf")))).alias("states"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    reach = sites.groupBy(*lot).agg(
+        F.sum("doses").alias("doses"),
+        F.count_distinct(empty_to_null("local_codigo")).alias("facilities"),
+        F.sort_array(F.collect_set(upper_key(empty_to_null("local_uf")))).alias("states"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    return reach.join(patients, list(lot)).select(
+        *lot, "doses", "patients", "facilities", "states", "first_day", "last_day"
     )

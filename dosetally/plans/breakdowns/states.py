@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dosetally.campaign import BOOSTER, FIRST_DOSE, SECOND_DOSE, SINGLE_DOSE, UNKNOWN
 from dosetally.functions.text import trim_white_space
-from dosetally.functions.values import age_band, percent
+from dosetally.functions.values import age_band, first_match, percent, sum_if
 from dosetally.operators.aggregates import group_collect, group_count, group_sum, share_of_group, share_of_total
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.ranking import TOP_N, rank_in_group, top_n_with_ties
@@ -43,10 +43,10 @@ def dose_type_matrix(doses: DataFrame) -> DataFrame:
         "boosters": dose.endswith(BOOSTER),
         "other_doses": F.lit(True),
     }
-    cells = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in kinds]
+    cells = [sum_if(F.col("kind") == kind, "count").alias(kind) for kind in kinds]
     return (
         dose_counts(doses, dose="vacina_dose")
-        .withColumn("kind", F.coalesce(*[F.when(applies, kind) for kind, applies in kinds.items()]))
+        .withColumn("kind", first_match(kinds))
         .groupBy(*PAIR)
         .agg(*cells, F.sum("count").alias("total"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dosetally.campaign import ON_TIME_DAYS
 from dosetally.functions.text import upper_key
-from dosetally.functions.values import parse_date, utc_date
+from dosetally.functions.values import parse_date, sum_if, utc_date
 from dosetally.operators.aggregates import group_count, share_of_group
 from dosetally.operators.columns import project_columns
 from dosetally.operators.filters import drop_empty, drop_nulls
@@ -52,13 +52,14 @@ def reporting_delay_by_municipality(doses: DataFrame) -> DataFrame:
         delay=F.datediff(utc_date("received_at"), parse_date("vacina_data")),
     )
     delay = F.col("delay")
-    histogram = group_count(delays.where(delay.isNotNull()), ["municipality_code", F.when(delay >= 0, delay).alias("delay")])
+    null_if_future = F.when(delay >= 0, delay).alias("delay")
+    histogram = group_count(delays.where(delay.isNotNull()), ["municipality_code", null_if_future])
     classes = {"records": delay.isNotNull(), "future_records": delay.isNull(), "late_records": delay > ON_TIME_DAYS}
     return (
         cumulate(histogram, ["municipality_code"], "delay")
         .groupBy("municipality_code")
         .agg(
-            *[F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in classes.items()],
+            *[sum_if(applies, "count").alias(name) for name, applies in classes.items()],
             histogram_percentile("delay", 50).alias("median_days"),
             histogram_percentile("delay", 90).alias("p90_days"),
             F.max(delay).alias("max_days"),

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.campaign import ROLE_KEYWORDS
-from dosetally.functions.delimited import ends_inside_quotes, field_count, is_blank_line, split_fields
+from dosetally.functions.delimited import (
+    ends_inside_quotes,
+    field_count,
+    has_closed_fields,
+    is_blank_line,
+    split_fields,
+)
 from dosetally.functions.text import is_filled
 from dosetally.operators.joins import lookup_join
-from dosetally.operators.layout import materialized
 from dosetally.plans.exports.headers import bound_position, keyword_matches
 from dosetally.sources.archive import archived_headers
 from dosetally.sources.sinks import publish_table
@@ -60,19 +65,20 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``headers`` is a stored result of :func:`archived_headers`. Files that it leaves out are skipped.
     """
     widths = headers.select("file_name", "header_line_no", "header_text", field_count("header_text").alias("width"))
-    text, fields = F.col("line_text"), F.col("field_count")
+    text, width = F.col("line_text"), F.col("width")
     reason = (
         F.when(is_blank_line(text), "blank")
         .when(text == F.col("header_text"), "repeated_header")
+        .when(has_closed_fields(text, width), None)
         .when(ends_inside_quotes(text), "open_quote")
-        .when(fields < F.col("width"), "too_few_fields")
-        .when(fields > F.col("width"), "too_many_fields")
+        .when(field_count(text) < width, "too_few_fields")
+        .otherwise("too_many_fields")
     )
+    fields = F.when(is_blank_line(text), 0).otherwise(field_count(text))
     return (
         lookup_join(lines.select(*_LINE_COLUMNS), widths, "file_name")
         .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("field_count", F.when(is_blank_line(text), 0).otherwise(field_count(text)))
-        .select("file_name", "line_no", reason.alias("reason"), "field_count", "line_text")
+        .select("file_name", "line_no", reason.alias("reason"), fields.alias("field_count"), "line_text")
     )
 
 
@@ -82,10 +88,9 @@ def export_line_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     Fails if headers, accepted and quarantined lines do not add up to the input.
     """
     headers = checkpoint(archived_headers(lines))
-    with materialized(check_lines(lines, headers)) as checked:
-        sound = F.col("reason").isNull()
-        accepted = publish_table(checked.where(sound).select(*_LINE_COLUMNS), f"{folder}/accepted_lines")
-        quarantined = publish_table(checked.where(~sound), f"{folder}/quarantined_lines")
+    checked, sound = check_lines(lines, headers), F.col("reason").isNull()
+    accepted = publish_table(checked.where(sound).select(*_LINE_COLUMNS), f"{folder}/accepted_lines")
+    quarantined = publish_table(checked.where(~sound), f"{folder}/quarantined_lines")
 
     total, parts = lines.count(), (headers.count(), accepted.count(), quarantined.count())
     balance = "{} lines: {} headers, {} accepted, {} quarantined".format(total, *parts)

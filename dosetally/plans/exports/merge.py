@@ -21,7 +21,10 @@ from dosetally.workspace import checkpoint, checkpoint_as_table
 
 log = logging.getLogger(__name__)
 
+# Lines that are told by their first characters, without being split: the header in any case and quoting,
+# and a record whose first field, the document id, is empty.
 _STANDARD_HEADER = f"(?i)^{BYTE_ORDER_MARK}?" + ";".join(f'(?:{name}|"{name}")' for name in EXPORT_COLUMNS) + r"\z"
+_NO_DOCUMENT_ID = '^(?:"")?;'
 
 
 def current_doses(spark: SparkSession, folder: str) -> StoredTable:
@@ -69,7 +72,7 @@ def _incoming_records(lines: DataFrame, folder: str) -> DataFrame:
 
     values = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(EXPORT_COLUMNS)]
     records = (
-        checked.where(F.col("reason").isNull() & ~F.col("line_text").rlike('^(?:"")?;'))
+        checked.where(F.col("reason").isNull() & ~F.col("line_text").rlike(_NO_DOCUMENT_ID))
         .withColumn("fields", split_fields("line_text"))
         .select("file_name", "line_no", *values)
     )

@@ -64,7 +64,8 @@ def _with_predictors(series: DataFrame) -> DataFrame:
     share = F.zeroifnull(F.try_divide(F.sum("actual").over(recent), F.sum("national").over(recent)))
     own = {f"own_{lag}": F.lag("actual", lag, 0).over(by_week).cast("double") for lag in (1, 2)}
     national = {f"national_{lag}": share * F.lag("national", lag, 0).over(by_week) for lag in (1, 2)}
-    return series.withColumn("national", F.sum("actual").over(Window.partitionBy("week_no"))).withColumns(own | national)
+    with_nation = series.withColumn("national", F.sum("actual").over(Window.partitionBy("week_no")))
+    return with_nation.withColumns(own | national)
 
 
 def _fit_each_week(series: DataFrame, weeks: int) -> np.ndarray:

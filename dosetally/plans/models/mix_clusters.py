@@ -84,6 +84,6 @@ def _looseness(model: KMeansModel) -> tuple[int, float]:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but reads one from JSON without leaving the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType([StructField("vector", VectorUDT())]))["vector"]

@@ -39,17 +39,13 @@ def no_return_risk_model(doses: DataFrame) -> DataFrame:
     ``no_return`` tells whether no further dose followed within 180 days, and is null while those days are
     not over. Patients with a known outcome train the model unless they are held out.
     """
-    features = _features()
-    patients = checkpoint(_outcomes(doses).withColumns(features).select("paciente_id", "held_out", "no_return", *features))
-    examples = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14).transform(
-        patients.withColumn("label", F.col("no_return").cast("double"))
-    )
+    outcome, features = ["paciente_id", "held_out", "no_return"], _features()
+    patients = checkpoint(_outcomes(doses).withColumns(features).select(*outcome, *features))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
+    examples = hasher.transform(patients.withColumn("label", F.col("no_return").cast("double")))
+
     known = F.col("no_return").isNotNull()
-    scored = checkpoint(
-        _with_risk(examples, examples.where(known & ~F.col("held_out"))).select(
-            "paciente_id", "held_out", "no_return", "risk"
-        )
-    )
+    scored = checkpoint(_with_risk(examples, examples.where(known & ~F.col("held_out"))).select(*outcome, "risk"))
     log.info("Held-out area under the ROC curve: %s", area_under_roc(scored.where(known & F.col("held_out"))))
     return scored
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from dosetally.campaign import UNKNOWN, UNKNOWN_CODE
 from dosetally.functions.text import filled_or, upper_key
-from dosetally.functions.values import percent
+from dosetally.functions.values import dose_step, percent
 from dosetally.operators.aggregates import group_count
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.quantiles import cumulate, histogram_median
 from dosetally.operators.ranking import TOP_N, top_n_exact
 from dosetally.plans.patients.visits import dated_doses, visit_order, visits
 
+MIN_DAYS_BETWEEN_DOSES = 14
+
 
 def municipal_coverage(doses: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Vaccinated residents per hundred inhabitants. A patient counts once, at their latest known home."""
@@ -96,3 +98,28 @@ def cohort_return_rates(doses: DataFrame, regions: DataFrame) -> DataFrame:
         )
         .withColumn("returned_pct", percent("returned", "patients"))
     )
+
+
+def dose_schedule_faults(doses: DataFrame, min_days: int = MIN_DAYS_BETWEEN_DOSES) -> DataFrame:
+    """Per facility state: its return visits, and how many of them break the vaccination schedule.
+
+    A visit is compared with the same patient's previous one. It can repeat that dose, go back to an
+    earlier one or skip one, and it can come fewer than ``min_days`` after it.
+    """
+    named = doses.where(dose_step("vacina_dose").isNotNull())
+    returns = visits(named, step=dose_step("vacina_dose"), state=upper_key(filled_or("local_uf", ""))).select(
+        "state",
+        (F.col("step") - F.lag("step").over(visit_order())).alias("advance"),
+        F.datediff("day", F.lag("day").over(visit_order())).alias("gap"),
+    )
+    advance, gap = F.col("advance"), F.col("gap")
+    faults = {"repeated": advance == 0, "backwards": advance < 0, "skipped": advance > 1, "too_soon": gap < min_days}
+    return (
+        returns.where(gap.isNotNull())
+        .groupBy("state")
+        .agg(
+            F.count("*").alias("return_visits"),
+            *[F.count_if(applies).alias(fault) for fault, applies in faults.items()],
+            percent(F.count_if((advance != 1) | (gap < min_days)), F.count("*")).alias("faulty_pct"),
+        )
+    )

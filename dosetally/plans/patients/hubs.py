@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosetally.functions.values import sum_if
 from dosetally.operators.aggregates import group_count
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.page_rank import page_rank
@@ -18,7 +19,7 @@ def facility_hub_scores(doses: DataFrame) -> DataFrame:
 
     is_move = F.col("source").isNotNull()
     facilities = routes.groupBy(F.col("target").alias("node")).agg(
-        F.sum(F.when(is_move, F.col("weight")).otherwise(0)).alias("moves_in")
+        sum_if(is_move, "weight").alias("moves_in")
     )
     scores = page_rank(facilities.select("node"), routes.where(is_move))
     return facilities.join(scores, "node").withColumnRenamed("node", "facility")

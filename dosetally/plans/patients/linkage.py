@@ -20,8 +20,7 @@ from dosetally.functions.text import is_filled, upper_key
 from dosetally.functions.values import dose_step, parse_date
 from dosetally.operators.components import with_component
 from dosetally.operators.filters import drop_empty, drop_nulls, null_tokens
-from dosetally.operators.joins import lookup_join
-from dosetally.plans.quality.duplicates import current_versions
+from dosetally.operators.joins import broadcast_if_small, lookup_join
 from dosetally.workspace import checkpoint, checkpoint_as_table
 
 _STEPS = sorted(set(DOSE_STEPS.values()))
@@ -35,15 +34,13 @@ def patient_record_linkage(doses: DataFrame) -> DataFrame:
     ``person_id`` is the smallest ``seq`` of the person's records. ``shared_id`` marks a patient id that
     serves several people, and ``personal_ids`` counts the unshared ids under which the person is known.
     """
-    records = checkpoint_as_table(_with_fragments(_identifying_values(doses)))
-    fragments = records.groupBy("fragment").agg(
-        F.min("seq").alias("first_seq"), F.bool_or("personal_id").alias("personal_id")
+    records = _with_fragments(_identifying_values(doses))
+    fragments = checkpoint_as_table(_summarise_fragments(records))
+    owners = lookup_join(fragments, checkpoint(_linked_people(fragments)), "first_seq").select(
+        "fragment",
+        F.coalesce("person_id", "first_seq").alias("person_id"),
+        F.coalesce("personal_ids", F.col("personal_id").cast("bigint")).alias("personal_ids"),
     )
-    members = checkpoint_as_table(with_component(fragments, "fragment", _links(current_versions(records))))
-    people = members.groupBy("component").agg(
-        F.min("first_seq").alias("person_id"), F.count_if("personal_id").alias("personal_ids")
-    )
-    owners = checkpoint_as_table(members.join(people, "component").select("fragment", "person_id", "personal_ids"))
     return records.join(owners, "fragment").select("seq", "paciente_id", "person_id", "shared_id", "personal_ids")
 
 
@@ -53,7 +50,6 @@ def _identifying_values(doses: DataFrame) -> DataFrame:
     values = doses.select(
         "seq",
         "document_id",
-        "received_at",
         "paciente_id",
         F.when(birth_date > PLACEHOLDER_DATE, birth_date).alias("birth_date"),
         F.when(sex.isin("F", "M"), sex).alias("sex"),
@@ -86,40 +82,54 @@ def _with_fragments(records: DataFrame) -> DataFrame:
     )
 
 
-def _links(doses: DataFrame) -> DataFrame:
-    """Link each fragment of a block that is one person to that block's first fragment."""
-    candidates = checkpoint_as_table(_histories(doses).join(_addresses(doses), "fragment"))
-    people = (
-        candidates.groupBy(*_BLOCK)
-        .agg(F.min("fragment").alias("first_fragment"), ((F.count("*") > 1) & _fit_one_history()).alias("linked"))
-        .where("linked")
-    )
-    return candidates.join(people, _BLOCK).select("fragment", "first_fragment")
-
-
-def _histories(doses: DataFrame) -> DataFrame:
-    """Per fragment: its traits and, for each step, whether it has that dose and on which day."""
-    step = F.col("step")
-    histories = doses.groupBy("fragment").agg(
+def _summarise_fragments(records: DataFrame) -> DataFrame:
+    """Per fragment: its traits, its first and latest address, and which doses it has on which days."""
+    step, home = F.col("step"), F.col("home")
+    address, known = F.struct(home, "postcode"), F.when(home.isNotNull(), F.col("seq"))
+    return records.groupBy("fragment", "personal_id").agg(
+        F.min("seq").alias("first_seq"),
         *[F.max(trait).alias(trait) for trait in _TRAITS],
+        F.min_by(address, known).alias("first_address"),
+        F.max_by(address, known).alias("last_address"),
         *[F.bool_or(step == number).alias(f"has_{number}") for number in _STEPS],
         *[F.min(F.when(step == number, F.col("day"))).alias(f"day_{number}") for number in _STEPS],
     )
-    has_dose = F.array_contains(F.array(*[f"has_{number}" for number in _STEPS]), True)
-    return drop_nulls(histories, ["birth_date", "sex"]).where(has_dose).fillna("", "ethnic_group")
 
 
-def _addresses(doses: DataFrame) -> DataFrame:
-    """Each home of a fragment, once with every postcode seen there and once with none."""
-    postcodes = F.explode(F.array(F.lit(""), "postcode")).alias("postcode")
-    return drop_nulls(doses.select("fragment", "home", postcodes), ["home", "postcode"]).distinct()
+def _linked_people(fragments: DataFrame) -> DataFrame:
+    """``(first_seq, person_id, personal_ids)`` for the fragments that are linked to another."""
+    candidates = _with_blocks(fragments)
+    whole_blocks = (
+        candidates.groupBy(*_BLOCK)
+        .agg(F.min("first_seq").alias("anchor"), ((F.count("*") > 1) & _fit_one_history()).alias("linked"))
+        .where("linked")
+    )
+    linked = candidates.join(broadcast_if_small(checkpoint(whole_blocks)), _BLOCK)
+    links = checkpoint_as_table(linked.select("first_seq", "anchor", "personal_id"))
+    members = checkpoint(with_component(links.drop("anchor").distinct(), "first_seq", links.drop("personal_id")))
+    people = members.groupBy("component").agg(
+        F.min("first_seq").alias("person_id"), F.count_if("personal_id").alias("personal_ids")
+    )
+    return members.join(people, "component").select("first_seq", "person_id", "personal_ids")
+
+
+def _with_blocks(fragments: DataFrame) -> DataFrame:
+    """One row per fragment and block: each of its addresses, with the postcode and without."""
+    places = [
+        F.col(address).withField("postcode", postcode)
+        for address in ("first_address", "last_address")
+        for postcode in (F.col(f"{address}.postcode"), F.lit(""))
+    ]
+    has_dose = F.array_contains(F.array(*[f"has_{number}" for number in _STEPS]), True)
+    placed = fragments.where(has_dose).select("*", F.inline(F.array_distinct(F.array(*places))))
+    return drop_nulls(placed.fillna("", "ethnic_group"), _BLOCK)
 
 
 def _fit_one_history() -> Column:
-    """Aggregate over a block of :func:`_histories`."""
+    """Aggregate over the fragments of a block."""
     fits = F.lit(True)
     for number in _STEPS:
         claims, day = F.count_if(f"has_{number}"), f"day_{number}"
         fits &= (claims < 2) | ((F.count(day) == claims) & (F.min(day) == F.max(day)))
     days = F.array_compact(F.array(*[F.min(f"day_{number}") for number in _STEPS]))
-    return fits & (days == F.sort_array(F.array_distinct(days)))
+    return fits & (days == F.sort_array(days))

@@ -36,32 +36,30 @@ def validate_doses(doses: DataFrame, regions: DataFrame) -> DataFrame:
         "vaccine": ~is_filled("vacina_nome"),
         "future_dose": F.col("dose_date") > utc_date("received_at"),
     }
+    findings = [F.when(fails, name).otherwise("") for name, fails in checks.items()]
     return (
         doses.join(known, upper_key("paciente_uf") == F.col("state"), "left")
         .withColumns({"age": parse_age("paciente_idade"), **dates})
         .withColumns({name: F.when(F.col(name) > PLACEHOLDER_DATE, F.col(name)) for name in dates})
-        .withColumn("problems", F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()])))
+        .withColumn("problems", F.array_remove(F.array(*findings), ""))
     )
 
 
 def typed_doses_table(doses: DataFrame, regions: DataFrame, folder: str) -> DataFrame:
-    """Convert and validate every record, store it in ``typed_doses``, and return the typed columns.
+    """Convert and validate every record, and return the typed columns of all of them as stored.
 
-    One pass writes both halves of that folder: ``verdict=valid`` is the typed table, and
-    ``verdict=quarantined`` holds the other rows with their ``problems`` and all their ``raw`` values.
+    Valid rows go to ``typed_doses``. The others go to ``quarantined_doses``, with their raw values and
+    their ``problems``.
     """
+    checked = validate_doses(doses, regions)
     valid = F.size("problems") == 0
-    rows = validate_doses(doses, regions).select(
-        "seq",
-        *_TYPED_COLUMNS,
-        "problems",
-        F.when(~valid, F.struct(*doses.columns)).alias("raw"),
-        F.when(valid, "valid").otherwise("quarantined").alias("verdict"),
-    )
-    stored = publish_table(rows, f"{folder}/typed_doses", partition_by=["verdict"])
-    problems = stored.where(F.col("verdict") == "quarantined").select(F.explode("problems").alias("problem"))
-    log.info("Rows per problem: %s", dict(sorted(group_count(problems, ["problem"]).collect())))
-    return stored.select("seq", *_TYPED_COLUMNS, "problems", valid.alias("valid"))
+    typed = publish_table(checked.where(valid).select("seq", *_TYPED_COLUMNS), f"{folder}/typed_doses")
+    quarantined = publish_table(checked.where(~valid), f"{folder}/quarantined_doses")
+
+    problems = group_count(quarantined.select(F.explode("problems").alias("problem")), ["problem"])
+    log.info("Rows per problem: %s", dict(sorted(problems.collect())))
+    without_problems = typed.withColumn("problems", F.array().cast("array<string>"))
+    return without_problems.union(quarantined.select(without_problems.columns)).withColumn("valid", valid)
 
 
 def sorted_dose_register(doses: DataFrame, folder: str) -> DataFrame:

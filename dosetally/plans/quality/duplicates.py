@@ -7,10 +7,12 @@ from dosetally.campaign import EXPORT_COLUMNS
 from dosetally.functions.text import empty_to_null, is_filled
 from dosetally.operators.aggregates import group_count
 from dosetally.operators.filters import drop_empty
+from dosetally.operators.joins import broadcast_if_small
 from dosetally.operators.ranking import TOP_N, dedupe_by_key, top_n_with_ties
 from dosetally.plans.patients.visits import dated_doses
 from dosetally.plans.ranking.rules import PAIR, dose_counts
 from dosetally.sources.sinks import publish_table
+from dosetally.workspace import checkpoint
 
 
 def record_fingerprint() -> Column:
@@ -50,16 +52,22 @@ def top_vaccines_deduplicated(doses: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def same_day_double_doses(doses: DataFrame) -> DataFrame:
-    """The days on which a patient has several different documents, with their facilities and products."""
+    """The days on which a patient has several different documents, with their facilities and products.
+
+    Such days are rare, so a cheap first pass finds them and only their records are counted in detail.
+    """
+    visit = ["paciente_id", "day"]
+    records = drop_empty(dated_doses(doses), ["document_id"])
+    differ = F.min("document_id") != F.max("document_id")
+    doubles = checkpoint(records.groupBy(*visit).agg(differ.alias("differ")).where("differ").select(*visit))
     return (
-        drop_empty(dated_doses(doses), ["document_id"])
-        .groupBy("paciente_id", "day")
+        records.join(broadcast_if_small(doubles), visit, "left_semi")
+        .groupBy(*visit)
         .agg(
             F.count_distinct("document_id").alias("documents"),
             F.count_distinct(empty_to_null("local_codigo")).alias("facilities"),
             F.sort_array(F.collect_set(empty_to_null("vacina_codigo"))).alias("vaccine_codes"),
         )
-        .where(F.col("documents") > 1)
     )
 
 

@@ -13,6 +13,7 @@ from dosetally.functions.text import (
     trim_white_space,
     upper_key,
 )
+from dosetally.functions.values import first_match, sum_if
 from dosetally.operators.aggregates import group_count, share_of_total
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.plans.ranking.rules import RULE_SETS, count_raw_pairs
@@ -52,11 +53,11 @@ def missing_value_profile(doses: DataFrame) -> DataFrame:
     counts = group_count(doses.unpivot([], list(EXPORT_COLUMNS), "column_name", "value"), ["column_name", "value"])
     every_column = doses.sparkSession.tvf.explode(F.lit(list(EXPORT_COLUMNS))).toDF("column_name")
     return (
-        counts.withColumn("kind", F.coalesce(*[F.when(applies, kind) for kind, applies in kinds.items()]))
+        counts.withColumn("kind", first_match(kinds))
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *[F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in kinds],
+            *[sum_if(F.col("kind") == kind, "count").alias(kind) for kind in kinds],
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
         )

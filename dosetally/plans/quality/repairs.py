@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from dosetally.functions import ColumnOrName
 from dosetally.functions.labels import label_regex
 from dosetally.functions.text import strip_padding, trim_white_space, upper_key
+from dosetally.functions.values import sum_if
 from dosetally.operators.aggregates import group_count, group_sum
 from dosetally.operators.components import with_component
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.joins import broadcast_if_small, lookup_join
 from dosetally.operators.ranking import TOP_N, top_n_with_ties
 from dosetally.operators.spelling import one_edit_links, spelling_id
+from dosetally.plans.ranking.rules import count_raw_pairs
 from dosetally.workspace import checkpoint
 
 # Among shorter names, one edit often leads to a different name rather than a typo.
@@ -44,7 +46,7 @@ def top_vaccines_repaired_states(
         .groupBy("state", label_regex("vacina_nome").alias("vaccine"))
         .agg(
             F.sum("count").alias("count"),
-            F.sum(F.when(F.col("given").isNull(), F.col("count")).otherwise(0)).alias("repaired"),
+            sum_if(F.col("given").isNull(), "count").alias("repaired"),
         )
     )
     return top_n_with_ties(counts, ["state"], "count", n)
@@ -67,3 +69,19 @@ def label_spelling_groups(doses: DataFrame) -> DataFrame:
         F.sum("doses").alias("group_doses"),
     )
     return members.join(groups, "component").drop("component", "id")
+
+
+def top_vaccines_respelled(doses: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ranking with every name replaced by the commonest spelling of its group, keeping ties.
+
+    ``respelled`` counts the doses that a typo had kept out of the count.
+    """
+    raw = drop_empty(count_raw_pairs(doses, "paciente_uf", "vacina_nome"), ["state"])
+    pairs = raw.select(upper_key("state").alias("state"), spelled_label("vaccine").alias("label"), "count")
+    is_typo = F.col("label") != F.col("canonical")
+    counts = (
+        pairs.join(label_spelling_groups(doses), "label")
+        .groupBy("state", F.col("canonical").alias("vaccine"))
+        .agg(F.sum("count").alias("count"), sum_if(is_typo, "count").alias("respelled"))
+    )
+    return top_n_with_ties(counts, ["state"], "count", n)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dosetally.functions.text import trim_white_space
 from dosetally.operators.numbering import number_rows
-from dosetally.operators.ranking import TOP_N, sort_rows
+from dosetally.operators.ranking import TOP_N
 from dosetally.operators.stages import TOTAL, stage_matrix, stage_winner
 from dosetally.plans.ranking.from_exports import rank_exports
 from dosetally.plans.ranking.leaders import group_leaders, region_shares
@@ -79,23 +79,22 @@ def compare_rankings(runs: Sequence[RankingRun]) -> DataFrame:
 
 
 def timing_summary(spark: SparkSession, runs: Sequence[RankingRun]) -> DataFrame:
-    """One row per stage, in order, with the seconds of each rule set and the fastest of them."""
+    """One numbered row per stage, with the seconds of each rule set and the fastest of them."""
     stages = [*STAGES, TOTAL]
     timings = stage_timings(spark, runs)
     seconds = stage_matrix(timings, "rule_set", stages, [run.rules.name for run in runs])
     winners = stage_winner(timings, "rule_set", stages, "run_no").drop("winner_s")
-    return sort_rows(seconds.join(winners, "stage"), F.array_position(F.lit(stages), F.col("stage")))
+    return seconds.join(winners, "stage").select(F.array_position(F.lit(stages), F.col("stage")).alias("stage_no"), "*")
 
 
 def _write_report(runs: Sequence[RankingRun], regions: DataFrame, folder: str) -> DataFrame:
-    spark = regions.sparkSession
+    panels = publish_table(dashboard_panels(runs[0].ranking, regions), f"{folder}/panels")
+    timings = publish_table(timing_summary(regions.sparkSession, runs), f"{folder}/timings")
     if log.isEnabledFor(logging.INFO):
         for run in runs:
             rows, seconds = run.ranking.count(), run.seconds[TOTAL]
             log.info("%s ranking: %d rows in %.2fs\n%s", run.rules.name, rows, seconds, _preview(run.ranking))
-        log.info("Seconds per stage\n%s", _preview(timing_summary(spark, runs)))
-    panels = publish_table(dashboard_panels(runs[0].ranking, regions), f"{folder}/panels")
-    publish_table(stage_timings(spark, runs), f"{folder}/timings")
+        log.info("Seconds per stage\n%s", _preview(timings.orderBy("stage_no").drop("stage_no")))
     return panels
 
 

@@ -25,15 +25,14 @@ class Binding:
     """A header, and the positions from 0 at which every export is taken to hold state and vaccine."""
 
     header: Sequence[str]
-    state_at: int
-    vaccine_at: int
+    positions: tuple[int, int]
 
     @classmethod
     def find(cls, header: Sequence[str]) -> "Binding":
         """Find the two columns by keyword and log their names."""
         state_at, vaccine_at = (column_position(header, *ROLE_KEYWORDS[role]) for role in PAIR)
         log.info("States come from %r and vaccines from %r", header[state_at], header[vaccine_at])
-        return cls(header, state_at, vaccine_at)
+        return cls(header, (state_at, vaccine_at))
 
     @property
     def columns(self) -> list[str]:
@@ -47,7 +46,13 @@ class Binding:
     @property
     def bound_columns(self) -> list[str]:
         """Those of :attr:`columns` that hold the state and the vaccine."""
-        return [self.columns[self.state_at], self.columns[self.vaccine_at]]
+        return [self.columns[at] for at in self.positions]
+
+    def scan(self, exports: ExportFiles) -> DataFrame:
+        """The exports' lines that have both values, read by position under :attr:`columns`."""
+        return csv_scan_truncated(
+            exports.spark, exports.path, self.bound_columns, columns=self.columns, **exports.line_options
+        )
 
 
 def rank_exports(
@@ -81,16 +86,13 @@ def top_vaccines_first_seen(spark: SparkSession, path: Paths, n: int = TOP_N) ->
 
 
 def _count_lines(exports: ExportFiles, binding: Binding) -> DataFrame:
-    scan = csv_scan_truncated(
-        exports.spark, exports.path, binding.bound_columns, columns=binding.columns, **exports.line_options
-    )
-    return count_raw_pairs(scan, *binding.bound_columns)
+    return count_raw_pairs(binding.scan(exports), *binding.bound_columns)
 
 
 def _count_records(exports: ExportFiles, binding: Binding) -> DataFrame:
     """Count per file: the first line number is then a plain minimum, which needs no sort of the records."""
     records = quoted_records(exports.lines()).where(~F.col("is_header"))
-    state, vaccine = (raw_field("record_text", at) for at in (binding.state_at, binding.vaccine_at))
+    state, vaccine = (raw_field("record_text", at) for at in binding.positions)
     return count_raw_pairs(records, state, vaccine, "line_no", by=["file_name"]).select(
         *[field_value(name).alias(name) for name in PAIR],
         "count",

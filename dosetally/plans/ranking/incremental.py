@@ -9,7 +9,7 @@ from dosetally.operators.aggregates import group_sum
 from dosetally.operators.ranking import rank_in_group
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, count_raw_pairs
-from dosetally.sources.csv_files import Paths, csv_scan_truncated
+from dosetally.sources.csv_files import Paths
 from dosetally.sources.export_files import ExportFiles, exact_path, export_name
 from dosetally.sources.stored_table import StoredTable
 from dosetally.workspace import checkpoint
@@ -57,10 +57,8 @@ class RankingStore:
 
 
 def _count_per_export(exports: ExportFiles, binding: Binding) -> DataFrame:
-    scan = csv_scan_truncated(
-        exports.spark, exports.path, binding.bound_columns, columns=binding.columns, **exports.line_options
-    )
-    raw = count_raw_pairs(scan, *binding.bound_columns, by=[F.col("_metadata.file_path").alias("uri")])
+    file = F.col("_metadata.file_path").alias("uri")
+    raw = count_raw_pairs(binding.scan(exports), *binding.bound_columns, by=[file])
     cleaned = DEFAULT.clean(raw).withColumn("file_name", export_name(F.col("uri")))
     counts = group_sum(cleaned, ["file_name", *PAIR], "count", drop_null_keys=False)
     return counts.select(*PAIR, "count", F.lit(1).alias("files"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.functions.display import OTHER_COLOR, REGION_COLORS, concat_label, format_share, lookup_default
-from dosetally.operators.aggregates import grand_total, group_sum, share_of_total
+from dosetally.functions.text import is_filled, upper_key
+from dosetally.functions.values import sum_if
+from dosetally.operators.aggregates import grand_total, group_count, group_sum, share_of_total
 from dosetally.operators.joins import lookup_join
-from dosetally.operators.ranking import dedupe_by_key, sort_rows, top_k
+from dosetally.operators.ranking import dedupe_by_key, sort_rows, top_k, top_n_exact
 from dosetally.plans.ranking.rules import dose_counts
 from dosetally.workspace import checkpoint
 
@@ -58,3 +60,27 @@ def state_leaders(doses: DataFrame, regions: DataFrame, k: int = LEADERS_SHOWN)
 def region_leader_shares(doses: DataFrame, regions: DataFrame) -> DataFrame:
     """:func:`region_shares` of the dose records, under the default rules."""
     return region_shares(dose_counts(doses), regions)
+
+
+def leader_margins(doses: DataFrame) -> DataFrame:
+    """How far each state's leading vaccine is ahead, and whether its unlabelled records could change that.
+
+    The ranking drops records without a label. A lead ``is_certain`` if it would survive all of them
+    going to the runner-up.
+    """
+    first, second = F.col("position") == 1, F.col("position") == 2
+    leads = (
+        top_n_exact(dose_counts(doses), ["state"], "count", "vaccine", 2)
+        .groupBy("state")
+        .agg(
+            F.max(F.when(first, F.col("vaccine"))).alias("leader"),
+            F.max(F.when(second, F.col("vaccine"))).alias("runner_up"),
+            (sum_if(first, "count") - sum_if(second, "count")).alias("margin"),
+        )
+    )
+    dropped = group_count(doses.where(~is_filled("vacina_nome")), [upper_key("paciente_uf")])
+    return (
+        leads.join(dropped.toDF("state", "unlabelled"), "state", "left")
+        .fillna(0, "unlabelled")
+        .withColumn("is_certain", F.col("margin") > F.col("unlabelled"))
+    )

@@ -13,18 +13,17 @@ from dosetally.plans.ranking.timed_run import STAGES
 STAGES_AND_TOTAL = (*STAGES, TOTAL)
 
 
-def all_entries(timings: DataFrame) -> DataFrame:
-    """Every entry once, however often it was logged. A stage that did not finish counts as 0."""
+def logged_entries(timings: DataFrame) -> DataFrame:
+    """The entries as often as they were logged. A stage that did not finish counts as 0."""
     stages = [F.col(f"{stage}_s").alias(stage) for stage in STAGES]
-    entries = timings.select("run_id", "engine", "engine_no", "machine", "input_bytes", *stages).distinct()
-    return stage_total(entries, STAGES)
+    return stage_total(timings.select("run_id", "engine", "engine_no", "machine", "input_bytes", *stages), STAGES)
 
 
 def measured_entries(timings: DataFrame) -> DataFrame:
-    """The entries with a known input size and three finished stages.
+    """The entries with a known input size and three finished stages, each once.
 
     Adds ``size_class``, the largest ``k`` with ``2**k`` at most the input size.
     """
     finished = [is_finite(f"{stage}_s") & (F.col(f"{stage}_s") > 0) for stage in STAGES]
     measured = timings.where(reduce(operator.and_, finished, F.col("input_bytes") > 0))
-    return all_entries(measured).withColumn("size_class", F.length(F.bin("input_bytes")) - 1)
+    return logged_entries(measured).distinct().withColumn("size_class", F.length(F.bin("input_bytes")) - 1)

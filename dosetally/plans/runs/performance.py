@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosetally.functions.values import first_match
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.quantiles import group_median
 from dosetally.operators.ranking import top_n_exact
@@ -43,7 +44,7 @@ def slowest_runs(timings: DataFrame, n: int = SLOW_RUNS_SHOWN) -> DataFrame:
             "engine",
             F.struct("engine", "machine", "size_class").alias("peers"),
             F.col("total").alias("total_s"),
-            F.coalesce(*[F.when(F.col(stage) == longest, stage) for stage in STAGES]).alias("longest_stage"),
+            first_match({stage: F.col(stage) == longest for stage in STAGES}).alias("longest_stage"),
         )
     )
     typical = checkpoint(group_median(entries, ["peers"], "total_s", "run_id", "typical_s"))

@@ -1,12 +1,13 @@
 """Tables and chart data of seconds by stage and engine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.display import ENGINE_COLORS, OTHER_COLOR, format_measure, lookup_default
-from dosetally.operators.stages import stage_matrix, stage_rows, stage_winner
-from dosetally.plans.runs.entries import STAGES_AND_TOTAL, all_entries
+from dosetally.operators.stages import fastest, seconds_of, stage_matrix, stage_rows, stage_winner
+from dosetally.plans.runs.entries import STAGES_AND_TOTAL, logged_entries
 from dosetally.sources.sinks import publish_table
+from dosetally.workspace import checkpoint
 
 # The engines that get a column of their own in the summary.
 ENGINE_COLUMNS = {"Spark": "spark_s", "Pandas": "pandas_s", "Python puro": "python_s"}
@@ -15,20 +16,35 @@ ENGINE_COLUMNS = {"Spark": "spark_s", "Pandas": "pandas_s", "Python puro": "pyth
 def run_timing_summary(timings: DataFrame) -> DataFrame:
     """Per run and stage: the seconds of the three usual engines, and the fastest of all the run's engines.
 
-    The entries are shuffled by run once; both aggregates and their join reuse that partitioning.
+    Entries that were logged twice change neither a maximum nor a minimum, so one shuffle is enough.
     """
-    entries = all_entries(timings).repartition("run_id")
-    seconds = stage_matrix(entries, "engine", STAGES_AND_TOTAL, list(ENGINE_COLUMNS), by=["run_id"])
-    winners = stage_winner(entries, "engine", STAGES_AND_TOTAL, "engine_no", by=["run_id"])
-    return seconds.withColumnsRenamed(ENGINE_COLUMNS).join(winners, ["run_id", "stage"])
+    seconds = [F.max(seconds_of("engine", engine)).alias(column) for engine, column in ENGINE_COLUMNS.items()]
+    stages = stage_rows(logged_entries(timings), STAGES_AND_TOTAL)
+    return stages.groupBy("run_id", "stage").agg(*seconds, *fastest("engine", "engine_no"))
 
 
 def timing_dashboard(timings: DataFrame, folder: str) -> DataFrame:
     """Store each engine's mean seconds per stage in ``timing_chart``, with bar label and colour."""
     means = (
-        stage_rows(all_entries(timings), STAGES_AND_TOTAL)
+        stage_rows(logged_entries(timings).distinct(), STAGES_AND_TOTAL)
         .groupBy("engine", "stage")
         .agg(F.count("*").alias("runs"), F.avg("seconds").alias("mean_s"))
     )
     bars = {"label": format_measure("mean_s", 1, "s"), "color": lookup_default("engine", ENGINE_COLORS, OTHER_COLOR)}
     return publish_table(means.withColumns(bars), f"{folder}/timing_chart")
+
+
+def stage_time_totals(timings: DataFrame) -> DataFrame:
+    """Per stage: the seconds that each usual engine spent over all runs that raced all three, and the fastest.
+
+    Runs that lack an engine are left out, so that every total covers the same inputs.
+    """
+    entries = logged_entries(timings).where(F.col("engine").isin(*ENGINE_COLUMNS)).distinct()
+    races = entries.withColumn("engines", F.count("*").over(Window.partitionBy("run_id")))
+    totals = checkpoint(
+        races.where(F.col("engines") == len(ENGINE_COLUMNS))
+        .groupBy("engine")
+        .agg(*[F.sum(stage).alias(stage) for stage in STAGES_AND_TOTAL], F.min("engine_no").alias("engine_no"))
+    )
+    seconds = stage_matrix(totals, "engine", STAGES_AND_TOTAL, list(ENGINE_COLUMNS)).withColumnsRenamed(ENGINE_COLUMNS)
+    return seconds.join(stage_winner(totals, "engine", STAGES_AND_TOTAL, "engine_no"), "stage")

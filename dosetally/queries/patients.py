@@ -34,3 +34,8 @@ def facility_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind every record, across second ids and catch-all ids."""
     return linkage.patient_record_linkage(load_table(spark, data_dir, "dose_records"))
+
+
+def dose_schedule_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return visits in each state that repeat or skip a dose, go backwards or come too soon."""
+    return histories.dose_schedule_faults(load_table(spark, data_dir, "dose_records"))

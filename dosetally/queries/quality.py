@@ -70,3 +70,8 @@ def top_vaccines_repaired_states(spark: SparkSession, data_dir: str) -> DataFram
 def label_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelled vaccine names, each mapped to the commonest spelling of its group."""
     return repairs.label_spelling_groups(load_table(spark, data_dir, "dose_records"))
+
+
+def top_vaccines_respelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking with misspelled names counted under their commonest spelling."""
+    return repairs.top_vaccines_respelled(load_table(spark, data_dir, "dose_records"))

@@ -1,9 +1,11 @@
 """The ranking of vaccines per state, and its dashboards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from dosetally.campaign import ROLE_KEYWORDS
+from dosetally.operators.columns import resolve_column
 from dosetally.operators.ranking import TOP_N
-from dosetally.plans.ranking import dashboard, from_exports, leaders, timed_run
+from dosetally.plans.ranking import dashboard, from_exports, leaders, rules, timed_run
 from dosetally.queries import output_folder
 from dosetally.sources.archive import restored_exports
 from dosetally.sources.tables import load_table, load_tables
@@ -55,3 +57,28 @@ def ranking_run_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Rows and seconds for each stage of one logged run of the ranking."""
     doses = load_table(spark, data_dir, "dose_records")
     return timed_run.ranking_run_report(doses, output_folder(spark, output_dir))
+
+
+def leader_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How safe each state's lead is against the records that the ranking drops."""
+    return leaders.leader_margins(load_table(spark, data_dir, "dose_records"))
+
+
+def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of the loaded dose records under the default rules."""
+    return rules.top_items(*_bound_doses(spark, data_dir))
+
+
+def top_items_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of the loaded dose records under the trimmed rules."""
+    return rules.top_items_trimmed(*_bound_doses(spark, data_dir))
+
+
+def top_items_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of the loaded dose records under the first-seen rules, with ties broken by load order."""
+    return rules.top_items_first_seen(*_bound_doses(spark, data_dir), seq="seq")
+
+
+def _bound_doses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column, Column]:
+    doses = load_table(spark, data_dir, "dose_records")
+    return doses, resolve_column(doses, *ROLE_KEYWORDS["state"]), resolve_column(doses, *ROLE_KEYWORDS["vaccine"])

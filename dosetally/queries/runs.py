@@ -30,3 +30,8 @@ def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's fixed cost and cost per gibibyte, stage by stage."""
     return performance.run_time_model(load_table(spark, data_dir, "run_timings"))
+
+
+def stage_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds by stage and engine over the whole log, with each stage's fastest engine."""
+    return timings.stage_time_totals(load_table(spark, data_dir, "run_timings"))

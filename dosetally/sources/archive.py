@@ -37,12 +37,13 @@ def restore_exports(lines: DataFrame, folder: str, part_lines: int = PART_LINES)
     )
     (
         parted.unionByName(header_copies)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
+        .select(F.concat("file_name", F.lit("@"), "part").alias("export"), "line_no", "line_text")
+        .repartition("export")
+        .sortWithinPartitions("export", "line_no")
         .drop("line_no")
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "part")
+        .partitionBy("export")
         .text(folder)
     )
 

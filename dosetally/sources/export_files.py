@@ -1,7 +1,7 @@
 """Export files on disk: their names, their headers and their numbered lines.
 
-An export is a single file, or a folder ``file_name=NAME/part=N/`` of consecutive parts that each start
-with the export's header line. The second form lets many tasks write one large export; see
+An export is a single file, or consecutive parts in folders named ``export=NAME@N`` that each start with
+the export's header line. The second form lets many tasks write one large export; see
 :mod:`dosetally.sources.archive`.
 """
 
@@ -16,7 +16,7 @@ from dosetally.operators.joins import lookup_join
 from dosetally.sources.csv_files import Paths
 from dosetally.workspace import checkpoint
 
-_PART_OF_EXPORT = r"^(.*/file_name=([^/]*))/part=(-?\d+)/[^/]*$"
+_PART_OF_EXPORT = r"^(.*/export=([^/]*))@(-?\d+)/[^/]*$"
 _SPLIT = ["uri", "split_start", "split_length", "task"]
 
 

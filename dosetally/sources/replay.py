@@ -6,11 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosetally.operators.layout import rebalance
-from dosetally.workspace import temporary_folder
+from dosetally.workspace import list_names, temporary_folder
 
 REPLAY_BATCHES = 3
 
+# By default a file stream ignores files that are a week older than the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
 _ROWS_PER_FILE = 250_000
 
 
@@ -21,20 +23,21 @@ def replayed_table(
     """A stream that delivers ``columns`` of every row of a Parquet table, in about ``batches`` batches.
 
     A batch is made of whole files. A table with enough files is streamed from where it lies; one with
-    fewer is first dealt out into a temporary copy, which lasts as long as the block.
+    fewer is first cut into a temporary copy, which lasts as long as the block.
     """
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
-    if files >= max(batches, 2):
-        yield _stream(table, path, math.ceil(files / batches)).select(*columns)
+    if files >= 2 * batches:
+        yield _stream(table, path, files, batches).select(*columns)
         return
     rows = table.select(*columns)
-    files_per_batch = 1 + rows.count() // (batches * _ROWS_PER_FILE)
+    rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / (2 * batches)))
     with temporary_folder(spark, "replay") as folder:
-        rebalance(rows, batches * files_per_batch).write.parquet(f"{folder}/rows")
-        yield _stream(rows, f"{folder}/rows", files_per_batch)
+        copy = f"{folder}/rows"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+        yield _stream(rows, copy, sum(name.endswith(".parquet") for name in list_names(spark, copy)), batches)
 
 
-def _stream(table: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
-    reader = table.sparkSession.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _stream(table: DataFrame, folder: str, files: int, batches: int) -> DataFrame:
+    options = {"maxFilesPerTrigger": math.ceil(files / batches), "maxFileAge": ANY_FILE_AGE}
+    return table.sparkSession.readStream.schema(table.schema).options(**options).parquet(folder)

@@ -1,6 +1,6 @@
 """A Parquet table that is kept current by small, repeatable writes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,22 +41,15 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version."""
-        versions = self.versions.live(before)
-        changes = [version for version in versions if version.kind == CHANGES]
-        if not (self.keys and changes):
-            return self._scan(versions).drop(_DELETED)
-        numbered = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in changes]
-        changed = reduce(DataFrame.union, numbered)
-        if len(changes) > 1:
-            changed = dedupe_by_key(changed, self.keys, [F.desc("_version")])
-        return self._merge(self._scan(versions[:1]) if versions[0].kind == FULL else None, changed)
+        return self._read(before, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted``, a checkpoint of some or all of the key columns.
+        """The rows that match a row of ``wanted``, a stored or cached table of key columns.
 
         While ``wanted`` is small enough to broadcast, the table is filtered where it lies, not shuffled.
         """
-        return self.read(before).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        keys = broadcast_if_small(wanted)
+        return self._read(before, lambda rows: rows.join(keys, wanted.columns, "left_semi").select(rows.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -70,6 +63,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, at most one per key. Those that meet ``delete_if`` are removed."""
+        if not self.keys:
+            raise ValueError("A table without keys can only be appended to or replaced.")
         changed = self._conform(rows, (F.lit(False) if delete_if is None else delete_if).alias(_DELETED))
         if len(self.versions.live(version)) > self.compact_after:
             self.replace(self._merge(self.read(version), checkpoint(changed)), version)
@@ -77,6 +72,17 @@ class StoredTable:
         with self.versions.commit(CHANGES, version) as folder:
             changed.write.parquet(folder)
 
+    def _read(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self.versions.live(before)
+        changes = [version for version in versions if version.kind == CHANGES]
+        if not (self.keys and changes):
+            return narrow(self._scan(versions)).drop(_DELETED)
+        numbered = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in changes]
+        changed = narrow(reduce(DataFrame.union, numbered))
+        if len(changes) > 1:
+            changed = dedupe_by_key(changed, self.keys, [F.desc("_version")])
+        return self._merge(narrow(self._scan(versions[:1])) if versions[0].kind == FULL else None, changed)
+
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *extra)
 

@@ -10,8 +10,8 @@ from dosetally.functions.text import filled_or, is_filled, upper_key
 from dosetally.functions.values import parse_date, percent, utc_date
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.layout import materialized
 from dosetally.streaming.job import StreamJob
-from dosetally.workspace import checkpoint
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -48,8 +48,9 @@ class SourceQuality(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = is_filled("paciente_uf") & is_filled("vacina_nome")
+        sliding_day = F.window("received_at", "24 hours", "6 hours")
         return (
-            stream.groupBy(filled_or("sistema_origem", "").alias("source"), F.window("received_at", "24 hours", "6 hours"))
+            stream.groupBy(filled_or("sistema_origem", "").alias("source"), sliding_day)
             .agg(F.count("*").alias("records"), F.count_if(~usable).alias("dropped"))
             .withColumns({"window_start": F.col("window.start"), "dropped_pct": percent("dropped", "records")})
         )
@@ -73,23 +74,29 @@ class UploadSessions(StreamJob):
         return located.select(F.col("local_municipio_codigo").alias("municipality_code"), "received_at")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        slot = F.window("received_at", f"{SESSION_GAP.seconds} seconds")
-        spans = checkpoint(
-            batch.groupBy("municipality_code", slot)
-            .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("records"))
-            .drop("window")
-        )
-        reach = spans.groupBy("municipality_code").agg(
-            (F.min("first_at") - SESSION_GAP).alias("earliest"), (F.max("last_at") + SESSION_GAP).alias("latest")
-        )
-        nearby = (
-            self.table.read(before=batch_no)
-            .join(broadcast_if_small(reach), "municipality_code")
-            .where((F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest")))
-            .select(*spans.columns, F.lit(True).alias("stored"))
-        )
-        merged = _merge_spans(nearby.union(spans.withColumn("stored", F.lit(False))))
-        self.table.upsert(merged.where(F.col("opens") | F.col("stored")), batch_no, delete_if=~F.col("opens"))
+        with materialized(_half_hour_spans(batch)) as spans:
+            nearby = _within_reach(self.table.read(before=batch_no), spans).withColumn("stored", F.lit(True))
+            merged = _merge_spans(nearby.union(spans.withColumn("stored", F.lit(False))))
+            self.table.upsert(merged.where(F.col("opens") | F.col("stored")), batch_no, delete_if=~F.col("opens"))
+
+
+def _half_hour_spans(records: DataFrame) -> DataFrame:
+    slots = records.groupBy("municipality_code", F.window("received_at", f"{SESSION_GAP.seconds} seconds"))
+    return slots.agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("records")
+    ).drop("window")
+
+
+def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions that come within the gap of the period that their municipality's ``spans`` cover."""
+    reach = spans.groupBy("municipality_code").agg(
+        (F.min("first_at") - SESSION_GAP).alias("earliest"), (F.max("last_at") + SESSION_GAP).alias("latest")
+    )
+    return (
+        sessions.join(broadcast_if_small(reach), "municipality_code")
+        .where((F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest")))
+        .select(spans.columns)
+    )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

@@ -1,12 +1,21 @@
 """What all streaming jobs share: a checkpoint, a stored table, and writes that can be repeated."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dosetally.sources.stored_table import StoredTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps one table in ``folder`` current.
@@ -21,6 +30,8 @@ class StreamJob(ABC):
     schema: str
     keys: tuple[str, ...] = ()
     output_mode = "update"
+    #: Whether its state grows with the records. It is then kept on disk, unless the session chose a store.
+    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,9 +55,23 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _session_defaults(stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the table."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that are unset. A query that starts in the block keeps its own copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

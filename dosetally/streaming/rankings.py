@@ -9,22 +9,24 @@ from dosetally.functions.values import utc_date, week_start
 from dosetally.operators.aggregates import group_count, group_sum, share_of_group
 from dosetally.operators.columns import project_columns
 from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.layout import materialized
 from dosetally.operators.ranking import TOP_N, top_n_with_ties
 from dosetally.plans.quality.duplicates import current_versions
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, clean_doses
 from dosetally.sources.csv_files import require_columns, text_schema
 from dosetally.sources.export_files import ExportFiles
+from dosetally.sources.replay import ANY_FILE_AGE
 from dosetally.sources.stored_table import StoredTable
 from dosetally.streaming.job import StreamJob
-from dosetally.workspace import checkpoint
 
 
 class TopVaccines(StreamJob):
     """Watches a folder for export files and publishes the ranking, under the default rules, after each batch.
 
-    The column positions come from the first export by name when the job is created. Progress is kept per
-    pair of positions, so if a later arrival changes them, the next job counts every file again.
+    The column positions come from the first export by name, whichever arrived first. If a new arrival
+    changes them, the running job stops rather than publish a wrong ranking. Progress is kept per pair of
+    positions, so the job that is created next counts every file again.
     """
 
     schema = "state string, vaccine string, count long, rank int"
@@ -35,11 +37,11 @@ class TopVaccines(StreamJob):
         self.binding = Binding.find(self.exports.header)
         self.columns = tuple(self.binding.bound_columns)
         self.n = n
-        super().__init__(spark, f"{folder}/columns-{self.binding.state_at}-{self.binding.vaccine_at}")
+        super().__init__(spark, "{}/columns-{}-{}".format(folder, *self.binding.positions))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The exports folder as a stream. Files must appear in it whole, and are read however old they are."""
-        reader = self.spark.readStream.options(maxFileAge="36500d", **self.exports.line_options)
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **self.exports.line_options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         schema = text_schema(self.binding.columns)
@@ -50,6 +52,9 @@ class TopVaccines(StreamJob):
         return group_count(DEFAULT.clean(pairs), PAIR)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        header = ExportFiles(self.spark, self.exports.path).header
+        if header != self.binding.header and Binding.find(header).positions != self.binding.positions:
+            raise RuntimeError("A new first export has other column positions; start the job again to recount.")
         self.table.replace(top_n_with_ties(batch, ["state"], "count", self.n), batch_no)
 
 
@@ -73,19 +78,24 @@ class CorrectedCounts(StreamJob):
         return stream.select(*self.columns).withColumnsRenamed({"paciente_uf": "state", "vacina_nome": "vaccine"})
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = checkpoint(current_versions(batch))
-        identified = arrivals.where(is_filled("document_id"))
-        stored = self.documents.lookup(identified.select("document_id"), before=batch_no)
+        identified = is_filled("document_id")
+        with (
+            materialized(current_versions(batch)) as arrivals,
+            materialized(self._newer_than_stored(arrivals.where(identified), batch_no)) as accepted,
+        ):
+            self.documents.upsert(accepted, batch_no)
+            added = accepted.select(*PAIR).union(arrivals.where(~identified).select(*PAIR))
+            moves = DEFAULT.clean(added.withColumn("count", F.lit(1)).union(accepted.select("old.*", F.lit(-1))))
+            counts = group_sum(self.table.read(before=batch_no).union(moves), PAIR, "count")
+            self.table.replace(counts.where(F.col("count") > 0), batch_no)
+
+    def _newer_than_stored(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
+        """The arrivals that become current, each with the ``old`` state and vaccine that it replaces, if any."""
         version = F.struct("received_at", "seq")
+        stored = self.documents.lookup(arrivals.select("document_id"), before=batch_no)
         earlier = project_columns(stored, document_id="document_id", old_version=version, old=F.struct(*PAIR))
         is_newer = F.col("old_version").isNull() | (version > F.col("old_version"))
-        accepted = checkpoint(identified.join(earlier, "document_id", "left").where(is_newer))
-        self.documents.upsert(accepted, batch_no)
-
-        added = accepted.select(*PAIR).union(arrivals.where(~is_filled("document_id")).select(*PAIR))
-        moves = added.withColumn("count", F.lit(1)).union(accepted.select("old.*", F.lit(-1)))
-        counts = group_sum(self.table.read(before=batch_no).union(DEFAULT.clean(moves)), PAIR, "count", False)
-        self.table.replace(counts.where(F.col("count") > 0), batch_no)
+        return arrivals.join(earlier, "document_id", "left").where(is_newer)
 
 
 class WeeklyRegionLeaders(StreamJob):

@@ -2,40 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dosetally.campaign import EXPORT_COLUMNS
 from dosetally.plans.patients.visits import dated_doses
 from dosetally.plans.quality.duplicates import record_fingerprint
 from dosetally.streaming.job import StreamJob
-from dosetally.workspace import checkpoint
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SALTS = 1024
 
 
 class UniqueRecords(StreamJob):
     """Appends each distinct record to the table once, however far apart its copies arrive.
 
-    The table itself remembers what has been seen, through a column of fingerprints. Spark's streaming
-    ``dropDuplicates`` would keep a second copy of every record as state, and would send all copies of a
-    record to one task, where ``distinct`` first collapses them in place.
+    The state holds fingerprints, not records. Copies are dropped first within salted groups and then
+    across them, so the copies of a record that is resent millions of times are spread over many tasks.
     """
 
-    columns = EXPORT_COLUMNS
-    schema = ", ".join([*(f"{name} string" for name in EXPORT_COLUMNS), "fingerprint binary"])
+    columns = ("seq", *EXPORT_COLUMNS)
+    schema = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
     output_mode = "append"
+    large_state = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns)
+        keys = {"fingerprint": record_fingerprint(), "salt": F.pmod(F.hash("seq"), F.lit(_SALTS))}
+        return stream.withColumns(keys).dropDuplicates(list(keys)).dropDuplicates(["fingerprint"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = checkpoint(batch.distinct().withColumn("fingerprint", record_fingerprint()))
-        seen = self.table.lookup(arrivals.select("fingerprint"), before=batch_no)
-        self.table.append(arrivals.join(seen, "fingerprint", "left_anti"), batch_no)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("fingerprint")
+        self.table.append(batch, batch_no)
 
 
 class PatientStatus(StreamJob):
@@ -47,6 +40,7 @@ class PatientStatus(StreamJob):
     columns = ("seq", "paciente_id", "vacina_data", "vacina_codigo")
     schema = "paciente_id string, dose_days long, first_day date, last_day date, last_code string"
     keys = ("paciente_id",)
+    large_state = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct("day", "seq", "vacina_codigo"))
@@ -60,13 +54,3 @@ class PatientStatus(StreamJob):
                 latest["vacina_codigo"].alias("last_code"),
             )
         )
-
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start with the state on disk, as it grows with the patients, unless the session chose a store."""
-        if self.spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-            return super().start(stream, **trigger)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)

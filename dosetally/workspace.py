@@ -63,12 +63,6 @@ def checkpoint_as_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     file_system, path = _locate(spark, folder)
