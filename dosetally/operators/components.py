@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.workspace import checkpoint_as_table
+from dosetally.workspace import checkpoint, checkpoint_as_table
 
 
 def with_component(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     arcs = edges.select(F.inline(directions), F.least(*ends).alias("lower_end"))
-    within_one = arcs.groupBy("b").agg(F.min("lower_end").alias("lowest"))
+    # Adaptive execution can split a hub's share of a join only if the other side is stored, not an aggregate.
+    within_one = checkpoint(arcs.groupBy("b").agg(F.min("lower_end").alias("lowest")))
     within_two = arcs.join(within_one, "b").groupBy("a").agg(F.min("lowest")["node"])
     return checkpoint_as_table(within_two.toDF("node", "target"))
 

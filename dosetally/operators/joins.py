@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dosetally.workspace import checkpoint
+
 BROADCAST_LIMIT_SETTING = "spark.dosetally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
@@ -36,3 +38,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Add the columns of ``dim``, whose keys must be unique. Rows without a match stay, with nulls."""
     return df.join(broadcast_if_small(dim), on if isinstance(on, str) else list(on), "left")
+
+
+def with_group_aggregates(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, like a window would, but without gathering a group in one task."""
+    rows = checkpoint(df)
+    return lookup_join(rows, checkpoint(rows.groupBy(key).agg(*aggregates)), key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dosetally.functions.text import upper_key
 from dosetally.operators.aggregates import group_count, share_of_group
 from dosetally.operators.components import with_component
-from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.joins import broadcast_if_small, with_group_aggregates
 from dosetally.operators.ranking import dedupe_by_key
 from dosetally.workspace import checkpoint
 
@@ -46,12 +46,10 @@ def catchment_areas(doses: DataFrame, municipalities: DataFrame) -> DataFrame:
         .join(codes.toDF("destination"), "destination", "left_semi")
     )
     links = checkpoint(dedupe_by_key(trips, ["municipality_code"], [F.desc("trips"), "destination"]).drop("trips"))
-    members = checkpoint(
-        with_component(municipalities.join(links, "municipality_code", "left"), "municipality_code", links)
-    )
-    areas = members.groupBy("component").agg(
+    return with_group_aggregates(
+        with_component(municipalities.join(links, "municipality_code", "left"), "municipality_code", links),
+        "component",
         F.min("municipality_code").alias("area"),
         F.count("*").alias("area_size"),
         F.sum(F.zeroifnull("population")).alias("area_population"),
-    )
-    return members.join(areas, "component").select("municipality_code", "destination", *areas.columns[1:])
+    ).select("municipality_code", "destination", "area", "area_size", "area_population")

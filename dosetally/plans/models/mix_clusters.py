@@ -12,6 +12,7 @@ from dosetally.operators.aggregates import group_count
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.numbering import number_rows
+from dosetally.operators.ranking import top_n_exact
 from dosetally.sources.sinks import publish_table
 from dosetally.workspace import checkpoint
 
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 CLUSTERS = 4
 MIN_DOSES = 10
 
+_PRODUCTS_LOGGED = 10
+
 
 def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS, starts: int = 3) -> DataFrame:
     """``(municipality_code, doses, cluster, distance)`` for municipalities with at least ten doses.
@@ -33,7 +36,7 @@ def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS,
     sums = members.groupBy("cluster", "vaccine_code").agg(F.sum("share").alias("centre"))
     means = sums.join(sizes, "cluster").withColumn("centre", F.col("centre") / F.col("municipalities"))
     centres = publish_table(means, f"{folder}/cluster_centres")
-    log.info("The clusters' centres are in %s/cluster_centres", folder)
+    _log_centres(centres)
 
     # A product that a municipality lacks contributes the square of the centre's share.
     share, centre = F.col("share"), F.col("centre")
@@ -47,6 +50,13 @@ def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS,
     )
 
 
+def _log_centres(centres: DataFrame) -> None:
+    main_products = top_n_exact(centres, ["cluster"], "centre", "vaccine_code", _PRODUCTS_LOGGED)
+    shares = F.sort_array(F.collect_list(F.format_string("%s: %.3f", "vaccine_code", "centre")))
+    for cluster, size, mix in sorted(main_products.groupBy("cluster", "municipalities").agg(shares).collect()):
+        log.info("Cluster %d, of %d municipalities, has the centre %s", cluster, size, ", ".join(mix))
+
+
 def _product_shares(doses: DataFrame) -> DataFrame:
     columns = ["paciente_municipio_codigo", "vacina_codigo"]
     return (

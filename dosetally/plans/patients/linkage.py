@@ -20,7 +20,7 @@ from dosetally.functions.text import is_filled, upper_key
 from dosetally.functions.values import dose_step, parse_date
 from dosetally.operators.components import with_component
 from dosetally.operators.filters import drop_empty, drop_nulls, null_tokens
-from dosetally.operators.joins import broadcast_if_small, lookup_join
+from dosetally.operators.joins import broadcast_if_small, lookup_join, with_group_aggregates
 from dosetally.workspace import checkpoint, checkpoint_as_table
 
 _STEPS = sorted(set(DOSE_STEPS.values()))
@@ -106,11 +106,12 @@ def _linked_people(fragments: DataFrame) -> DataFrame:
     )
     linked = candidates.join(broadcast_if_small(checkpoint(whole_blocks)), _BLOCK)
     links = checkpoint_as_table(linked.select("first_seq", "anchor", "personal_id"))
-    members = checkpoint(with_component(links.drop("anchor").distinct(), "first_seq", links.drop("personal_id")))
-    people = members.groupBy("component").agg(
-        F.min("first_seq").alias("person_id"), F.count_if("personal_id").alias("personal_ids")
-    )
-    return members.join(people, "component").select("first_seq", "person_id", "personal_ids")
+    return with_group_aggregates(
+        with_component(links.drop("anchor").distinct(), "first_seq", links.drop("personal_id")),
+        "component",
+        F.min("first_seq").alias("person_id"),
+        F.count_if("personal_id").alias("personal_ids"),
+    ).select("first_seq", "person_id", "personal_ids")
 
 
 def _with_blocks(fragments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dosetally.functions.values import sum_if
 from dosetally.operators.aggregates import group_count, group_sum
 from dosetally.operators.components import with_component
 from dosetally.operators.filters import drop_empty
-from dosetally.operators.joins import broadcast_if_small, lookup_join
+from dosetally.operators.joins import broadcast_if_small, lookup_join, with_group_aggregates
 from dosetally.operators.ranking import TOP_N, top_n_with_ties
 from dosetally.operators.spelling import one_edit_links, spelling_id
 from dosetally.plans.ranking.rules import count_raw_pairs
@@ -62,13 +62,13 @@ def label_spelling_groups(doses: DataFrame) -> DataFrame:
     raw = group_count(doses, ["vacina_nome"], "doses").withColumn("label", spelled_label("vacina_nome"))
     labels = drop_empty(checkpoint(group_sum(raw, ["label"], "doses", drop_null_keys=False)), ["label"])
     links = one_edit_links(labels.where(F.length("label") >= MIN_LINKED_LENGTH), "label")
-    members = checkpoint(with_component(labels.withColumn("id", spelling_id(F.col("label"))), "id", links))
-    groups = members.groupBy("component").agg(
+    return with_group_aggregates(
+        with_component(labels.withColumn("id", spelling_id(F.col("label"))), "id", links),
+        "component",
         F.min_by("label", F.struct(-F.col("doses"), "label")).alias("canonical"),
         F.count("*").alias("group_labels"),
         F.sum("doses").alias("group_doses"),
-    )
-    return members.join(groups, "component").drop("component", "id")
+    ).drop("component", "id")
 
 
 def top_vaccines_respelled(doses: DataFrame, n: int = TOP_N) -> DataFrame:
