@@ -7,6 +7,9 @@ A double quote opens a quoted field only at the field's start. That field runs t
 to the end of the text, and doubled quotes inside it mean one. Text after a closing quote is kept.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from dosetally.functions import ColumnOrName, as_column
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\ufeff"
 
-# All quantifiers are possessive, so matching takes linear time and constant stack on any input.
+# No pattern goes back into a field that it has passed, so matching takes linear time and constant stack on any input.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^;]*+'
+_FIELD_AND_SEPARATOR = rf'(?>"[^"]*";|{_FIELD};)'
 
 
 def strip_byte_order_mark(col: ColumnOrName) -> Column:
@@ -32,25 +36,18 @@ def split_fields(col: ColumnOrName) -> Column:
     return (
         F.when(~record.contains('"'), F.split(record, ";"))
         .when(record.rlike(r'^"[^"]*+"(?:;"[^"]*+")*+\z'), F.split(inner, '";"'))
-        .otherwise(F.transform(_raw_fields(record), field_value))
+        .otherwise(F.transform(_raw_fields(record), _unquote))
     )
 
 
-def raw_field(col: ColumnOrName, index: int) -> Column:
-    """The field at ``index``, from 0, with its quotes; empty if the record is too short.
+def keep_fields(col: ColumnOrName, positions: Sequence[int]) -> Column:
+    """A shorter record of only the fields at the ascending ``positions``, from 0, in a single pass.
 
-    Nothing behind that field is looked at. :func:`field_value` turns the result into a value.
+    All its fields are empty if the record does not reach the last position.
     """
-    return F.regexp_extract(col, f"^(?:{_FIELD};){{{index}}}+({_FIELD})", 1)
-
-
-def field_value(col: ColumnOrName) -> Column:
-    """The value that a single raw field stands for."""
-    field = as_column(col)
-    parts = f'(?s)^"({_QUOTED_TEXT})"?+(.*)'
-    enclosed = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    trailing = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(enclosed, trailing)).otherwise(field)
+    skipped = [at - previous - 1 for previous, at in pairwise([-1, *positions])]
+    wanted = ";".join(f"{_FIELD_AND_SEPARATOR}{{{count}}}+({_FIELD})" for count in skipped)
+    return F.regexp_replace(col, f"(?s)^(?:{wanted})?+.*+", ";".join(f"${n + 1}" for n in range(len(positions))))
 
 
 def field_count(col: ColumnOrName) -> Column:
@@ -61,13 +58,13 @@ def field_count(col: ColumnOrName) -> Column:
 def has_closed_fields(col: ColumnOrName, count: ColumnOrName) -> Column:
     """Whether a record has exactly ``count`` fields and no open quote, in one pass that copies nothing."""
     last_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^;]*+\z'
-    pattern = F.concat(F.lit(f"^(?:{_FIELD};){{"), as_column(count) - 1, F.lit(f"}}+{last_field}"))
+    pattern = F.concat(F.lit(f"^{_FIELD_AND_SEPARATOR}{{"), as_column(count) - 1, F.lit(f"}}+{last_field}"))
     return F.regexp_instr(col, pattern) > 0
 
 
 def ends_inside_quotes(col: ColumnOrName) -> Column:
     """Whether the text stops before its last field's closing quote."""
-    return as_column(col).rlike(rf'^(?:{_FIELD};)*+"{_QUOTED_TEXT}\z')
+    return as_column(col).rlike(rf'^{_FIELD_AND_SEPARATOR}*+"{_QUOTED_TEXT}\z')
 
 
 def is_blank_line(col: ColumnOrName) -> Column:
@@ -77,3 +74,9 @@ def is_blank_line(col: ColumnOrName) -> Column:
 
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), 1)
+
+
+def _unquote(field: Column) -> Column:
+    parts = f'(?s)^"({_QUOTED_TEXT})"?+(.*)'
+    enclosed = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(enclosed, F.regexp_extract(field, parts, 2))).otherwise(field)

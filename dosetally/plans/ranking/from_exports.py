@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.campaign import ROLE_KEYWORDS
-from dosetally.functions.delimited import field_value, raw_field
+from dosetally.functions.delimited import keep_fields, split_fields
 from dosetally.operators.columns import column_position
 from dosetally.operators.ranking import TOP_N
 from dosetally.plans.ranking.rules import DEFAULT, FIRST_SEEN, PAIR, TRIMMED, RuleSet, count_raw_pairs
@@ -92,9 +92,9 @@ def _count_lines(exports: ExportFiles, binding: Binding) -> DataFrame:
 def _count_records(exports: ExportFiles, binding: Binding) -> DataFrame:
     """Count per file: the first line number is then a plain minimum, which needs no sort of the records."""
     records = quoted_records(exports.lines()).where(~F.col("is_header"))
-    state, vaccine = (raw_field("record_text", at) for at in binding.positions)
-    return count_raw_pairs(records, state, vaccine, "line_no", by=["file_name"]).select(
-        *[field_value(name).alias(name) for name in PAIR],
-        "count",
-        F.struct("file_name", "first_seen").alias("first_seen"),
+    kept = sorted(set(binding.positions))
+    counts = records.groupBy("file_name", keep_fields("record_text", kept).alias("pair")).agg(
+        F.count("*").alias("count"), F.min("line_no").alias("line_no")
     )
+    values = [split_fields("pair")[kept.index(at)].alias(name) for name, at in zip(PAIR, binding.positions)]
+    return counts.select(*values, "count", F.struct("file_name", "line_no").alias("first_seen"))

@@ -91,14 +91,15 @@ def test_fields_are_split_as_the_csv_module_splits_them(spark):
         lines,
         delimited.split_fields("x"),
         delimited.field_count("x"),
-        delimited.field_value(delimited.raw_field("x", 1)),
+        delimited.split_fields(delimited.keep_fields("x", [0, 2])),
         delimited.ends_inside_quotes("x"),
         delimited.has_closed_fields("x", F.lit(2)),
     )
     for line in lines:
         fields = next(csv.reader([line], delimiter=";")) or [""]
         is_open = len(list(csv.reader([line, "next"], delimiter=";"))) == 1
-        assert found[line] == (fields, len(fields), [*fields, ""][1], is_open, len(fields) == 2 and not is_open), line
+        kept = fields[0:3:2] if len(fields) > 2 else ["", ""]
+        assert found[line] == (fields, len(fields), kept, is_open, len(fields) == 2 and not is_open), line
 
 
 def test_very_long_records_are_split_whole(spark):

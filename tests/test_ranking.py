@@ -82,7 +82,8 @@ def test_the_first_file_by_name_binds_the_columns_for_a_file_a_glob_or_a_folder(
 
 def test_without_matching_names_both_columns_are_the_first(spark, tmp_path, caplog):
     path = write_export(tmp_path / "a.csv", "x", header="a;b")
-    assert_same_rows(top_vaccines_by_state(spark, path), [("1", "1", 1, 1)])
+    for run in rank_exports(spark, path, rules.RULE_SETS):
+        assert_same_rows(run.ranking.drop("rank"), [("1", "1", 1)])
     assert "falling back" in caplog.text
 
 
