@@ -3,8 +3,10 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dosetally.campaign import state_regions
@@ -15,8 +17,8 @@ from dosetally.plans.ranking.dashboard import results_dashboard, three_rule_comp
 class _Parser(argparse.ArgumentParser):
     """The arguments that both commands take. Wrong ones print the usage and exit with status 1."""
 
-    def __init__(self, prog: str, description: str):
-        super().__init__(prog=prog, description=description)
+    def __init__(self, description: str):
+        super().__init__(description=description)
         self.add_argument("path", help="an export file, a quoted glob or a folder")
         self.add_argument("--report", default="report", help="the folder to write to (default: %(default)s)")
         self.add_argument("--top", type=int, default=TOP_N, help="ranks per state (default: %(default)s)")
@@ -28,25 +30,31 @@ class _Parser(argparse.ArgumentParser):
 
 def compare(argv: Sequence[str] | None = None) -> None:
     """Rank export files under all three rule sets and report where the answers differ."""
-    parser = _Parser("dosetally-compare", compare.__doc__)
+    parser = _Parser(compare.__doc__)
     parser.add_argument("--default-only", "--spark", action="store_true", help="run the default rules only")
     args = parser.parse_args(argv)
-    spark = _start()
-    comparison = three_rule_comparison(spark, args.path, state_regions(spark), args.report, args.top, args.default_only)
-    disputed = comparison.where("NOT same_count").count()
-    print(f"The rule sets differ on {disputed} of {comparison.count()} rows. The report is in {args.report}.")
+    with _session() as spark:
+        rows = three_rule_comparison(spark, args.path, state_regions(spark), args.report, args.top, args.default_only)
+        disputed = rows.where("NOT same_count").count()
+        print(f"The rule sets differ on {disputed} of {rows.count()} rows. The report is in {args.report}.")
 
 
 def dashboard(argv: Sequence[str] | None = None) -> None:
     """Rank export files under the default rules and write the ranking, leaders and region shares."""
-    args = _Parser("dosetally-dashboard", dashboard.__doc__).parse_args(argv)
-    spark = _start()
-    results_dashboard(spark, args.path, state_regions(spark), args.report, args.top)
-    print(f"The report is in {args.report}.")
+    args = _Parser(dashboard.__doc__).parse_args(argv)
+    with _session() as spark:
+        results_dashboard(spark, args.path, state_regions(spark), args.report, args.top)
+        print(f"The report is in {args.report}.")
 
 
-def _start() -> SparkSession:
-    """Print the jobs' reports, and get the session that ``spark-submit`` or the environment configures."""
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """The session that ``spark-submit`` or the environment configures, with the jobs' reports printed."""
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("dosetally").setLevel(logging.INFO)
-    return SparkSession.builder.appName("dosetally").getOrCreate()
+    try:
+        yield SparkSession.builder.appName("dosetally").getOrCreate()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sys.exit(f"There are no exports at {error.getMessageParameters()['path']}")

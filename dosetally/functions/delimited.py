@@ -35,7 +35,7 @@ def split_fields(col: ColumnOrName) -> Column:
     inner = F.substr(record, F.lit(2), F.length(record) - 2)
     return (
         F.when(~record.contains('"'), F.split(record, ";"))
-        .when(record.rlike(r'^"[^"]*+"(?:;"[^"]*+")*+\z'), F.split(inner, '";"'))
+        .when(record.rlike(r'^(?>"[^"]*";)*+"[^"]*+"\z'), F.split(inner, '";"'))
         .otherwise(F.transform(_raw_fields(record), _unquote))
     )
 

@@ -62,21 +62,24 @@ def busiest_facilities(doses: DataFrame, n: int = FACILITIES_SHOWN) -> DataFrame
 def vaccine_lot_trace(doses: DataFrame) -> DataFrame:
     """The doses, patients, facilities, states and days that each lot reached, as a recall would need.
 
-    Patients are counted on their own. Everything else comes from the far fewer rows per lot and facility.
+    Patients and facilities are counted apart from the list of states. Collecting a list in the same
+    aggregate would make Spark sort every record, three times over, instead of counting it in a hash table.
     """
     lot = {"vaccine_code": filled_or("vacina_codigo", UNKNOWN_CODE), "lot": F.trim(upper_key("vacina_lote"))}
     records = drop_empty(doses.withColumns(lot | {"day": parse_date("vacina_data")}), ["lot"])
-    patients = records.groupBy(*lot).agg(F.count_distinct(empty_to_null("paciente_id")).alias("patients"))
-    sites = records.groupBy(*lot, "local_codigo", "local_uf").agg(
+    reached = records.groupBy(*lot).agg(
+        F.count_distinct(empty_to_null("paciente_id")).alias("patients"),
+        F.count_distinct(empty_to_null("local_codigo")).alias("facilities"),
+    )
+    by_state = records.groupBy(*lot, "local_uf").agg(
         F.count("*").alias("doses"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
-    reach = sites.groupBy(*lot).agg(
+    spread = by_state.groupBy(*lot).agg(
         F.sum("doses").alias("doses"),
-        F.count_distinct(empty_to_null("local_codigo")).alias("facilities"),
         F.sort_array(F.collect_set(upper_key(empty_to_null("local_uf")))).alias("states"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
-    return reach.join(patients, list(lot)).select(
+    return spread.join(reached, list(lot)).select(
         *lot, "doses", "patients", "facilities", "states", "first_day", "last_day"
     )

@@ -67,7 +67,7 @@ def _incoming_records(lines: DataFrame, folder: str) -> DataFrame:
         log.warning("%d exports do not have the standard header; see %s/rejected_files", rejected, folder)
 
     reason = F.coalesce("reason", F.when(F.col("line_text").rlike(_STANDARD_HEADER), "repeated_header"))
-    checked = checkpoint(check_lines(lines, layouts.where("is_standard")).withColumn("reason", reason))
+    checked = check_lines(lines, layouts.where("is_standard")).withColumn("reason", reason)
     publish_table(checked.where(F.col("reason").isNotNull()), f"{folder}/rejected_lines")
 
     values = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(EXPORT_COLUMNS)]

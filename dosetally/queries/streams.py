@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetally.sources.archive import restored_exports
-from dosetally.sources.replay import REPLAY_BATCHES, replayed_table
+from dosetally.sources.replay import REPLAY_BATCHES, Replay, replayed_table
 from dosetally.sources.tables import load_table, table_path
 from dosetally.streaming.arrivals import DailyDoses, SourceQuality, UploadSessions
 from dosetally.streaming.job import StreamJob
@@ -22,7 +22,9 @@ def stream_top_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's top three vaccines, kept current as the export files are picked up from a folder."""
     with restored_exports(load_table(spark, data_dir, "export_lines")) as path:
         job = TopVaccines(spark, session_folder(spark, "stream"), path)
-        return job.catch_up(job.watch(math.ceil(job.exports.listing().count() / REPLAY_BATCHES)))
+        files = job.exports.listing().count()
+        replay = Replay(job.watch(math.ceil(files / REPLAY_BATCHES)), files)
+        return job.catch_up(replay.stream, replay.partitions)
 
 
 def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +64,5 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_doses(job: StreamJob, data_dir: str) -> DataFrame:
-    with replayed_table(job.spark, table_path(data_dir, "dose_records"), job.columns) as stream:
-        return job.catch_up(stream)
+    with replayed_table(job.spark, table_path(data_dir, "dose_records"), job.columns) as replay:
+        return job.catch_up(replay.stream, replay.partitions)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,28 +17,42 @@ ANY_FILE_AGE = "36500d"
 _ROWS_PER_FILE = 250_000
 
 
+class Replay(NamedTuple):
+    """A stream, and the number of files that it will deliver."""
+
+    stream: DataFrame
+    files: int
+
+    @property
+    def partitions(self) -> int:
+        """Enough shuffle partitions for every file and every core, but no more than the session asks for."""
+        spark = self.stream.sparkSession
+        needed = max(self.files, spark.sparkContext.defaultParallelism)
+        return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def replayed_table(
     spark: SparkSession, path: str, columns: Sequence[str], batches: int = REPLAY_BATCHES
-) -> Iterator[DataFrame]:
+) -> Iterator[Replay]:
     """A stream that delivers ``columns`` of every row of a Parquet table, in about ``batches`` batches.
 
     A batch is made of whole files. A table with enough files is streamed from where it lies; one with
     fewer is first cut into a temporary copy, which lasts as long as the block.
     """
-    table = spark.read.parquet(path)
-    files = len(table.inputFiles())
+    rows = spark.read.parquet(path).select(*columns)
+    files = len(rows.inputFiles())
     if files >= 2 * batches:
-        yield _stream(table, path, files, batches).select(*columns)
+        yield _replay(rows, path, files, batches)
         return
-    rows = table.select(*columns)
     rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / (2 * batches)))
     with temporary_folder(spark, "replay") as folder:
         copy = f"{folder}/rows"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
-        yield _stream(rows, copy, sum(name.endswith(".parquet") for name in list_names(spark, copy)), batches)
+        yield _replay(rows, copy, sum(name.endswith(".parquet") for name in list_names(spark, copy)), batches)
 
 
-def _stream(table: DataFrame, folder: str, files: int, batches: int) -> DataFrame:
+def _replay(rows: DataFrame, folder: str, files: int, batches: int) -> Replay:
     options = {"maxFilesPerTrigger": math.ceil(files / batches), "maxFileAge": ANY_FILE_AGE}
-    return table.sparkSession.readStream.schema(table.schema).options(**options).parquet(folder)
+    stream = rows.sparkSession.readStream.schema(rows.schema).options(**options).parquet(folder)
+    return Replay(stream.select(rows.columns), files)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, a stored table, and writes that can be repeated."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -50,28 +52,37 @@ class StreamJob(ABC):
         """The table as of the last stored batch."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        ``partitions`` takes the place of the session's shuffle partitions. Spark fixes that number at a
+        job's first start, and every batch pays for every partition of its state, however empty.
+        """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _session_defaults(stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with _query_settings(stream.sparkSession, settings, defaults=_STATE_ON_DISK if self.large_state else {}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the table."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
         return self.result()
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that are unset. A query that starts in the block keeps its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession, settings: dict[str, str], defaults: dict[str, str]) -> Iterator[None]:
+    """Apply ``settings``, and ``defaults`` where unset, for a block. A query started in it keeps a copy."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in defaults | settings}
+        for name, value in ({name: before[name] or value for name, value in defaults.items()} | settings).items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -141,6 +141,12 @@ def test_a_command_needs_exactly_one_path(command, arguments, capsys):
     assert stopped.value.code == 1 and "usage:" in capsys.readouterr().err
 
 
+def test_a_missing_path_is_named(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "dosetally")
+    with pytest.raises(SystemExit, match="no exports at .*absent.csv"):
+        cli.dashboard([f"{tmp_path}/absent.csv"])
+
+
 def test_the_commands_report_and_replace_their_output(spark, tmp_path, caplog, capsys):
     caplog.set_level(logging.INFO, "dosetally")
     export, report = tmp_path / "in" / "a.csv", str(tmp_path / "report")

@@ -109,11 +109,21 @@ def test_the_watched_ranking_follows_new_files(spark, set_conf, tmp_path):
     assert_same_rows(job().catch_up(job().watch()), [("A", "SP", 1, 1), ("B", "SP", 2, 1)])
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_a_replayed_table_arrives_whole_in_three_batches(spark, tmp_path, files):
+def test_large_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    stream = deliver(spark, tmp_path / "inbox", [{"seq": 1, "paciente_id": "p", "vacina_data": "2021-01-01"}])
+    query = PatientStatus(spark, str(tmp_path / "job")).start(stream, partitions=3, availableNow=True)
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == 3 and "rocksdbSstFileSize" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("files", "partition_by"), [(1, []), (7, []), (3, ["odd"])])
+def test_a_replayed_table_arrives_whole_in_three_batches(spark, tmp_path, files, partition_by):
     path, batches = str(tmp_path / "table"), []
-    spark.range(0, 100, 1, files).write.parquet(path)
-    with replayed_table(spark, path, ["id"]) as stream:
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    spark.range(0, 100, 1, files).selectExpr("id", "id % 2 AS odd").write.parquet(path, partitionBy=partition_by)
+    with replayed_table(spark, path, ["id"]) as replay:
+        writer = replay.stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(100))
