@@ -15,7 +15,8 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     An edit inserts, deletes or replaces one code point. Each text is listed once per position, with that
     position removed. A remainder that is itself a text marks an insertion. Texts with the same remainder
     at the same position differ by a replacement; they are all linked to one of them instead of to each
-    other, which connects the same texts with a linear number of links.
+    other, which connects the same texts with a linear number of links. The time for one text grows with
+    the square of its length, which suits names and labels.
     """
     text, gap = F.col(column), F.col("gap")
     identified = texts.select(text, spelling_id(text).alias("id"))

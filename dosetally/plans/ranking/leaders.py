@@ -1,6 +1,6 @@
 """Each state's leading vaccine, and how those leaders' doses divide among the regions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.display import OTHER_COLOR, REGION_COLORS, concat_label, format_share, lookup_default
@@ -84,3 +84,19 @@ def leader_margins(doses: DataFrame) -> DataFrame:
         .fillna(0, "unlabelled")
         .withColumn("is_certain", F.col("margin") > F.col("unlabelled"))
     )
+
+
+def partial_download_leaders(doses: DataFrame) -> DataFrame:
+    """The leader that each state would have had if the download had stopped after 10%, 20% and so on.
+
+    Exports are roughly in date order and the vaccines on offer changed, so a download that is cut short
+    is no fair sample. ``is_final`` tells whether it would have named the right leader. The percentages
+    divide the range of ``seq``, the load order, evenly.
+    """
+    span = doses.agg(F.struct(F.min("seq").alias("first"), F.max("seq").alias("last"))).scalar()
+    tenth = F.floor((F.col("seq") - span["first"]) * 10.0 / (span["last"] - span["first"] + 1)).cast("int") + 1
+    arrivals = dose_counts(doses.withColumn("tenth", tenth), tenth="tenth")
+    downloads = arrivals.withColumn("download_pct", F.explode(F.sequence(F.col("tenth") * 10, F.lit(100), F.lit(10))))
+    counts = group_sum(downloads, ["state", "download_pct", "vaccine"], "count", drop_null_keys=False)
+    final_leader = F.max_by("vaccine", "download_pct").over(Window.partitionBy("state"))
+    return leading_vaccines(counts, "state", "download_pct").withColumn("is_final", F.col("vaccine") == final_leader)

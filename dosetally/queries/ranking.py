@@ -64,6 +64,11 @@ def leader_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.leader_margins(load_table(spark, data_dir, "dose_records"))
 
 
+def partial_download_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leader each state would get from a download that stops early, and whether it is the right one."""
+    return leaders.partial_download_leaders(load_table(spark, data_dir, "dose_records"))
+
+
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of the loaded dose records under the default rules."""
     return rules.top_items(*_bound_doses(spark, data_dir))

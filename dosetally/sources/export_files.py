@@ -21,9 +21,12 @@ _SPLIT = ["uri", "split_start", "split_length", "task"]
 
 
 def export_name(uri: Column) -> Column:
-    """The name of the export that a file belongs to, from the ``_metadata.file_path`` of any scan."""
-    folder_name = F.regexp_extract(uri, _PART_OF_EXPORT, 2)
-    return _unescape(F.when(folder_name != "", _unescape(folder_name)).otherwise(F.substring_index(uri, "/", -1)))
+    """The name of the export that a file belongs to, from the ``_metadata.file_path`` of any scan.
+
+    A name in a part's folder is escaped twice: by Spark's writer, and again in the URI.
+    """
+    folder_name = _unescape(F.regexp_extract(uri, _PART_OF_EXPORT, 2))
+    return _unescape(F.when(uri.rlike(_PART_OF_EXPORT), folder_name).otherwise(F.substring_index(uri, "/", -1)))
 
 
 def exact_path(path: str) -> str:

@@ -63,7 +63,11 @@ def _starts_record() -> Column:
 
 
 def _trace_records(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add ``ends_record`` and ``previous_end``, which is equal for the lines of one record."""
+    """Tell for each line whether it ``ends_record``, and the ``previous_end``: the last line before it that did.
+
+    The lines of one record share their ``previous_end``. A block first works out both answers, as if
+    entered outside and inside quotes; the right one is picked once :func:`_block_entries` knows which.
+    """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     text = F.col("line_text")
@@ -89,7 +93,10 @@ def _trace_records(lines: DataFrame, block_lines: int) -> DataFrame:
 
 
 def _with_stand_ins(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Number the blocks, and add a row without text for each plain line that follows one of ``lines``."""
+    """Number the blocks, and add a row without text for each plain line that follows one of ``lines``.
+
+    Such a stand-in ends a record, as the plain line does, so no state is carried across the lines left out.
+    """
     line_no = F.col("line_no")
     offsets = F.when(line_no < F.col("last_line_no"), F.lit([0, 1])).otherwise(F.lit([0]))
     is_real = F.col("offset") == 0
@@ -141,10 +148,12 @@ def _block_entries(chained: DataFrame) -> DataFrame:
 
 
 def _last_record_end(entry: str) -> Column:
+    """Aggregate: the last line that ends a record if its block is entered as ``entry`` says."""
     return F.max(F.when(~F.col(f"open_if_{entry}"), F.col("line_no")))
 
 
 def _as_entered(name: str) -> Column:
+    """The one of a pair of columns that applies, given how the block was really entered."""
     return F.when(F.col("entered_inside"), F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
 
 

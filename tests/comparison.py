@@ -1,8 +1,6 @@
 """Comparing a job's rows with those of a SQL statement or of a plain Python version."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -35,9 +33,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_matches_sql(df: DataFrame, data_dir, statement: str, ordered: bool = False) -> None:

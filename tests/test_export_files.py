@@ -85,6 +85,14 @@ def test_records_are_those_of_the_csv_module_wherever_blocks_end(spark, set_conf
     assert_same_rows(quoted_records(ExportFiles(spark, str(tmp_path)).lines(), block_lines), expected)
 
 
+def test_any_export_name_survives_being_restored(spark, tmp_path):
+    names = ["", "_hidden", ".hidden", "a/b:c", "{a,b}*?", "x@3", "export=y", "%41+", " padded ", "a\\b", "a.gz"]
+    lines = [(name, line_no, f"line {line_no}") for name in names for line_no in (1, 2, 3)]
+    restore_exports(spark.createDataFrame(lines, ["file_name", "line_no", "line_text"]), str(tmp_path), part_lines=3)
+    assert_same_rows(numbered_lines(spark, tmp_path), lines)
+    assert_same_rows(ExportFiles(spark, str(tmp_path)).header_lines(), [(name, "line 1") for name in names])
+
+
 def test_exports_restored_in_small_parts_read_like_whole_files(spark, tmp_path):
     tables, folder = write_tables(tmp_path / "tables", **awkward_tables(seed=1)), str(tmp_path / "exports")
     restore_exports(load_table(spark, tables, "export_lines"), folder, part_lines=40)

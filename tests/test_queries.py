@@ -1,13 +1,14 @@
 """Every query against its SQL statement, on sample, awkward and empty tables."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dosetally.queries import breakdowns, estimates, exports, models, patients, quality, ranking, runs, streams
 from dosetally.statements import sql_statements
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.made_up import awkward_tables, write_tables
 
 QUERIES = {
@@ -27,6 +28,7 @@ ORDERED = {
     "state_leaders",
     "region_leader_shares",
 }
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
 ROWS_WITHOUT_INPUT = {"ranking_run_report": 4, "missing_value_profile": 32, "weekly_dose_forecast": 27 * 52}
 CASES = [
     (name, tables)
@@ -46,6 +48,7 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
 
     def check(name: str, tables: str) -> None:
         result = QUERIES[name](spark, folders[tables])
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
         if tables == "empty":
             assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
         else:
