@@ -40,9 +40,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """``(node, target, share)``, with an edge of share 0 from each node to itself."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    moves = edges.join(leaving, "source").select(
-        "source", "target", damping * F.col("weight") / F.col("leaving")
-    )
+    moves = edges.join(leaving, "source").select("source", "target", damping * F.col("weight") / F.col("leaving"))
     return moves.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share")
 
 

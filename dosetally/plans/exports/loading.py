@@ -13,7 +13,7 @@ from dosetally.operators.layout import DEFAULT_PARTITIONS
 from dosetally.operators.numbering import number_rows
 from dosetally.plans.exports.headers import export_layouts
 from dosetally.sources.csv_files import Paths, clear_cut_quotes, csv_scan_quoted
-from dosetally.sources.export_files import ExportFiles, export_name
+from dosetally.sources.export_files import ExportFiles
 from dosetally.sources.quoted_records import quoted_records
 from dosetally.sources.sinks import publish_delimited, publish_table
 from dosetally.workspace import checkpoint
@@ -27,9 +27,9 @@ def load_exports_by_position(spark: SparkSession, path: Paths, folder: str) -> D
     This is the cheapest load: one pass, no shuffle. It suits files that share a layout and whose records
     stay on one line.
     """
-    scan = csv_scan_quoted(spark, path, columns=EXPORT_COLUMNS, **ExportFiles(spark, path).line_options)
-    file_name = export_name(F.col("_metadata.file_path")).alias("file_name")
-    return publish_table(clear_cut_quotes(scan, EXPORT_COLUMNS).select(file_name, "*"), f"{folder}/exports")
+    exports = ExportFiles(spark, path)
+    scan = csv_scan_quoted(spark, path, columns=EXPORT_COLUMNS, **exports.line_options)
+    return publish_table(exports.with_file_name(clear_cut_quotes(scan, EXPORT_COLUMNS)), f"{folder}/exports")
 
 
 def load_exports_by_name(spark: SparkSession, path: Paths, folder: str) -> DataFrame:

@@ -23,9 +23,7 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 10
 
 
-def results_dashboard(
-    spark: SparkSession, path: Paths, regions: DataFrame, folder: str, n: int = TOP_N
-) -> DataFrame:
+def results_dashboard(spark: SparkSession, path: Paths, regions: DataFrame, folder: str, n: int = TOP_N) -> DataFrame:
     """Rank the exports under the default rules, write the report, and return its panels as stored."""
     return _write_report(rank_exports(spark, path, [DEFAULT], n), regions, folder)
 

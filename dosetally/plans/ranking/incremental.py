@@ -32,7 +32,7 @@ class RankingStore:
 
     def refresh(self, path: Paths) -> int:
         """Add the exports at a file, glob or folder that are not yet loaded; return how many there were."""
-        offered = ExportFiles(self.spark, path).listing()
+        offered = ExportFiles(self.spark, path).listing
         new_files = checkpoint(offered.join(self.loaded.read(), "file_name", "left_anti"))
         listed = new_files.select("file_name", "path").collect()
         if not listed:

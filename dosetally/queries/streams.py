@@ -22,7 +22,7 @@ def stream_top_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's top three vaccines, kept current as the export files are picked up from a folder."""
     with restored_exports(load_table(spark, data_dir, "export_lines")) as path:
         job = TopVaccines(spark, session_folder(spark, "stream"), path)
-        files = job.exports.listing().count()
+        files = job.exports.listing.count()
         replay = Replay(job.watch(math.ceil(files / REPLAY_BATCHES)), files)
         return job.catch_up(replay.stream, replay.partitions)
 

@@ -41,8 +41,9 @@ class ExportFiles:
         self.spark = spark
         self.path = path
 
+    @cached_property
     def listing(self) -> DataFrame:
-        """``(path, uri, file_name, part)`` for every file that is not empty. No content is read."""
+        """``(path, uri, file_name, part)`` for every file that is not empty, as first seen. No content is read."""
         files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         return _with_export(files.select("path", F.col("_metadata.file_path").alias("uri")))
 
@@ -56,6 +57,12 @@ class ExportFiles:
         """Reader options under which a carriage return is text, unless it ends the first header too."""
         return {} if self._first_line[1] else {"lineSep": "\n"}
 
+    def with_file_name(self, scan: DataFrame) -> DataFrame:
+        """Put ``file_name`` before the columns of a scan of these files. It is looked up, not derived per row."""
+        rows = scan.withColumn("_uri", F.col("_metadata.file_path"))
+        names = checkpoint(self.listing.select(F.col("uri").alias("_uri"), "file_name"))
+        return lookup_join(rows, names, "_uri").select("file_name", *scan.columns)
+
     def header_lines(self) -> DataFrame:
         """``(file_name, header_text)``: each export's first line. Nothing behind it is read."""
 
@@ -75,7 +82,7 @@ class ExportFiles:
                 yield pyarrow.record_batch({"file_name": batch["file_name"], "line": lines})
 
         first_parts = (
-            _with_unique_names(self.listing()).groupBy("file_name").agg(F.min_by("uri", "part").alias("uri"))
+            _with_unique_names(self.listing).groupBy("file_name").agg(F.min_by("uri", "part").alias("uri"))
         )
         lines = first_parts.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(
             read_first_lines, "file_name string, line string"
@@ -110,7 +117,7 @@ class ExportFiles:
     @cached_property
     def _first_line(self) -> tuple[list[str], bool]:
         """The first export's column names, and whether their line ends in a carriage return."""
-        file = self.listing().orderBy("file_name", "part", "path").first()
+        file = self.listing.orderBy("file_name", "part", "path").first()
         line = None
         if file is not None:
             text = strip_byte_order_mark(F.regexp_replace("value", r"\r\z", ""))

@@ -10,7 +10,7 @@ from dosetally.operators.aggregates import group_count, group_sum, share_of_grou
 from dosetally.operators.columns import project_columns
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.operators.layout import materialized
-from dosetally.operators.ranking import TOP_N, top_n_with_ties
+from dosetally.operators.ranking import TOP_N, sort_rows, top_n_with_ties
 from dosetally.plans.quality.duplicates import current_versions
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, clean_doses
@@ -57,6 +57,9 @@ class TopVaccines(StreamJob):
             raise RuntimeError("A new first export has other column positions; start the job again to recount.")
         self.table.replace(top_n_with_ties(batch, ["state"], "count", self.n), batch_no)
 
+    def result(self) -> DataFrame:
+        return sort_rows(self.table.read(), "state", "rank", "vaccine")
+
 
 class CorrectedCounts(StreamJob):
     """Counts each dose once per state and vaccine, moving it when a correction arrives.

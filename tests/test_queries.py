@@ -25,6 +25,7 @@ ORDERED = {
     "top_items",
     "top_items_trimmed",
     "top_items_first_seen",
+    "stream_top_vaccines",
     "state_leaders",
     "region_leader_shares",
 }
