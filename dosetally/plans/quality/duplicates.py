@@ -14,6 +14,16 @@ from dosetally.plans.ranking.rules import PAIR, dose_counts
 from dosetally.sources.sinks import publish_table
 from dosetally.workspace import checkpoint
 
+DOSE_KEY = ["document_id", "own_seq"]
+
+
+def with_dose_key(doses: DataFrame) -> DataFrame:
+    """Complete :data:`DOSE_KEY`, which the deliveries of one dose share.
+
+    A record without a document id is a dose of its own, so such records never pile up under one key.
+    """
+    return doses.withColumn("own_seq", F.when(is_filled("document_id"), 0).otherwise(F.col("seq")))
+
 
 def record_fingerprint() -> Column:
     """A SHA-256 digest of the export columns that tells null from empty, to compare records by."""
@@ -21,10 +31,7 @@ def record_fingerprint() -> Column:
 
 
 def current_versions(doses: DataFrame) -> DataFrame:
-    """The last delivery of each dose, by arrival and then ``seq``.
-
-    A record without a document id is a dose of its own, so such records never pile up under one key.
-    """
+    """The last delivery of each dose, by arrival and then ``seq``."""
     return _current(doses).drop("own_seq")
 
 
@@ -33,11 +40,10 @@ def latest_record_per_document(doses: DataFrame, folder: str) -> DataFrame:
 
     ``deliveries`` says how often the dose was sent, and ``versions`` in how many different forms.
     """
-    dose = ["document_id", "own_seq"]
-    forms = group_count(_with_own_seq(doses), [*dose, record_fingerprint()])
-    history = forms.groupBy(*dose).agg(F.sum("count").alias("deliveries"), F.count("*").alias("versions"))
+    forms = group_count(with_dose_key(doses), [*DOSE_KEY, record_fingerprint()])
+    history = forms.groupBy(*DOSE_KEY).agg(F.sum("count").alias("deliveries"), F.count("*").alias("versions"))
     resent = history.where(F.col("deliveries") > 1)
-    current = _current(doses).join(resent, dose, "left").fillna(1, ["deliveries", "versions"])
+    current = _current(doses).join(resent, DOSE_KEY, "left").fillna(1, ["deliveries", "versions"])
     stored = publish_table(current.select(*doses.columns, "deliveries", "versions"), f"{folder}/current_records")
     return stored.select(
         "seq", "document_id", "paciente_uf", "vacina_nome", "vacina_data", "received_at", "deliveries", "versions"
@@ -71,9 +77,5 @@ def same_day_double_doses(doses: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_seq(doses: DataFrame) -> DataFrame:
-    return doses.withColumn("own_seq", F.when(is_filled("document_id"), 0).otherwise(F.col("seq")))
-
-
 def _current(doses: DataFrame) -> DataFrame:
-    return dedupe_by_key(_with_own_seq(doses), ["document_id", "own_seq"], [F.desc("received_at"), F.desc("seq")])
+    return dedupe_by_key(with_dose_key(doses), DOSE_KEY, [F.desc("received_at"), F.desc("seq")])

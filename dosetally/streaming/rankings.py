@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.functions.delimited import SEPARATOR
-from dosetally.functions.text import is_filled
 from dosetally.functions.values import utc_date, week_start
 from dosetally.operators.aggregates import group_count, group_sum, share_of_group
-from dosetally.operators.columns import project_columns
 from dosetally.operators.joins import broadcast_if_small
-from dosetally.operators.layout import materialized
 from dosetally.operators.ranking import TOP_N, sort_rows, top_n_with_ties
-from dosetally.plans.quality.duplicates import current_versions
+from dosetally.plans.quality.duplicates import DOSE_KEY, with_dose_key
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, clean_doses
 from dosetally.sources.csv_files import require_columns, text_schema
@@ -19,6 +16,7 @@ from dosetally.sources.export_files import ExportFiles
 from dosetally.sources.replay import ANY_FILE_AGE
 from dosetally.sources.stored_table import StoredTable
 from dosetally.streaming.job import StreamJob
+from dosetally.workspace import checkpoint
 
 
 class TopVaccines(StreamJob):
@@ -64,41 +62,48 @@ class TopVaccines(StreamJob):
 class CorrectedCounts(StreamJob):
     """Counts each dose once per state and vaccine, moving it when a correction arrives.
 
-    A second table holds each document's current version. A newer version adds one to its own group and
-    takes one from the group of the version that it replaces; an older one changes nothing.
+    A dose's state holds its current version and the one that was counted in the batch that first brought
+    it. Only the few doses that have moved since are kept in a second table, with where they now count. A
+    batch thus touches the state of its own doses and that small table, never the history of all doses.
     """
 
     columns = ("seq", "document_id", "received_at", "paciente_uf", "vacina_nome")
     schema = "state string, vaccine string, count long"
-    output_mode = "append"
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "document_id string, received_at timestamp, seq long, state string, vaccine string"
-        self.documents = StoredTable(spark, f"{folder}/documents", schema, ["document_id"])
+        schema = "document_id string, moved_to struct<state: string, vaccine: string>"
+        self.moved = StoredTable(spark, f"{folder}/moved", schema, ["document_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns).withColumnsRenamed({"paciente_uf": "state", "vacina_nome": "vaccine"})
+        pair = F.struct(F.col("paciente_uf").alias("state"), F.col("vacina_nome").alias("vaccine"))
+        # In a stream, the current time is that of the batch, and stays the same if the batch is repeated.
+        deliveries = with_dose_key(stream).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+        return deliveries.groupBy(*DOSE_KEY).agg(
+            F.max_by(pair, F.struct("received_at", "seq")).alias("current"),
+            F.max_by(pair, F.struct(-F.col("batch_time"), "received_at", "seq")).alias("first_counted"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        identified = is_filled("document_id")
-        with (
-            materialized(current_versions(batch)) as arrivals,
-            materialized(self._newer_than_stored(arrivals.where(identified), batch_no)) as accepted,
-        ):
-            self.documents.upsert(accepted, batch_no)
-            added = accepted.select(*PAIR).union(arrivals.where(~identified).select(*PAIR))
-            moves = DEFAULT.clean(added.withColumn("count", F.lit(1)).union(accepted.select("old.*", F.lit(-1))))
-            counts = group_sum(self.table.read(before=batch_no).union(moves), PAIR, "count")
-            self.table.replace(counts.where(F.col("count") > 0), batch_no)
-
-    def _newer_than_stored(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
-        """The arrivals that become current, each with the ``old`` state and vaccine that it replaces, if any."""
-        version = F.struct("received_at", "seq")
-        stored = self.documents.lookup(arrivals.select("document_id"), before=batch_no)
-        earlier = project_columns(stored, document_id="document_id", old_version=version, old=F.struct(*PAIR))
-        is_newer = F.col("old_version").isNull() | (version > F.col("old_version"))
-        return arrivals.join(earlier, "document_id", "left").where(is_newer)
+        doses = checkpoint(batch)
+        moves = checkpoint(self._moves(doses.where("NOT is_new"), batch_no))
+        self.moved.upsert(moves.withColumnRenamed("current", "moved_to"), batch_no)
+
+        gains = doses.where("is_new").select("current").union(moves.select("current"))
+        changes = gains.select("current.*", F.lit(1).alias("count")).union(moves.select("counted.*", F.lit(-1)))
+        counts = group_sum(self.table.read(before=batch_no).union(DEFAULT.clean(changes)), PAIR, "count")
+        self.table.replace(counts.where(F.col("count") > 0), batch_no)
+
+    def _moves(self, known: DataFrame, batch_no: int) -> DataFrame:
+        """Those of the ``known`` doses whose ``current`` state and vaccine differ from those ``counted``."""
+        earlier = self.moved.lookup(known.select("document_id"), before=batch_no)
+        return (
+            known.join(earlier, "document_id", "left")
+            .select("document_id", "current", F.coalesce("moved_to", "first_counted").alias("counted"))
+            .where(F.col("current") != F.col("counted"))
+        )
 
 
 class WeeklyRegionLeaders(StreamJob):

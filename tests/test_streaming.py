@@ -77,13 +77,19 @@ def test_a_late_record_joins_two_sessions(spark, tmp_path):
     assert lengths == [(timedelta(hours=1), 3), (timedelta(), 1)]
 
 
-def test_a_correction_withdraws_a_dose_even_if_it_is_itself_unusable(spark, tmp_path):
-    def version(seq, vaccine):
-        return [{"seq": seq, "document_id": "d", "paciente_uf": "SP", "vacina_nome": vaccine, "received_at": ARRIVAL}]
-
+def test_a_dose_follows_each_correction_even_to_nowhere_and_back(spark, tmp_path):
     job = CorrectedCounts(spark, str(tmp_path / "job"))
-    assert_same_rows(job.catch_up(deliver(spark, tmp_path / "inbox", version(1, "A"))), [("SP", "A", 1)])
-    assert_same_rows(job.catch_up(deliver(spark, tmp_path / "inbox", version(3, ""), version(2, "B"))), [])
+    dose = {"document_id": "d", "paciente_uf": "SP", "received_at": ARRIVAL}
+
+    def counted_after(versions: dict):
+        records = [dose | {"seq": seq, "vacina_nome": vaccine} for seq, vaccine in versions.items()]
+        return [tuple(row) for row in job.catch_up(deliver(spark, tmp_path / "inbox", records), 1).collect()]
+
+    assert counted_after({2: "A", 1: "B"}) == [("SP", "A", 1)]
+    assert counted_after({4: None}) == []
+    assert counted_after({3: "B"}) == []
+    assert counted_after({5: "A"}) == [("SP", "A", 1)]
+    assert counted_after({6: "C"}) == [("SP", "C", 1)]
 
 
 def test_the_watched_ranking_follows_new_files(spark, set_conf, tmp_path):
