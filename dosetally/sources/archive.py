@@ -27,16 +27,8 @@ def restore_exports(lines: DataFrame, folder: str, part_lines: int = PART_LINES)
     largest export never has to pass through one task.
     """
     parted = lines.select("file_name", F.floor(F.col("line_no") / part_lines).alias("part"), "line_no", "line_text")
-    first_line = F.min_by(F.struct("part", "line_no", "line_text"), "line_no")
-    header_copies = (
-        parted.groupBy("file_name", "part")
-        .agg(first_line.alias("first_line"))
-        .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
-        .where(F.col("part") != F.col("header.part"))
-        .select("file_name", "part", "header.line_no", "header.line_text")
-    )
     (
-        parted.unionByName(header_copies)
+        parted.unionByName(_header_copies(parted))
         .select(F.concat("file_name", F.lit("@"), "part").alias("export"), "line_no", "line_text")
         .repartition("export")
         .sortWithinPartitions("export", "line_no")
@@ -54,3 +46,20 @@ def restored_exports(lines: DataFrame) -> Iterator[str]:
     with temporary_folder(lines.sparkSession, "exports") as folder:
         restore_exports(lines, folder)
         yield folder
+
+
+def _header_copies(parted: DataFrame) -> DataFrame:
+    """An export's header line, once for each part but the first.
+
+    Readers pass over an empty first line and would take a record for the header. An empty header is
+    therefore written as one quoted empty name, and that form opens the first part too.
+    """
+    is_empty = F.col("header.line_text") == ""
+    text = F.when(is_empty, '""').otherwise(F.col("header.line_text"))
+    return (
+        parted.groupBy("file_name", "part")
+        .agg(F.min_by(F.struct("part", "line_no", "line_text"), "line_no").alias("first_line"))
+        .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
+        .where((F.col("part") != F.col("header.part")) | is_empty)
+        .select("file_name", "part", (F.col("header.line_no") - 1).alias("line_no"), text.alias("line_text"))
+    )

@@ -5,9 +5,12 @@ the export's header line. The second form lets many tasks write one large export
 :mod:`dosetally.sources.archive`.
 """
 
+import io
 import re
 from functools import cached_property
 
+import pyarrow
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,14 +69,10 @@ class ExportFiles:
     def header_lines(self) -> DataFrame:
         """``(file_name, header_text)``: each export's first line. Nothing behind it is read."""
 
+        # Nested, so that it is sent whole and executors do not need this package.
         def read_first_lines(batches):
-            import io
-
-            import pyarrow
-            import pyarrow.fs
-
             def first_line(uri):
-                file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
                 with file_system.open_input_stream(path) as stream:
                     return io.BufferedReader(stream).readline().decode(errors="replace")
 
@@ -81,9 +80,7 @@ class ExportFiles:
                 lines = pyarrow.array([first_line(uri) for uri in batch["uri"].to_pylist()], pyarrow.string())
                 yield pyarrow.record_batch({"file_name": batch["file_name"], "line": lines})
 
-        first_parts = (
-            _with_unique_names(self.listing).groupBy("file_name").agg(F.min_by("uri", "part").alias("uri"))
-        )
+        first_parts = _with_unique_names(self.listing).groupBy("file_name").agg(F.min_by("uri", "part").alias("uri"))
         lines = first_parts.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(
             read_first_lines, "file_name string, line string"
         )

@@ -21,4 +21,4 @@ SELECT file_name,
              ELSE substr(field, 2) END
         FOR field IN regexp_extract_all(';' || text, ';(?:"(?:[^"]|"")*"?)?[^;]*')] AS fields
 FROM records
-WHERE text <> ''
+WHERE text <> '' OR place = 1

@@ -158,6 +158,7 @@ def _awkward_lines(rng: random.Random, doses: list[dict]) -> list[dict]:
         "e[1].csv": [line(renamed), *body(renamed, 10), '"never closed', "", "at all"],
         "f.csv": [line([*standard, "situacao"]), *body([*standard, "situacao"], 20), ""],
         "g.csv": [line(standard), *resent],
+        "h.csv": ["", line(["TO"] * 32), *body(standard, 3)],
     }
     lines = [
         {"file_name": name, "line_no": 5 + 2 * index, "line_text": text}

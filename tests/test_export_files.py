@@ -93,6 +93,13 @@ def test_any_export_name_survives_being_restored(spark, tmp_path):
     assert_same_rows(ExportFiles(spark, str(tmp_path)).header_lines(), [(name, "line 1") for name in names])
 
 
+def test_an_empty_header_line_does_not_cost_a_record(spark, tmp_path):
+    lines = [("a.csv", line_no, text) for line_no, text in enumerate(["", "first", "second"])]
+    restore_exports(spark.createDataFrame(lines, ["file_name", "line_no", "line_text"]), f"{tmp_path}/in", part_lines=2)
+    loaded = load_exports_by_position(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same_rows(loaded.select("document_id"), [("first",), ("second",)])
+
+
 def test_exports_restored_in_small_parts_read_like_whole_files(spark, tmp_path):
     tables, folder = write_tables(tmp_path / "tables", **awkward_tables(seed=1)), str(tmp_path / "exports")
     restore_exports(load_table(spark, tables, "export_lines"), folder, part_lines=40)

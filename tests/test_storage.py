@@ -25,6 +25,19 @@ def test_a_temporary_folder_lies_in_shared_storage_and_is_removed(spark):
     assert Path(folder).name not in workspace.list_names(spark, workspace.shared_folder(spark))
 
 
+@pytest.mark.parametrize("store", [workspace.checkpoint, workspace.checkpoint_as_table])
+def test_a_checkpoint_outlives_everything_that_an_executor_held(spark, store):
+    stored = store(spark.range(50).withColumn("draw", F.expr("reflect('java.lang.Math', 'random')")).repartition(3))
+    before = stored.collect()
+
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(stored.select("*"), before)
+
+
 def test_publishing_replaces_a_table_only_on_success(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(FileNotFoundError):
