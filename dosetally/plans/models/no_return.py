@@ -40,9 +40,9 @@ def no_return_risk_model(doses: DataFrame) -> DataFrame:
     not over. Patients with a known outcome train the model unless they are held out.
     """
     outcome, features = ["paciente_id", "held_out", "no_return"], _features()
-    patients = checkpoint(_outcomes(doses).withColumns(features).select(*outcome, *features))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
-    examples = hasher.transform(patients.withColumn("label", F.col("no_return").cast("double")))
+    patients = checkpoint(hasher.transform(_outcomes(doses).withColumns(features)).select(*outcome, "features"))
+    examples = patients.withColumn("label", F.col("no_return").cast("double"))
 
     known = F.col("no_return").isNotNull()
     scored = checkpoint(_with_risk(examples, examples.where(known & ~F.col("held_out"))).select(*outcome, "risk"))
