@@ -1,8 +1,19 @@
-"""Finding texts that are one edit apart without comparing pairs."""
+"""Finding texts that are one edit apart without comparing pairs.
 
-from pyspark.sql import Column, DataFrame
+An edit inserts, deletes or replaces one code point, so two texts are one edit apart exactly if both are
+some head, at most one code point, and some tail. Each text lists all its (head, tail) frames, and texts
+that share a frame are linked.
+
+A frame is known by a 128-bit hash: the exclusive or of a hash of each code point and its position, counted
+from the start in the head and from the end in the tail (Zobrist, 1970). One frame's hash follows from the
+last, so the work for a text grows only with its length.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SEEDS = (1, 2)
+
 
 def spelling_id(text: Column) -> Column:
     """A digest that stands for a text, so that rows stay narrow however long the text is."""
@@ -10,26 +21,31 @@ def spelling_id(text: Column) -> Column:
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
-    """Pairs of :func:`spelling_id` values that connect all distinct texts one edit apart.
+    """Pairs of :func:`spelling_id` values that connect all distinct, non-empty texts one edit apart.
 
-    An edit inserts, deletes or replaces one code point. Each text is listed once per position, with that
-    position removed. A remainder that is itself a text marks an insertion. Texts with the same remainder
-    at the same position differ by a replacement; they are all linked to one of them instead of to each
-    other, which connects the same texts with a linear number of links. The time for one text grows with
-    the square of its length, which suits names and labels.
+    The texts of a frame are all linked to one of them instead of to each other, which connects the same
+    texts with a linear number of links.
     """
-    text, gap = F.col(column), F.col("gap")
-    identified = texts.select(text, spelling_id(text).alias("id"))
-    remainder = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    remainders = identified.select("*", F.explode(F.sequence(F.lit(1), F.length(text))).alias("gap")).select(
-        "id", "gap", spelling_id(remainder).alias("remainder")
-    )
+    frames = _frames(texts, F.col(column))
+    hubs = frames.groupBy("frame").agg(F.min("id").alias("hub"), F.count("*").alias("texts")).where(F.col("texts") > 1)
+    return frames.join(hubs, "frame").select("id", "hub")
+
 
-    insertions = remainders.join(identified.select(F.col("id").alias("remainder")), "remainder", "left_semi")
-    hubs = (
-        remainders.groupBy("gap", "remainder")
-        .agg(F.min("id").alias("hub"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
+def _frames(texts: DataFrame, text: Column) -> DataFrame:
+    """``(id, frame)``: a frame around every code point, behind every code point, and before the first."""
+    points = texts.select(spelling_id(text).alias("id"), F.length(text).alias("length"), text.alias("text")).select(
+        "id", "length", F.posexplode(F.split("text", "")).alias("at", "point")
     )
-    replacements = remainders.join(hubs, ["gap", "remainder"])
-    return insertions.select("id", "remainder").union(replacements.select("id", "hub"))
+    whole = Window.partitionBy("id")
+    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    around, behind, before_first = [], [], []
+    for seed in _SEEDS:
+        in_head = F.xxhash64(F.lit(seed), "at", "point")
+        in_tail = F.xxhash64(F.lit(seed), F.col("at") - F.col("length"), "point")
+        all_in_tail = F.bit_xor(in_tail).over(whole)
+        moved_to_head = all_in_tail.bitwiseXOR(F.bit_xor(in_head.bitwiseXOR(in_tail)).over(so_far))
+        around.append(moved_to_head.bitwiseXOR(in_head))
+        behind.append(moved_to_head)
+        before_first.append(all_in_tail)
+    frames = F.array(F.array(*around), F.array(*behind), F.when(F.col("at") == 0, F.array(*before_first)))
+    return points.select("id", frames.alias("frames")).select("id", F.explode("frames").alias("frame")).dropna()

@@ -62,6 +62,14 @@ def test_spelling_links_connect_what_all_pairs_would(spark):
     assert groups_of(with_component(texts, "id", one_edit_links(texts, "word")), "word") == merge_linked(words, pairs)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    half = "É" * 50_000
+    middles = ["", "a", "b", "xyz"]
+    texts = spark.createDataFrame([(middle, half + middle + half) for middle in middles], ["middle", "word"])
+    found = with_component(texts.withColumn("id", spelling_id(F.col("word"))), "id", one_edit_links(texts, "word"))
+    assert groups_of(found, "middle") == {frozenset(middles[:3]), frozenset(middles[3:])}
+
+
 def test_many_spellings_of_one_name_give_few_links(spark):
     texts = spark.createDataFrame([(f"ALFA{chr(0x4E00 + number)}",) for number in range(1000)], ["word"])
     assert one_edit_links(texts, "word").count() <= 1000
