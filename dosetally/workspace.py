@@ -71,6 +71,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from the root, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write one small UTF-8 file."""
     file_system, path = _locate(spark, location)
