@@ -1,17 +1,48 @@
 """Joins against lookup tables, broadcast only once their size has been measured."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dosetally.operators.columns import literal_column
 from dosetally.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.dosetally.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _HASH_ENTRY_BYTES = 48
 _MAX_EXPANSION = 256
+_TASK_BYTES = 128 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpoint's ``rows`` and their ``count``. ``lookup`` is the same rows, marked for broadcast if they fit."""
+
+    rows: DataFrame
+    count: int
+    lookup: DataFrame
+
+
+def checkpoint_measured(df: DataFrame) -> Measured:
+    """Checkpoint ``df`` and measure it on the way, which spares the job that :func:`fits_broadcast` may run."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, F.count(F.lit(1)).alias("rows"), _total_bytes(df).alias("bytes")))
+    size = observation.get["bytes"]
+    rows = stored.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES))
+    return Measured(rows, observation.get["rows"], F.broadcast(rows) if size <= _broadcast_limit(df) else rows)
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Store ``df`` as the small side of a join: broadcast if it fits, and else open to having hot keys split."""
+    return checkpoint_measured(df).lookup
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with. For a plain scan, that is the size of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -20,11 +51,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     A table whose files are hundreds of times smaller than the limit fits. Any other is measured, which
     runs it, so pass a stored table or a checkpoint.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _MAX_EXPANSION <= limit:
-        return True
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = _broadcast_limit(df)
+    return planned_bytes(df) * _MAX_EXPANSION <= limit or df.agg(_total_bytes(df)).first()[0] <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -43,4 +71,13 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataF
 def with_group_aggregates(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window would, but without gathering a group in one task."""
     rows = checkpoint(df)
-    return lookup_join(rows, checkpoint(rows.groupBy(key).agg(*aggregates)), key)
+    return rows.join(as_lookup(rows.groupBy(key).agg(*aggregates)), key, "left")
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    row = F.struct(*map(literal_column, df.columns))
+    return F.coalesce(F.sum(F.octet_length(row.cast("string")) + _HASH_ENTRY_BYTES), F.lit(0))
