@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dosetally.llm.frames import map_texts, record, unused_name, whole_text, with_fields
 from dosetally.llm.words import ALPHANUMERIC, CONTINUATION, Words, count_between, expand, lists_by_owner
+from dosetally.operators.joins import checkpoint_measured
 from dosetally.workspace import checkpoint_as_table
 
 WINDOW_WORDS = 10
@@ -74,7 +75,7 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, width: int,
         raise ValueError("A window needs at least one word.")
     phrases = map_texts(lambda: partial(_item_windows, width=width), "array<string>")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), phrases.alias("phrases"))
-    windows = checkpoint_as_table(items.select("item_id", F.explode("phrases").alias("phrase")).distinct())
+    windows = checkpoint_measured(items.select("item_id", F.explode("phrases").alias("phrase")).distinct()).rows
     parts = _count_parts(windows, max_bytes)
     found = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
     for part in range(parts):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.workspace import checkpoint_as_table
+from dosetally.operators.joins import as_lookup, checkpoint_measured
 
 
 def thin(df: DataFrame, draw: Column, wanted: int, total: int) -> DataFrame:
@@ -18,19 +18,19 @@ def thin(df: DataFrame, draw: Column, wanted: int, total: int) -> DataFrame:
 
 
 def sample_labels(labels: DataFrame, column: str, max_documents: int) -> DataFrame:
-    """``(doc_id, label)`` for at most ``max_documents`` ids picked by hash, ready to be broadcast.
+    """``(doc_id, label)`` for at most ``max_documents`` ids picked by hash, ready to be joined.
 
     Rows without an id or a label are ignored. An id is labelled true if any of its rows is not zero.
     """
     known = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
     draw = F.xxhash64(F.lit("labels"), "doc_id")
     drawn = thin(known, draw, max_documents, known.count()).groupBy("doc_id").agg(F.max("label").alias("label"))
-    return F.broadcast(checkpoint_as_table(drawn.orderBy(draw).limit(max_documents)))
+    return as_lookup(drawn.orderBy(draw).limit(max_documents))
 
 
 def collect_examples(examples: DataFrame, size: Column, max_rows: int, max_size: int) -> pa.Table:
     """Fetch whole examples in the order of their hash ``draw``, each once, while they fit in both bounds."""
-    stored = checkpoint_as_table(examples.withColumn("size", size).where(F.col("size") <= max_size).distinct())
+    stored = checkpoint_measured(examples.withColumn("size", size).where(F.col("size") <= max_size).distinct()).rows
     sizes = stored.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_size, side="right"))
     within_bounds = F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else F.lit(False)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from dosetally.operators.joins import broadcast_if_small
-
 SLICE_BYTES = 512 * 1024
 
 
@@ -67,8 +65,8 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_match(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add as struct ``name`` the row of the stored ``table`` whose first column equals ``key``, or null."""
-    rows = broadcast_if_small(table).select(F.struct("*").alias(name))
+    """Add as struct ``name`` the row of ``table`` whose first column equals ``key``, or null."""
+    rows = table.select(F.struct("*").alias(name))
     return df.join(rows, key == F.col(name)[table.columns[0]], "left")
 
 

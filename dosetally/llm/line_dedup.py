@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dosetally.llm.frames import map_texts, record, row_key, unused_name, whole_text, with_match
 from dosetally.llm.repeat_filter import BITS_PER_KEY, suspected_repeats
 from dosetally.llm.words import WHITE_SPACE, expand, lists_by_owner
-from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.joins import as_lookup
 from dosetally.workspace import checkpoint_as_table
 
 
@@ -55,9 +55,9 @@ def find_common_lines(
     first_holder = (F.max if highest_id_first else F.min)("doc_id")
     holders = suspects.select("key", "row.doc_id").distinct()
     counted = holders.groupBy("key").agg(F.count("*").alias("documents"), first_holder.alias("keeper"))
-    common = checkpoint_as_table(counted.where(F.col("documents") >= min_documents).select("key", "keeper"))
-    return checkpoint_as_table(
-        suspects.join(broadcast_if_small(common), "key")
+    common = as_lookup(counted.where(F.col("documents") >= min_documents).select("key", "keeper"))
+    return as_lookup(
+        suspects.join(common, "key")
         .where(~F.col("row.doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("row")
         .agg(F.collect_set("line_no").alias("line_nos"))

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.llm.frames import unused_name, with_match
-from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.joins import as_lookup, checkpoint_measured
 from dosetally.operators.numbering import number_rows
-from dosetally.workspace import checkpoint_as_table
 
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -74,7 +73,7 @@ class Mixture:
 
         # A range join, made an equi-join on cells of the stream that are as long as the source's largest quota.
         strides = self.quotas.groupBy(_source_key()).agg((F.max("blocks") * self.block_words).alias("words"))
-        strides, cell_words = checkpoint_as_table(strides), F.col(stride)["words"]
+        strides, cell_words = as_lookup(strides), F.col(stride)["words"]
 
         def with_cells(df: DataFrame, begin: Column, end: Column) -> DataFrame:
             cells = F.sequence(_div(begin, cell_words), _div(end - 1, cell_words))
@@ -83,7 +82,7 @@ class Mixture:
         begin = (F.col("first_block") * self.block_words).alias("begin")
         end = (begin + F.col("blocks") * self.block_words).alias("end")
         ranges = with_cells(self.quotas, begin, end).select(F.struct(_source_key(), cell, "shard", begin, end))
-        ranges, held = broadcast_if_small(checkpoint_as_table(ranges.toDF(quota))), F.col(quota)
+        ranges, held = as_lookup(ranges.toDF(quota)), F.col(quota)
         low, high = F.greatest(start, held["begin"]), F.least(start + size, held["end"])
         meets = (_source_key() == held["key"]) & (F.col(cell) == held[cell])
         pieces = with_cells(uses, start, start + size).join(ranges, meets)
@@ -120,17 +119,17 @@ def mix_sources(
     lanes = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_no = _div(F.shiftrightunsigned(draw, 2), F.lit((1 << 62) // lanes))
     lane = F.struct(F.col("source").alias("source"), lane_no.alias("number"))
-    lane_sizes = checkpoint_as_table(docs.groupBy(lane.alias("lane")).agg(F.sum("size").alias("words")))
+    lane_sizes = checkpoint_measured(docs.groupBy(lane.alias("lane")).agg(F.sum("size").alias("words"))).rows
 
     sizes = lane_sizes.groupBy("lane.source").agg(F.sum("words").alias("source_size"))
-    sources, budget = _with_targets(checkpoint_as_table(weigh(sizes)), budget_share, max_repeats)
-    quotas = checkpoint_as_table(apportion(sources, round(budget / block_words), blocks_per_shard))
+    sources, budget = _with_targets(checkpoint_measured(weigh(sizes)).rows, budget_share, max_repeats)
+    quotas = checkpoint_measured(apportion(sources, round(budget / block_words), blocks_per_shard)).rows
 
     granted = quotas.groupBy(_source_key()).agg((F.sum("blocks") * block_words).alias("granted"))
     plans = sources.select(_source_key(), "source_size", "target").join(granted, "key", "left")
     earlier_lanes = _sum_before("words", Window.partitionBy("lane.source").orderBy("lane.number"))
     starts = lane_sizes.select("lane", F.struct("lane.source").alias("key"), earlier_lanes.alias("start"))
-    lane_plans = checkpoint_as_table(starts.join(plans, "key").drop("key"))
+    lane_plans = as_lookup(starts.join(plans, "key").drop("key"))
 
     name = unused_name(docs, "_plan")
     plan, size = F.col(name), F.col("size")

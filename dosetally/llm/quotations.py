@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.llm.frames import unused_name, whole_text, with_match
-from dosetally.operators.joins import broadcast_if_small, lookup_join
+from dosetally.operators.joins import as_lookup, broadcast_if_small
 from dosetally.operators.numbering import number_rows
 from dosetally.workspace import checkpoint_as_table
 
@@ -103,9 +103,9 @@ def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
 def _parents(passages: DataFrame) -> DataFrame:
     """``(message, parent, level)`` for the messages that quote an earlier one."""
     own, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") > 0)
-    originals = checkpoint_as_table(own.groupBy("passage").agg(F.min("message.id").alias("id")))
+    originals = as_lookup(own.groupBy("passage").agg(F.min("message.id").alias("id")))
     evidence = (
-        quoted.join(broadcast_if_small(originals), "passage")
+        quoted.join(originals, "passage")
         .where(F.col("id") < F.col("message.id"))
         .groupBy("message", "level", "id")
         .agg(F.sum("chars").alias("chars"))
@@ -125,14 +125,14 @@ def _ancestry(parents: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.coalesce(above["depth"], F.lit(0)),
             "arrived": F.coalesce(above["arrived"], F.lit(True)),
         }
-        climbed = with_match(climbing, F.col("ancestor"), replies, "above").withColumns(jumped).drop("above")
-        replies = checkpoint_as_table(climbed.unionByName(replies.where("arrived")))
+        climbed = with_match(climbing, F.col("ancestor"), broadcast_if_small(replies), "above").withColumns(jumped)
+        replies = checkpoint_as_table(climbed.drop("above").unionByName(replies.where("arrived")))
     return replies.drop("arrived")
 
 
 def _positions(replies: DataFrame) -> DataFrame:
     """Add each reply's ``position``, from 1, by numbering all replies at once and subtracting per conversation."""
     numbered = number_rows(replies, ["ancestor", "depth", "message"], "number")
-    firsts = checkpoint_as_table(numbered.groupBy("ancestor").agg(F.min("number").alias("first")))
+    firsts = as_lookup(numbered.groupBy("ancestor").agg(F.min("number").alias("first")))
     position = (F.col("number") - F.col("first") + 1).alias("position")
-    return checkpoint_as_table(lookup_join(numbered, firsts, "ancestor").select(*replies.columns, position))
+    return as_lookup(numbered.join(firsts, "ancestor").select(*replies.columns, position))

@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.operators.joins import broadcast_if_small
-from dosetally.workspace import checkpoint_as_table
+from dosetally.operators.joins import as_lookup
 
 BITS_PER_KEY = 12
 
@@ -33,7 +32,7 @@ def suspected_repeats(rows: DataFrame, key: str, bits_per_key: float = BITS_PER_
     addressed = rows.withColumns(
         {"_word": F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_WORDS)), "_bit_hash": F.xxhash64(key, F.lit(1))}
     ).withColumn("_bits", F.expr(bits))
-    twice_seen = checkpoint_as_table(
+    twice_seen = as_lookup(
         addressed.select("_word", "_bits")
         .mapInArrow(_partial_filters, "page bigint, word array<smallint>, once array<bigint>, twice array<bigint>")
         .groupBy("page")
@@ -42,7 +41,7 @@ def suspected_repeats(rows: DataFrame, key: str, bits_per_key: float = BITS_PER_
     on_page = F.col("_page") == F.expr(f"_word div {_PAGE_WORDS}")
     stored_bits = F.get("_twice", (F.col("_word") % _PAGE_WORDS).cast("int"))
     seen_twice = stored_bits.bitwiseAND(F.col("_bits")) == F.col("_bits")
-    return addressed.join(broadcast_if_small(twice_seen), on_page & seen_twice, "left_semi").select(rows.columns)
+    return addressed.join(twice_seen, on_page & seen_twice, "left_semi").select(rows.columns)
 
 
 def _partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

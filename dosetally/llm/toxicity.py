@@ -23,7 +23,7 @@ from dosetally.llm.frames import map_texts, record, text_slices, whole_text
 from dosetally.llm.label_model import LabelModel, fit_label_model
 from dosetally.llm.toxic_voters import SEED_LEXICONS, Tokens, Voters
 from dosetally.llm.words import distinct_pairs, lists_by_owner
-from dosetally.workspace import checkpoint_as_table
+from dosetally.operators.joins import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,7 @@ def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
     """Add lexicons of the terms that toxic texts hold more often than chance can explain among so many terms."""
     texts = labelled.select(whole_text().alias("text"), "label").distinct()
     counts = texts.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term")
-    counts = checkpoint_as_table(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = checkpoint_measured(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).rows
     terms, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
 
     strengths = {}

@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from dosetally.llm.frames import with_match
 from dosetally.llm.gzip_members import GzipMembers
-from dosetally.workspace import checkpoint_as_table, list_names, qualified_path
+from dosetally.operators.joins import as_lookup
+from dosetally.workspace import checkpoint, list_names, qualified_path
 
 OpenStore = Callable[[str], tuple[FileSystem, str]]
 
@@ -69,7 +70,7 @@ def write_warc(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")
     rows = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
-    originals = checkpoint_as_table(
+    originals = as_lookup(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.min("page").alias("first"), F.count("*").alias("copies"))
@@ -80,7 +81,7 @@ def write_warc(
     records = with_match(rows, F.col("content"), originals, "original").select("page", "payload", revisited)
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, open_store, qualified_path(spark, folder), moment)
-    return checkpoint_as_table(records.toDF("page", "payload", "revisited").mapInArrow(write, "file string, records bigint"))
+    return checkpoint(records.toDF("page", "payload", "revisited").mapInArrow(write, "file string, records bigint"))
 
 
 def read_warc(
