@@ -64,7 +64,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
         model = _maximise(votes, counts, positive)
         likelihoods = model._log_likelihoods(votes)
         fit = counts @ np.where(unknown, np.logaddexp(*likelihoods), np.where(known == 1, *likelihoods[::-1]))
-        if fit - best_fit <= 1e-7 * counts.sum():
+        fit -= _dependency_cost(counts) * np.sum(model.parents != np.arange(votes.shape[1]))
+        if fit - best_fit <= 1e-8 * counts.sum():
             return best
         positive, best, best_fit = np.where(unknown, model.posterior(votes), known), model, fit
 
@@ -76,11 +77,15 @@ def _maximise(votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> La
     tallies = tallies.reshape(2, voters, 2, voters, 2).transpose(0, 1, 3, 2, 4) + _SMOOTHING
     prior = (counts @ positive + 1) / (counts.sum() + 2)
     independent = LabelModel(prior, tallies / tallies.sum(axis=(3, 4), keepdims=True), np.arange(voters))
-    # A dependency costs two parameters, and must be worth them by the Bayesian information criterion.
-    gains = independent.correlations() - np.log(counts.sum() + 2) / (counts.sum() + 2)
+    gains = independent.correlations() - _dependency_cost(counts) / (counts.sum() + 2)
     return LabelModel(prior, independent.joint, _best_forest(gains))
 
 
+def _dependency_cost(counts: np.ndarray) -> float:
+    """What the two parameters of a dependency must add to the log-likelihood, by the Bayesian information criterion."""
+    return np.log(counts.sum() + 2)
+
+
 def _best_forest(gains: np.ndarray) -> np.ndarray:
     """Each node's parent in the forest of positive edges with the greatest sum, by Prim's algorithm."""
     parents, offers, waiting = np.arange(len(gains)), np.zeros(len(gains)), np.ones(len(gains), bool)
