@@ -11,6 +11,10 @@ from dosetally.functions import ColumnOrName, as_column
 log = logging.getLogger(__name__)
 
 
+class UnknownColumnError(ValueError):
+    """The input lacks a column that was asked for."""
+
+
 def column_position(names: Sequence[str], *keywords: str, strict: bool = False) -> int:
     """The position, from 0, of the first name that contains every keyword once lower-cased.
 
@@ -22,11 +26,19 @@ def column_position(names: Sequence[str], *keywords: str, strict: bool = False)
     if not matches:
         problem = f"No column name contains {' and '.join(keywords)}"
         if strict:
-            raise ValueError(f"{problem}: {list(names)}")
+            raise UnknownColumnError(f"{problem}: {list(names)}")
         log.warning("%s; falling back to the first column, %r", problem, names[0])
     return min(matches, default=0)
 
 
+def named_position(names: Sequence[str], wanted: str) -> int:
+    """The position, from 0, of the first name that equals ``wanted``, ignoring case. There must be one."""
+    lowered = [name.lower() for name in names]
+    if wanted.lower() not in lowered:
+        raise UnknownColumnError(f"No column is named {wanted!r}: {list(names)}")
+    return lowered.index(wanted.lower())
+
+
 def resolve_column(df: DataFrame, *keywords: str, strict: bool = False) -> Column:
     """The column that :func:`column_position` picks. Its name may hold dots and backticks."""
     return literal_column(df.columns[column_position(df.columns, *keywords, strict=strict)])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.operators.columns import literal_column
@@ -28,11 +28,13 @@ class Measured:
 
 def checkpoint_measured(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and measure it on the way, which spares the job that :func:`fits_broadcast` may run."""
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, F.count(F.lit(1)).alias("rows"), _total_bytes(df).alias("bytes")))
-    size = observation.get["bytes"]
+    observed = df.observe("size", F.count(F.lit(1)), _total_bytes(df))
+    stored = checkpoint(observed)
+    # Read from the plan that ran. An ``Observation`` waits for an event, which a busy application may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply("size")
+    count, size = metrics.getLong(0), metrics.getLong(1)
     rows = stored.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES))
-    return Measured(rows, observation.get["rows"], F.broadcast(rows) if size <= _broadcast_limit(df) else rows)
+    return Measured(rows, count, F.broadcast(rows) if size <= _broadcast_limit(df) else rows)
 
 
 def as_lookup(df: DataFrame) -> DataFrame:

@@ -77,6 +77,19 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location, which must not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write one small UTF-8 file."""
     file_system, path = _locate(spark, location)

@@ -1,22 +1,22 @@
 """Comparing a job's rows with those of a SQL statement or of a plain Python version."""
 
 import math
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-TABLES = ("dose_records", "export_lines", "run_timings", "state_regions", "municipalities")
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of ``data_dir`` as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -36,6 +36,40 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the final plan of every query that this thread ran in it."""
+    plans, context, tag = [], spark.sparkContext, uuid.uuid4().hex
+    store = spark._jsparkSession.sharedState().statusStore()
+    earlier = store.executionsCount()
+    context.setJobDescription(tag)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = store.executionsList(earlier, 100_000).iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == tag:
+            plans.append(execution.physicalPlanDescription())
+    assert plans
+
+
+def input_bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that a job's tasks read from files, by the events that Spark recorded."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(number) for number in core.statusTracker().getJobIdsForTag(tag)]
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+
+
 def assert_matches_sql(df: DataFrame, data_dir, statement: str, ordered: bool = False) -> None:
     expected = connect(data_dir).sql(statement)
     assert df.columns == list(expected.columns)

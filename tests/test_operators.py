@@ -170,3 +170,12 @@ def test_a_run_log_is_totalled_reshaped_and_judged(spark):
     assert_same_rows(stages.stage_matrix(log, "e", names, ["a", "b", "absent"]), matrix)
     winners = [("read", "b", 1.0), ("sort", "b", 0.0), ("total", "b", 1.0)]
     assert_same_rows(stages.stage_winner(log.where("no < 3"), "e", names, "no"), winners)
+
+
+@pytest.mark.parametrize(("rows", "limit", "is_broadcast"), [(0, 0, True), (100, 10**4, True), (100, 10**3, False)])
+def test_a_measured_checkpoint_is_broadcast_only_within_the_limit(spark, set_conf, rows, limit, is_broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(joins.BROADCAST_LIMIT_SETTING, limit)
+    measured = joins.checkpoint_measured(spark.range(rows).distinct())
+    assert measured.count == measured.rows.count() == rows
+    assert ("Broadcast" in physical_plan(spark.range(9).join(measured.lookup, "id"))) == is_broadcast
