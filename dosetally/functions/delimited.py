@@ -67,11 +67,27 @@ def ends_inside_quotes(col: ColumnOrName) -> Column:
     return as_column(col).rlike(rf'^{_FIELD_AND_SEPARATOR}*+"{_QUOTED_TEXT}\z')
 
 
+def looks_whole(col: ColumnOrName) -> Column:
+    """Whether a line starts and ends with a quoted value, judged by its first and last two characters.
+
+    Such a line ends outside quotes, whatever came before it.
+    """
+    line = as_column(col)
+    opens = line.startswith('"') & ~line.startswith('""') & ~line.startswith('";')
+    closes = line.endswith('"') & ~line.endswith('""') & ~line.endswith(';"')
+    return opens & closes & (line != '"')
+
+
 def is_blank_line(col: ColumnOrName) -> Column:
     """Whether a line is empty or holds only spaces."""
     return F.ltrim(col) == ""
 
 
+def has_text(col: ColumnOrName) -> Column:
+    """Whether a line holds anything but spaces and control characters. Spark's CSV reader passes over the rest."""
+    return as_column(col).rlike(r"[^\x00-\x20]")
+
+
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), 1)
 

@@ -15,6 +15,7 @@ from dosetally.functions.delimited import (
     field_count,
     has_closed_fields,
     is_blank_line,
+    looks_whole,
     split_fields,
 )
 from dosetally.functions.text import is_filled
@@ -44,19 +45,19 @@ def cut_export_report(lines: DataFrame) -> DataFrame:
 
     is_record = (F.col("line_no") > F.col("header_line_no")) & ~is_blank_line("line_text")
     has_state, has_vaccine = (is_filled(F.try_element_at("fields", F.col(at))) for at in ("state_at", "vaccine_at"))
-    files = (
+    is_cut = (F.size("fields") < F.col("width")) | (~looks_whole("line_text") & ends_inside_quotes("line_text"))
+    last_record, last_cut = (F.max(F.when(kind, F.col("line_no"))) for kind in (is_record, is_record & is_cut))
+    return (
         lookup_join(split, checkpoint(layouts), "file_name")
-        .groupBy("file_name", "width")
+        .groupBy("file_name")
         .agg(
             (F.sum(F.octet_length("line_text")) + F.count("*") - 1).alias("size_bytes"),
             F.count_if(is_record).alias("records"),
             F.count_if(is_record & (F.size("fields") < F.greatest("state_at", "vaccine_at"))).alias("too_short"),
             F.count_if(is_record & has_state & has_vaccine).alias("usable"),
-            F.max_by("line_text", F.when(is_record, F.col("line_no"))).alias("last_record"),
+            (last_cut == last_record).eqNullSafe(True).alias("ends_cut"),
         )
     )
-    is_cut = (field_count("last_record") < F.col("width")) | ends_inside_quotes("last_record")
-    return files.withColumn("ends_cut", (F.col("records") > 0) & is_cut).drop("width", "last_record")
 
 
 def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -1,51 +1,49 @@
 """Turning export files into tables, and the dose table back into export files."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.campaign import EXPORT_COLUMNS
-from dosetally.functions.delimited import split_fields
+from dosetally.functions.delimited import is_blank_line, split_fields
 from dosetally.functions.text import empty_to_null
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.layout import DEFAULT_PARTITIONS
-from dosetally.operators.numbering import number_rows
 from dosetally.plans.exports.headers import export_layouts
-from dosetally.sources.csv_files import Paths, clear_cut_quotes, csv_scan_quoted
-from dosetally.sources.export_files import ExportFiles
-from dosetally.sources.quoted_records import quoted_records
+from dosetally.sources.export_files import ExportFiles, Exports, exact_path
+from dosetally.sources.quoted_records import QuotedRecords
 from dosetally.sources.sinks import publish_delimited, publish_table
 from dosetally.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def load_exports_by_position(spark: SparkSession, path: Paths, folder: str) -> DataFrame:
+def load_exports_by_position(spark: SparkSession, source: Exports, folder: str) -> DataFrame:
     """Store every line of the exports as a row of ``exports``, whatever the headers say, and return it.
 
     This is the cheapest load: one pass, no shuffle. It suits files that share a layout and whose records
     stay on one line.
     """
-    exports = ExportFiles(spark, path)
-    scan = csv_scan_quoted(spark, path, columns=EXPORT_COLUMNS, **exports.line_options)
-    return publish_table(exports.with_file_name(clear_cut_quotes(scan, EXPORT_COLUMNS)), f"{folder}/exports")
+    lines = ExportFiles.of(spark, source).lines_below_headers().where(~is_blank_line("line_text"))
+    split = lines.select("file_name", split_fields("line_text").alias("fields"))
+    return publish_table(split.select("file_name", *_by_position(EXPORT_COLUMNS)), f"{folder}/exports")
 
 
-def load_exports_by_name(spark: SparkSession, path: Paths, folder: str) -> DataFrame:
+def load_exports_by_name(spark: SparkSession, source: Exports, folder: str) -> DataFrame:
     """Store every record as a row of ``exports``, reading each file under its own header, and return it.
 
     Records may span lines, and headers repeated further down are dropped. Each file's unknown and missing
     columns are stored in ``column_report``.
     """
-    records = quoted_records(ExportFiles(spark, path).lines())
-    headers = records.where("is_header").select("file_name", F.col("record_text").alias("header_text"))
-    layouts = checkpoint(export_layouts(headers))
+    records = QuotedRecords(ExportFiles.of(spark, source))
+    layouts = checkpoint(export_layouts(records.headers()))
     report = publish_table(layouts.select("file_name", "unknown", "missing"), f"{folder}/column_report")
     if deviating := report.where(F.size("unknown") + F.size("missing") > 0).count():
         log.warning("%d exports have unknown or missing columns; see %s/column_report", deviating, folder)
 
-    split = records.where(~F.col("is_header")).select("file_name", split_fields("record_text").alias("fields"))
+    split = records.records().select("file_name", split_fields("record_text").alias("fields"))
     lookup = layouts.select("file_name", "positions", split_fields("header_text").alias("header_names"))
     values = [
         empty_to_null(F.get("fields", F.col("positions")[at] - 1)).alias(name)
@@ -55,25 +53,25 @@ def load_exports_by_name(spark: SparkSession, path: Paths, folder: str) -> DataF
     return publish_table(rows.select("file_name", *values), f"{folder}/exports")
 
 
-def read_quoted_exports(spark: SparkSession, path: Paths) -> DataFrame:
-    """``(file_name, record_no, line_count, fields)`` for every record after a header, in file order."""
-    records = number_rows(quoted_records(ExportFiles(spark, path).lines()), ["file_name", "line_no"])
-    headers = records.where("is_header").select("file_name", F.col("position").alias("header_position"))
-    return lookup_join(records.where(~F.col("is_header")), checkpoint(headers), "file_name").select(
-        "file_name",
-        (F.col("position") - F.col("header_position")).alias("record_no"),
-        "line_count",
-        split_fields("record_text").alias("fields"),
-    )
+def read_quoted_exports(spark: SparkSession, source: Exports) -> DataFrame:
+    """``(file_name, record_no, line_count, fields)`` for every record after a header, numbered in file order."""
+    records = QuotedRecords(ExportFiles.of(spark, source)).numbered()
+    return records.select("file_name", "record_no", "line_count", split_fields("record_text").alias("fields"))
 
 
 def write_even_exports(doses: DataFrame, folder: str, files: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Publish the dose records as evenly filled delimited files, and return what reads back from them.
 
-    One task writes and reads each file, so raise ``files`` with the size of the table.
+    One task writes each file, so raise ``files`` with the size of the table. Many tasks share it on the way back.
     """
     columns = ["seq", *EXPORT_COLUMNS]
     written = publish_delimited(doses.select(*columns), f"{folder}/even_exports", files)
-    scan = csv_scan_quoted(doses.sparkSession, written, multiline=True, columns=columns, lineSep="\n")
-    file_no = F.split(F.col("_metadata.file_name"), "-")[1].cast("int")
-    return scan.select(F.col("seq").cast("bigint"), file_no.alias("file_no"), *EXPORT_COLUMNS)
+    records = QuotedRecords(ExportFiles(doses.sparkSession, exact_path(written))).records()
+    split = records.select("file_name", split_fields("record_text").alias("fields"))
+    seq, *values = _by_position(columns)
+    file_no = F.split("file_name", "-")[1].cast("int")
+    return split.select(seq.cast("bigint").alias("seq"), file_no.alias("file_no"), *values)
+
+
+def _by_position(names: Sequence[str]) -> list[Column]:
+    return [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(names)]

@@ -1,7 +1,7 @@
 """From export files to the vaccines given most often in each state."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from dosetally.campaign import ROLE_KEYWORDS
 from dosetally.functions.delimited import keep_fields, split_fields
-from dosetally.operators.columns import column_position
+from dosetally.operators.columns import column_position, named_position
 from dosetally.operators.ranking import TOP_N
 from dosetally.plans.ranking.rules import DEFAULT, FIRST_SEEN, PAIR, TRIMMED, RuleSet, count_raw_pairs
 from dosetally.plans.ranking.timed_run import RankingRun, Stage, finish_ranking
-from dosetally.sources.csv_files import Paths, csv_scan_truncated
-from dosetally.sources.export_files import ExportFiles
-from dosetally.sources.quoted_records import quoted_records
+from dosetally.sources.csv_files import csv_scan_truncated
+from dosetally.sources.export_files import ExportFiles, Exports
+from dosetally.sources.quoted_records import QuotedRecords
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,15 @@ class Binding:
     positions: tuple[int, int]
 
     @classmethod
-    def find(cls, header: Sequence[str]) -> "Binding":
-        """Find the two columns by keyword and log their names."""
-        state_at, vaccine_at = (column_position(header, *ROLE_KEYWORDS[role]) for role in PAIR)
+    def find(cls, header: Sequence[str], columns: Mapping[str, str] | None = None) -> "Binding":
+        """Find the two columns and log their names. Those that ``columns`` does not name are found by keyword."""
+        columns = columns or {}
+        if unknown := columns.keys() - set(PAIR):
+            raise ValueError(f"Only {' and '.join(PAIR)} can be named, not {sorted(unknown)}.")
+        state_at, vaccine_at = (
+            named_position(header, columns[role]) if role in columns else column_position(header, *ROLE_KEYWORDS[role])
+            for role in PAIR
+        )
         log.info("States come from %r and vaccines from %r", header[state_at], header[vaccine_at])
         return cls(header, (state_at, vaccine_at))
 
@@ -51,38 +57,43 @@ class Binding:
     def scan(self, exports: ExportFiles) -> DataFrame:
         """The exports' lines that have both values, read by position under :attr:`columns`."""
         return csv_scan_truncated(
-            exports.spark, exports.path, self.bound_columns, columns=self.columns, **exports.line_options
+            exports.spark, exports.path, self.bound_columns, columns=self.columns, lineSep=exports.line_end
         )
 
 
 def rank_exports(
-    spark: SparkSession, path: Paths, rule_sets: Sequence[RuleSet] = (DEFAULT,), n: int = TOP_N
+    spark: SparkSession,
+    source: Exports,
+    rule_sets: Sequence[RuleSet] = (DEFAULT,),
+    n: int = TOP_N,
+    columns: Mapping[str, str] | None = None,
 ) -> list[RankingRun]:
     """Rank the exports at a file, glob or folder under each of ``rule_sets``.
 
-    The columns are bound once, by the header of the first export. Rule sets that agree on what a record is
-    share one reading of the files, and so report the same seconds for it.
+    The columns are bound once, by the header of the first export. ``columns`` may name them, as in
+    ``{"state": "local_uf"}``. Rule sets that agree on what a record is share one reading of the files, and so
+    report the same seconds for it.
     """
-    exports = ExportFiles(spark, path)
-    binding = Binding.find(exports.header)
+    exports = ExportFiles.of(spark, source)
+    binding = Binding.find(exports.header, columns)
     readers = {False: lambda: _count_lines(exports, binding), True: lambda: _count_records(exports, binding)}
     reads = {kind: Stage.run(readers[kind]) for kind in sorted({rules.multiline for rules in rule_sets})}
     return [finish_ranking(reads[rules.multiline], rules, n) for rules in rule_sets]
 
 
-def top_vaccines_by_state(spark: SparkSession, path: Paths, n: int = TOP_N) -> DataFrame:
+def top_vaccines_by_state(spark: SparkSession, source: Exports, n: int = TOP_N, **columns: str) -> DataFrame:
     """``(state, vaccine, count, rank)``: each state's first ``n`` ranks, keeping ties."""
-    return rank_exports(spark, path, [DEFAULT], n)[0].ranking
+    return rank_exports(spark, source, [DEFAULT], n, columns)[0].ranking
 
 
-def top_vaccines_trimmed(spark: SparkSession, path: Paths, n: int = TOP_N) -> DataFrame:
+def top_vaccines_trimmed(spark: SparkSession, source: Exports, n: int = TOP_N, **columns: str) -> DataFrame:
     """``(state, vaccine, count)``: at most ``n`` per state, without missing-value markers, labels trimmed."""
-    return rank_exports(spark, path, [TRIMMED], n)[0].ranking
+    return rank_exports(spark, source, [TRIMMED], n, columns)[0].ranking
 
 
-def top_vaccines_first_seen(spark: SparkSession, path: Paths, n: int = TOP_N) -> DataFrame:
+def top_vaccines_first_seen(spark: SparkSession, source: Exports, n: int = TOP_N, **columns: str) -> DataFrame:
     """``(state, vaccine, count)``: at most ``n`` per state, hyphenated names whole, ties by input order."""
-    return rank_exports(spark, path, [FIRST_SEEN], n)[0].ranking
+    return rank_exports(spark, source, [FIRST_SEEN], n, columns)[0].ranking
 
 
 def _count_lines(exports: ExportFiles, binding: Binding) -> DataFrame:
@@ -91,8 +102,8 @@ def _count_lines(exports: ExportFiles, binding: Binding) -> DataFrame:
 
 def _count_records(exports: ExportFiles, binding: Binding) -> DataFrame:
     """Count per file: the first line number is then a plain minimum, which needs no sort of the records."""
-    records = quoted_records(exports.lines()).where(~F.col("is_header"))
     kept = sorted(set(binding.positions))
+    records = QuotedRecords(exports).records(kept)
     counts = records.groupBy("file_name", keep_fields("record_text", kept).alias("pair")).agg(
         F.count("*").alias("count"), F.min("line_no").alias("line_no")
     )

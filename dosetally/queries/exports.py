@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosetally.plans.exports import damage, headers, loading, merge
 from dosetally.queries import output_folder
-from dosetally.sources.archive import archived_headers, restored_exports
+from dosetally.sources.archive import archived_headers, first_lines, restored_exports
 from dosetally.sources.export_files import ExportFiles
 from dosetally.sources.tables import load_table, load_tables
-from dosetally.workspace import checkpoint
+from dosetally.workspace import checkpoint, checkpoint_as_table
 
 
 def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of every export file, in order."""
-    with restored_exports(load_table(spark, data_dir, "export_lines")) as path:
+    with restored_exports(first_lines(load_table(spark, data_dir, "export_lines"))) as path:
         return headers.export_headers(checkpoint(ExportFiles(spark, path).header_lines()))
 
 
@@ -41,7 +41,7 @@ def load_exports_by_name(spark: SparkSession, data_dir: str, output_dir: str | N
 def read_quoted_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole records of every export, in file order, however many lines each spans."""
     with restored_exports(load_table(spark, data_dir, "export_lines")) as path:
-        return loading.read_quoted_exports(spark, path)
+        return checkpoint_as_table(loading.read_quoted_exports(spark, path))
 
 
 def cut_export_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,29 +6,37 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosetally.functions.delimited import strip_byte_order_mark
-from dosetally.workspace import temporary_folder
+from dosetally.functions.delimited import has_text, strip_byte_order_mark
+from dosetally.operators.joins import as_lookup
+from dosetally.sources.export_files import ExportFiles
+from dosetally.workspace import list_names, temporary_folder
 
 PART_LINES = 250_000
 
+_FILLER = "continued"
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each export's first line. Only line numbers are aggregated; those few texts are then fetched where they lie."""
+    firsts = as_lookup(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    return lines.join(firsts, firsts.columns, "left_semi")
+
 
 def archived_headers(lines: DataFrame) -> DataFrame:
     """``(file_name, header_line_no, header_text)``: each export's first line, without a byte-order mark."""
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"),
-        strip_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
-    )
+    headers = first_lines(lines).select("file_name", "line_no", strip_byte_order_mark("line_text"))
+    return headers.toDF("file_name", "header_line_no", "header_text")
 
 
 def restore_exports(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> None:
     """Add the archived exports to ``folder`` as files that :class:`ExportFiles` reads.
 
-    An export is written in parts of at most ``part_lines`` lines, each starting with the header, so the
-    largest export never has to pass through one task.
+    An export is written in parts of at most ``part_lines`` lines, so the largest never has to pass through
+    one task.
     """
     parted = lines.select("file_name", F.floor(F.col("line_no") / part_lines).alias("part"), "line_no", "line_text")
     (
-        parted.unionByName(_header_copies(parted))
+        parted.unionByName(_fillers(parted))
         .select(F.concat("file_name", F.lit("@"), "part").alias("export"), "line_no", "line_text")
         .repartition("export")
         .sortWithinPartitions("export", "line_no")
@@ -40,6 +48,15 @@ def restore_exports(lines: DataFrame, folder: str, part_lines: int = PART_LINES)
     )
 
 
+def restore_new_exports(lines: DataFrame, folder: str) -> None:
+    """Add the archived exports that ``folder`` does not hold yet."""
+    spark = lines.sparkSession
+    if list_names(spark, folder):
+        present = as_lookup(ExportFiles(spark, folder).listing.select("file_name"))
+        lines = lines.join(present, "file_name", "left_anti")
+    restore_exports(lines, folder)
+
+
 @contextmanager
 def restored_exports(lines: DataFrame) -> Iterator[str]:
     """A folder that holds the archived exports as files for the length of a block."""
@@ -48,18 +65,17 @@ def restored_exports(lines: DataFrame) -> Iterator[str]:
         yield folder
 
 
-def _header_copies(parted: DataFrame) -> DataFrame:
-    """An export's header line, once for each part but the first.
+def _fillers(parted: DataFrame) -> DataFrame:
+    """A line to open each part but an export's first, which readers skip as they would a header.
 
-    Readers pass over an empty first line and would take a record for the header. An empty header is
-    therefore written as one quoted empty name, and that form opens the first part too.
+    Spark's CSV reader takes the first line with any text for the header. While an export has had none, its header
+    is yet to come, and so the filler is empty.
     """
-    is_empty = F.col("header.line_text") == ""
-    text = F.when(is_empty, '""').otherwise(F.col("header.line_text"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return (
         parted.groupBy("file_name", "part")
-        .agg(F.min_by(F.struct("part", "line_no", "line_text"), "line_no").alias("first_line"))
-        .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
-        .where((F.col("part") != F.col("header.part")) | is_empty)
-        .select("file_name", "part", (F.col("header.line_no") - 1).alias("line_no"), text.alias("line_text"))
+        .agg((F.min("line_no") - 1).alias("line_no"), F.bool_or(has_text("line_text")).alias("text"))
+        .withColumn("text_before", F.bool_or("text").over(earlier))
+        .where(F.col("text_before").isNotNull())
+        .select("file_name", "part", "line_no", F.when(F.col("text_before"), _FILLER).otherwise("").alias("line_text"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dosetally.functions.delimited import SEPARATOR
+from dosetally.functions.delimited import SEPARATOR, has_text, split_fields
 from dosetally.operators.columns import literal_column
 from dosetally.operators.filters import drop_empty
 
@@ -25,7 +25,7 @@ def text_schema(columns: Sequence[str]) -> StructType:
 def csv_scan(
     spark: SparkSession, path: Paths, sep: str = SEPARATOR, columns: Sequence[str] | None = None, **options
 ) -> DataFrame:
-    """Read one record per line. A backslash escapes a quote; doubled quotes are left as they are."""
+    """Read one record per line, passing over blank lines. A backslash escapes a quote; doubled quotes do not."""
     schema = None if columns is None else text_schema(columns)
     return spark.read.options(**options).csv(path, schema=schema, sep=sep, header=True)
 
@@ -42,10 +42,12 @@ def csv_scan_multi(
     )
 
 
-def csv_header(spark: SparkSession, path: Paths, sep: str = SEPARATOR) -> DataFrame:
-    """``(position, name)`` of the columns that a scan of ``path`` would have. Only one line is read."""
-    names = F.lit(csv_scan_multi(spark, path, sep).columns).cast("array<string>")
-    return spark.tvf.posexplode(names).select((F.col("pos") + 1).alias("position"), F.col("col").alias("name"))
+def csv_header(spark: SparkSession, path: Paths, sep: str = SEPARATOR, **options) -> DataFrame:
+    """``(position, name)`` of the columns that a scan of ``path`` would have, as written. Only one line is read."""
+    line = spark.read.options(**options).text(path, recursiveFileLookup=True).where(has_text("value")).limit(1)
+    swap = (sep + SEPARATOR, SEPARATOR + sep)
+    names = line.select(F.posexplode(split_fields(F.translate("value", *swap))))
+    return names.select((F.col("pos") + 1).alias("position"), F.translate("col", *swap).alias("name"))
 
 
 def csv_scan_truncated(spark: SparkSession, path: Paths, required: Sequence[str], **options) -> DataFrame:
@@ -53,7 +55,7 @@ def csv_scan_truncated(spark: SparkSession, path: Paths, required: Sequence[str]
 
     A row cut after those columns stays, which Spark's ``DROPMALFORMED`` mode does not guarantee.
     """
-    return require_columns(csv_scan_multi(spark, path, **options), required)
+    return drop_empty(csv_scan_multi(spark, path, **options), [literal_column(name) for name in required])
 
 
 def csv_scan_quoted(spark: SparkSession, path: Paths, multiline: bool = False, **options) -> DataFrame:
@@ -63,22 +65,3 @@ def csv_scan_quoted(spark: SparkSession, path: Paths, multiline: bool = False, *
     :mod:`dosetally.sources.quoted_records` reads large files of that kind in parallel.
     """
     return csv_scan_multi(spark, path, escape='"', multiLine=multiline, **options)
-
-
-def require_columns(scan: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows of a batch or streaming scan that have a value in every ``required`` column."""
-    return drop_empty(clear_cut_quotes(scan, required), [literal_column(name) for name in required])
-
-
-def clear_cut_quotes(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make a field null if its line was cut right after its opening quote.
-
-    Spark's reader returns that quote as the field's value, with nothing in the next field.
-    """
-    following = dict(zip(scan.columns, scan.columns[1:]))
-    cleared = {}
-    for name in columns:
-        value = literal_column(name)
-        line_ends = literal_column(following[name]).isNull() if name in following else F.lit(True)
-        cleared[name] = F.when((value != '"') | ~line_ends, value)
-    return scan.withColumns(cleared)

@@ -1,8 +1,8 @@
 """Export files on disk: their names, their headers and their numbered lines.
 
-An export is a single file, or consecutive parts in folders named ``export=NAME@N`` that each start with
-the export's header line. The second form lets many tasks write one large export; see
-:mod:`dosetally.sources.archive`.
+An export is a single file, or consecutive parts in folders named ``export=NAME@N``. Every part but the first
+starts with a filler line where a file has its header. The second form lets many tasks write one large export;
+see :mod:`dosetally.sources.archive`.
 """
 
 import io
@@ -14,13 +14,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetally.functions.delimited import is_blank_line, split_fields, strip_byte_order_mark
-from dosetally.operators.joins import lookup_join
-from dosetally.sources.csv_files import Paths
+from dosetally.functions.delimited import strip_byte_order_mark
+from dosetally.operators.joins import as_lookup, planned_bytes
+from dosetally.sources.csv_files import Paths, csv_header
 from dosetally.workspace import checkpoint
 
 _PART_OF_EXPORT = r"^(.*/export=([^/]*))@(-?\d+)/[^/]*$"
-_SPLIT = ["uri", "split_start", "split_length", "task"]
+_SPLIT = ["uri", "split_start"]
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def export_name(uri: Column) -> Column:
@@ -32,42 +35,57 @@ def export_name(uri: Column) -> Column:
     return _unescape(F.when(uri.rlike(_PART_OF_EXPORT), folder_name).otherwise(F.substring_index(uri, "/", -1)))
 
 
+def export_id(uri: Column) -> Column:
+    """What tells an export from every other: a file's location, or the name that it was archived under."""
+    return F.when(uri.rlike(_PART_OF_EXPORT), export_name(uri)).otherwise(uri)
+
+
 def exact_path(path: str) -> str:
     """Protect a listed path from being read as a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 class ExportFiles:
-    """The exports found at a file, a glob or a folder. Their input order is the order of their names."""
+    """The exports found at a file, a glob or a folder. Their input order is the order of their names.
+
+    Lines end at line feeds, and a carriage return is text. With ``crlf`` they end at the two together.
+    """
 
-    def __init__(self, spark: SparkSession, path: Paths):
+    def __init__(self, spark: SparkSession, path: Paths, crlf: bool = False):
         self.spark = spark
         self.path = path
+        self.line_end = "\r\n" if crlf else "\n"
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Exports") -> "ExportFiles":
+        """``source`` itself, or the exports at that path."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     @cached_property
     def listing(self) -> DataFrame:
         """``(path, uri, file_name, part)`` for every file that is not empty, as first seen. No content is read."""
-        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        return _with_export(files.select("path", F.col("_metadata.file_path").alias("uri")))
-
-    @property
-    def header(self) -> list[str]:
-        """The column names of the first export, which give the positions for all of them."""
-        return self._first_line[0]
+        return _with_export(self._files.select("path", F.col("_metadata.file_path").alias("uri")))
 
     @property
-    def line_options(self) -> dict[str, str]:
-        """Reader options under which a carriage return is text, unless it ends the first header too."""
-        return {} if self._first_line[1] else {"lineSep": "\n"}
+    def size_bytes(self) -> int:
+        """The size of all the files together."""
+        return planned_bytes(self._files)
 
-    def with_file_name(self, scan: DataFrame) -> DataFrame:
-        """Put ``file_name`` before the columns of a scan of these files. It is looked up, not derived per row."""
-        rows = scan.withColumn("_uri", F.col("_metadata.file_path"))
-        names = checkpoint(self.listing.select(F.col("uri").alias("_uri"), "file_name"))
-        return lookup_join(rows, names, "_uri").select("file_name", *scan.columns)
+    @cached_property
+    def header(self) -> list[str]:
+        """The names in the first line with text of the first export. They give the positions for all exports."""
+        files = self.listing.orderBy("file_name", "part", "path")
+        while (file := files.first()) is not None:
+            if names := csv_header(self.spark, exact_path(file.path), lineSep=self.line_end).collect():
+                return [name for _, name in names]
+            files = files.where((F.col("file_name") == file.file_name) & (F.col("part") > file.part))
+        return [""]
 
     def header_lines(self) -> DataFrame:
-        """``(file_name, header_text)``: each export's first line. Nothing behind it is read."""
+        """``(file_name, header_text)``: each export's first line.
+
+        Spark's readers cannot stop after a line, so the files are opened through PyArrow, with its credentials.
+        """
 
         # Nested, so that it is sent whole and executors do not need this package.
         def read_first_lines(batches):
@@ -84,49 +102,68 @@ class ExportFiles:
         lines = first_parts.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(
             read_first_lines, "file_name string, line string"
         )
-        text = strip_byte_order_mark(F.regexp_replace("line", r"\r?\n\z", ""))
+        text = strip_byte_order_mark(F.regexp_replace("line", rf"{self.line_end}\z", ""))
         return lines.select("file_name", text.alias("header_text"))
 
+    def lines_below_headers(self) -> DataFrame:
+        """``(file_name, line_text)`` for every line but each export's first, in one pass without a shuffle."""
+        below = self._scan.where((F.col("split_start") > 0) | (F.col("row_no") > 0))
+        names = as_lookup(self.listing.select("uri", "file_name"))
+        return below.join(names, "uri").select("file_name", "line_text")
+
     def lines(self) -> DataFrame:
-        """``(file_name, line_no, line_text)`` for every line, numbered from 1 within its export.
+        """``(file_name, line_no, line_text, last_line_no)`` for every line, numbered from 1 within its export."""
+        return self.sift_lines(F.lit(False))[0]
+
+    def sift_lines(self, wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """All :meth:`lines`, and a stored table of each export's first line and the lines that are ``wanted``.
+
+        One pass counts the lines of every split of every file, and sets those few lines aside on the way. From
+        the counts a split can number its own lines, so large files are read in parallel and their text is not
+        shuffled. Only using the first result reads the files a second time.
+        """
+        row_no = F.col("row_no")
+        kept = F.when(wanted | ((F.col("split_start") == 0) & (row_no == 0)), F.struct("row_no", "line_text"))
+        sifted = checkpoint(self._scan.groupBy(*_SPLIT, kept.alias("kept")).agg(F.max(row_no).alias("last_row_no")))
+        index = as_lookup(_index_splits(sifted))
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            lines = rows.join(index, _SPLIT).where(row_no >= F.col("first_row_no"))
+            return lines.select("file_name", (row_no + F.col("shift")).alias("line_no"), "line_text", "last_line_no")
+
+        return numbered(self._scan), numbered(sifted.select(*_SPLIT, "kept.*"))
 
-        Each row also has its export's ``last_line_no``, and ``header_line_no``, that of the first line
-        with any text. A first pass counts the lines of every split of every file; from those counts a split
-        can number its own lines, so large files are read in parallel and no text is shuffled.
+    @cached_property
+    def _scan(self) -> DataFrame:
+        """``(uri, split_start, row_no, line_text)``, with rows numbered from 0 within their split.
+
+        Spark cuts files by the settings of the session that opened them. In a session of their own, an opening
+        cost of a whole split gives each split a task to itself, and keeps the splits the same in every pass
+        however many executors are alive.
         """
-        self._fix_split_size()
-        scan = self.spark.read.text(self.path, recursiveFileLookup=True, **self.line_options).select(
+        reading = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if name.startswith(("fs.", "spark.sql.files.")):
+                reading.conf.set(name, value)
+        share = self.size_bytes // self.spark.sparkContext.defaultParallelism
+        reading.conf.set("spark.sql.files.openCostInBytes", max(share, _LEAST_SPLIT_BYTES))
+        reading.conf.set("spark.sql.files.minPartitionNum", 2**31 - 1)
+        reading.conf.unset("spark.sql.files.maxPartitionNum")
+        rows = reading.read.text(self.path, recursiveFileLookup=True, lineSep=self.line_end).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_block_length").alias("split_length"),
-            F.spark_partition_id().alias("task"),
-            F.monotonically_increasing_id().alias("row_id"),
+            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("row_no"),
             F.col("value").alias("line_text"),
         )
-        unknown_split = F.raise_error("The exports or their split size changed while they were read.")
-        return (
-            lookup_join(scan, checkpoint(_index_splits(scan)), _SPLIT)
-            .where(F.col("row_id") >= F.coalesce("first_row_id", unknown_split))
-            .withColumn("line_no", F.col("row_id") + F.col("shift"))
-            .select("file_name", "line_no", "line_text", "header_line_no", "last_line_no")
-        )
+        # A union belongs to the session of its first part, so all further work is done in the caller's.
+        return self.spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)
 
     @cached_property
-    def _first_line(self) -> tuple[list[str], bool]:
-        """The first export's column names, and whether their line ends in a carriage return."""
-        file = self.listing.orderBy("file_name", "part", "path").first()
-        line = None
-        if file is not None:
-            text = strip_byte_order_mark(F.regexp_replace("value", r"\r\z", ""))
-            scan = self.spark.read.text(exact_path(file.path), lineSep="\n").where(~is_blank_line(text))
-            line = scan.select(split_fields(text), F.col("value").endswith("\r")).first()
-        return ([""], False) if line is None else tuple(line)
-
-    def _fix_split_size(self) -> None:
-        """Stop split sizes from following the number of live executors, which may change between passes."""
-        setting = "spark.sql.files.minPartitionNum"
-        if self.spark.conf.get(setting, None) is None:
-            self.spark.conf.set(setting, self.spark.sparkContext.defaultParallelism)
+    def _files(self) -> DataFrame:
+        return self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+
+
+Exports = Paths | ExportFiles
 
 
 def _unescape(text: Column) -> Column:
@@ -146,27 +183,21 @@ def _with_unique_names(files: DataFrame) -> DataFrame:
     return files.withColumn("file_name", F.when(unique, F.col("file_name")).otherwise(location))
 
 
-def _index_splits(scan: DataFrame) -> DataFrame:
-    """One row per split, with the ``shift`` that turns its row ids into line numbers."""
-    splits = scan.groupBy(*_SPLIT).agg(
-        F.min("row_id").alias("first_row_id"),
-        F.max("row_id").alias("last_row_id"),
-        F.min(F.when(F.col("line_text") != "", F.col("row_id"))).alias("first_text_row_id"),
-    )
+def _index_splits(sifted: DataFrame) -> DataFrame:
+    """One row per split, with the ``shift`` that turns its row numbers into line numbers."""
+    splits = sifted.groupBy(*_SPLIT).agg(F.max("last_row_no").alias("last_row_no"))
     export = Window.partitionBy("file_name")
     in_order = export.orderBy("part", "split_start")
-    repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
-    line_count = F.sum(F.col("last_row_id") - F.col("first_row_id") + 1)
+    has_filler = (F.col("split_start") == 0) & (F.row_number().over(in_order) > 1)
+    line_count = F.sum(F.col("last_row_no") - F.col("first_row_no") + 1)
     return (
         _with_unique_names(_with_export(splits))
-        .withColumn("first_row_id", F.col("first_row_id") + repeats_header.cast("int"))
-        .withColumn("shift", line_count.over(in_order) - F.col("last_row_id"))
+        .withColumn("first_row_no", has_filler.cast("int"))
         .select(
             *_SPLIT,
             "file_name",
-            "first_row_id",
-            "shift",
-            F.min(F.col("first_text_row_id") + F.col("shift")).over(export).alias("header_line_no"),
+            "first_row_no",
+            (line_count.over(in_order) - F.col("last_row_no")).alias("shift"),
             line_count.over(export).alias("last_line_no"),
         )
     )

@@ -8,64 +8,101 @@ option reads each file in one task. Here a file of any size is shared by the who
 * Each remaining line is reduced to two flags: whether it ends inside quotes when entered outside them, and
   when entered inside. The flags are chained within blocks of lines, and then from block to block, which
   gives the true state of every line. Only these lines are shuffled and joined into records.
+
+The files are read twice: once to count their lines and set the irregular ones aside, and once for the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from dosetally.functions.delimited import ends_inside_quotes
-from dosetally.operators.joins import broadcast_if_small
-from dosetally.workspace import checkpoint, checkpoint_as_table
+from dosetally.functions.delimited import ends_inside_quotes, field_count, looks_whole
+from dosetally.operators.joins import as_lookup
+from dosetally.operators.ranking import first_n
+from dosetally.sources.export_files import ExportFiles
+from dosetally.workspace import checkpoint
 
 BLOCK_LINES = 250_000
 
-_LINE = ["file_name", "line_no"]
 _BLOCK = ["file_name", "block"]
+_RECORD = ["file_name", "previous_end"]
 _ENTRIES = ("outside", "inside")
+_PAGE_LINES = 4096
 
 
-def quoted_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """``(file_name, line_no, line_count, record_text, is_header)`` from :meth:`ExportFiles.lines`.
+class QuotedRecords:
+    """The records of some exports. The one that starts on an export's first line is its header.
 
-    ``line_no`` is the record's first line. An unclosed quote runs to the end of its file, and empty lines
-    outside quotes are no records.
+    An unclosed quote runs to the end of its file, and empty lines outside quotes are no records.
     """
-    is_header = F.col("line_no").eqNullSafe(F.col("header_line_no"))
-    is_plain = _looks_whole(F.col("line_text")) & ~is_header
-    plain = lines.where(is_plain).select(*_LINE, "line_text", F.lit(False).alias("is_header"))
-    traced = _trace_records(lines.where(~is_plain).withColumn("is_header", is_header), block_lines)
-    pieces = traced.where(F.col("line_text").isNotNull())
-
-    # In a damaged file, a quote that was left open can swallow a line that looks whole.
-    swallowed = traced.where(F.col("line_text").isNull() & ~_starts_record()).drop("line_text", "is_header")
-    if not swallowed.isEmpty():
-        swallowed = broadcast_if_small(checkpoint(swallowed))
-        pieces = pieces.unionByName(checkpoint(plain.join(swallowed, _LINE)))
-        plain = plain.join(swallowed, _LINE, "left_anti")
-
-    stands_alone = _starts_record() & F.col("ends_record")
-    single_lines = plain.unionByName(pieces.where(stands_alone).select(plain.columns)).select(
-        *_LINE, F.lit(1).alias("line_count"), F.col("line_text").alias("record_text"), "is_header"
-    )
-    return single_lines.unionByName(_join_lines(pieces.where(~stands_alone))).where(F.col("record_text") != "")
-
 
-def _looks_whole(line: Column) -> Column:
-    """Whether a line starts and ends with a quoted value, judged by its first and last two characters."""
-    opens = line.startswith('"') & ~line.startswith('""') & ~line.startswith('";')
-    closes = line.endswith('"') & ~line.endswith('""') & ~line.endswith(';"')
-    return opens & closes & (line != '"')
-
-
-def _starts_record() -> Column:
-    return F.col("previous_end").eqNullSafe(F.col("line_no") - 1)
+    def __init__(self, exports: ExportFiles, block_lines: int = BLOCK_LINES):
+        lines, irregular = exports.sift_lines(~looks_whole("line_text"))
+        self._plain = lines.where(looks_whole("line_text") & (F.col("line_no") > 1))
+        self._lengths = irregular.where(F.col("line_no") == 1).select("file_name", "last_line_no")
+        self._traced = _trace_records(irregular, block_lines)
+
+    def headers(self) -> DataFrame:
+        """``(file_name, header_text)``. The files are not read again, unless a header leaves a quote open."""
+        headers = checkpoint(_join_lines(self._traced.where(F.col("previous_end") == 0)))
+        if not headers.where(F.col("tail_line_no").isNotNull()).isEmpty():
+            headers = self._with_headers(None).where(F.col("line_no") == 1)
+        return headers.select("file_name", F.col("record_text").alias("header_text"))
+
+    def records(self, fields: Sequence[int] | None = None) -> DataFrame:
+        """``(file_name, line_no, line_count, record_text)`` for the records below the headers, by their first lines.
+
+        Given ``fields``, positions from 0, only those fields are sure to be whole in ``record_text``. The lines that
+        lie wholly in other fields are not gathered, however many an unclosed quote has swallowed.
+        """
+        return self._with_headers(fields).where(F.col("line_no") > 1)
+
+    def numbered(self) -> DataFrame:
+        """The :meth:`records` with ``record_no``, from 1 within each export. Nothing is sorted to number them.
+
+        A record's number is its line's, less the lines before it that start no record. Those are listed by page.
+        """
+        line_no, keys = F.col("line_no"), ["file_name", "page"]
+        page = F.floor(line_no / _PAGE_LINES).alias("page")
+        idle = self._traced.where((F.col("continues") | (F.col("line_text") == "")) & (line_no > 1))
+        listed = idle.groupBy("file_name", page).agg(F.collect_list("line_no").alias("idle"))
+        all_pages = F.sequence(F.lit(0), F.floor(F.col("last_line_no") / _PAGE_LINES))
+        earlier = Window.partitionBy("file_name").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+        pages = (
+            self._lengths.select("file_name", F.explode(all_pages).alias("page"))
+            .join(listed, keys, "left")
+            .withColumn("idle", F.coalesce("idle", F.array()))
+            .withColumn("idle_before", F.zeroifnull(F.sum(F.size("idle")).over(earlier)))
+        )
+        record_no = line_no - 1 - F.col("idle_before") - F.size(F.filter("idle", lambda other: other < line_no))
+        paged = self.records().withColumn("page", page).join(as_lookup(pages), keys)
+        return paged.withColumn("record_no", record_no).drop("page", "idle", "idle_before")
+
+    def _with_headers(self, fields: Sequence[int] | None) -> DataFrame:
+        stands_alone = ~F.col("continues") & F.col("ends_record")
+        pieces = self._traced.where(~stands_alone)
+        joined = checkpoint(_join_lines(pieces if fields is None else _without_other_fields(pieces, fields)))
+        single = self._traced.where(stands_alone & (F.col("line_text") != ""))
+
+        # In a damaged file, a quote that was left open can swallow a line that looks whole. That line ends the record.
+        head = F.struct("line_no", "line_count", "record_text").alias("head")
+        heads = joined.dropna(subset="tail_line_no").select("file_name", F.col("tail_line_no").alias("line_no"), head)
+        plain = self._plain.join(as_lookup(heads), ["file_name", "line_no"], "left").select(
+            "file_name",
+            F.coalesce("head.line_no", "line_no").alias("line_no"),
+            F.coalesce("head.line_count", F.lit(1)).alias("line_count"),
+            F.coalesce(F.concat("head.record_text", F.lit("\n"), "line_text"), "line_text").alias("record_text"),
+        )
+        complete = joined.where(F.col("tail_line_no").isNull()).select(plain.columns)
+        return plain.union(single.select("file_name", "line_no", F.lit(1), "line_text")).union(complete)
 
 
 def _trace_records(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Tell for each line whether it ``ends_record``, and the ``previous_end``: the last line before it that did.
+    """Tell for each line if it ``continues`` a record or ``ends_record``, and the last line before it that ended one.
 
-    The lines of one record share their ``previous_end``. A block first works out both answers, as if
+    The lines of one record share that ``previous_end``. A block first works out both answers, as if
     entered outside and inside quotes; the right one is picked once :func:`_block_entries` knows which.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
@@ -81,14 +118,16 @@ def _trace_records(lines: DataFrame, block_lines: int) -> DataFrame:
     chained = checkpoint(
         _chain(steps, in_block).withColumns(
             {f"end_if_{entry}": _last_record_end(entry).over(earlier) for entry in _ENTRIES}
+            | {f"was_open_if_{entry}": F.lag(f"open_if_{entry}").over(in_block) for entry in _ENTRIES}
         )
     )
-    return chained.join(checkpoint_as_table(_block_entries(chained)), _BLOCK).select(
-        *_LINE,
+    return chained.join(as_lookup(_block_entries(chained)), _BLOCK).select(
+        "file_name",
+        "line_no",
         "line_text",
-        "is_header",
+        F.coalesce(_as_entered("was_open"), "entered_inside").alias("continues"),
         (~_as_entered("open")).alias("ends_record"),
-        F.coalesce(_as_entered("end"), "end_before_block").alias("previous_end"),
+        F.coalesce(_as_entered("end"), "end_before_block", F.lit(0)).alias("previous_end"),
     )
 
 
@@ -109,7 +148,7 @@ def _with_stand_ins(lines: DataFrame, block_lines: int) -> DataFrame:
     return (
         candidates.withColumn("repeated", previous_row.eqNullSafe(line_no))
         .where(~F.col("repeated"))
-        .select(*_BLOCK, "line_no", "line_text", "is_header")
+        .select(*_BLOCK, "line_no", "line_text")
     )
 
 
@@ -157,15 +196,28 @@ def _as_entered(name: str) -> Column:
     return F.when(F.col("entered_inside"), F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
 
 
+def _without_other_fields(pieces: DataFrame, fields: Sequence[int]) -> DataFrame:
+    """Take out the lines that neither lie in one of ``fields`` nor hold a separator that leads up to them.
+
+    Only a record's first few lines with a separator are needed to tell which field any of its lines starts in.
+    """
+    text, line_no, last = F.col("line_text"), F.col("line_no"), max(fields)
+    separators = field_count(F.when(F.col("continues"), F.concat(F.lit('"'), text)).otherwise(text)) - 1
+    counted = pieces.withColumn("separators", separators)
+    leading = first_n(counted.where(F.col("separators") > 0), _RECORD, ["line_no"], last + 1)
+    turns = leading.groupBy(*_RECORD).agg(F.collect_list(F.struct("line_no", "separators")).alias("turns"))
+    passed = F.filter("turns", lambda turn: turn["line_no"] < line_no)["separators"]
+    field = F.zeroifnull(F.aggregate(passed, F.lit(0), lambda total, more: total + more))
+    needed = ~F.col("continues") | text.isNull() | field.isin(*fields) | ((F.col("separators") > 0) & (field <= last))
+    return counted.join(as_lookup(turns), _RECORD, "left").where(needed)
+
+
 def _join_lines(pieces: DataFrame) -> DataFrame:
+    """One row per record. If it ends on a plain line, that is its ``tail_line_no`` and missing from its text."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return (
-        pieces.groupBy("file_name", "previous_end")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.count("*").cast("int").alias("line_count"),
-            F.array_join(in_order["line_text"], "\n").alias("record_text"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-        .drop("previous_end")
+    return pieces.groupBy(*_RECORD).agg(
+        F.min("line_no").alias("line_no"),
+        F.count("*").cast("int").alias("line_count"),
+        F.array_join(in_order["line_text"], "\n").alias("record_text"),
+        F.max(F.when(F.col("line_text").isNull(), F.col("line_no"))).alias("tail_line_no"),
     )

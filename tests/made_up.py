@@ -54,6 +54,7 @@ LABELS = [
 BAD_DATES = ["2021-02-30", "2021-7-5", "16/07/2021", "2021-07-15T00:00:00", "2021-07-15\n", " 2021-07-15", "", None]
 RARE_DATES = ["1900-01-01", "1899-12-31", "0201-03-04", "2020-02-29", "2031-01-01", "0000-01-01", "9999-12-31"]
 AGES = ["0", "11", "12", "17", "18", "39", "40", "59", "60", "007", "120", "121", "-1", "41.0", " 5", "٤١", "", None]
+ODD_LAST_FIELDS = [';"ALFA""";"x"', ';"A ""B""; C";"x"', ';"""";""', ';"A\rB";"x\r"', ';"A"  ;"x"']
 HOMES = [f"10000{number}" for number in range(10)]
 
 
@@ -149,7 +150,7 @@ def _awkward_lines(rng: random.Random, doses: list[dict]) -> list[dict]:
     swapped = [standard[1], standard[0], *standard[2:]]
     renamed = ["manufacturer", 'a "b"', "", "x;y", "vacina_lote", "VACINA_LOTE", '"paciente_id"']
     resent = [line(dose[name] for name in standard) for dose in doses]
-    resent = [text for text in resent if "\n" not in text and '""""' not in text]
+    resent = [text for text in resent if "\n" not in text]
     files = {
         "a.csv": ["\ufeff" + line(standard), *body(standard, 150), line(["SP"] * 30) + ';"COVID-19 AL\ufffd'],
         "b 1+1%.csv": [line(upper, False), *body(upper, 80, False), line(standard), "cut;her"],
@@ -159,6 +160,7 @@ def _awkward_lines(rng: random.Random, doses: list[dict]) -> list[dict]:
         "f.csv": [line([*standard, "situacao"]), *body([*standard, "situacao"], 20), ""],
         "g.csv": [line(standard), *resent],
         "h.csv": ["", line(["TO"] * 32), *body(standard, 3)],
+        "i.csv": [" \t", line(standard), "\t", *[line(["PI"] * 30) + tail for tail in ODD_LAST_FIELDS]],
     }
     lines = [
         {"file_name": name, "line_no": 5 + 2 * index, "line_text": text}

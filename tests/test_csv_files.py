@@ -44,7 +44,7 @@ def test_a_scan_reads_everything_as_text_and_empty_fields_as_null(spark, export)
 
 
 def test_only_rows_cut_before_a_required_value_are_dropped(spark, export):
-    assert sorted(by_id(csv_scan_truncated(spark, export, ["g", "v"]))) == [1, 4, 6, 7, 8, 9, 11]
+    assert sorted(by_id(csv_scan_truncated(spark, export, ["g", "v"]))) == [1, 4, 6, 7, 8, 9, 10, 11]
 
 
 def test_a_cut_inside_a_character_is_replaced(spark, tmp_path):
@@ -68,6 +68,6 @@ def test_files_are_combined_by_position_unless_headers_are_checked(spark, tmp_pa
         csv_scan_multi(spark, str(tmp_path), check_headers=True).collect()
 
 
-def test_a_header_is_listed_in_order(spark, tmp_path):
+def test_a_header_is_listed_in_order_and_as_written(spark, tmp_path):
     (tmp_path / "a.csv").write_text("g;g;;a.b")
-    assert_same_rows(csv_header(spark, str(tmp_path)), [(1, "g0"), (2, "g1"), (3, "_c2"), (4, "a.b")], ordered=True)
+    assert_same_rows(csv_header(spark, str(tmp_path)), [(1, "g"), (2, "g"), (3, ""), (4, "a.b")], ordered=True)

@@ -6,17 +6,18 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from dosetally.plans.exports.loading import load_exports_by_position
-from dosetally.plans.ranking.from_exports import rank_exports
+from dosetally.functions.delimited import split_fields
+from dosetally.plans.exports.loading import load_exports_by_name, load_exports_by_position, read_quoted_exports
+from dosetally.plans.ranking.from_exports import rank_exports, top_vaccines_by_state, top_vaccines_trimmed
 from dosetally.plans.ranking.rules import RULE_SETS
 from dosetally.sources.archive import restore_exports
 from dosetally.sources.export_files import ExportFiles
-from dosetally.sources.quoted_records import quoted_records
+from dosetally.sources.quoted_records import QuotedRecords
 from dosetally.sources.tables import load_table
 from dosetally.statements import sql_statements
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, executed_plans, input_bytes_read
 from tests.made_up import awkward_tables, write_tables
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -30,9 +31,9 @@ def records_by_csv_module(name, lines):
     reader = csv.reader(io.StringIO("\n".join(lines), newline=""), delimiter=";")
     records, start = [], 0
     for fields in reader:
-        if fields:
+        if fields and start:
             text = "\n".join(lines[start : reader.line_num])
-            records.append((name, start + 1, reader.line_num - start, text, not records))
+            records.append((name, start + 1, reader.line_num - start, text, len(records) + 1, fields[1:2], fields[3:4]))
         start = reader.line_num
     return records
 
@@ -46,20 +47,29 @@ def test_lines_are_numbered_across_many_splits(spark, set_conf, tmp_path):
     assert_same_rows(numbered_lines(spark, tmp_path), expected)
 
 
-def test_changed_splits_fail_instead_of_misnumbering(spark, set_conf, tmp_path):
-    (tmp_path / "a.csv").write_text("line\n" * 100)
+def test_splits_stay_as_they_were_counted_and_the_session_as_it_was(spark, set_conf, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(map(str, range(1, 101))))
+    settings = spark.conf.getAll
     lines = numbered_lines(spark, tmp_path)
+    assert spark.conf.getAll == settings and lines.sparkSession is spark
     set_conf(SPLIT_BYTES, 100)
-    with pytest.raises(PySparkException, match="changed while they were read"):
-        lines.collect()
+    assert_same_rows(lines, [("a.csv", number, str(number)) for number in range(1, 101)])
+
+
+def test_one_file_s_line_ends_do_not_affect_another(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"uf;v\r\nSP;A\r\n")
+    (tmp_path / "b.csv").write_bytes(b'uf;v\n"SP";"B\rC"')
+    records = [("a.csv", 1, 1, ["SP", "A\r"]), ("b.csv", 1, 1, ["SP", "B\rC"])]
+    assert_same_rows(read_quoted_exports(spark, str(tmp_path)), records)
+    assert_same_rows(ExportFiles(spark, str(tmp_path)).header_lines(), [("a.csv", "uf;v\r"), ("b.csv", "uf;v")])
 
 
 def test_compressed_files_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\ufeffuf;v\r\nSP;A\r\n".encode()))
-    exports = ExportFiles(spark, f"{tmp_path}/*.gz")
+    exports = ExportFiles(spark, f"{tmp_path}/*.gz", crlf=True)
     assert exports.header == ["uf", "v"]
     assert_same_rows(exports.header_lines(), [("a.csv.gz", "uf;v")])
-    assert_same_rows(numbered_lines(spark, tmp_path), [("a.csv.gz", 1, "uf;v"), ("a.csv.gz", 2, "SP;A")])
+    assert_same_rows(exports.lines().drop("last_line_no"), [("a.csv.gz", 1, "uf;v"), ("a.csv.gz", 2, "SP;A")])
 
 
 def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
@@ -82,7 +92,52 @@ def test_records_are_those_of_the_csv_module_wherever_blocks_end(spark, set_conf
         lines = [rng.choice([line, usual, usual]) for line in scrambled] + [rng.choice(['"z"', '"z', "z"])]
         (tmp_path / f"{number}.csv").write_text("\n".join(lines))
         expected += records_by_csv_module(f"{number}.csv", lines)
-    assert_same_rows(quoted_records(ExportFiles(spark, str(tmp_path)).lines(), block_lines), expected)
+    records = QuotedRecords(ExportFiles(spark, str(tmp_path)), block_lines)
+    assert_same_rows(records.numbered(), [record[:5] for record in expected])
+    fields = [F.slice(split_fields("record_text"), at, 1) for at in (2, 4)]
+    pruned = records.records([1, 3]).select("file_name", "line_no", *fields)
+    assert_same_rows(pruned, [record[:2] + record[5:] for record in expected])
+
+
+@pytest.mark.parametrize(("opening", "closing"), [('x;SP;A;"open', "end"), ('"open', 'shut";SP;A')])
+def test_a_ranking_does_not_gather_what_a_quote_swallows_in_other_fields(spark, tmp_path, opening, closing):
+    (tmp_path / "a.csv").write_text("\n".join(["id;uf;vacina_nome;note", opening, *["x;BA;B;y"] * 9_000, closing]))
+    records = QuotedRecords(ExportFiles(spark, str(tmp_path)), block_lines=1_000)
+    [pruned], [whole] = records.records([1, 2]).collect(), records.numbered().collect()
+    assert ";SP;A" in pruned.record_text and len(pruned.record_text) < 20 and whole.line_count == 9_002
+
+
+def test_a_header_may_span_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"a\nb";"c"\n"1";"2"')
+    (tmp_path / "b.csv").write_text('"a\n"b";"c"\n"1";"2"')
+    headers = QuotedRecords(ExportFiles(spark, str(tmp_path))).headers()
+    assert_same_rows(headers, [("a.csv", '"a\nb";"c"'), ("b.csv", '"a\n"b";"c"')])
+
+
+def test_line_readers_pass_over_their_input_once_and_record_readers_twice(spark, tmp_path):
+    usual = [f'"{"x" * 200}";"SP";"A"'] * 5_000
+    export = tmp_path / "a.csv"
+    lines = ['"id";"uf";"vacina_nome"', *usual, '"left open', *usual, '"a', "", 'b";"SP";"A"', ""]
+    export.write_text("\n".join(lines * 2))
+    jobs = [
+        (1, lambda: top_vaccines_by_state(spark, str(export))),
+        (1, lambda: load_exports_by_position(spark, str(export), f"{tmp_path}/out")),
+        (2, lambda: top_vaccines_trimmed(spark, str(export))),
+        (2, lambda: load_exports_by_name(spark, str(export), f"{tmp_path}/out")),
+        (2, lambda: read_quoted_exports(spark, str(export)).write.save(format="noop", mode="append")),
+    ]
+    for passes, job in jobs:
+        assert input_bytes_read(spark, job) / export.stat().st_size == pytest.approx(passes, abs=0.2)
+    with executed_plans(spark) as plans:
+        numbers = read_quoted_exports(spark, str(export)).select("record_no").collect()
+    assert "rangepartitioning" not in "".join(plans)
+    assert sorted(number for number, in numbers) == list(range(1, 20_004))
+
+
+def test_loading_by_position_keeps_lone_quotes_and_tabs(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('  \n"""";;"a\\"\n\t\n   \n\n"cut";"')
+    loaded = load_exports_by_position(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
+    assert_same_rows(loaded.select(loaded.columns[1:4]), [('"', None, "a\\"), ("\t", None, None), ("cut", None, None)])
 
 
 def test_any_export_name_survives_being_restored(spark, tmp_path):
