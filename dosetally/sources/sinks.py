@@ -1,27 +1,37 @@
-"""Handing results over: as tables, as delimited files, or to the calling program."""
+"""Handing results over: as tables, as delimited files, or to the calling program.
 
-from collections.abc import Sequence
+A published folder holds the latest run's files and nothing else, so any tool can read it. A rerun writes beside it
+and takes its place only once it is complete. The earlier output is kept, in the hidden folder ``_superseded``.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetally.functions.delimited import SEPARATOR
 from dosetally.operators.layout import rebalance
-from dosetally.sources.versions import VersionedFolder
-from dosetally.workspace import list_names, write_text
+from dosetally.workspace import exists, list_names, move, qualified_path, write_text
+
+_MARKER = "_PUBLISHED"
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as Parquet in place of what was published at ``path``, and return the stored rows."""
     spark = df.sparkSession
-    with VersionedFolder(spark, path).commit() as folder:
+    with _replacement(spark, path) as folder:
         df.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder).select(df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that was last published at ``path``."""
-    return spark.read.parquet(VersionedFolder(spark, path).latest())
+    if not exists(spark, f"{path}/{_MARKER}"):
+        raise FileNotFoundError(f"Nothing has been published at {path}")
+    return spark.read.parquet(path)
 
 
 def publish_delimited(df: DataFrame, path: str, files: int) -> str:
@@ -31,7 +41,7 @@ def publish_delimited(df: DataFrame, path: str, files: int) -> str:
     with inner quotes doubled, and keep their white space.
     """
     spark = df.sparkSession
-    with VersionedFolder(spark, path).commit() as folder:
+    with _replacement(spark, path) as folder:
         rebalance(df, files).write.option("maxRecordsPerFile", 0).csv(
             folder,
             sep=SEPARATOR,
@@ -47,7 +57,7 @@ def publish_delimited(df: DataFrame, path: str, files: int) -> str:
         header = SEPARATOR.join('"' + name.replace('"', '""') + '"' for name in df.columns)
         for number in {f"{number:05d}" for number in range(files)} - written:
             write_text(spark, f"{folder}/part-{number}-empty.csv", f"{header}\n")
-    return folder
+    return path
 
 
 def collect_result(df: DataFrame, max_rows: int) -> pd.DataFrame:
@@ -56,3 +66,18 @@ def collect_result(df: DataFrame, max_rows: int) -> pd.DataFrame:
     if len(rows) > max_rows:
         raise ValueError(f"The result has more than {max_rows} rows; store it as a table instead.")
     return rows
+
+
+@contextmanager
+def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """Name a folder for the block to write, and put it at ``path`` if the block succeeds."""
+    if (present := list_names(spark, path)) and _MARKER not in present:
+        raise FileExistsError(f"{path} holds files that this library did not publish.")
+    parent, _, name = qualified_path(spark, path).rpartition("/")
+    run = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming = f"{parent}/_incoming/{run}"
+    yield incoming
+    write_text(spark, f"{incoming}/{_MARKER}")
+    if exists(spark, path):
+        move(spark, path, f"{parent}/_superseded/{run}")
+    move(spark, incoming, path)

@@ -1,4 +1,4 @@
-"""Output folders that change in one step, so that a job can stop anywhere and be run again.
+"""The folder of a table that is updated: it changes in one step, so that a job can stop anywhere and be run again.
 
 Each write goes to a new subfolder and counts only once a marker of the same name appears in ``_commits``.
 Nothing is overwritten or deleted: readers are never disturbed, and a failed rerun leaves the earlier
@@ -50,13 +50,6 @@ class VersionedFolder:
         """The number that follows the last committed one, starting from 0."""
         return max((version.number + 1 for version in self.live()), default=0)
 
-    def latest(self) -> str:
-        """The folder that was committed last."""
-        versions = self.live()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return versions[-1].folder
-
     @contextmanager
     def commit(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Name a folder for the block to write, and commit it if the block succeeds.

@@ -39,7 +39,7 @@ def test_a_checkpoint_outlives_everything_that_an_executor_held(spark, store):
 
 
 def test_publishing_replaces_a_table_only_on_success(spark, tmp_path):
-    path = str(tmp_path)
+    path = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
         read_published(spark, path)
     publish_table(spark.range(5), path)
@@ -49,6 +49,15 @@ def test_publishing_replaces_a_table_only_on_success(spark, tmp_path):
     assert_same_rows(read_published(spark, path), [(0,), (1,)])
 
 
+def test_publishing_keeps_the_earlier_output_and_never_displaces_other_files(spark, tmp_path):
+    for rows in (5, 2):
+        publish_table(spark.range(rows), f"{tmp_path}/table")
+    [earlier] = (tmp_path / "_superseded").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
+    with pytest.raises(FileExistsError, match="did not publish"):
+        publish_table(spark.range(1), str(tmp_path))
+
+
 def test_upserts_deletes_repeats_and_compaction_behave_like_a_dictionary(spark, tmp_path):
     rng = random.Random(5)
     table = StoredTable(spark, str(tmp_path), "key long, value long", ["key"], compact_after=2)
