@@ -10,7 +10,7 @@ from dosetally.operators.ranking import rank_in_group
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, count_raw_pairs
 from dosetally.sources.csv_files import Paths
-from dosetally.sources.export_files import ExportFiles, exact_path, export_name
+from dosetally.sources.export_files import ExportFiles, exact_path, export_id
 from dosetally.sources.stored_table import StoredTable
 from dosetally.workspace import checkpoint
 
@@ -20,24 +20,26 @@ log = logging.getLogger(__name__)
 class RankingStore:
     """Counts per state and vaccine under the default rules, with the list of exports that they include.
 
-    An export is known by its name. A delivery writes its counts first and its list of files second, under
-    one version number, and only the list makes that version count. A delivery that stopped in between is
-    therefore simply loaded again. The first export ever loaded fixes the column positions.
+    A file is known by its location, so equal names in different folders are different exports. A delivery writes
+    its counts first and its list of files second, under one version number, and only the list makes that version
+    count. A delivery that stopped in between is therefore simply loaded again. The first export ever loaded fixes
+    the column positions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, crlf: bool = False):
         self.spark = spark
+        self.crlf = crlf
         self.counts = StoredTable(spark, f"{folder}/counts", "state string, vaccine string, count long, files long")
         self.loaded = StoredTable(spark, f"{folder}/loaded_files", "file_name string, read_as array<string>")
 
     def refresh(self, path: Paths) -> int:
         """Add the exports at a file, glob or folder that are not yet loaded; return how many there were."""
-        offered = ExportFiles(self.spark, path).listing
+        offered = ExportFiles(self.spark, path).listing.withColumn("file_name", export_id(F.col("uri")))
         new_files = checkpoint(offered.join(self.loaded.read(), "file_name", "left_anti"))
         listed = new_files.select("file_name", "path").collect()
         if not listed:
             return 0
-        delivery = ExportFiles(self.spark, [exact_path(file.path) for file in listed])
+        delivery = ExportFiles(self.spark, [exact_path(file.path) for file in listed], self.crlf)
         earlier = self.loaded.read().first()
         header = earlier.read_as if earlier else delivery.header
 
@@ -59,6 +61,6 @@ class RankingStore:
 def _count_per_export(exports: ExportFiles, binding: Binding) -> DataFrame:
     file = F.col("_metadata.file_path").alias("uri")
     raw = count_raw_pairs(binding.scan(exports), *binding.bound_columns, by=[file])
-    cleaned = DEFAULT.clean(raw).withColumn("file_name", export_name(F.col("uri")))
+    cleaned = DEFAULT.clean(raw).withColumn("file_name", export_id(F.col("uri")))
     counts = group_sum(cleaned, ["file_name", *PAIR], "count", drop_null_keys=False)
     return counts.select(*PAIR, "count", F.lit(1).alias("files"))

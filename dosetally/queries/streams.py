@@ -1,68 +1,76 @@
 """The streaming jobs, each run over the whole history until it has caught up.
 
-A replay always starts from an empty folder. To keep a job's tables between runs, create the job from
-:mod:`dosetally.streaming` with a folder and a stream of your own.
+With an ``output_dir``, a job keeps its progress and its tables in a subfolder. The next run, or one that follows a
+failure, resumes there and reads only the files that are new. Without one, every run starts afresh.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosetally.sources.archive import restored_exports
+from dosetally.queries import output_folder
+from dosetally.sources.archive import restore_new_exports
+from dosetally.sources.export_files import ExportFiles
 from dosetally.sources.replay import REPLAY_BATCHES, Replay, replayed_table
 from dosetally.sources.tables import load_table, table_path
 from dosetally.streaming.arrivals import DailyDoses, SourceQuality, UploadSessions
 from dosetally.streaming.job import StreamJob
 from dosetally.streaming.rankings import CorrectedCounts, TopVaccines, WeeklyRegionLeaders
 from dosetally.streaming.records import PatientStatus, UniqueRecords
-from dosetally.workspace import session_folder
 
 
-def stream_top_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_vaccines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each state's top three vaccines, kept current as the export files are picked up from a folder."""
-    with restored_exports(load_table(spark, data_dir, "export_lines")) as path:
-        job = TopVaccines(spark, session_folder(spark, "stream"), path)
-        files = job.exports.listing.count()
-        replay = Replay(job.watch(math.ceil(files / REPLAY_BATCHES)), files)
-        return job.catch_up(replay.stream, replay.partitions)
+    folder = f"{output_folder(spark, output_dir)}/top_vaccines"
+    restore_new_exports(load_table(spark, data_dir, "export_lines"), f"{folder}/inbox")
+    files = ExportFiles(spark, f"{folder}/inbox").listing.count()
+    job = TopVaccines(spark, folder, f"{folder}/inbox")
+    replay = Replay(job.watch(math.ceil(files / REPLAY_BATCHES)), files)
+    return job.catch_up(replay.stream, replay.partitions)
 
 
-def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Counts per state and vaccine, with corrections moving doses between them."""
-    return _replay_doses(CorrectedCounts(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(CorrectedCounts, "corrected_counts", spark, data_dir, output_dir)
 
 
-def stream_weekly_region_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_region_leaders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each region's leading vaccine and share of the records, for every week of arrival."""
-    regions = load_table(spark, data_dir, "state_regions")
-    return _replay_doses(WeeklyRegionLeaders(spark, session_folder(spark, "stream"), regions), data_dir)
+    job = partial(WeeklyRegionLeaders, regions=load_table(spark, data_dir, "state_regions"))
+    return _replay_doses(job, "weekly_region_leaders", spark, data_dir, output_dir)
 
 
-def stream_unique_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unique_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each distinct record once, without its resent copies."""
-    return _replay_doses(UniqueRecords(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(UniqueRecords, "unique_records", spark, data_dir, output_dir)
 
 
-def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current vaccination status per patient."""
-    return _replay_doses(PatientStatus(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(PatientStatus, "patient_status", spark, data_dir, output_dir)
 
 
-def stream_daily_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_doses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Doses per state and day, revised as late records arrive."""
-    return _replay_doses(DailyDoses(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(DailyDoses, "daily_doses", spark, data_dir, output_dir)
 
 
-def stream_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The share of each sending system's records that the ranking must drop, over sliding days."""
-    return _replay_doses(SourceQuality(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(SourceQuality, "source_quality", spark, data_dir, output_dir)
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each municipality's upload sessions, which show bursts and silences in reporting."""
-    return _replay_doses(UploadSessions(spark, session_folder(spark, "stream")), data_dir)
+    return _replay_doses(UploadSessions, "upload_sessions", spark, data_dir, output_dir)
 
 
-def _replay_doses(job: StreamJob, data_dir: str) -> DataFrame:
-    with replayed_table(job.spark, table_path(data_dir, "dose_records"), job.columns) as replay:
+def _replay_doses(
+    create: Callable[..., StreamJob], name: str, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    job = create(spark, f"{output_folder(spark, output_dir)}/{name}")
+    path = table_path(data_dir, "dose_records")
+    with replayed_table(spark, path, job.columns, resumable=output_dir is not None) as replay:
         return job.catch_up(replay.stream, replay.partitions)

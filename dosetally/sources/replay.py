@@ -33,17 +33,21 @@ class Replay(NamedTuple):
 
 @contextmanager
 def replayed_table(
-    spark: SparkSession, path: str, columns: Sequence[str], batches: int = REPLAY_BATCHES
+    spark: SparkSession, path: str, columns: Sequence[str], batches: int = REPLAY_BATCHES, resumable: bool = False
 ) -> Iterator[Replay]:
     """A stream that delivers ``columns`` of every row of a Parquet table, in about ``batches`` batches.
 
     A batch is made of whole files. A table with enough files is streamed from where it lies; one with
-    fewer is first cut into a temporary copy, which lasts as long as the block.
+    fewer is first cut into a temporary copy, which lasts as long as the block. A ``resumable`` stream is never a
+    copy, as a job that resumes must know the files again.
     """
     rows = spark.read.parquet(path).select(*columns)
     files = len(rows.inputFiles())
-    if files >= 2 * batches:
-        yield _replay(rows, path, files, batches)
+    if resumable or files >= 2 * batches:
+        parent, _, name = path.rpartition("/")
+        is_file = list_names(spark, path) == [name]
+        # A stream takes a single file only in the form of a glob.
+        yield _replay(rows, f"{parent}/{{{name}}}" if is_file else path, files, batches)
         return
     rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / (2 * batches)))
     with temporary_folder(spark, "replay") as folder:

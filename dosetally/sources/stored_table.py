@@ -20,6 +20,7 @@ class StoredTable:
 
     An upsert writes only the rows that changed, and reading merges them in. After ``compact_after``
     upserts the table is written whole again, which keeps reads cheap. A table without keys only grows.
+    Files hold ranges of ``cluster_by``, so that a filter on those columns skips most of them.
 
     Every write takes a ``version``. A job that passes its batch number, and reads ``before`` that number,
     gets the same table however often the batch is repeated.
@@ -32,16 +33,21 @@ class StoredTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         compact_after: int = 20,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.cluster_by = list(cluster_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before a version."""
-        return self._read(before, lambda rows: rows)
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those from before a version.
+
+        ``where`` is pushed into the scans, ahead of the merge. A row that meets it must do so after any update.
+        """
+        return self._read(before, lambda rows: rows if where is None else rows.where(where))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, a stored or cached table of key columns.
@@ -84,7 +90,8 @@ class StoredTable:
         return self._merge(narrow(self._scan(versions[:1])) if versions[0].kind == FULL else None, changed)
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *extra)
+        conformed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *extra)
+        return conformed.orderBy(*self.cluster_by) if self.cluster_by else conformed
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])

@@ -1,8 +1,9 @@
 """Monitors of when records arrive, and in what condition."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.campaign import ON_TIME_DAYS
@@ -61,12 +62,16 @@ class UploadSessions(StreamJob):
 
     A batch is first counted by half hour, within which records always share a session; the busiest
     municipality then has at most 48 rows a day. Those spans are merged with the stored sessions that they
-    can reach. A late record can thus extend a session or join two, whose old rows are removed.
+    can reach. A late record can thus extend a session or join two, whose old rows are removed. The table is kept
+    in order of days, and a batch reads only the days that it touches.
     """
 
     columns = ("received_at", "local_municipio_codigo")
-    schema = "municipality_code string, first_at timestamp, last_at timestamp, records long"
+    schema = (
+        "municipality_code string, first_at timestamp, last_at timestamp, records long, first_day date, last_day date"
+    )
     keys = ("municipality_code", "first_at")
+    cluster_by = ("first_day", "municipality_code")
     output_mode = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -75,9 +80,28 @@ class UploadSessions(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with materialized(_half_hour_spans(batch)) as spans:
-            nearby = _within_reach(self.table.read(before=batch_no), spans).withColumn("stored", F.lit(True))
-            merged = _merge_spans(nearby.union(spans.withColumn("stored", F.lit(False))))
-            self.table.upsert(merged.where(F.col("opens") | F.col("stored")), batch_no, delete_if=~F.col("opens"))
+            stored = self.table.read(before=batch_no, where=_overlaps_any(_touched_periods(spans)))
+            nearby = _within_reach(stored, spans).withColumn("stored", F.lit(True))
+            merged = _merge_spans(nearby.union(spans.withColumn("stored", F.lit(False)))).where("opens OR stored")
+            dated = merged.withColumns({"first_day": utc_date("first_at"), "last_day": utc_date("last_at")})
+            self.table.upsert(dated, batch_no, delete_if=~F.col("opens"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("first_day", "last_day")
+
+
+def _touched_periods(spans: DataFrame) -> list[tuple[date, date]]:
+    """The first and last of each run of days within the gap of a span. The calendar bounds what is collected."""
+    ends = F.array(utc_date(F.col("first_at") - SESSION_GAP), utc_date(F.col("last_at") + SESSION_GAP))
+    days = sorted(day for day, in spans.select(F.explode(ends)).distinct().collect())
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(days), lambda at: at[1].toordinal() - at[0]))
+    return [(run[0], run[-1]) for run in runs]
+
+
+def _overlaps_any(periods: list[tuple[date, date]]) -> Column:
+    if len(periods) > 1:
+        return _overlaps_any(periods[::2]) | _overlaps_any(periods[1::2])
+    return (F.col("last_day") >= periods[0][0]) & (F.col("first_day") <= periods[0][1]) if periods else F.lit(False)
 
 
 def _half_hour_spans(records: DataFrame) -> DataFrame:

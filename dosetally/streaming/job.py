@@ -5,7 +5,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dosetally.sources.stored_table import StoredTable
@@ -19,6 +22,19 @@ _STATE_ON_DISK = {
 _SETTINGS_LOCK = threading.Lock()
 
 
+def batch_number() -> Column:
+    """The number of the batch that brings a row. Unlike a batch's time, it rises whatever the clock does.
+
+    Spark tells it to tasks but not to expressions, so a Python function asks for it. No column is sent there.
+    """
+
+    @F.arrow_udf("long")
+    def current_batch(rows: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return current_batch(F.lit(True))
+
+
 class StreamJob(ABC):
     """A streaming query that keeps one table in ``folder`` current.
 
@@ -28,9 +44,10 @@ class StreamJob(ABC):
 
     #: The columns that the job needs from its stream.
     columns: tuple[str, ...]
-    #: The schema and the keys of its table.
+    #: The schema and the keys of its table, and the columns by which that is divided into files.
     schema: str
     keys: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     output_mode = "update"
     #: Whether its state grows with the records. It is then kept on disk, unless the session chose a store.
     large_state = False
@@ -38,7 +55,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = StoredTable(spark, f"{folder}/table", self.schema, self.keys, cluster_by=self.cluster_by)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Rankings and counts that follow a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetally.functions.delimited import SEPARATOR
+from dosetally.functions.delimited import SEPARATOR, has_text
 from dosetally.functions.values import utc_date, week_start
 from dosetally.operators.aggregates import group_count, group_sum, share_of_group
 from dosetally.operators.joins import broadcast_if_small
@@ -11,53 +13,87 @@ from dosetally.operators.ranking import TOP_N, sort_rows, top_n_with_ties
 from dosetally.plans.quality.duplicates import DOSE_KEY, with_dose_key
 from dosetally.plans.ranking.from_exports import Binding
 from dosetally.plans.ranking.rules import DEFAULT, PAIR, clean_doses
-from dosetally.sources.csv_files import require_columns, text_schema
+from dosetally.sources.csv_files import text_schema
 from dosetally.sources.export_files import ExportFiles
 from dosetally.sources.replay import ANY_FILE_AGE
 from dosetally.sources.stored_table import StoredTable
-from dosetally.streaming.job import StreamJob
+from dosetally.streaming.job import StreamJob, batch_number
 from dosetally.workspace import checkpoint
 
 
 class TopVaccines(StreamJob):
     """Watches a folder for export files and publishes the ranking, under the default rules, after each batch.
 
-    The column positions come from the first export by name, whichever arrived first. If a new arrival
-    changes them, the running job stops rather than publish a wrong ranking. Progress is kept per pair of
-    positions, so the job that is created next counts every file again.
+    The column positions come from the first export by name, whichever arrived first, so they are found anew for
+    every batch. If an arrival changes them, that batch counts the earlier files again. The folder may be empty
+    when the job starts. ``columns`` and ``crlf`` are as for the batch job.
     """
 
+    columns = ("value", "_metadata")
     schema = "state string, vaccine string, count long, rank int"
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, folder: str, exports_folder: str, n: int = TOP_N):
-        self.exports = ExportFiles(spark, exports_folder)
-        self.binding = Binding.find(self.exports.header)
-        self.columns = tuple(self.binding.bound_columns)
-        self.n = n
-        super().__init__(spark, "{}/columns-{}-{}".format(folder, *self.binding.positions))
+    output_mode = "append"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        exports_folder: str,
+        n: int = TOP_N,
+        columns: Mapping[str, str] | None = None,
+        crlf: bool = False,
+    ):
+        super().__init__(spark, folder)
+        self.exports_folder, self.n, self.named_columns, self.crlf = exports_folder, n, columns, crlf
+        self.counts = StoredTable(spark, f"{folder}/counts", "state string, vaccine string, count long")
+        self.counted = StoredTable(spark, f"{folder}/counted_files", "uri string, batch_no long, positions array<int>")
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The exports folder as a stream. Files must appear in it whole, and are read however old they are."""
-        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **self.exports.line_options)
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        schema = text_schema(self.binding.columns)
-        return reader.csv(self.exports.path, schema, sep=SEPARATOR, header=True, recursiveFileLookup=True)
+        return reader.text(self.exports_folder, recursiveFileLookup=True, lineSep=self._exports().line_end)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pairs = require_columns(stream, self.columns).select(*self.columns).toDF(*PAIR)
-        return group_count(DEFAULT.clean(pairs), PAIR)
+        lines = stream.select("_metadata.file_path", "_metadata.file_block_start", "value")
+        return lines.toDF("uri", "split_start", "line").where(has_text("line"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        header = ExportFiles(self.spark, self.exports.path).header
-        if header != self.binding.header and Binding.find(header).positions != self.binding.positions:
-            raise RuntimeError("A new first export has other column positions; start the job again to recount.")
-        self.table.replace(top_n_with_ties(batch, ["state"], "count", self.n), batch_no)
+        exports = self._exports()
+        binding = Binding.find(exports.header, self.named_columns)
+        earlier, files = self.counts.read(before=batch_no), self.counted.read(before=batch_no)
+        last = files.orderBy(F.desc("batch_no")).first()
+        if last is not None and tuple(last.positions) != binding.positions:
+            lines = self.spark.read.text(self.exports_folder, recursiveFileLookup=True, lineSep=exports.line_end)
+            earlier = DEFAULT.clean(_count_by_file(self.prepare(lines), binding).join(files, "uri", "left_semi"))
+
+        arrived = checkpoint(_count_by_file(batch, binding))
+        both = DEFAULT.clean(arrived).select(*PAIR, "count").union(earlier.select(*PAIR, "count"))
+        self.counts.replace(group_sum(both, PAIR, "count").where(F.col("count") > 0), batch_no)
+        read_as = {"batch_no": F.lit(batch_no), "positions": F.lit(list(binding.positions))}
+        self.counted.append(arrived.select("uri").distinct().withColumns(read_as), batch_no)
+        self.table.replace(top_n_with_ties(self.counts.read(), ["state"], "count", self.n), batch_no)
 
     def result(self) -> DataFrame:
         return sort_rows(self.table.read(), "state", "rank", "vaccine")
 
+    def _exports(self) -> ExportFiles:
+        return ExportFiles(self.spark, self.exports_folder, self.crlf)
+
+
+def _count_by_file(lines: DataFrame, binding: Binding) -> DataFrame:
+    """``(uri, state, vaccine, count)`` as written. Headers are counted with the rest, and then taken off again."""
+    declared = text_schema(binding.columns).toDDL()
+    parsed = lines.select(
+        "uri",
+        F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        F.from_csv("line", declared, {"sep": SEPARATOR, "lineSep": "\n"}).alias("record"),
+    )
+    pair = [F.col("record")[column].alias(role) for role, column in zip(PAIR, binding.bound_columns)]
+    counts = parsed.groupBy("uri", *pair).agg(F.count("*").alias("count"), F.min("place").alias("place"))
+    holds_header = (F.col("place") == F.min("place").over(Window.partitionBy("uri"))).eqNullSafe(True)
+    return counts.withColumn("count", F.col("count") - holds_header.cast("int")).drop("place")
+
 
 class CorrectedCounts(StreamJob):
     """Counts each dose once per state and vaccine, moving it when a correction arrives.
@@ -78,12 +114,11 @@ class CorrectedCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pair = F.struct(F.col("paciente_uf").alias("state"), F.col("vacina_nome").alias("vaccine"))
-        # In a stream, the current time is that of the batch, and stays the same if the batch is repeated.
-        deliveries = with_dose_key(stream).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+        deliveries = with_dose_key(stream).withColumn("batch_no", batch_number())
         return deliveries.groupBy(*DOSE_KEY).agg(
             F.max_by(pair, F.struct("received_at", "seq")).alias("current"),
-            F.max_by(pair, F.struct(-F.col("batch_time"), "received_at", "seq")).alias("first_counted"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.max_by(pair, F.struct(-F.col("batch_no"), "received_at", "seq")).alias("first_counted"),
+            (F.min("batch_no") == F.max("batch_no")).alias("is_new"),
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -1,6 +1,7 @@
 """Streams that keep a row per record or per patient."""
 
-from pyspark.sql import DataFrame
+import pyarrow
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.campaign import EXPORT_COLUMNS
@@ -8,14 +9,12 @@ from dosetally.plans.patients.visits import dated_doses
 from dosetally.plans.quality.duplicates import record_fingerprint
 from dosetally.streaming.job import StreamJob
 
-_SALTS = 1024
-
 
 class UniqueRecords(StreamJob):
     """Appends each distinct record to the table once, however far apart its copies arrive.
 
-    The state holds fingerprints, not records. Copies are dropped first within salted groups and then
-    across them, so the copies of a record that is resent millions of times are spread over many tasks.
+    The state holds one fingerprint per record, and records are shuffled once. Copies that lie near each other are
+    dropped before that, so a record that is resent millions of times reaches its task only a few times.
     """
 
     columns = ("seq", *EXPORT_COLUMNS)
@@ -24,8 +23,8 @@ class UniqueRecords(StreamJob):
     large_state = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        keys = {"fingerprint": record_fingerprint(), "salt": F.pmod(F.hash("seq"), F.lit(_SALTS))}
-        return stream.withColumns(keys).dropDuplicates(list(keys)).dropDuplicates(["fingerprint"])
+        records = stream.withColumn("fingerprint", record_fingerprint())
+        return records.where(_is_first_nearby("fingerprint")).dropDuplicates(["fingerprint"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.table.append(batch, batch_no)
@@ -54,3 +53,13 @@ class PatientStatus(StreamJob):
                 latest["vacina_codigo"].alias("last_code"),
             )
         )
+
+
+def _is_first_nearby(column: str) -> Column:
+    """Whether a row is the first with its value in its Arrow batch. A stream's own deduplication has no such step."""
+
+    @F.arrow_udf("boolean")
+    def is_first(values: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.array(~values.to_pandas().duplicated())
+
+    return is_first.asNondeterministic()(column)

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped after storing a batch, but before Spark has noted it, and then resumed."""
 
+import json
 import os
 import random
 from datetime import timedelta
@@ -10,12 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dosetally.campaign import state_regions
+from dosetally.queries import streams
 from dosetally.sources.replay import replayed_table
 from dosetally.statements import sql_statements
 from dosetally.streaming.arrivals import DailyDoses, SourceQuality, UploadSessions
 from dosetally.streaming.rankings import CorrectedCounts, TopVaccines, WeeklyRegionLeaders
 from dosetally.streaming.records import PatientStatus, UniqueRecords
-from tests.comparison import assert_matches_sql, assert_same_rows
+from dosetally.workspace import write_text
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.made_up import ARRIVAL, SCHEMAS, awkward_tables, write_tables
 
 JOBS = {
@@ -110,9 +113,65 @@ def test_the_watched_ranking_follows_new_files(spark, set_conf, tmp_path):
 
     running = job()
     (inbox / "a.csv").write_text("vacina_nome;uf")
-    with pytest.raises(StreamingQueryException, match="other column positions"):
-        running.catch_up(running.watch())
-    assert_same_rows(job().catch_up(job().watch()), [("A", "SP", 1, 1), ("B", "SP", 2, 1)])
+    assert_same_rows(running.catch_up(running.watch()), [("A", "SP", 1, 1), ("B", "SP", 2, 1)])
+
+
+def test_a_running_watcher_starts_empty_and_rebinds_by_itself(spark, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    (tmp_path / "inbox").mkdir()
+    job = TopVaccines(spark, str(tmp_path / "job"), str(tmp_path / "inbox"))
+    query = job.start(job.watch())
+
+    def ranking_after(name: str, text: str):
+        (tmp_path / "download").write_text(text)
+        (tmp_path / "inbox" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "download").rename(tmp_path / "inbox" / name)
+        query.processAllAvailable()
+        return job.result()
+
+    try:
+        assert_same_rows(ranking_after("d1/b.csv", "id;uf;vacina_nome\n1;SP;A"), [("SP", "A", 1, 1)])
+        assert_same_rows(ranking_after("d2/b.csv", "id;uf;vacina_nome\n2;SP;A"), [("SP", "A", 2, 1)])
+        assert_same_rows(ranking_after("d2/a.csv", "id;vacina_nome;uf\n3;SP;A"), [("A", "SP", 3, 1)])
+    finally:
+        query.stop()
+
+
+def test_a_correction_counts_even_if_its_batch_is_dated_before_the_last(spark, tmp_path):
+    def job():
+        return CorrectedCounts(spark, str(tmp_path / "job"))
+
+    dose = {"document_id": "d", "paciente_uf": "SP", "received_at": ARRIVAL}
+    job().catch_up(deliver(spark, tmp_path / "inbox", [dose | {"seq": 1, "vacina_nome": "A"}]), 1)
+    run_until_stopped(job(), deliver(spark, tmp_path / "inbox", [dose | {"seq": 2, "vacina_nome": "B"}]), stop_after=1)
+    pending = tmp_path / "job" / "checkpoint" / "offsets" / "1"
+    version, metadata, *offsets = pending.read_text().split("\n")
+    backdated = json.dumps(json.loads(metadata) | {"batchTimestampMs": 1})
+    write_text(spark, str(pending), "\n".join([version, backdated, *offsets]))
+    assert_same_rows(job().catch_up(deliver(spark, tmp_path / "inbox")), [("SP", "B", 1)])
+
+
+def test_a_batch_of_sessions_scans_only_the_days_that_it_touches(spark, tmp_path):
+    job, plans = UploadSessions(spark, str(tmp_path / "job")), []
+    read = job.table.read
+
+    def watched_read(**options):
+        plans.append(physical_plan(rows := read(**options)))
+        return rows
+
+    job.table.read = watched_read
+    days = [[{"local_municipio_codigo": "1", "received_at": ARRIVAL + timedelta(days)}] for days in (0, 10)]
+    assert job.catch_up(deliver(spark, tmp_path / "inbox", *days), 1).count() == 2
+    assert "GreaterThanOrEqual(last_day,2022-01-" in plans[1]
+
+
+@pytest.mark.parametrize("query", [streams.stream_top_vaccines, streams.stream_daily_doses])
+def test_a_query_with_an_output_folder_resumes_there(spark, tmp_path, query):
+    tables = write_tables(tmp_path / "tables", **awkward_tables(seed=4))
+    query(spark, tables, f"{tmp_path}/out")
+    batches = sorted(tmp_path.glob("out/*/checkpoint/commits/*"))
+    assert_matches_sql(query(spark, tables, f"{tmp_path}/out"), tables, sql_statements()[query.__name__])
+    assert batches and sorted(tmp_path.glob("out/*/checkpoint/commits/*")) == batches
 
 
 def test_large_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
