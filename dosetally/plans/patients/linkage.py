@@ -1,15 +1,17 @@
 """Working out which records belong to one person, where patient ids cannot be trusted.
 
-1. Split. An id seen with several birth dates is shared. Each dose under it, and each dose without an id,
-   starts as a fragment of its own; any other id is one fragment.
+1. Split. An id is shared if its records disagree too much on birth date, sex, home and dose history; one slip
+   or one move is not enough. Each dose under it, and each dose without an id, starts as a fragment of its own.
+   Any other id is one fragment, with the commonest of its values.
 2. Block. Fragments that agree on birth date, sex, ethnic group and home municipality form a block, and
    those that also share a postcode form a smaller one.
-3. Link. A block is one person if its doses fit into one history: no step of the schedule is claimed by
-   two fragments on different days, and the steps are in date order. Two neighbours with the same birthday
-   both have a first dose, and so stay apart.
+3. Match. Within a block of any size, a fragment that starts in the middle of the schedule is linked to the one
+   whose history it very probably continues; see :mod:`dosetally.plans.patients.continuations`.
+4. Link. The rest of a block is one person if the block's doses fit into one history: no step of the schedule is
+   claimed by two fragments on different days, and the steps are in date order. Two neighbours with the same
+   birthday both have a first dose, and so stay apart.
 
-A block is judged as a whole, by aggregates. No pairs are formed, and a huge block costs no more per row
-than a small one. A block that holds more than one person links nothing, which favours precision.
+No step pairs up the fragments of a block, so a huge block costs no more per row than a small one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +23,17 @@ from dosetally.functions.values import dose_step, parse_date
 from dosetally.operators.components import with_component
 from dosetally.operators.filters import drop_empty, drop_nulls, null_tokens
 from dosetally.operators.joins import broadcast_if_small, lookup_join, with_group_aggregates
+from dosetally.plans.patients.continuations import continuation_links
 from dosetally.workspace import checkpoint, checkpoint_as_table
 
 _STEPS = sorted(set(DOSE_STEPS.values()))
 _TRAITS = ["birth_date", "sex", "ethnic_group"]
 _BLOCK = [*_TRAITS, "home", "postcode"]
+_DOSE = ["step", "day", "home", "postcode", "facility", "product", "priority_group"]
+
+# What each kind of disagreement within an id counts towards its being shared, and how much it takes.
+_DISAGREEMENT_POINTS = {"other_birth_date": 4, "birth_date_slip": 2, "sex": 2, "course_begun_twice": 2, "home": 1}
+_SHARED_POINTS = 4
 
 
 def patient_record_linkage(doses: DataFrame) -> DataFrame:
@@ -56,26 +64,46 @@ def _identifying_values(doses: DataFrame) -> DataFrame:
         F.col("paciente_raca_codigo").alias("ethnic_group"),
         F.col("paciente_municipio_codigo").alias("home"),
         F.col("paciente_cep").alias("postcode"),
+        F.col("local_codigo").alias("facility"),
+        F.col("vacina_codigo").alias("product"),
+        F.col("vacina_grupo_codigo").alias("priority_group"),
         dose_step("vacina_dose").alias("step"),
         F.when(day > PLACEHOLDER_DATE, day).alias("day"),
     )
-    return null_tokens(values, ["ethnic_group", "home", "postcode"])
+    return null_tokens(values, ["ethnic_group", *_DOSE[2:]])
 
 
-def _with_fragments(records: DataFrame) -> DataFrame:
-    shared_ids = (
-        drop_empty(records, ["paciente_id"])
-        .groupBy("paciente_id")
-        .agg((F.min("birth_date") != F.max("birth_date")).alias("shared_id"))
-        .where("shared_id")
+def _shared_ids(records: DataFrame) -> DataFrame:
+    """The ids that serve several people. Records are counted by birth date first, which the calendar bounds."""
+    observed = {"sex": F.ascii("sex"), "home": F.xxhash64("home"), "document_id": F.xxhash64("document_id")}
+    observed = {name: F.when(F.col(name).isNotNull(), value) for name, value in observed.items()}
+    observed["course_begun_twice"] = F.when(F.col("step") == 1, F.col("day"))
+    by_birth = drop_empty(records, ["paciente_id"]).groupBy("paciente_id", "birth_date").agg(
+        F.count("birth_date").alias("records"),
+        *[end(value).alias(f"{end.__name__}_{name}") for name, value in observed.items() for end in (F.min, F.max)],
     )
+    differs = {name: F.min(f"min_{name}") != F.max(f"max_{name}") for name in observed}
+
+    one, other, birth_dates = F.min("birth_date"), F.max("birth_date"), F.count("birth_date")
+    swapped = (F.day(one) == F.month(other)) & (F.month(one) == F.day(other))
+    alike = (F.year(one) == F.year(other)) & (swapped | (F.day(one) == F.day(other)) | (F.month(one) == F.month(other)))
+    outvoted = (F.sum("records") - F.max("records") == 1) & (F.max("records") > 1)
+    differs["birth_date_slip"] = (birth_dates == 2) & (alike | outvoted)
+    differs["other_birth_date"] = (birth_dates > 1) & ~differs["birth_date_slip"]
+    points = sum(F.when(differs[kind], weight).otherwise(0) for kind, weight in _DISAGREEMENT_POINTS.items())
+    only_corrections = differs["document_id"].eqNullSafe(False)
+    shared = (points >= _SHARED_POINTS) & ~only_corrections
+    return by_birth.groupBy("paciente_id").agg(shared.alias("shared_id")).where("shared_id")
+
+
+def _with_fragments(records: DataFrame) -> DataFrame:
     fragment = (
         F.when(F.col("personal_id"), F.concat(F.lit("patient "), "paciente_id"))
         .when(is_filled("document_id"), F.concat(F.lit("document "), "document_id"))
         .otherwise(F.concat(F.lit("record "), "seq"))
     )
     return (
-        lookup_join(records, checkpoint(shared_ids), "paciente_id")
+        lookup_join(records, checkpoint_as_table(_shared_ids(records)), "paciente_id")
         .fillna(False, "shared_id")
         .withColumn("personal_id", is_filled("paciente_id") & ~F.col("shared_id"))
         .withColumn("fragment", fragment)
@@ -83,31 +111,34 @@ def _with_fragments(records: DataFrame) -> DataFrame:
 
 
 def _summarise_fragments(records: DataFrame) -> DataFrame:
-    """Per fragment: its traits, its first and latest address, and which doses it has on which days."""
+    """Per fragment: its usual traits, its first and latest address, its steps, and its dated ``doses``."""
     step, home = F.col("step"), F.col("home")
     address, known = F.struct(home, "postcode"), F.when(home.isNotNull(), F.col("seq"))
-    return records.groupBy("fragment", "personal_id").agg(
+    dated = [F.min(F.when((step == number) & F.col("day").isNotNull(), F.struct(*_DOSE))) for number in _STEPS]
+    fragments = records.groupBy("fragment", "personal_id").agg(
         F.min("seq").alias("first_seq"),
-        *[F.max(trait).alias(trait) for trait in _TRAITS],
+        *[F.mode(trait, deterministic=True).alias(trait) for trait in _TRAITS],
         F.min_by(address, known).alias("first_address"),
         F.max_by(address, known).alias("last_address"),
         *[F.bool_or(step == number).alias(f"has_{number}") for number in _STEPS],
         *[F.min(F.when(step == number, F.col("day"))).alias(f"day_{number}") for number in _STEPS],
+        F.array_compact(F.array(*dated)).alias("doses"),
     )
+    return fragments.fillna("", "ethnic_group")
 
 
 def _linked_people(fragments: DataFrame) -> DataFrame:
     """``(first_seq, person_id, personal_ids)`` for the fragments that are linked to another."""
-    candidates = _with_blocks(fragments)
-    whole_blocks = (
-        candidates.groupBy(*_BLOCK)
-        .agg(F.min("first_seq").alias("anchor"), ((F.count("*") > 1) & _fit_one_history()).alias("linked"))
-        .where("linked")
-    )
-    linked = candidates.join(broadcast_if_small(checkpoint(whole_blocks)), _BLOCK)
-    links = checkpoint_as_table(linked.select("first_seq", "anchor", "personal_id"))
+    matches = checkpoint_as_table(continuation_links(fragments).toDF("first_seq", "host"))
+    candidates, unmatched = _with_blocks(lookup_join(fragments, matches, "first_seq")), F.col("host").isNull()
+    anchor = F.min(F.when(unmatched, F.col("first_seq"))).alias("anchor")
+    is_one_person = (F.count_if(unmatched) > 1) & _fit_one_history()
+    whole_blocks = candidates.groupBy(*_BLOCK).agg(anchor, is_one_person.alias("linked")).where("linked")
+    in_blocks = candidates.where(unmatched).join(broadcast_if_small(checkpoint_as_table(whole_blocks)), _BLOCK)
+    links = checkpoint_as_table(matches.union(in_blocks.select("first_seq", "anchor")))
+    ends = links.select(F.explode(F.array(*links.columns)).alias("first_seq")).distinct()
     return with_group_aggregates(
-        with_component(links.drop("anchor").distinct(), "first_seq", links.drop("personal_id")),
+        with_component(fragments.select("first_seq", "personal_id").join(ends, "first_seq"), "first_seq", links),
         "component",
         F.min("first_seq").alias("person_id"),
         F.count_if("personal_id").alias("personal_ids"),
@@ -123,7 +154,7 @@ def _with_blocks(fragments: DataFrame) -> DataFrame:
     ]
     has_dose = F.array_contains(F.array(*[f"has_{number}" for number in _STEPS]), True)
     placed = fragments.where(has_dose).select("*", F.inline(F.array_distinct(F.array(*places))))
-    return drop_nulls(placed.fillna("", "ethnic_group"), _BLOCK)
+    return drop_nulls(placed, _BLOCK)
 
 
 def _fit_one_history() -> Column:

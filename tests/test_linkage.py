@@ -1,5 +1,6 @@
 """Linking records to people. Everyone named here is made up."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.plans.patients.linkage import patient_record_linkage
@@ -51,11 +52,28 @@ def test_who_is_linked_and_who_stays_apart(spark):
         assert all(row.shared_id == (row.paciente_id == "all") for row in own)
 
 
-def test_doses_moved_to_new_ids_are_returned_to_their_owners(spark, large_dir):
-    doses = load_table(spark, large_dir, "dose_records")
+def test_an_id_is_split_on_all_the_evidence_but_not_on_one_slip(spark):
+    other = {"paciente_sexo": "M", "paciente_municipio_codigo": "2"}
+    again = ("1ª Dose", "2021-08-01")
+    ids = {
+        "same birthday": [("1950-01-01", FIRST, {}), ("1950-01-01", again, other)],
+        "no birthday": [("1951-01-01", FIRST, {}), (None, again, other)],
+        "swapped": [("1952-03-04", FIRST, {}), ("1952-04-03", SECOND, {})],
+        "mistyped": [("1953-03-04", FIRST, {}), ("1953-03-04", SECOND, {}), ("1983-03-04", BOOSTER, {})],
+        "its second id": [("1953-03-04", ("2º Reforço", "2022-06-01"), {})],
+        "moved": [("1954-01-01", FIRST, {}), ("1954-01-01", SECOND, other)],
+    }
+    doses = [record(name, born, dose, **others) for name, rows in ids.items() for born, dose, others in rows]
+    rows = patient_record_linkage(dose_frame(spark, doses)).orderBy("seq").collect()
+    assert [row.person_id for row in rows] == [1, 2, 3, 4, 5, 5, 7, 7, 7, 7, 11, 11]
+    assert {row.paciente_id for row in rows if row.shared_id} == {"same birthday", "no birthday"}
+
+
+def recall_and_precision(doses: DataFrame) -> tuple[float, float]:
+    """How a tenth of the second doses, once moved to new ids, are returned to their owners."""
     moved = (F.col("vacina_dose") == "2ª Dose") & (F.pmod(F.xxhash64("paciente_id"), F.lit(10)) == 0)
     new_id = F.when(moved, F.concat("paciente_id", F.lit("+"))).otherwise(F.col("paciente_id"))
-    linked = patient_record_linkage(doses.withColumn("paciente_id", new_id)).toPandas()
+    linked = patient_record_linkage(doses.withColumn("paciente_id", new_id)).toArrow().to_pandas()
     assert len(linked) == doses.count() and linked["seq"].is_unique
 
     personal = linked[~linked["shared_id"] & (linked["paciente_id"].str.len() > 1)]
@@ -63,5 +81,29 @@ def test_doses_moved_to_new_ids_are_returned_to_their_owners(spark, large_dir):
     ids = dict(zip(personal["paciente_id"], personal["personal_ids"]))
     hidden = [name for name in person if name.endswith("+") and name[:-1] in person]
     right = sum(person[name] == person[name[:-1]] for name in hidden)
-    assert right > 0.9 * len(hidden) > 1000
-    assert right > 0.99 * sum(ids[name] > 1 for name in hidden)
+    assert len(hidden) > 1200
+    return right / len(hidden), right / sum(ids[name] > 1 for name in hidden)
+
+
+def test_doses_moved_to_new_ids_are_returned_to_their_owners(spark, large_dir):
+    recall, precision = recall_and_precision(load_table(spark, large_dir, "dose_records"))
+    print(f"recall {recall:.4f}, precision {precision:.4f}")
+    assert recall > 0.9 and precision > 0.99
+
+
+def test_links_survive_a_hundred_times_the_largest_municipality_s_patients(spark, large_dir):
+    """Every patient is copied a hundred times, with birth dates spread by two years and doses by two months."""
+    doses = load_table(spark, large_dir, "dose_records")
+    city = doses.where(F.col("paciente_municipio_codigo") == doses.agg(F.mode("paciente_municipio_codigo")).first()[0])
+
+    def shifted(column: str, days: int):
+        offset = F.pmod(F.hash(F.lit(column), "paciente_id", "copy"), F.lit(2 * days + 1)) - days
+        return F.date_add(F.nullif(F.col(column), F.lit("1900-01-01")).try_cast("date"), offset).cast("string")
+
+    ids = ("paciente_id", "document_id")
+    copies = {name: F.concat(F.nullif(F.col(name), F.lit("")), F.lit("/"), "copy") for name in ids}
+    copies |= {"paciente_nascimento": shifted("paciente_nascimento", 730), "vacina_data": shifted("vacina_data", 60)}
+    crowded = city.repartition(8).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(99))))
+    recall, precision = recall_and_precision(crowded.withColumns(copies | {"seq": F.col("seq") * 100 + F.col("copy")}))
+    print(f"recall {recall:.4f}, precision {precision:.4f}")
+    assert recall > 0.9 and precision > 0.99
