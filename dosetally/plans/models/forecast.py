@@ -2,14 +2,14 @@
 
 A week is predicted from the state's own last two weeks and from its usual share of the nation's last two,
 which steadies the forecast of small states. One regression serves all states. It is fitted anew for every
-week, on earlier weeks only, and is pulled towards simply repeating the last week.
+week, on all earlier weeks with weights that fade, and is pulled towards simply repeating the last week.
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.text import upper_key
@@ -24,7 +24,6 @@ WEEKS = 52
 
 _PREDICTORS = ["own_1", "own_2", "national_1", "national_2"]
 _REPEAT_LAST_WEEK = np.array([1.0, 0.0, 0.0, 0.0])
-_HISTORY_WEEKS = 52
 _SHARE_WEEKS = 8
 _WEEKLY_DECAY = 0.95
 _PULL = 0.01
@@ -36,34 +35,41 @@ def weekly_dose_forecast(
     """``(state, week_start, actual, forecast)`` for every state and ``weeks`` weeks from a Monday on."""
     if first_week.weekday() != 0:
         raise ValueError("first_week must be a Monday")
-    calendar = [first_week + timedelta(weeks=offset) for offset in range(-_HISTORY_WEEKS, weeks)]
-    series = checkpoint(_with_predictors(_weekly_doses(doses, regions, calendar)))
-    coefficients = _fit_each_week(series, len(calendar))[_HISTORY_WEEKS:]
+    series = checkpoint(_with_predictors(_weekly_doses(doses, regions, first_week, weeks)))
+    coefficients = _fit_each_week(series, weeks)
 
-    week = F.col("week_no") - _HISTORY_WEEKS
+    week = F.col("week_no")
     terms = [F.col(name) * F.get(F.lit(values.tolist()), week) for name, values in zip(_PREDICTORS, coefficients.T)]
     forecasts = series.where(week >= 0).withColumn("forecast", F.greatest(sum(terms), F.lit(0.0)))
     errors = forecasts.agg(*[F.round(F.sum(F.abs(F.col("actual") - F.col(name)))) for name in ("forecast", "own_1")])
     log.info("Summed absolute error: %s, against %s for repeating the previous week", *errors.first())
-    return forecasts.select("state", "week_start", "actual", "forecast")
+    return forecasts.select("state", F.date_add(F.lit(first_week), 7 * week).alias("week_start"), "actual", "forecast")
 
 
-def _weekly_doses(doses: DataFrame, regions: DataFrame, calendar: list[date]) -> DataFrame:
-    days = group_count(doses, ["paciente_uf", "vacina_data"])
-    counts = days.groupBy(
-        upper_key("paciente_uf").alias("state"), week_start(parse_date("vacina_data")).alias("week_start")
-    ).agg(F.sum("count").alias("actual"))
-    mondays = F.sequence(F.lit(calendar[0]), F.lit(calendar[-1]), F.expr("INTERVAL 7 DAYS"))
-    slots = regions.select("state", F.posexplode(mondays).alias("week_no", "week_start"))
-    return slots.join(counts, ["state", "week_start"], "left").fillna(0, "actual")
+def _weekly_doses(doses: DataFrame, regions: DataFrame, first_week: date, weeks: int) -> DataFrame:
+    """``(state, week_no, actual)``, counting weeks from ``first_week``.
+
+    Every state has a row for the weeks to forecast, and for each earlier week that has doses or is predicted from
+    one that has. The weeks in between are zero throughout and would add nothing to a fit.
+    """
+    week_no = (F.datediff(week_start(parse_date("vacina_data")), F.lit(first_week)) / 7).cast("int").alias("week_no")
+    days = group_count(doses, ["paciente_uf", "vacina_data"]).where(week_no < weeks)
+    by_week = days.groupBy(upper_key("paciente_uf").alias("state"), week_no)
+    counts = checkpoint(by_week.agg(F.sum("count").alias("actual")))
+    active = {week + ahead for week, in counts.select("week_no").distinct().collect() for ahead in range(3)}
+    calendar = [*sorted(week for week in active if week < 0), *range(weeks)]
+    slots = regions.select("state", F.explode(F.lit(np.array(calendar, np.int32))).alias("week_no"))
+    return slots.join(counts, ["state", "week_no"], "left").fillna(0, "actual")
 
 
 def _with_predictors(series: DataFrame) -> DataFrame:
-    by_week = Window.partitionBy("state").orderBy("week_no")
-    recent = by_week.rowsBetween(-_SHARE_WEEKS, -1)
-    share = F.zeroifnull(F.try_divide(F.sum("actual").over(recent), F.sum("national").over(recent)))
-    own = {f"own_{lag}": F.lag("actual", lag, 0).over(by_week).cast("double") for lag in (1, 2)}
-    national = {f"national_{lag}": share * F.lag("national", lag, 0).over(by_week) for lag in (1, 2)}
+    def earlier(column: str, farthest: int, nearest: int) -> Column:
+        weeks = Window.partitionBy("state").orderBy("week_no").rangeBetween(-farthest, -nearest)
+        return F.zeroifnull(F.sum(column).over(weeks)).cast("double")
+
+    share = F.zeroifnull(F.try_divide(earlier("actual", _SHARE_WEEKS, 1), earlier("national", _SHARE_WEEKS, 1)))
+    own = {f"own_{lag}": earlier("actual", lag, lag) for lag in (1, 2)}
+    national = {f"national_{lag}": share * earlier("national", lag, lag) for lag in (1, 2)}
     with_nation = series.withColumn("national", F.sum("actual").over(Window.partitionBy("week_no")))
     return with_nation.withColumns(own | national)
 
@@ -80,6 +86,8 @@ def _fit_each_week(series: DataFrame, weeks: int) -> np.ndarray:
 
     size = len(_PREDICTORS)
     equations = np.zeros((size, size + 1))
+    for week_no in sorted(week_no for week_no in by_week if week_no < 0):
+        equations += _WEEKLY_DECAY ** (-1 - week_no) * np.reshape(by_week[week_no], equations.shape)
     coefficients = []
     for week_no in range(weeks):
         products, targets = equations[:, :size], equations[:, size]

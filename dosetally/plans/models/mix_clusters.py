@@ -12,7 +12,6 @@ from dosetally.operators.aggregates import group_count
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.joins import lookup_join
 from dosetally.operators.numbering import number_rows
-from dosetally.operators.ranking import top_n_exact
 from dosetally.sources.sinks import publish_table
 from dosetally.workspace import checkpoint
 
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 CLUSTERS = 4
 MIN_DOSES = 10
 
-_PRODUCTS_LOGGED = 10
+_MAX_ITERATIONS = 500
 
 
 def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS, starts: int = 3) -> DataFrame:
@@ -36,7 +35,7 @@ def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS,
     sums = members.groupBy("cluster", "vaccine_code").agg(F.sum("share").alias("centre"))
     means = sums.join(sizes, "cluster").withColumn("centre", F.col("centre") / F.col("municipalities"))
     centres = publish_table(means, f"{folder}/cluster_centres")
-    _log_centres(centres)
+    log.info("Municipalities per cluster: %s. The centres are in %s/cluster_centres", dict(sizes.collect()), folder)
 
     # A product that a municipality lacks contributes the square of the centre's share.
     share, centre = F.col("share"), F.col("centre")
@@ -50,13 +49,6 @@ def municipality_mix_clusters(doses: DataFrame, folder: str, k: int = CLUSTERS,
     )
 
 
-def _log_centres(centres: DataFrame) -> None:
-    main_products = top_n_exact(centres, ["cluster"], "centre", "vaccine_code", _PRODUCTS_LOGGED)
-    shares = F.sort_array(F.collect_list(F.format_string("%s: %.3f", "vaccine_code", "centre")))
-    for cluster, size, mix in sorted(main_products.groupBy("cluster", "municipalities").agg(shares).collect()):
-        log.info("Cluster %d, of %d municipalities, has the centre %s", cluster, size, ", ".join(mix))
-
-
 def _product_shares(doses: DataFrame) -> DataFrame:
     columns = ["paciente_municipio_codigo", "vacina_codigo"]
     return (
@@ -81,10 +73,13 @@ def _assign_clusters(shares: DataFrame, k: int, starts: int) -> DataFrame:
         .sortWithinPartitions("municipality_code")
     )
     fits = [
-        KMeans(k=k, seed=seed, initSteps=4, maxIter=500, tol=1e-4, predictionCol="cluster").fit(mixes)
+        KMeans(k=k, seed=seed, initSteps=4, maxIter=_MAX_ITERATIONS, tol=1e-4, predictionCol="cluster").fit(mixes)
         for seed in range(starts)
     ]
-    return min(fits, key=_looseness).transform(mixes).select("municipality_code", "cluster")
+    best = min(fits, key=_looseness)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("The clusters had not converged after %d iterations", _MAX_ITERATIONS)
+    return best.transform(mixes).select("municipality_code", "cluster")
 
 
 def _looseness(model: KMeansModel) -> tuple[int, float]:

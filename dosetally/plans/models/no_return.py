@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 RETURN_DAYS = 180
 
+_MAX_ITERATIONS = 500
 _FIRST_RECORD = (
     "seq",
     "vacina_codigo",
@@ -55,7 +56,7 @@ def area_under_roc(scored: DataFrame) -> float | None:
     if scored.select("no_return").distinct().count() < 2:
         return None
     labelled = scored.withColumn("label", F.col("no_return").cast("double"))
-    return round(BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled), 4)
+    return round(BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled), 4)
 
 
 def _outcomes(doses: DataFrame) -> DataFrame:
@@ -96,5 +97,7 @@ def _with_risk(examples: DataFrame, training: DataFrame) -> DataFrame:
     patients, lost = training.agg(F.count("*"), F.count_if("no_return")).first()
     if lost in (0, patients):
         return examples.withColumn("risk", F.lit((lost + 1) / (patients + 2)))
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("The regression had not converged after %d iterations", _MAX_ITERATIONS)
     return model.transform(examples).withColumn("risk", vector_to_array("probability")[1])

@@ -12,6 +12,7 @@ from dosetally.plans.models import is_held_out
 from dosetally.plans.models.forecast import weekly_dose_forecast
 from dosetally.plans.models.missing_vaccine import missing_vaccine_model
 from dosetally.plans.models.mix_clusters import municipality_mix_clusters
+from dosetally.plans.models.no_return import area_under_roc
 from dosetally.queries import models
 from dosetally.sources.sinks import read_published
 from dosetally.sources.tables import load_table
@@ -55,6 +56,11 @@ def test_the_risk_of_not_returning_orders_held_out_patients(spark, large_dir):
     assert area > 0.65
 
 
+def test_the_reported_area_under_the_curve_is_exact(spark):
+    scored = spark.range(0, 4_000, 1, 1).selectExpr("id / 4000 AS risk", "id = 3999 AS no_return")
+    assert area_under_roc(scored) == 1.0
+
+
 def test_every_patient_gets_an_outcome_and_a_risk(spark, awkward_dir):
     scored = models.no_return_risk_model(spark, awkward_dir).where("risk BETWEEN 0 AND 1")
     assert_matches_sql(scored.drop("risk"), awkward_dir, sql_statements()["return_outcomes"])
@@ -112,3 +118,14 @@ def test_later_records_do_not_change_a_forecast(spark, sample_dir):
     earlier = doses.where(F.col("vacina_data") < monday.isoformat())
     forecasts = [weekly_dose_forecast(records, state_regions(spark)).drop("actual") for records in (doses, earlier)]
     assert_same_rows(*[forecast.where(F.col("week_start") <= monday) for forecast in forecasts])
+
+
+def test_weeks_more_than_a_year_back_still_shape_a_forecast(spark):
+    monday = date(2023, 1, 2)
+
+    def forecast(doses_by_weeks_back: dict[int, int]) -> float:
+        days = [str(monday - timedelta(weeks=back)) for back in Counter(doses_by_weeks_back).elements()]
+        doses = dose_frame(spark, [{"paciente_uf": "SP", "vacina_data": day} for day in days])
+        return weekly_dose_forecast(doses, state_regions(spark), monday, 1).where("state = 'SP'").first().forecast
+
+    assert forecast({1: 5, 60: 500}) < forecast({1: 5}) == 5
