@@ -31,15 +31,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias(_RESIDUALS[0]))
     largest = 1.0
     while largest > tolerance:
+        # Adaptive execution can split a hub's share of a join only if the other side is stored, not an aggregate.
         for step in range(_STEPS):
-            state = _spread(state, transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
+            state = _spread(checkpoint_as_table(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
         state, largest = _extrapolate(checkpoint_as_table(state))
     return state.select("node", (F.col("estimate") / grand_total(state, "estimate")).alias("score"))
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """``(node, target, share)``, with an edge of share 0 from each node to itself."""
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    leaving = checkpoint_as_table(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
     moves = edges.join(leaving, "source").select("source", "target", damping * F.col("weight") / F.col("leaving"))
     return moves.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share")
 
@@ -48,7 +49,7 @@ def _spread(state: DataFrame, transitions: DataFrame, residual: str, name: str)
     """Add ``A`` times a residual. A node's other columns travel on its edge to itself, saving a join."""
     carried = [f"max(if(node = target, {kept}, null)) AS {kept}" for kept in state.columns[1:]]
     return (
-        transitions.join(state.hint("shuffle_hash"), "node")
+        transitions.join(state, "node")
         .groupBy("target")
         .agg(*map(F.expr, carried), F.expr(f"sum({residual} * share) AS {name}"))
         .withColumnRenamed("target", "node")

@@ -12,6 +12,8 @@ last, so the work for a text grows only with its length.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosetally.workspace import checkpoint_as_table
+
 _SEEDS = (1, 2)
 
 
@@ -26,9 +28,9 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     The texts of a frame are all linked to one of them instead of to each other, which connects the same
     texts with a linear number of links.
     """
-    frames = _frames(texts, F.col(column))
+    frames = checkpoint_as_table(_frames(texts, F.col(column)))
     hubs = frames.groupBy("frame").agg(F.min("id").alias("hub"), F.count("*").alias("texts")).where(F.col("texts") > 1)
-    return frames.join(hubs, "frame").select("id", "hub")
+    return frames.join(checkpoint_as_table(hubs), "frame").select("id", "hub")
 
 
 def _frames(texts: DataFrame, text: Column) -> DataFrame:
