@@ -10,18 +10,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dosetally.campaign import state_regions
+from dosetally.operators.columns import UnknownColumnError
 from dosetally.operators.ranking import TOP_N
 from dosetally.plans.ranking.dashboard import results_dashboard, three_rule_comparison
+from dosetally.plans.ranking.races import race_rankings
+from dosetally.sources.export_files import ExportFiles
 
 
 class _Parser(argparse.ArgumentParser):
-    """The arguments that both commands take. Wrong ones print the usage and exit with status 1."""
+    """The arguments that all commands take. Wrong ones print the usage and exit with status 1."""
 
     def __init__(self, description: str):
         super().__init__(description=description)
         self.add_argument("path", help="an export file, a quoted glob or a folder")
         self.add_argument("--report", default="report", help="the folder to write to (default: %(default)s)")
         self.add_argument("--top", type=int, default=TOP_N, help="ranks per state (default: %(default)s)")
+        self.add_argument("--state-column", help="the column of states (default: the first whose name holds uf)")
+        self.add_argument("--vaccine-column", help="the column of vaccines (default: the first with vacina_nome)")
+        self.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
 
     def error(self, message: str):
         self.print_usage(sys.stderr)
@@ -34,7 +40,7 @@ def compare(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--default-only", "--spark", action="store_true", help="run the default rules only")
     args = parser.parse_args(argv)
     with _session() as spark:
-        rows = three_rule_comparison(spark, args.path, state_regions(spark), args.report, args.top, args.default_only)
+        rows = three_rule_comparison(*_job_arguments(spark, args), default_only=args.default_only)
         disputed = rows.where("NOT same_count").count()
         print(f"The rule sets differ on {disputed} of {rows.count()} rows. The report is in {args.report}.")
 
@@ -43,10 +49,24 @@ def dashboard(argv: Sequence[str] | None = None) -> None:
     """Rank export files under the default rules and write the ranking, leaders and region shares."""
     args = _Parser(dashboard.__doc__).parse_args(argv)
     with _session() as spark:
-        results_dashboard(spark, args.path, state_regions(spark), args.report, args.top)
+        results_dashboard(*_job_arguments(spark, args))
         print(f"The report is in {args.report}.")
 
 
+def race(argv: Sequence[str] | None = None) -> None:
+    """Time the three rule sets on export files, add the run to a log, and summarise that log."""
+    args = _Parser(race.__doc__).parse_args(argv)
+    with _session() as spark:
+        race_rankings(*_job_arguments(spark, args)).orderBy("engine_no", "stage").show()
+        print(f"The log and its summary are in {args.report}.")
+
+
+def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    named = {"state": args.state_column, "vaccine": args.vaccine_column}
+    columns = {role: name for role, name in named.items() if name is not None}
+    return spark, ExportFiles(spark, args.path, args.crlf), state_regions(spark), args.report, args.top, columns
+
+
 @contextmanager
 def _session() -> Iterator[SparkSession]:
     """The session that ``spark-submit`` or the environment configures, with the jobs' reports printed."""
@@ -54,6 +74,8 @@ def _session() -> Iterator[SparkSession]:
     logging.getLogger("dosetally").setLevel(logging.INFO)
     try:
         yield SparkSession.builder.appName("dosetally").getOrCreate()
+    except UnknownColumnError as error:
+        sys.exit(str(error))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,12 +1,13 @@
 """The two end-to-end jobs: export files in, a report folder out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dosetally.functions.display import OTHER_COLOR, REGION_COLORS, lookup_default
 from dosetally.functions.text import trim_white_space
 from dosetally.operators.numbering import number_rows
 from dosetally.operators.ranking import TOP_N
@@ -14,8 +15,8 @@ from dosetally.operators.stages import TOTAL, stage_matrix, stage_winner
 from dosetally.plans.ranking.from_exports import rank_exports
 from dosetally.plans.ranking.leaders import group_leaders, region_shares
 from dosetally.plans.ranking.rules import DEFAULT, RULE_SETS
-from dosetally.plans.ranking.timed_run import STAGES, RankingRun, stage_timings
-from dosetally.sources.csv_files import Paths
+from dosetally.plans.ranking.timed_run import STAGES, RankingRun, log_runs, stage_timings
+from dosetally.sources.export_files import ExportFiles, Exports
 from dosetally.sources.sinks import collect_result, publish_table
 
 log = logging.getLogger(__name__)
@@ -23,20 +24,35 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 10
 
 
-def results_dashboard(spark: SparkSession, path: Paths, regions: DataFrame, folder: str, n: int = TOP_N) -> DataFrame:
+def results_dashboard(
+    spark: SparkSession,
+    source: Exports,
+    regions: DataFrame,
+    folder: str,
+    n: int = TOP_N,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Rank the exports under the default rules, write the report, and return its panels as stored."""
-    return _write_report(rank_exports(spark, path, [DEFAULT], n), regions, folder)
+    exports = ExportFiles.of(spark, source)
+    return _write_report(exports, rank_exports(spark, exports, [DEFAULT], n, columns), regions, folder)
 
 
 def three_rule_comparison(
-    spark: SparkSession, path: Paths, regions: DataFrame, folder: str, n: int = TOP_N, default_only: bool = False
+    spark: SparkSession,
+    source: Exports,
+    regions: DataFrame,
+    folder: str,
+    n: int = TOP_N,
+    columns: Mapping[str, str] | None = None,
+    default_only: bool = False,
 ) -> DataFrame:
     """Rank the exports under every rule set, write the report, and return where the answers differ.
 
     The report's panels come from the default rules.
     """
-    runs = rank_exports(spark, path, [DEFAULT] if default_only else RULE_SETS, n)
-    _write_report(runs, regions, folder)
+    exports = ExportFiles.of(spark, source)
+    runs = rank_exports(spark, exports, [DEFAULT] if default_only else RULE_SETS, n, columns)
+    _write_report(exports, runs, regions, folder)
     return publish_table(compare_rankings(runs), f"{folder}/comparison")
 
 
@@ -85,7 +101,16 @@ def timing_summary(spark: SparkSession, runs: Sequence[RankingRun]) -> DataFrame
     return seconds.join(winners, "stage").select(F.array_position(F.lit(stages), F.col("stage")).alias("stage_no"), "*")
 
 
-def _write_report(runs: Sequence[RankingRun], regions: DataFrame, folder: str) -> DataFrame:
+def write_charts(ranking: DataFrame, regions: DataFrame, folder: str) -> None:
+    """Store the ``leader_bars`` and ``region_slices`` of a ranking, with the labels and colours to draw them in."""
+    publish_table(group_leaders(ranking, regions), f"{folder}/leader_bars")
+    color = lookup_default("region", REGION_COLORS, OTHER_COLOR)
+    publish_table(region_shares(ranking, regions).withColumn("color", color), f"{folder}/region_slices")
+
+
+def _write_report(exports: ExportFiles, runs: Sequence[RankingRun], regions: DataFrame, folder: str) -> DataFrame:
+    log_runs(exports.spark, folder, runs, exports.size_bytes)
+    write_charts(runs[0].ranking, regions, folder)
     panels = publish_table(dashboard_panels(runs[0].ranking, regions), f"{folder}/panels")
     timings = publish_table(timing_summary(regions.sparkSession, runs), f"{folder}/timings")
     if log.isEnabledFor(logging.INFO):

@@ -5,6 +5,7 @@ not one per dose.
 """
 
 import logging
+import platform
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.operators.aggregates import grand_total, row_count
+from dosetally.operators.joins import planned_bytes
 from dosetally.operators.ranking import TOP_N
 from dosetally.operators.stages import TOTAL
 from dosetally.plans.ranking.rules import DEFAULT, RuleSet, count_raw_pairs
@@ -28,17 +30,18 @@ STAGES = ("read", "transform", "aggregate")
 
 @dataclass(frozen=True)
 class Stage:
-    """The stored output of one stage and the time it took."""
+    """The stored output of one stage, when it started and the time it took."""
 
     rows: DataFrame
+    started_at: datetime
     seconds: float
 
     @classmethod
     def run(cls, plan: Callable[[], DataFrame]) -> "Stage":
         """Build and store a stage's rows, on the clock."""
-        started = time.perf_counter()
+        started_at, started = datetime.now(UTC), time.perf_counter()
         rows = checkpoint(plan())
-        return cls(rows, time.perf_counter() - started)
+        return cls(rows, started_at, time.perf_counter() - started)
 
 
 @dataclass(frozen=True)
@@ -84,19 +87,37 @@ def stage_timings(spark: SparkSession, runs: Sequence[RankingRun]) -> DataFrame:
 
 
 def run_log(spark: SparkSession, folder: str) -> StoredTable:
-    """The log in ``folder`` to which :func:`ranking_run_report` adds an entry per run."""
-    schema = "started_at timestamp, rule_set string, read_s double, transform_s double, aggregate_s double"
+    """The log in ``folder``. It has the columns of ``run_timings``, so :mod:`dosetally.plans.runs` can analyse it."""
+    schema = (
+        "run_id long, engine string, engine_no int, started_at timestamp, machine string, cores int, ram_gb int, "
+        "input_bytes long, read_s double, transform_s double, aggregate_s double"
+    )
     return StoredTable(spark, f"{folder}/run_log", schema)
 
 
+def log_runs(spark: SparkSession, folder: str, runs: Sequence[RankingRun], input_bytes: int | None) -> int:
+    """Add rankings of one input to the log, each rule set as an engine, and return their common ``run_id``."""
+    table = run_log(spark, folder)
+    run_id = table.versions.next_number() + 1
+    circumstances = {
+        "run_id": run_id,
+        "started_at": min(run.read.started_at for run in runs),
+        "machine": platform.node(),
+        "cores": spark.sparkContext.defaultParallelism,
+        "ram_gb": None,
+        "input_bytes": input_bytes,
+    }
+    names = {"rule_set": "engine", "run_no": "engine_no"} | {stage: f"{stage}_s" for stage in STAGES}
+    entries = stage_timings(spark, runs).withColumnsRenamed(names)
+    table.append(entries.withColumns({name: F.lit(value) for name, value in circumstances.items()}))
+    return run_id
+
+
 def ranking_run_report(doses: DataFrame, folder: str, n: int = TOP_N) -> DataFrame:
     """Rank the loaded dose records into ``folder``, log the run, and report rows and seconds per stage."""
-    spark = doses.sparkSession
-    started_at = datetime.now(UTC)
     run = finish_ranking(Stage.run(lambda: count_raw_pairs(doses, "paciente_uf", "vacina_nome")), DEFAULT, n)
     ranking = publish_table(run.ranking, f"{folder}/ranking")
-    entry = stage_timings(spark, [run]).withColumnsRenamed({stage: f"{stage}_s" for stage in STAGES})
-    run_log(spark, folder).append(entry.withColumn("started_at", F.lit(started_at)))
+    log_runs(doses.sparkSession, folder, [run], planned_bytes(doses) if doses.inputFiles() else None)
 
     sizes = row_count(ranking).select(
         F.col("count").alias("ranked"),

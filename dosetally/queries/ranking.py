@@ -1,11 +1,12 @@
 """The ranking of vaccines per state, and its dashboards."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dosetally.campaign import ROLE_KEYWORDS
 from dosetally.operators.columns import resolve_column
 from dosetally.operators.ranking import TOP_N
-from dosetally.plans.ranking import dashboard, from_exports, leaders, rules, timed_run
+from dosetally.plans.ranking import dashboard, from_exports, leaders, races, rules, timed_run
 from dosetally.queries import output_folder
 from dosetally.sources.archive import restored_exports
 from dosetally.sources.tables import load_table, load_tables
@@ -59,6 +60,17 @@ def ranking_run_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return timed_run.ranking_run_report(doses, output_folder(spark, output_dir))
 
 
+def benchmark_own_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Two logged races of the three rule sets, by home state and by facility state, with each stage's winner."""
+    lines, regions = load_tables(spark, data_dir, "export_lines", "state_regions")
+    files = lines.groupBy("file_name").agg((F.sum(F.octet_length("line_text") + 1) - 1).alias("bytes"))
+    size, folder = files.agg(F.sum("bytes")).first()[0] or 0, output_folder(spark, output_dir)
+    bindings = [{"state": state, "vaccine": "vacina_nome"} for state in ("paciente_uf", "local_uf")]
+    with restored_exports(lines) as path:
+        home, facility = [races.race_rankings(spark, path, regions, folder, TOP_N, named, size) for named in bindings]
+    return home.union(facility)
+
+
 def leader_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How safe each state's lead is against the records that the ranking drops."""
     return leaders.leader_margins(load_table(spark, data_dir, "dose_records"))

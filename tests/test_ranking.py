@@ -15,17 +15,19 @@ from dosetally.plans.ranking.from_exports import rank_exports, top_vaccines_by_s
 from dosetally.plans.ranking.incremental import RankingStore
 from dosetally.plans.ranking.leaders import group_leaders, region_shares
 from dosetally.plans.ranking.timed_run import ranking_run_report, run_log
-from dosetally.sources.csv_files import csv_scan
+from dosetally.plans.runs.timings import run_timing_summary
+from dosetally.queries import ranking
 from dosetally.sources.sinks import read_published
 from dosetally.sources.tables import load_table
-from tests.comparison import assert_same_rows, physical_plan
-from tests.made_up import dose_frame
+from dosetally.streaming.rankings import TopVaccines
+from tests.comparison import assert_same_rows, executed_plans
+from tests.made_up import dose_frame, write_tables
 
 HEADER = "id;paciente_uf;vacina_nome;origem"
 
 
 def write_export(path, *pairs: str, header: str = HEADER) -> str:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join([header, *(f"1;{pair}" for pair in pairs)]), encoding="utf-8")
     return str(path)
 
@@ -65,8 +67,10 @@ def test_the_ranking_equals_plain_counting_however_rows_are_divided(spark, pairs
 
 
 def test_the_ranking_reads_two_columns_and_stays_in_the_jvm(spark, tmp_path):
-    scan = csv_scan(spark, write_export(tmp_path / "a.csv", "SP;A"))
-    plan = physical_plan(rules.top_items(scan, "paciente_uf", "vacina_nome"))
+    with executed_plans(spark) as plans:
+        top_vaccines_by_state(spark, write_export(tmp_path / "a.csv", "SP;A"))
+    plan = "".join(plans[-3:])
+    assert "PushedFilters: [IsNotNull(paciente_uf)" in plan
     assert "ReadSchema: struct<paciente_uf:string,vacina_nome:string>" in plan
     assert "partial_count" in plan and re.search("WindowGroupLimit.*Partial", plan)
     assert not re.search("Python|InMemoryRelation|RoundRobin|SinglePartition", plan)
@@ -80,6 +84,58 @@ def test_the_first_file_by_name_binds_the_columns_for_a_file_a_glob_or_a_folder(
         assert_same_rows(top_vaccines_by_state(spark, path, n=1), [("C", "ba", 9, 1), ("SP", "A", 2, 1)], ordered=True)
 
 
+def test_batch_incremental_and_stream_read_odd_lines_alike(spark, tmp_path):
+    labels = {'"ALFA"""': 'ALFA""', '"A ""B""; C"': '"A ""B""', '"A\\"B"': 'A"B', '"A;B" ': "A;B"}
+    labels |= {'"': '"', "A\r": "A\r"}
+    inbox = str(tmp_path / "inbox")
+    padded_and_repeated = f" \t\n{HEADER}\n\t\n{HEADER}"
+    write_export(tmp_path / "inbox" / "a.csv", *(f"SP;{label}" for label in labels), header=padded_and_repeated)
+    expected = [("SP", name, 1, 1) for name in labels.values()] + [("PACIENTE_UF", "vacina_nome", 1, 1)]
+    assert_same_rows(top_vaccines_by_state(spark, inbox), expected)
+    store, job = RankingStore(spark, f"{tmp_path}/store"), TopVaccines(spark, f"{tmp_path}/job", inbox)
+    store.refresh(inbox)
+    assert_same_rows(store.ranking().drop("files"), expected)
+    assert_same_rows(job.catch_up(job.watch()), expected)
+
+
+def test_equal_names_in_dated_folders_are_all_loaded(spark, tmp_path):
+    store = RankingStore(spark, f"{tmp_path}/store")
+    for day in ("d1", "d2"):
+        write_export(tmp_path / "inbox" / day / "part-0.csv", "SP;A")
+        assert store.refresh(f"{tmp_path}/inbox") == 1
+    assert store.refresh(f"{tmp_path}/inbox/d2") == 0
+    assert_same_rows(store.ranking(), [("SP", "A", 2, 2, 1)])
+
+
+def test_the_columns_can_be_named(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "dosetally")
+    (tmp_path / "a.csv").write_bytes(b"manufacturer;UF;name\r\nX;SP;A\r\n")
+    path, report = f"{tmp_path}/a.csv", f"{tmp_path}/report"
+    assert_same_rows(top_vaccines_by_state(spark, path, state="uf", vaccine="manufacturer"), [("SP", "X", 1, 1)])
+    cli.dashboard([path, "--crlf", "--state-column", "uf", "--vaccine-column", "NAME", "--report", report])
+    assert_same_rows(read_published(spark, f"{report}/leader_bars").select("label", "color"), [("SP — A", "#0891B2")])
+    assert_same_rows(read_published(spark, f"{report}/region_slices"), [("Sudeste", 1, 100.0, "100.0%", "#0891B2")])
+    with pytest.raises(SystemExit, match="No column is named 'estado'"):
+        cli.race([path, "--state-column", "estado", "--report", report])
+
+
+def test_races_are_logged_and_summarised(spark, tmp_path):
+    texts = ["paciente_uf;local_uf;vacina_nome", "SP;BA;É", "SP;RJ;É", "SP;;NA"]
+    lines = [{"file_name": "a.csv", "line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    tables = write_tables(tmp_path / "in", export_lines=lines)
+    rows = ranking.benchmark_own_runs(spark, tables, f"{tmp_path}/out").collect()
+    home = {(1, "default", 1, 2, 3), (1, "trimmed", 2, 1, 2), (1, "first_seen", 3, 2, 3)}
+    facility = {(2, "default", 1, 2, 2), (2, "trimmed", 2, 2, 2), (2, "first_seen", 3, 2, 2)}
+    assert {(*row[:3], row.result_rows, row.result_doses) for row in rows} == home | facility and len(rows) == 24
+    for row in rows:
+        rivals = [other for other in rows if (other.run_id, other.stage) == (row.run_id, row.stage)]
+        assert row.winner == min(rivals, key=lambda other: (other.seconds, other.engine_no)).engine
+        assert row.input_bytes == len("\n".join(texts).encode())
+    assert read_published(spark, f"{tmp_path}/out/timing_summary").count() == 8
+    assert_same_rows(read_published(spark, f"{tmp_path}/out/timing_chart").select("runs"), [(2,)] * 12)
+    assert_same_rows(read_published(spark, f"{tmp_path}/out/leader_bars").select("state"), [("BA",), ("RJ",)])
+
+
 def test_without_matching_names_both_columns_are_the_first(spark, tmp_path, caplog):
     path = write_export(tmp_path / "a.csv", "x", header="a;b")
     for run in rank_exports(spark, path, rules.RULE_SETS):
@@ -109,7 +165,8 @@ def test_each_run_is_reported_and_logged(spark, tmp_path):
     seconds = [row.seconds for row in report]
     assert min(seconds) > 0 and seconds[3] == pytest.approx(sum(seconds[:3]))
     entries = run_log(spark, str(tmp_path)).read().orderBy("started_at").collect()
-    assert len(entries) == 2 and list(entries[1][2:]) == seconds[:3]
+    assert len(entries) == 2 and list(entries[1][-3:]) == seconds[:3]
+    assert run_timing_summary(run_log(spark, str(tmp_path)).read()).where("winner = 'default'").count() == 8
     assert read_published(spark, f"{tmp_path}/ranking").count() == 3
 
 
@@ -133,7 +190,7 @@ def test_a_stopped_or_repeated_delivery_is_counted_once(spark, tmp_path, monkeyp
     assert_same_rows(store.ranking(), [("SP", "A", 3, 2, 1), ("SP", "B", 1, 1, 2)])
 
 
-@pytest.mark.parametrize("command", [cli.compare, cli.dashboard])
+@pytest.mark.parametrize("command", [cli.compare, cli.dashboard, cli.race])
 @pytest.mark.parametrize("arguments", [[], ["a.csv", "b.csv"]])
 def test_a_command_needs_exactly_one_path(command, arguments, capsys):
     with pytest.raises(SystemExit) as stopped:
