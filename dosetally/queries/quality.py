@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosetally.plans.quality import clean_tables, duplicates, profiles, repairs
+from dosetally.plans.quality import clean_tables, duplicates, history, profiles, repairs
 from dosetally.queries import output_folder
 from dosetally.sources.tables import load_table, load_tables
 
@@ -51,6 +51,11 @@ def latest_record_per_document(spark: SparkSession, data_dir: str, output_dir: s
     return duplicates.latest_record_per_document(doses, output_folder(spark, output_dir))
 
 
+def dose_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each dose, with when it held and what changed."""
+    return history.dose_version_history(load_table(spark, data_dir, "dose_records"), output_folder(spark, output_dir))
+
+
 def same_day_double_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with several different dose records on one day."""
     return duplicates.same_day_double_doses(load_table(spark, data_dir, "dose_records"))

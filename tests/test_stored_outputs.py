@@ -4,7 +4,7 @@ import csv
 import itertools
 import logging
 from collections import Counter
-from pathlib import Path
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +13,14 @@ from dosetally.campaign import EXPORT_COLUMNS
 from dosetally.operators.joins import BROADCAST_LIMIT_SETTING
 from dosetally.plans.exports.loading import write_even_exports
 from dosetally.plans.exports.merge import current_doses
+from dosetally.plans.quality.history import dose_version_history, records_as_of
+from dosetally.plans.ranking.from_exports import top_vaccines_by_state
 from dosetally.queries import exports, quality
 from dosetally.sources.sinks import read_published
 from dosetally.sources.stored_table import StoredTable
-from dosetally.sources.versions import VersionedFolder
 from dosetally.statements import sql_statements
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import awkward_tables, dose_frame, write_tables
+from tests.made_up import ARRIVAL, awkward_tables, dose_frame, write_tables
 
 TABLES = awkward_tables(seed=2)
 
@@ -29,10 +30,6 @@ def tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables"), **TABLES)
 
 
-def latest(spark, path) -> Path:
-    return Path(VersionedFolder(spark, str(path)).latest())
-
-
 def test_even_exports_read_back_without_loss(spark, tmp_path):
     texts = ["".join(chars) for size in range(5) for chars in itertools.product('é" ;\n\r\\', repeat=size)]
     texts += ["#a", "\t", "\0", "\ufeffa", "NULL", "x" * 100_000, None]
@@ -46,12 +43,44 @@ def test_even_exports_read_back_without_loss(spark, tmp_path):
 def test_even_exports_replace_earlier_ones_and_always_have_all_files(spark, tmp_path):
     write_even_exports(dose_frame(spark, [{}] * 9), str(tmp_path), files=2)
     assert write_even_exports(dose_frame(spark, [{"local_nome": 'a;"b"\nc'}]), str(tmp_path), files=5).count() == 1
-    files = sorted(latest(spark, tmp_path / "even_exports").glob("*.csv"))
+    files = sorted((tmp_path / "even_exports").rglob("*.csv"))
     contents = [list(csv.reader(file.read_text().splitlines(keepends=True), delimiter=";")) for file in files]
     assert [rows[0] for rows in contents] == [["seq", *EXPORT_COLUMNS]] * 5
     assert [value for rows in contents for row in rows[1:] for value in row if value] == ["1", 'a;"b"\nc']
 
 
+def test_after_a_rerun_any_reader_finds_each_row_once(spark, tables, tmp_path):
+    for _ in range(2):
+        write_even_exports(dose_frame(spark, [{"paciente_uf": "SP", "vacina_nome": "A"}] * 48), f"{tmp_path}/files")
+        stored = quality.clean_doses_table(spark, tables, f"{tmp_path}/tables")
+    assert len(list((tmp_path / "files" / "even_exports").rglob("*.csv"))) == 24
+    for path in ("files", "files/even_exports"):
+        assert_same_rows(top_vaccines_by_state(spark, f"{tmp_path}/{path}"), [("SP", "A", 48, 1)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tables/clean_doses"), stored)
+
+
+def test_large_even_exports_are_read_back_by_more_tasks_than_files(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", 10_000)
+    rows = write_even_exports(dose_frame(spark, [{"sistema_origem": "x"}] * 1_000), str(tmp_path), files=2)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() >= 10
+
+
+def test_the_history_tells_what_changed_and_how_the_records_stood(spark, tmp_path):
+    hours_and_states = [(0, "SP"), (1, "SP"), (3, "SP"), (2, None), (3, "")]
+    records = [
+        {"document_id": "d", "received_at": ARRIVAL + timedelta(hours=hours), "paciente_uf": state}
+        for hours, state in hours_and_states
+    ]
+    versions = dose_version_history(dose_frame(spark, records + [{"document_id": ""}] * 2), str(tmp_path))
+    moved = ["paciente_uf"]
+    expected = [(1, 1, 2, []), (4, 2, 1, moved), (3, 3, 1, moved), (5, 4, 1, moved), (6, 1, 1, []), (7, 1, 1, [])]
+    assert_same_rows(versions.select("seq", "version", "deliveries", "changed"), expected)
+
+    history = read_published(spark, f"{tmp_path}/dose_history")
+    for hours, current in {-1: set(), 1: {1, 6, 7}, 2: {4, 6, 7}, 3: {5, 6, 7}}.items():
+        assert {row.seq for row in records_as_of(history, ARRIVAL + timedelta(hours=hours)).collect()} == current
+
+
 def test_every_line_is_a_header_accepted_or_quarantined(spark, tables, tmp_path):
     quarantined = exports.export_line_quarantine(spark, tables, str(tmp_path)).collect()
     accepted = read_published(spark, f"{tmp_path}/accepted_lines").collect()
@@ -96,7 +125,7 @@ def test_a_stopped_or_repeated_merge_leaves_the_same_table(spark, tables, tmp_pa
 def test_one_region_of_the_clean_doses_can_be_read_alone(spark, tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "dosetally")
     stored = quality.clean_doses_table(spark, tables, str(tmp_path))
-    south = pq.read_table(latest(spark, tmp_path / "clean_doses") / "region=Sul")
+    south = pq.read_table(tmp_path / "clean_doses" / "region=Sul")
     assert south.num_rows == stored.where("state = 'RS'").count() > 0
     assert f"{len(TABLES['dose_records'])} dose records before cleaning, {stored.count()} after" in caplog.text
 
@@ -124,7 +153,7 @@ def test_the_register_s_files_follow_its_positions(spark, set_conf, tables, tmp_
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
     register = quality.sorted_dose_register(spark, tables, str(tmp_path))
-    files = sorted(latest(spark, tmp_path / "register").glob("*.parquet"))
+    files = sorted((tmp_path / "register").glob("*.parquet"))
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 4 and positions == list(range(1, len(positions) + 1))
     assert_matches_sql(register, tables, sql_statements()["sorted_dose_register"])
