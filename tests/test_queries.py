@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from dosetally.operators.columns import UnknownColumnError
 from dosetally.queries import breakdowns, estimates, exports, models, patients, quality, ranking, runs, streams
 from dosetally.statements import sql_statements
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, executed_plans
 from tests.made_up import awkward_tables, write_tables
 
 QUERIES = {
@@ -30,6 +31,8 @@ ORDERED = {
     "region_leader_shares",
 }
 UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition"
+# Without exports there is no header, and so no column of the name that this query asks for.
+FAILS_WITHOUT_INPUT = {"benchmark_own_runs"}
 ROWS_WITHOUT_INPUT = {"ranking_run_report": 4, "missing_value_profile": 32, "weekly_dose_forecast": 27 * 52}
 CASES = [
     (name, tables)
@@ -48,12 +51,17 @@ def outcomes(request, spark, sample_dir, tmp_path_factory):
     }
 
     def check(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
-        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
-        if tables == "empty":
-            assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-        else:
-            assert_matches_sql(result, folders[tables], STATEMENTS[name], ordered=name in ORDERED)
+        with executed_plans(spark) as plans:
+            if tables != "empty":
+                result = QUERIES[name](spark, folders[tables])
+                assert_matches_sql(result, folders[tables], STATEMENTS[name], ordered=name in ORDERED)
+            elif name in FAILS_WITHOUT_INPUT:
+                pytest.raises(UnknownColumnError, QUERIES[name], spark, folders[tables])
+            else:
+                assert len(QUERIES[name](spark, folders[tables]).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert not [plan for plan in plans if re.search(UNSCALABLE_STEPS, plan)]
+        if name in ("cut_export_report", "export_column_binding"):
+            assert not [plan for plan in plans if "SortAggregate" in plan and "line_text" in plan]
 
     selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
