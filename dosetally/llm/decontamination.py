@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.llm.frames import map_texts, record, unused_name, whole_text, with_fields
+from dosetally.llm.frames import map_texts, record, unused_name, with_fields
 from dosetally.llm.words import ALPHANUMERIC, CONTINUATION, Words, count_between, expand, lists_by_owner
 from dosetally.operators.joins import checkpoint_measured
 from dosetally.workspace import checkpoint_as_table

@@ -17,7 +17,7 @@ from dosetally.workspace import checkpoint_as_table
 
 
 def dedupe_lines(docs: DataFrame, **options) -> DataFrame:
-    """Drop the lines that :func:`find_common_lines` finds from ``text``, and add ``n_lines`` (before) and ``n_dropped``.
+    """Drop from ``text`` what :func:`find_common_lines` finds, and add ``n_lines`` (before) and ``n_dropped``.
 
     A null or empty text is one empty line, and a text that loses no line stays as it is.
     """

@@ -1,4 +1,4 @@
-"""Turning mail and forum messages that quote each other into chat conversations. Only Spark's own functions are used."""
+"""Turning mail and forum messages that quote each other into chat conversations, with Spark's own functions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def format_conversations(linked: DataFrame, template: str = CHAT_TEMPLATE, turns
     Returns ``thread_id, conversation_id, part, n_turns, turns, chat``. ``turns`` lists each message's position, id,
     parent, role and text, and ``chat`` joins them through ``template``. A conversation of more than
     ``turns_per_row`` messages goes on in further parts, so nothing is dropped and no row is unbounded. Repeated rows
-    give one turn, and a null role reads ``user``. ``<|`` in a turn is broken up in ``chat``, so it cannot forge a marker.
+    give one turn, and a null role reads ``user``. In ``chat``, a turn's ``<|`` is broken up, lest it forge a marker.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("user")).alias("role")
     turn = F.struct("position", "message_id", "parent_id", role, "text").alias("turn")
@@ -97,7 +97,8 @@ def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
     units = F.array_union("lines", F.split(F.array_join("lines", "\n"), _SENTENCE_BREAK))
     found = blocks.select("message", "level", F.explode(F.array_distinct(F.transform(units, normalise))).alias("words"))
     passage = F.struct(F.col("message.thread"), F.xxhash64("words").alias("hash")).alias("passage")
-    return found.select("message", "level", passage, F.length("words").alias("chars")).where(F.col("chars") >= max(min_chars, 1))
+    chars = F.length("words")
+    return found.where(chars >= max(min_chars, 1)).select("message", "level", passage, chars.alias("chars"))
 
 
 def _parents(passages: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ class PatternEncoder:
         return _token_table(encoding.ids, encoding.offsets, np.diff(encoding.word_ids, prepend=-1) != 0)
 
 
+Encoder = PieceEncoder | PatternEncoder
 ENCODERS = {".model": PieceEncoder, ".json": PatternEncoder}
 
 
@@ -93,7 +94,7 @@ def count_tokens(
     return with_fields(docs, map_texts(prepare, "n_bytes bigint, n_tokens bigint"))
 
 
-def count_in_chunks(encoder: PieceEncoder | PatternEncoder, text: str, chunk_chars: int, overlap_chars: int) -> int:
+def count_in_chunks(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> int:
     """The tokens of one text. If two chunks stay out of step at the widest overlap, the chunks are made longer."""
     while len(text) > chunk_chars:
         if (count := _spliced_count(encoder, text, chunk_chars, overlap_chars)) is not None:
@@ -102,7 +103,7 @@ def count_in_chunks(encoder: PieceEncoder | PatternEncoder, text: str, chunk_cha
     return encoder.count(text)
 
 
-def _spliced_count(encoder: PieceEncoder | PatternEncoder, text: str, chunk_chars: int, least_overlap: int) -> int | None:
+def _spliced_count(encoder: Encoder, text: str, chunk_chars: int, least_overlap: int) -> int | None:
     """``left`` holds the tokens since the last splice, so each splice lies at or after the one before."""
     count, left = 0, encoder.tokens(text[:chunk_chars])
     for cut in range(chunk_chars, len(text), chunk_chars):

@@ -94,7 +94,7 @@ class Voters:
             _peak_sums(values, passage_ends, owner, texts)
             for values in (is_new, is_new * self._strengths[entries].max(axis=0))
         )
-        patterns = np.array([pc.match_substring_regex(tokens.texts, each).to_numpy(False) for each in PATTERNS.values()])
+        patterns = np.array([np.array(pc.match_substring_regex(tokens.texts, each)) for each in PATTERNS.values()])
         density = np.bincount(owner, is_new, texts) / np.maximum(words.counts, 1)
         return Evidence(
             np.column_stack([lexicon_votes, burst[:, None] >= _BURSTS, patterns.T]),

@@ -109,7 +109,7 @@ def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
     if all_toxic and all_clean:
         toxic, clean, chance = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
         precision = toxic / (toxic + clean)
-        evidence = toxic * F.log(precision / chance) + F.coalesce(clean * F.log((1 - precision) / (1 - chance)), F.lit(0))
+        evidence = toxic * F.log(precision / chance) + F.zeroifnull(clean * F.log((1 - precision) / (1 - chance)))
         telling = counts.where((precision > max(_MIN_TERM_PRECISION, chance)) & (evidence >= 0.75 * math.log(terms)))
         best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
         strengths = dict(best.select("term", toxic / (toxic + clean + 2)).collect())
