@@ -21,7 +21,10 @@ _SECRET_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:]
 
 
 class Format(NamedTuple):
+    """A match of ``pattern`` holds no line feed, and always a match of the much cheaper ``telltale``."""
+
     kind: str
+    telltale: str
     pattern: re.Pattern
     rewrite: Callable[[re.Match, Move], str | None]
 
@@ -174,7 +177,7 @@ def _assigned_secret(match: re.Match, move: Move) -> str | None:
 def _number(kind: str, value: str, rewrite: Callable, prefix: str = "") -> Format:
     """A format that is no part of a longer word, dotted number or hyphenated number."""
     pattern = rf"(?<![A-Za-z\d])(?<!\d[.-]){prefix}(?P<value>{value})(?![.-]?\d)(?:(?=T\d)|(?![A-Za-z]))"
-    return Format(kind, re.compile(pattern, re.ASCII), rewrite)
+    return Format(kind, "[0-9]", re.compile(pattern, re.ASCII), rewrite)
 
 
 _YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
@@ -187,9 +190,9 @@ _ASSIGNMENT = (
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
-    Format("email", re.compile(_EMAIL), _email),
-    Format("secret", re.compile(_KEY_WITH_PREFIX), _secret),
-    Format("secret", re.compile(_ASSIGNMENT), _assigned_secret),
+    Format("email", "@", re.compile(_EMAIL), _email),
+    Format("secret", "A[KS]IA|_|xox", re.compile(_KEY_WITH_PREFIX), _secret),
+    Format("secret", "[=:]", re.compile(_ASSIGNMENT), _assigned_secret),
     _number("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     _number("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     _number("national_id", r"\d{3}\.\d{3}\.\d{3}-\d\d", _cpf),
@@ -205,5 +208,3 @@ FORMATS = (
     _number("date", rf"{_DAY} {_MONTH_NAME} {_YEAR}", _date),
 )
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
-# Every match of every format holds one of these characters, and none holds a line feed.
-TELLTALE = "[0-9@=:_-]|A[KS]IA"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dosetally.llm.feistel import rotate
 from dosetally.llm.frames import map_texts, record, unused_name
-from dosetally.llm.private_formats import FORMATS, KINDS, TELLTALE, Format, Move
+from dosetally.llm.private_formats import FORMATS, KINDS, Format, Move
 
 _REWRITTEN = "text string, spans array<struct<kind: string, start: bigint, end: bigint, pseudonym: string>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "pseudonym": pa.string()})
@@ -72,7 +72,8 @@ def _rewrite_texts(docs: DataFrame, secret: str, kinds: Sequence[str], steps: in
 def _rewrite_batch(formats: Sequence[Format], move: Move, texts: pa.Array) -> pa.Array:
     """Unchanged texts come back as null, which spares sending them a second time."""
     changed, spans = [None] * len(texts), [[]] * len(texts)
-    for at in np.flatnonzero(pc.match_substring_regex(texts, TELLTALE).to_numpy(zero_copy_only=False)):
+    telltales = "|".join({each.telltale for each in formats})
+    for at in np.flatnonzero(pc.match_substring_regex(texts, telltales).to_numpy(zero_copy_only=False)):
         text, spans[at] = rewrite_text(texts[at].as_py(), formats, move)
         changed[at] = text if spans[at] else None
     return record(text=pa.array(changed, pa.string()), spans=pa.array(spans, pa.list_(_SPAN)))
@@ -80,11 +81,12 @@ def _rewrite_batch(formats: Sequence[Format], move: Move, texts: pa.Array) -> pa
 
 def _replacements(text: str, formats: Sequence[Format], move: Move) -> Iterator[tuple[int, int, str, str]]:
     """The validated values of a text that do not overlap, in order, each with its kind and replacement."""
+    telltales = {each.telltale: re.compile(each.telltale) for each in formats}
     for line in re.finditer("[^\n]+", text):
-        if not re.search(TELLTALE, content := line[0]):
-            continue
+        content = line[0]
+        seen = {telltale for telltale, pattern in telltales.items() if pattern.search(content)}
         claimed, found = bytearray(len(content)), []
-        for kind, pattern, rewrite in formats:
+        for kind, _, pattern, rewrite in (each for each in formats if each.telltale in seen):
             for match in pattern.finditer(content):
                 start, end = match.span("value")
                 if claimed.find(1, start, end) < 0 and (replacement := rewrite(match, move)) is not None:
