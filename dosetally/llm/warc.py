@@ -43,7 +43,7 @@ _BATCH_BYTES = 4 * 1024 * 1024
 
 def open_by_scheme(location: str) -> tuple[FileSystem, str]:
     """PyArrow's default file system for a qualified Hadoop path, and the path within it."""
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
 def write_warc(
@@ -90,7 +90,8 @@ def read_warc(
     """The records of the compressed archives at a file, folder or glob, as rows of ``RECORD_SCHEMA``.
 
     Files are cut into ranges of ``split_bytes``, so many tasks share a large one. A task looks for the gzip
-    magic in its range, validates each candidate by decoding it, and owns the records that start inside.
+    magic in its range, validates each candidate by decoding it, and owns the records that start inside. It holds one
+    member at a time, so a file that was compressed as a whole is read correctly, but by one task and in memory.
 
     ``headers`` has the record's fields under lower-case names. ``payload`` is the block without its HTTP head.
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from it; a revisit has no payload and
