@@ -51,6 +51,7 @@ _CAPITALS = byte_class(string.ascii_uppercase)
 _ENDS_SENTENCE = np.frombuffer(byte_class(".!?\"'", non_ascii=True), bool)
 _IS_ALPHANUMERIC = np.frombuffer(ALPHANUMERIC, bool)
 _REPEAT_WINDOW = 5
+_RUN_LINES = 2
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "content_share double, boilerplate_lines array<int>"
@@ -76,19 +77,25 @@ def train_line_model(
 ) -> LineCrf:
     """Fit the line model on at most ``max_documents`` whole documents with ``max_lines`` lines between them.
 
-    ``labels`` has ``doc_id`` and ``quality``. The lines of a good document (1) are taken for content and those
-    of a bad one (0) for boilerplate. The documents are strung together in hash order, so the model sees both
-    runs of a label and changes of it. Null labels are ignored, and of conflicting ones 1 wins. Unless both
-    kinds of document are found, the result is ``UNTRAINED``.
+    ``labels`` has ``doc_id`` and ``quality``. The lines of a good document (1) are taken for content. A bad one (0)
+    has ordinary lines too, so its lines are taken for boilerplate only where a first fit, on lines out of context,
+    agrees. Short runs of lines from all documents are then strung together, so that the model sees both runs of a
+    label and changes of it. Null labels are ignored, and of conflicting ones 1 wins. Unless both kinds of line are
+    found, the result is ``UNTRAINED``.
     """
     labelled = docs.select("doc_id", "text").join(sample_labels(labels, "quality", max_documents), "doc_id")
     features = map_texts(lambda: _feature_lists, "array<double>").alias("features")
     examples = labelled.select(F.xxhash64(row_key()).alias("draw"), "label", features)
     sample = collect_examples(examples, F.expr(f"size(features) div {len(LINE_FEATURES)}"), max_documents, max_lines)
+    lines = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(LINE_FEATURES))
     is_content = np.repeat(sample["label"].to_numpy(), sample["size"].to_numpy())
-    if is_content.all() or not is_content.any():
-        return UNTRAINED
-    return UNTRAINED.refit(pc.list_flatten(sample["features"]).to_numpy().reshape(len(is_content), -1), is_content)
+
+    def fit(order: np.ndarray) -> LineCrf:
+        return UNTRAINED.refit(lines[order], is_content[order]) if len(set(is_content)) == 2 else UNTRAINED
+
+    scattered, in_runs = (np.argsort(mix(np.arange(len(lines)) // run), kind="stable") for run in (1, _RUN_LINES))
+    is_content[scattered] |= fit(scattered).decode(lines[scattered], np.array([0, len(lines)]))
+    return fit(in_runs)
 
 
 def judge_quality(docs: DataFrame, model: LineCrf, rules: QualityRules = QualityRules()) -> DataFrame:

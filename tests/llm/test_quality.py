@@ -74,3 +74,5 @@ def test_held_out_documents_are_judged_as_labelled(spark, large_dir):
     judged = judge_quality(docs.join(labels.where(held_out), "doc_id"), model).where("NOT base_failed")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.995 and kept[0] < 0.02
+    framed = documents(spark, [f"{MENU}\n{prose(1, 50, per_line=50)}\n{MENU}"])
+    assert by_id(judge_quality(framed, model), "boilerplate_lines") == [[0, 1, 2, 4, 5, 6]]
