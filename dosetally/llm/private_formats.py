@@ -194,7 +194,7 @@ FORMATS = (
     Format("secret", "A[KS]IA|_|xox", re.compile(_KEY_WITH_PREFIX), _secret),
     Format("secret", "[=:]", re.compile(_ASSIGNMENT), _assigned_secret),
     _number("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    _number("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    _number("card", r"\d{16}|[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     _number("national_id", r"\d{3}\.\d{3}\.\d{3}-\d\d", _cpf),
     _number("national_id", r"\d{3}-\d\d-\d{4}", _ssn),
     _number("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
