@@ -11,7 +11,7 @@ from dosetally.operators.page_rank import page_rank
 from dosetally.operators.spelling import one_edit_links, spelling_id
 from dosetally.queries.patients import facility_hub_scores
 from dosetally.statements import sql_statements
-from tests.comparison import run_sql
+from tests.comparison import executed_plans, run_sql
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -82,6 +82,18 @@ def test_page_rank_with_a_cycle_a_loop_a_dead_end_and_a_loner(spark):
     assert scores == pytest.approx(stationary_shares(range(15), moves), rel=2e-8)
 
 
+def test_a_hub_s_edges_are_split_among_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    edges = spark.range(1, 10_000).selectExpr("0L AS source", "id AS target", "1 AS weight")
+    with executed_plans(spark) as plans:
+        page_rank(spark.range(10_000).toDF("node"), edges)
+    steps = [plan for plan in plans if "Join" in plan and "residual" in plan]
+    assert steps and all("skew=true" in plan for plan in steps)
+
+
 def test_hub_scores_are_the_walk_s_long_run_shares(spark, tmp_path):
     folder = write_tables(tmp_path, **awkward_tables())
     records = f"SELECT paciente_id, day, local_codigo FROM ({sql_statements()['dated_doses']}) ORDER BY seq"

@@ -174,6 +174,16 @@ def test_a_query_with_an_output_folder_resumes_there(spark, tmp_path, query):
     assert batches and sorted(tmp_path.glob("out/*/checkpoint/commits/*")) == batches
 
 
+def test_a_record_that_is_resent_very_often_is_shuffled_once_and_thinned_first(spark, tmp_path):
+    job = UniqueRecords(spark, str(tmp_path / "job"))
+    query = job.start(deliver(spark, tmp_path / "inbox", [{"document_id": "d"}] * 3_000 + [{}]), availableNow=True)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    plan = query._jsq.explainInternal(False)
+    assert state.numRowsTotal == job.result().count() == 2
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("is_first")
+
+
 def test_large_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     stream = deliver(spark, tmp_path / "inbox", [{"seq": 1, "paciente_id": "p", "vacina_data": "2021-01-01"}])
