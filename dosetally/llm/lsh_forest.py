@@ -57,8 +57,12 @@ class LshForest:
         if not 0 < similarity <= 1 or self.recall(similarity, 1) < target_recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {target_recall} at similarity {similarity}.")
         size = self.depth * _SYMBOL_BYTES
-        labels = F.array(*(F.substring("labels", tree * size + 1, size) for tree in range(self.trees)))
-        tries = leaves.select(F.posexplode(labels).alias("tree", "label"), "leaf").orderBy("tree", "label", "leaf")
+        # With its tree's number in front, a label is one key, and Spark sorts mostly on its first eight bytes.
+        paths = (
+            F.concat(F.lit(tree.to_bytes(_SYMBOL_BYTES)), F.substring("labels", tree * size + 1, size))
+            for tree in range(self.trees)
+        )
+        tries = leaves.select(F.explode(F.array(*paths)).alias("path"), "leaf").orderBy("path", "leaf")
         return tries.mapInArrow(partial(self._climb, similarity, target_recall), "node bigint, leaf bigint")
 
     def _sign(self, texts: pa.Array) -> pa.Array:
@@ -80,11 +84,9 @@ class LshForest:
     ) -> Iterator[pa.RecordBatch]:
         """Each batch is a stretch of the sorted tries. A node at either end may go on beyond it, with any size."""
         for batch in batches:
-            trees, leaves = batch["tree"].to_numpy(), batch["leaf"].to_numpy()
-            labels = b"".join(batch["label"].to_numpy(zero_copy_only=False))
-            symbols = np.frombuffer(labels, "<u2").reshape(len(batch), self.depth)
-            common = np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1)
-            common[trees[1:] != trees[:-1]] = 0
+            paths = b"".join(batch["path"].to_numpy(zero_copy_only=False))
+            symbols = np.frombuffer(paths, "<u2").reshape(len(batch), 1 + self.depth)
+            common = np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1) - 1
 
             prefix, node_size = np.full(len(batch), self.depth), _node_sizes(common, self.depth)
             for shorter in range(self.depth - 1, 0, -1):
@@ -94,9 +96,9 @@ class LshForest:
                 prefix[climbs], node_size[climbs] = shorter, sizes[climbs]
 
             matched = np.flatnonzero(node_size > 1)
-            starts = matched * self.depth * _SYMBOL_BYTES
-            nodes = hash_spans(labels, starts, starts + prefix[matched] * _SYMBOL_BYTES) + mix(trees[matched])
-            yield pa.record_batch({"node": nodes.view(np.int64), "leaf": leaves[matched]})
+            starts = matched * (1 + self.depth) * _SYMBOL_BYTES
+            nodes = hash_spans(paths, starts, starts + (1 + prefix[matched]) * _SYMBOL_BYTES)
+            yield pa.record_batch({"node": nodes.view(np.int64), "leaf": batch["leaf"].take(matched)})
 
 
 def _node_sizes(common: np.ndarray, prefix: int) -> np.ndarray:
