@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.workspace import checkpoint, checkpoint_as_table
+from dosetally.operators.joins import Measured, as_lookup, checkpoint_measured
+from dosetally.workspace import checkpoint_as_table
 
 
 def with_component(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -16,36 +17,37 @@ def with_component(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
     graph by a constant share, so even a long chain needs only a logarithmic number of passes, each smaller
     than the last (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    edges = _simplify(links.toDF("a", "b"))
+    remaining = _simplify(links.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
+    while remaining.count:
+        edges = checkpoint_as_table(remaining.rows)
         merges = _merge_targets(edges, seed=len(passes))
         passes.append(merges)
-        edges = _simplify(_follow(_follow(edges, "a", merges), "b", merges))
+        remaining = _simplify(_follow(_follow(edges, "a", merges.lookup), "b", merges.lookup))
 
     labelled = df.withColumn("component", F.col(node))
     if not passes:
         return labelled
     resolved = passes.pop()
     for merges in reversed(passes):
-        resolved = _follow(merges, "target", resolved)
-    return _follow(labelled, "component", resolved)
+        resolved = checkpoint_measured(_follow(merges.rows, "target", resolved.lookup))
+    return _follow(labelled, "component", resolved.lookup)
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
+def _simplify(edges: DataFrame) -> Measured:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return checkpoint_as_table(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return checkpoint_measured(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> Measured:
     """``(node, target)``: the node with the lowest hash within two links of each node."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     arcs = edges.select(F.inline(directions), F.least(*ends).alias("lower_end"))
     # Adaptive execution can split a hub's share of a join only if the other side is stored, not an aggregate.
-    within_one = checkpoint(arcs.groupBy("b").agg(F.min("lower_end").alias("lowest")))
+    within_one = as_lookup(arcs.groupBy("b").agg(F.min("lower_end").alias("lowest")))
     within_two = arcs.join(within_one, "b").groupBy("a").agg(F.min("lowest")["node"])
-    return checkpoint_as_table(within_two.toDF("node", "target"))
+    return checkpoint_measured(within_two.toDF("node", "target"))
 
 
 def _follow(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
