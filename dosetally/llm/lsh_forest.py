@@ -36,7 +36,7 @@ class LshForest:
     def signatures(self) -> Column:
         """For ``text``: ``labels``, for all trees, and ``fingerprint``, 128 bits that stand for its set of shingles.
 
-        Both are null for a text without words.
+        A text without words has no labels.
         """
         return map_texts(lambda: self._sign, "fingerprint binary, labels binary")
 
@@ -72,7 +72,7 @@ class LshForest:
         values = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         multipliers = mix(np.arange(1, self.trees * self.depth + 1)).astype(np.uint32) | np.uint32(1)
         minima = np.array([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers])
-        fingerprints, labels = [None] * len(texts), [None] * len(texts)
+        fingerprints, labels = [bytes(16)] * len(texts), [None] * len(texts)
         for text, shingles, symbols in zip(worded, np.split(hashes, starts[1:]), mix(minima.T).astype("<u2")):
             ordered = np.sort(shingles)
             fingerprints[text] = xxhash.xxh3_128_digest(ordered[np.append(True, ordered[1:] != ordered[:-1])])

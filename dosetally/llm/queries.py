@@ -11,7 +11,7 @@ from dosetally.llm.line_dedup import dedupe_lines
 from dosetally.llm.mixing import cyclic_weights, mix_sources, word_count
 from dosetally.llm.pseudonyms import pseudonymise
 from dosetally.llm.quality import judge_quality, train_line_model
-from dosetally.llm.similarity_join import jaccard_join
+from dosetally.llm.similarity_join import JaccardJoin
 from dosetally.llm.token_counts import count_tokens
 from dosetally.llm.toxicity import score_toxicity, train_toxicity
 from dosetally.llm.warc import read_warc, write_warc
@@ -94,7 +94,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links, on five-word shingles at similarity 0.8."""
-    return jaccard_join(load_table(spark, data_dir, "documents")).classes()
+    return JaccardJoin(load_table(spark, data_dir, "documents")).classes()
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

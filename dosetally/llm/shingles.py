@@ -1,4 +1,4 @@
-"""Exact Jaccard similarities between the word shingles of two blocks of texts."""
+"""Exact comparisons between the word shingles of a bounded block of texts. Shingles are compared as strings."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 from dosetally.llm.words import Words, distinct_pairs
 
 _MATRIX_CELLS = 1 << 22
+_AT_ONCE = 1 << 16
+_ROUNDING_MARGIN = 1e-6
 
 
 def shingle_words(texts: pa.Array) -> Words:
@@ -14,27 +16,45 @@ def shingle_words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts))
 
 
-def jaccard_matrix(texts: pa.Array, rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
-    """The similarity of each text numbered in ``rows`` to each in ``columns``. All must have a word.
-
-    Shingles are compared as strings, not as hashes. Intersections are the product of two 0/1 matrices over
-    the shingles that can be shared at all, taken a bounded slab at a time.
-    """
-    words = shingle_words(texts)
-    firsts = words.window_starts(width, short_texts=True)
-    numbers = words.phrases(firsts, width).dictionary_encode().indices.to_numpy()
-    shingle, text = distinct_pairs(numbers, words.owner[firsts])
-    sizes = np.bincount(text, minlength=len(texts))
-
-    on_rows, on_columns = (np.bincount(shingle, np.isin(np.arange(len(texts)), side)[text]) for side in (rows, columns))
-    can_be_shared = (on_rows > 0) & (on_columns > 0) & (np.bincount(shingle) > 1)
-    text, shingle = text[can_be_shared[shingle]], (np.cumsum(can_be_shared) - 1)[shingle[can_be_shared[shingle]]]
-
-    shared = np.zeros((len(rows), len(columns)))
-    total, slab = int(can_be_shared.sum()), max(1, _MATRIX_CELLS // len(texts))
-    for start in range(0, total, slab):
-        low, high = np.searchsorted(shingle, [start, start + slab])
-        holds = np.zeros((len(texts), min(slab, total - start)), np.float32)
-        holds[text[low:high], shingle[low:high] - start] = 1
-        shared += holds[rows] @ holds[columns].T
-    return shared / (sizes[rows, None] + sizes[columns] - shared)
+class ShingleSets:
+    """The sets of shingles of some texts, each of which has a word. Texts are picked by arrays of flags."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        words = shingle_words(texts)
+        firsts = words.window_starts(width, short_texts=True)
+        shingles = [words.phrases(firsts[at : at + _AT_ONCE], width) for at in range(0, len(firsts), _AT_ONCE)]
+        numbers = pa.concat_arrays(shingles).dictionary_encode().indices.to_numpy()
+        self._shingle, self._text = distinct_pairs(numbers, words.owner[firsts])
+        self._sizes = np.bincount(self._text, minlength=len(texts))
+
+    def jaccard(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The similarity of each of the texts ``rows`` to each of ``columns``.
+
+        Intersections are the product of two 0/1 matrices over the shingles that can be shared at all, taken a
+        bounded slab at a time.
+        """
+        shareable = (self._holders(rows) > 0) & (self._holders(columns) > 0) & (self._holders(rows | columns) > 1)
+        kept = shareable[self._shingle]
+        text, shingle = self._text[kept], (np.cumsum(shareable) - 1)[self._shingle[kept]]
+        shared = np.zeros((rows.sum(), columns.sum()))
+        total, slab = shareable.sum(), max(1, _MATRIX_CELLS // len(rows))
+        for start in range(0, total, slab):
+            low, high = np.searchsorted(shingle, [start, start + slab])
+            holds = np.zeros((len(rows), min(slab, total - start)), np.float32)
+            holds[text[low:high], shingle[low:high] - start] = 1
+            shared += holds[rows] @ holds[columns].T
+        return shared / (self._sizes[rows, None] + self._sizes[columns] - shared)
+
+    def near_centre(self, pivots: np.ndarray, similarity: float) -> np.ndarray:
+        """The texts so close to the ``pivots``' centre that any two of them, in any block, reach ``similarity``.
+
+        The centre is the ``c`` shingles that most pivots hold. Two texts that lack ``m`` of those between them and
+        have ``e`` others share at least ``c - m`` of at most ``c + e`` shingles. Each may use half of that slack.
+        """
+        in_centre = 2 * self._holders(pivots) > pivots.sum()
+        held = np.bincount(self._text, in_centre[self._shingle])
+        missing, extra = in_centre.sum() - held, self._sizes - held
+        return missing + similarity * extra + _ROUNDING_MARGIN <= (1 - similarity) * in_centre.sum() / 2
+
+    def _holders(self, texts: np.ndarray) -> np.ndarray:
+        return np.bincount(self._shingle, texts[self._text])

@@ -2,45 +2,59 @@
 
 1. Documents with equal sets of shingles become one leaf, however many there are.
 2. An LSH forest tells which leaves are candidates of each other.
-3. Candidates are verified exactly, but never listed as pairs. Each leaf joins the cell of the lowest leaf it
-   meets, so near copies mostly share a cell. Cells are cut into blocks of bounded size, and a leaf's text goes
-   to the tiles that pair its block with the blocks of the cells it meets. Any two leaves have one tile in
-   common at most, and a tile reports only each leaf's number of links and enough edges to connect them.
+3. Candidates are verified exactly, in tiles; see :mod:`dosetally.llm.tiling`. A tile reports only each leaf's number
+   of links and enough edges to connect them.
 4. Connected components of those edges are the classes.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.llm.frames import row_key, unused_name, whole_text, with_match
+from dosetally.llm.frames import row_key, unused_name, with_match
 from dosetally.llm.lsh_forest import LshForest
-from dosetally.llm.shingles import jaccard_matrix
+from dosetally.llm.shingles import ShingleSets
+from dosetally.llm.tiling import plan_tiles
 from dosetally.operators.components import with_component
-from dosetally.operators.joins import broadcast_if_small, lookup_join
+from dosetally.operators.joins import as_lookup, checkpoint_measured
 from dosetally.workspace import checkpoint_as_table
 
-SIMILARITY = 0.8
-TARGET_RECALL = 0.9999
-BLOCK_LEAVES = 1024
 
-_SMALL_CELL_LEAVES = 128
-_BLOCK_BYTES = 1024 * 1024
+class JaccardJoin:
+    """Links the documents whose sets of shingles have a Jaccard similarity of ``similarity`` or more.
 
+    Shingles cover the whole text; one of fewer words than a shingle is a single shingle. No link is false, and
+    each true one is found with probability ``target_recall`` or more. A task compares about twice ``block_leaves``
+    texts at a time at most.
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """A prepared join, from which :meth:`classes` or :meth:`pairs` is computed."""
+    Null, empty and blank texts are copies of each other and link to nothing else. Rows that share an id, or have
+    none, are separate documents, and null ids come last in a class.
+    """
 
-    _rows: DataFrame
-    _leaves: DataFrame
-    _tiles: DataFrame
-    _compare: Callable
+    def __init__(
+        self,
+        docs: DataFrame,
+        similarity: float = 0.8,
+        target_recall: float = 0.9999,
+        forest: LshForest = LshForest(),
+        block_leaves: int = 1024,
+    ):
+        self._similarity, self._width = similarity, forest.shingle_words
+        signed = docs.select(row_key(), F.octet_length("text"), forest.signatures()).toDF("row", "bytes", "signature")
+        rows = checkpoint_as_table(signed.select("row", "bytes", "signature.*"))
+        leaves = checkpoint_as_table(
+            rows.groupBy("fingerprint")
+            .agg(F.count("*").alias("copies"), F.min(F.struct("row", "bytes", "labels")).alias("first"))
+            .sortWithinPartitions("fingerprint")
+            .select(F.monotonically_increasing_id(), "fingerprint", "copies", "first.*")
+            .toDF("leaf", "fingerprint", "copies", "first", "bytes", "labels")
+        )
+        matches = checkpoint_measured(forest.matches(leaves.dropna(subset="labels"), similarity, target_recall)).rows
+        self._rows, self._leaves = rows.select("row", "fingerprint"), leaves.drop("labels")
+        self._tiling = plan_tiles(docs, leaves, matches, self._width, similarity, block_leaves)
 
     def classes(self) -> DataFrame:
         """``(doc_id, class_id, n_links)`` for every row.
@@ -48,7 +62,7 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar enough, copies included. Rows that a chain of links
         joins share a ``class_id``, which is their smallest ``doc_id``.
         """
-        rows = lookup_join(self._rows, self._linked_leaves(), "fingerprint")
+        rows = self._rows.join(self._linked_leaves(), "fingerprint", "left")
         class_id = F.coalesce("keeper.doc_id", "row.doc_id").alias("class_id")
         return rows.select("row.doc_id", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
@@ -58,142 +72,63 @@ class JaccardJoin:
         Equal sets are represented by their smallest id; :meth:`copies` gives the rest. Unlike the classes, this
         result grows with the square of a group of near copies.
         """
-        return self._verify(_list_pairs, "doc_id bigint, other_id bigint, jaccard double")
+        return self._verify(_list_pairs, "doc_id bigint, other_id bigint, jaccard double", within_cores=True)
 
     def copies(self) -> DataFrame:
         """``(doc_id, copy_of)`` for every row: the smallest id among the rows with the same set of shingles."""
-        copied = checkpoint_as_table(self._leaves.where(F.col("copies") > 1).select("fingerprint", "first"))
-        rows = lookup_join(self._rows, copied, "fingerprint")
+        copied = as_lookup(self._leaves.where(F.col("copies") > 1).select("fingerprint", "first"))
+        rows = self._rows.join(copied, "fingerprint", "left")
         return rows.select("row.doc_id", F.coalesce("first.doc_id", "row.doc_id").alias("copy_of"))
 
     def surplus(self) -> DataFrame:
         """``(row, is_keeper)``: the row keys that are not the first of their class, or are but occur repeatedly."""
-        linked = self._rows.join(broadcast_if_small(self._linked_leaves()), "fingerprint")
+        linked = self._rows.join(self._linked_leaves(), "fingerprint")
         counted = linked.groupBy("row", (F.col("row") == F.col("keeper")).alias("is_keeper")).count()
         return counted.where(~F.col("is_keeper") | (F.col("count") > 1)).drop("count")
 
-    def _verify(self, report: Callable, schema: str) -> DataFrame:
-        compare = self._compare
+    def _verify(self, report: Callable[..., pa.Table], schema: str, within_cores: bool = False) -> DataFrame:
+        """``report`` gets each tile, the positions of the two ends of its links, and their similarities."""
+        similarity, width = self._similarity, self._width
 
         def verify(tile: pa.Table) -> pa.Table:
-            return report(tile, *compare(tile))
+            rows, columns = tile["is_row"].to_numpy(), tile["is_column"].to_numpy()
+            jaccard = ShingleSets(tile["text"].combine_chunks(), width).jaccard(rows, columns)
+            row, column = np.nonzero((np.triu(jaccard, 1) if (rows & columns).any() else jaccard) >= similarity)
+            return report(tile, np.flatnonzero(rows)[row], np.flatnonzero(columns)[column], jaccard[row, column])
 
-        return self._tiles.groupBy("row_block", "column_block").applyInArrow(verify, schema)
+        return self._tiling.tiles(within_cores).groupBy("row_block", "column_block").applyInArrow(verify, schema)
+
+    def _links(self) -> DataFrame:
+        """``(leaf, links, root)`` from every tile and core that a leaf has links in."""
+        cores = self._tiling.cores()
+        totals = as_lookup(cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("leaf").alias("root")))
+        in_cores = cores.join(totals, "core").select("leaf", F.col("rows") - F.col("copies"), "root")
+        return self._verify(_summarise_links, "leaf bigint, links bigint, root bigint").union(in_cores)
 
     def _linked_leaves(self) -> DataFrame:
         """``(fingerprint, keeper, n_links)`` for the leaves that have a copy or a link."""
-        found = checkpoint_as_table(self._verify(_summarise_links, "leaf bigint, links bigint, root bigint"))
-        links = checkpoint_as_table(found.groupBy("leaf").agg(F.sum("links").alias("links")))
+        found = checkpoint_measured(self._links()).rows
+        links = as_lookup(found.groupBy("leaf").agg(F.sum("links").alias("links")))
         n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-        linked = lookup_join(self._leaves, links, "leaf").select("leaf", "fingerprint", "first", n_links)
-        members = checkpoint_as_table(with_component(linked.where("n_links > 0"), "leaf", found.select("leaf", "root")))
-        keepers = checkpoint_as_table(members.groupBy("component").agg(F.min("first").alias("keeper")))
-        return checkpoint_as_table(lookup_join(members, keepers, "component").select("fingerprint", "keeper", "n_links"))
-
-
-def jaccard_join(
-    docs: DataFrame,
-    similarity: float = SIMILARITY,
-    target_recall: float = TARGET_RECALL,
-    forest: LshForest = LshForest(),
-    block_leaves: int = BLOCK_LEAVES,
-) -> JaccardJoin:
-    """Link the documents whose sets of shingles have a Jaccard similarity of ``similarity`` or more.
-
-    Shingles cover the whole text; one of fewer words than a shingle is a single shingle. No link is false, and
-    each true one is found with probability ``target_recall`` or more. Null, empty and blank texts link to nothing.
-    Rows that share an id, or have none, are separate documents, and null ids come last in a class.
-    """
-    signed = docs.select(row_key().alias("row"), F.octet_length("text").alias("bytes"), forest.signatures().alias("s"))
-    rows = checkpoint_as_table(signed.select("row", "bytes", "s.*"))
-    first = F.min(F.struct("row", "bytes", "labels")).alias("first")
-    leaves = checkpoint_as_table(
-        rows.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint")
-        .agg(F.count("*").alias("copies"), first)
-        .sortWithinPartitions("fingerprint")
-        .select(F.monotonically_increasing_id(), "fingerprint", "copies", "first.*")
-        .toDF("leaf", "fingerprint", "copies", "first", "bytes", "labels")
-    )
-    matches = checkpoint_as_table(forest.matches(leaves, similarity, target_recall))
-    tiles = _tiles(docs, _visits(matches, leaves, block_leaves))
-    compare = partial(_compare, width=forest.shingle_words, similarity=similarity)
-    return JaccardJoin(rows.select("row", "fingerprint"), leaves.drop("labels"), tiles, compare)
+        linked = self._leaves.join(links, "leaf", "left").select("leaf", "fingerprint", "first", n_links)
+        members = with_component(linked.where("n_links > 0"), "leaf", found.select("leaf", "root"))
+        members = checkpoint_measured(members).rows
+        keepers = as_lookup(members.groupBy("component").agg(F.min("first").alias("keeper")))
+        return as_lookup(members.join(keepers, "component").select("fingerprint", "keeper", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each class of :func:`jaccard_join`: that with the smallest id, and once if it is repeated.
-
-    Texts without words belong to no class and all stay. Only the repeats of a kept row are shuffled to choose one.
-    """
+    """Keep one row of each class of a :class:`JaccardJoin`: that with the smallest id, and once if it is repeated."""
     name = unused_name(docs, "_surplus")
-    surplus = checkpoint_as_table(jaccard_join(docs, **options).surplus())
-    kept = with_match(docs, row_key(), surplus, name).where(F.col(name).isNull()).drop(name)
-    repeated = surplus.where("is_keeper")
-    if repeated.isEmpty():
+    surplus = checkpoint_measured(JaccardJoin(docs, **options).surplus())
+    kept = with_match(docs, row_key(), surplus.lookup, name).where(F.col(name).isNull()).drop(name)
+    repeated = checkpoint_measured(surplus.rows.where("is_keeper"))
+    if not repeated.count:
         return kept
-    repeats = with_match(docs, row_key(), repeated, name).where(F.col(name).isNotNull())
+    repeats = with_match(docs, row_key(), repeated.lookup, name).where(F.col(name).isNotNull())
     return kept.union(repeats.dropDuplicates([name]).drop(name))
 
 
-def _visits(matches: DataFrame, leaves: DataFrame, block_leaves: int) -> DataFrame:
-    """For each leaf with a candidate: its first row, its ``copies``, its own ``home`` cell and all ``cells`` it meets."""
-    nodes = matches.groupBy("node").agg(F.min("leaf").alias("lowest"), F.count("*").alias("size"))
-    members = matches.join(broadcast_if_small(checkpoint_as_table(nodes.where("size > 1").drop("size"))), "node")
-    homes = checkpoint_as_table(members.groupBy("leaf").agg(F.min("lowest"), F.collect_list("node")).toDF("leaf", "id", "nodes"))
-    housed = leaves.drop("labels").join(broadcast_if_small(homes), "leaf")
-    sizes = checkpoint_as_table(housed.groupBy("id").agg(_count_blocks(block_leaves).alias("blocks")))
-    home = F.struct("id", "blocks").alias("home")
-    housed = checkpoint_as_table(lookup_join(housed, sizes, "id").select("first", "leaf", "copies", home, "nodes"))
-
-    # Most nodes lie within one cell. Only the others make a leaf meet cells besides its own.
-    met = housed.select("leaf", "home", F.explode("nodes").alias("node"))
-    present = met.select("node", F.col("home").alias("cell")).distinct()
-    spans = met.groupBy("node").agg((F.min("home.id") != F.max("home.id")).alias("mixed")).where("mixed")
-    crossings = checkpoint_as_table(present.join(spans, "node", "left_semi"))
-    away = met.join(broadcast_if_small(crossings), "node").where(F.col("cell") != F.col("home"))
-    away = checkpoint_as_table(away.groupBy("leaf").agg(F.collect_set("cell").alias("away")))
-    cells = F.coalesce(F.array_append("away", F.col("home")), F.array("home")).alias("cells")
-    return checkpoint_as_table(lookup_join(housed, away, "leaf").select("first", "leaf", "copies", "home", cells))
-
-
-def _count_blocks(block_leaves: int) -> Column:
-    """Blocks grow with the root of their cell up to a limit, so a large cell has many tiles but few copies of a text."""
-    leaves = F.count("*")
-    per_block = F.least(F.greatest(4 * F.sqrt(leaves), F.lit(_SMALL_CELL_LEAVES)), F.lit(block_leaves))
-    return F.least(leaves, F.ceil(F.greatest(leaves / per_block, F.sum("bytes") / _BLOCK_BYTES)))
-
-
-def _tiles(docs: DataFrame, visits: DataFrame) -> DataFrame:
-    """A row for each leaf and tile that it takes part in, with its text and the sides it stands on."""
-    texts = docs.select(row_key().alias("first"), whole_text().alias("text"))
-    wanted = texts.join(broadcast_if_small(visits), "first").dropDuplicates(["leaf"])
-    blocks = wanted.withColumn("cell", F.explode("cells"))
-    blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("cell.blocks") - 1)))
-    own = F.concat_ws("/", "home.id", F.pmod(F.xxhash64("leaf"), "home.blocks"))
-    other = F.concat_ws("/", "cell.id", "block")
-    return blocks.select(
-        F.least(own, other).alias("row_block"),
-        F.greatest(own, other).alias("column_block"),
-        (own <= other).alias("is_row"),
-        (own >= other).alias("is_column"),
-        "leaf",
-        "copies",
-        F.col("first.doc_id").cast("long").alias("doc_id"),
-        "text",
-    )
-
-
-def _compare(tile: pa.Table, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The links within one tile: the positions of their two ends, and their similarities."""
-    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-    jaccard = jaccard_matrix(tile["text"].combine_chunks(), rows, columns, width)
-    if np.array_equal(rows, columns):
-        jaccard = np.triu(jaccard, 1)
-    row, column = np.nonzero(jaccard >= similarity)
-    return rows[row], columns[column], jaccard[row, column]
-
-
 def _list_pairs(tile: pa.Table, one: np.ndarray, other: np.ndarray, jaccard: np.ndarray) -> pa.Table:
     ids = tile["doc_id"]
     ranks = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
