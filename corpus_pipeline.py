@@ -29,7 +29,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies and near copies. Texts without words stay."""
+    """Keep one row, with the smallest id, of each group of copies and near copies. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
