@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.llm.frames import unused_name, whole_text, with_match
-from dosetally.operators.joins import as_lookup, broadcast_if_small
+from dosetally.operators.joins import as_lookup, broadcast_if_small, checkpoint_measured
 from dosetally.operators.numbering import number_rows
 from dosetally.workspace import checkpoint_as_table
 
@@ -13,6 +13,7 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _QUOTE_MARKS = r"^[ \t>]*+"
 _ATTRIBUTION = r"(?dm)^.*(?:wrote|writes|schrieb|a écrit ?|escribió|escreveu):[ \t]*+\n(?=\s*+>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n*+"
+_CUT = "\x1e"
 _SENTENCE_BREAK = r"[.!?]\s|[。！？]|\n[ \t]*+\n"
 
 
@@ -21,10 +22,12 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
 
     ``messages`` has ``thread_id``, ``message_id`` and ``text``. Quotes are looked for within a thread, which may be
     as wide as a whole archive, and message ids rise with time. A line's quote level is the number of ``>`` before
-    it. Each level's lines and sentences are reduced to their lower-case letters and digits and hashed, so a quote
-    may be trimmed or wrapped anew; passages shorter than ``min_passage_chars`` are ignored. The original of a passage
-    is the earliest message that holds it unquoted. A message's parent is the earlier original that it quotes at the
-    lowest level, then at the greatest length, then the latest. The added columns are
+    it. Passages are reduced to their lower-case letters and digits and hashed, so a quote may be trimmed or wrapped
+    anew; those shorter than ``min_passage_chars`` are ignored. The original of a passage is the earliest message
+    that holds it unquoted. A message's parent is the earlier original that it quotes at the lowest level, then at the
+    greatest length, then the latest. The passages tried first are the sentences of its lowest quote level. Only if
+    none is found are the lines and sentences of all its levels tried, so deep threads cost no more than flat ones.
+    The added columns are
 
     - ``parent_id`` and ``quote_level``, null without a parent. Above level 1, a message in between is missing;
     - ``conversation_id``, the message that the chain of parents ends at, and ``depth``, that chain's length;
@@ -36,8 +39,8 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     """
     text = F.regexp_replace(F.regexp_replace(whole_text(), r"\r\n?", "\n"), _ATTRIBUTION, "")
     known = messages.where(F.col("message_id").isNotNull())
-    passages = _passages(known.select(_message().alias("message"), text.alias("text")), min_passage_chars)
-    places = _positions(_ancestry(_parents(checkpoint_as_table(passages))))
+    levels = _quote_levels(known.select(_message().alias("message"), text.alias("text")))
+    places = _positions(_ancestry(_find_parents(levels, max(min_passage_chars, 1))))
 
     name = unused_name(messages, "_place")
     place = F.col(name)
@@ -79,35 +82,52 @@ def _message() -> Column:
     return F.struct(F.col("thread_id").alias("thread"), F.col("message_id").alias("id"))
 
 
-def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
-    """``(message, level, passage, chars)``: the distinct passages of each quote level, hashed with their thread."""
+def _quote_levels(messages: DataFrame) -> DataFrame:
+    """``(message, level, is_nested, block)``: each level's text, with empty lines where other levels interrupt it."""
 
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+    def parse(line: Column, marks: Column) -> Column:
         level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
         return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("content"))
 
-    def normalise(passage: Column) -> Column:
-        return F.lower(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
+    level, marks = F.col("level"), F.transform("lines", lambda line: F.regexp_extract(line, _QUOTE_MARKS, 0))
+    parsed = messages.withColumn("lines", F.split("text", "\n")).withColumn("lines", F.zip_with("lines", marks, parse))
+    listed = parsed.withColumn("levels", F.array_distinct("lines.level")).withColumn("level", F.explode_outer("levels"))
+    is_nested = F.exists("levels", lambda other: (other > 0) & (other < level)).alias("is_nested")
+    of_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["content"]).otherwise(""))
+    return listed.select("message", "level", is_nested, F.array_join(of_level, "\n").alias("block"))
 
-    parsed = messages.select("message", F.transform(F.split("text", "\n"), parse).alias("lines"))
-    levels = parsed.withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
-    of_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]).otherwise(""))
-    blocks = levels.select("message", "level", of_level.alias("lines"))
-    units = F.array_union("lines", F.split(F.array_join("lines", "\n"), _SENTENCE_BREAK))
-    found = blocks.select("message", "level", F.explode(F.array_distinct(F.transform(units, normalise))).alias("words"))
-    passage = F.struct(F.col("message.thread"), F.xxhash64("words").alias("hash")).alias("passage")
-    chars = F.length("words")
-    return found.where(chars >= max(min_chars, 1)).select("message", "level", passage, chars.alias("chars"))
 
-
-def _parents(passages: DataFrame) -> DataFrame:
+def _find_parents(levels: DataFrame, min_chars: int) -> DataFrame:
     """``(message, parent, level)`` for the messages that quote an earlier one."""
+    sentences = _passages(levels.withColumn("block", F.when(~F.col("is_nested"), F.col("block"))), min_chars)
+    found = checkpoint_measured(_best_originals(sentences))
+    quoting = sentences.where(F.col("level") > 0).select("message").distinct()
+    open_cases = checkpoint_measured(quoting.join(found.lookup, "message", "left_anti"))
+    if not open_cases.count:
+        return found.rows
+
+    thread = F.struct("message.thread").alias("scope")
+    threads = as_lookup(open_cases.rows.select(thread).distinct())
+    nearby = levels.withColumn("scope", thread).join(threads, "scope", "left_semi")
+    needed = with_match(nearby, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
+    return found.rows.union(_best_originals(_passages(needed, min_chars, "\n")))
+
+
+def _passages(levels: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
+    """A stored ``(message, level, passage, chars)``: each block cut into sentences, and at any other breaks, hashed."""
+    marked = (F.regexp_replace(F.lower("block"), pattern, _CUT) for pattern in (_SENTENCE_BREAK, *other_breaks))
+    cuts = [F.split(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT) for text in marked]
+    found = levels.select("message", "level", F.explode(F.array_distinct(F.concat(*cuts))).alias("words"))
+    passage, chars = F.xxhash64("message.thread", "words").alias("passage"), F.length("words").alias("chars")
+    return checkpoint_as_table(found.select("message", "level", passage, chars).where(F.col("chars") >= min_chars))
+
+
+def _best_originals(passages: DataFrame) -> DataFrame:
     own, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") > 0)
-    originals = as_lookup(own.groupBy("passage").agg(F.min("message.id").alias("id")))
+    originals = as_lookup(own.groupBy("passage", "message.thread").agg(F.min("message.id").alias("id")))
     evidence = (
         quoted.join(originals, "passage")
-        .where(F.col("id") < F.col("message.id"))
+        .where(F.col("thread").eqNullSafe(F.col("message.thread")) & (F.col("id") < F.col("message.id")))
         .groupBy("message", "level", "id")
         .agg(F.sum("chars").alias("chars"))
     )

@@ -29,6 +29,8 @@ def test_a_hand_written_thread(spark):
         7: "> A message that the archive lost.\n>> Noon is too late.\nI agree.",
         8: "> Words from the future.\nNo parent.",
         9: "Words from the future. Take the ferry.",
+        11: "Bring\n- a map\n- boots",
+        12: "> - a map\nI have one.",
     }
     rows = [("t", number, "user", text) for number, text in texts.items()]
     rows += [("u", 10, "user", "> Take the ferry.\nHm.")]
@@ -40,6 +42,8 @@ def test_a_hand_written_thread(spark):
         (7, 3, 2, 1, 2, 4, "I agree."),
         (8, None, None, 8, 0, 0, "No parent."),
         (9, None, None, 9, 0, 0, texts[9]),
+        (11, None, None, 11, 0, 0, texts[11]),
+        (12, 11, 1, 11, 1, 1, "I have one."),
         (10, None, None, 10, 0, 0, "Hm."),
     ]
     with executed_plans(spark) as plans:
