@@ -1,8 +1,8 @@
 """A pair of Bloom filters that tells which rows of a table may share their key with another row.
 
-A key sets a few bits of one 64-bit word. The first filter holds the bits seen at least once, the second those
-seen at least twice, so a key that repeats always finds all its bits in the second. The filters are tables of
-pages and grow with the input; no task holds more than a page of the merged pair.
+A key is one bit in each of five lanes of a 64-bit word. It goes into the once-seen filter, and into the twice-seen
+filter if the first already has it. Both are tables of pages and grow with the input; no task holds more than a page
+of the merged pair. Few keys repeat, so the twice-seen pages are sparse, and are folded smaller before they are used.
 """
 
 import math
@@ -17,8 +17,10 @@ from dosetally.operators.joins import as_lookup
 
 BITS_PER_KEY = 12
 
-_BITS_SET = 5
+_LANE_BITS = 12
+_LANES = range(0, 5 * _LANE_BITS, _LANE_BITS)
 _PAGE_WORDS = 1024
+_MAX_BITS_PER_FOLDED_WORD = 16
 
 
 def suspected_repeats(rows: DataFrame, key: str, bits_per_key: float = BITS_PER_KEY) -> DataFrame:
@@ -28,7 +30,7 @@ def suspected_repeats(rows: DataFrame, key: str, bits_per_key: float = BITS_PER_
     is joined to the rows by page.
     """
     pages = max(1, math.ceil(rows.count() * bits_per_key / (64 * _PAGE_WORDS)))
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_bit_hash, {6 * at}) & 63))" for at in range(_BITS_SET))
+    bits = " | ".join(f"shiftleft(1L, {at} + int(pmod(shiftright(_bit_hash, {at}), {_LANE_BITS})))" for at in _LANES)
     addressed = rows.withColumns(
         {"_word": F.pmod(F.xxhash64(key), F.lit(pages * _PAGE_WORDS)), "_bit_hash": F.xxhash64(key, F.lit(1))}
     ).withColumn("_bits", F.expr(bits))
@@ -39,7 +41,7 @@ def suspected_repeats(rows: DataFrame, key: str, bits_per_key: float = BITS_PER_
         .applyInArrow(_merge_page, "_page bigint, _twice array<bigint>")
     )
     on_page = F.col("_page") == F.expr(f"_word div {_PAGE_WORDS}")
-    stored_bits = F.get("_twice", (F.col("_word") % _PAGE_WORDS).cast("int"))
+    stored_bits = F.get("_twice", (F.col("_word") % F.size("_twice")).cast("int"))
     seen_twice = stored_bits.bitwiseAND(F.col("_bits")) == F.col("_bits")
     return addressed.join(twice_seen, on_page & seen_twice, "left_semi").select(rows.columns)
 
@@ -60,18 +62,34 @@ def _merge_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         parts = (batch[name].flatten().to_numpy() for name in ("word", "once", "twice"))
         word, more_once, more_twice = _merge_words(*parts)
-        twice[word] |= more_twice | (once[word] & more_once)
+        twice[word] |= more_twice | _shared_keys(once[word], more_once)
         once[word] |= more_once
-    yield pa.record_batch({"_page": [key[0].as_py()], "_twice": [twice]})
+    yield pa.record_batch({"_page": [key[0].as_py()], "_twice": [_fold(twice)]})
 
 
 def _merge_words(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge the entries of equal words, neighbour with neighbour. A bit that two have seen is seen twice."""
+    """Merge the entries of equal words, neighbour with neighbour. A key that two have seen is seen twice."""
     order = np.argsort(word)
     word, once, twice = word[order], once[order], twice[order]
     while (odd := (np.arange(len(word)) - np.searchsorted(word, word)) % 2 == 1).any():
         right = np.flatnonzero(odd)
-        twice[right - 1] |= twice[right] | (once[right - 1] & once[right])
+        twice[right - 1] |= twice[right] | _shared_keys(once[right - 1], once[right])
         once[right - 1] |= once[right]
         word, once, twice = word[~odd], once[~odd], twice[~odd]
     return word, once, twice
+
+
+def _shared_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The bits that two words share, if there are some in every lane and so enough for a key."""
+    shared = one & other
+    return shared * np.all([(shared >> at) % (1 << _LANE_BITS) for at in _LANES], axis=0)
+
+
+def _fold(page: np.ndarray) -> np.ndarray:
+    """Lay a page's halves over each other for as long as it stays sparse."""
+    while len(page) > 1:
+        folded = np.bitwise_or(*np.split(page, 2))
+        if np.unpackbits(folded.view(np.uint8)).sum() > _MAX_BITS_PER_FOLDED_WORD * len(folded):
+            break
+        page = folded
+    return page
