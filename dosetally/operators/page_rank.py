@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.operators.aggregates import grand_total
+from dosetally.operators.joins import as_lookup
 from dosetally.workspace import checkpoint_as_table
 
 _STEPS = 8
@@ -33,14 +34,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while largest > tolerance:
         # Adaptive execution can split a hub's share of a join only if the other side is stored, not an aggregate.
         for step in range(_STEPS):
-            state = _spread(checkpoint_as_table(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
+            state = _spread(as_lookup(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
         state, largest = _extrapolate(checkpoint_as_table(state))
     return state.select("node", (F.col("estimate") / grand_total(state, "estimate")).alias("score"))
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """``(node, target, share)``, with an edge of share 0 from each node to itself."""
-    leaving = checkpoint_as_table(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
+    leaving = as_lookup(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
     moves = edges.join(leaving, "source").select("source", "target", damping * F.col("weight") / F.col("leaving"))
     return moves.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosetally.operators.components import with_component
+from dosetally.operators.joins import BROADCAST_LIMIT_SETTING
 from dosetally.operators.page_rank import page_rank
 from dosetally.operators.spelling import one_edit_links, spelling_id
 from dosetally.queries.patients import facility_hub_scores
@@ -83,6 +84,7 @@ def test_page_rank_with_a_cycle_a_loop_a_dead_end_and_a_loner(spark):
 
 
 def test_a_hub_s_edges_are_split_among_tasks(spark, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
