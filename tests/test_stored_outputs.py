@@ -100,7 +100,7 @@ def test_loading_by_name_reports_each_file_s_columns(spark, tables, tmp_path):
 
 def test_a_fallback_binding_is_warned_about(spark, tables, caplog):
     exports.export_column_binding(spark, tables)
-    assert "5 searches fell back" in caplog.text and "e[1].csv" in caplog.text
+    assert "8 searches fell back" in caplog.text and "e[1].csv" in caplog.text
 
 
 def test_a_stopped_or_repeated_merge_leaves_the_same_table(spark, tables, tmp_path, monkeypatch):
@@ -118,7 +118,7 @@ def test_a_stopped_or_repeated_merge_leaves_the_same_table(spark, tables, tmp_pa
     assert {row.action for row in repeated.collect()} == {"kept", "unchanged"}
     assert_same_rows(current_doses(spark, folder).read(), merged.drop("action"))
     rejected = read_published(spark, f"{folder}/rejected_files")
-    assert {row.file_name for row in rejected.collect()} == {"c.csv", "e[1].csv", "f.csv", "h.csv"}
+    assert {row.file_name for row in rejected.collect()} == {"c.csv", "e[1].csv", "f.csv", "h.csv", "i.csv"}
     assert read_published(spark, f"{folder}/rejected_lines").where("reason = 'open_quote'").count() > 0
 
 
