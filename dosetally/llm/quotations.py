@@ -11,7 +11,7 @@ from dosetally.workspace import checkpoint_as_table
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _QUOTE_MARKS = r"^[ \t>]*+"
-_ATTRIBUTION = r"(?dm)^.*(?:wrote|writes|schrieb|a écrit ?|escribió|escreveu):[ \t]*+\n(?=\s*+>)"
+_ATTRIBUTION = r"(?dm)^.*+(?<=(?:wrote|writes|schrieb|a écrit ?|escribió|escreveu):[ \t]{0,3})\n(?=\s*+>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n*+"
 _CUT = "\x1e"
 _SENTENCE_BREAK = r"[.!?]\s|[。！？]|\n[ \t]*+\n"
@@ -37,7 +37,7 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     other. Rows that share both ids are parts of one message and get the same links. A row without a message id
     is linked to nothing. No step gathers a thread, a conversation or the holders of a passage in one task.
     """
-    text = F.regexp_replace(F.regexp_replace(whole_text(), r"\r\n?", "\n"), _ATTRIBUTION, "")
+    text = F.regexp_replace(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
     known = messages.where(F.col("message_id").isNotNull())
     levels = _quote_levels(known.select(_message().alias("message"), text.alias("text")))
     places = _positions(_ancestry(_find_parents(levels, max(min_passage_chars, 1))))
