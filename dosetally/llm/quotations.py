@@ -25,8 +25,8 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     it. Passages are reduced to their lower-case letters and digits and hashed, so a quote may be trimmed or wrapped
     anew; those shorter than ``min_passage_chars`` are ignored. The original of a passage is the earliest message
     that holds it unquoted. A message's parent is the earlier original that it quotes at the lowest level, then at the
-    greatest length, then the latest. The passages tried first are the sentences of its lowest quote level. Only if
-    none is found are the lines and sentences of all its levels tried, so deep threads cost no more than flat ones.
+    greatest length, then the latest. The passages tried first are its lowest quote level, whole and by sentence. Only
+    if none is found are all its levels tried, by line too, so a deep thread shuffles no more than a flat one.
     The added columns are
 
     - ``parent_id`` and ``quote_level``, null without a parent. Above level 1, a message in between is missing;
@@ -114,10 +114,11 @@ def _find_parents(levels: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _passages(levels: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
-    """A stored ``(message, level, passage, chars)``: each block cut into sentences, and at any other breaks, hashed."""
+    """A stored ``(message, level, passage, chars)``: each block whole, in sentences and cut at any other breaks."""
     marked = (F.regexp_replace(F.lower("block"), pattern, _CUT) for pattern in (_SENTENCE_BREAK, *other_breaks))
     cuts = [F.split(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT) for text in marked]
-    found = levels.select("message", "level", F.explode(F.array_distinct(F.concat(*cuts))).alias("words"))
+    units = F.array_distinct(F.array_append(F.flatten("cuts"), F.array_join(F.col("cuts")[0], "")))
+    found = levels.select("message", "level", F.array(*cuts).alias("cuts")).withColumn("words", F.explode(units))
     passage, chars = F.xxhash64("message.thread", "words").alias("passage"), F.length("words").alias("chars")
     return checkpoint_as_table(found.select("message", "level", passage, chars).where(F.col("chars") >= min_chars))
 

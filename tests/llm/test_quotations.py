@@ -31,6 +31,8 @@ def test_a_hand_written_thread(spark):
         9: "Words from the future. Take the ferry.",
         11: "Bring\n- a map\n- boots",
         12: "> - a map\nI have one.",
+        13: "I agree. I have one.",
+        14: "> I agree. I have\n> one.\nGood.",
     }
     rows = [("t", number, "user", text) for number, text in texts.items()]
     rows += [("u", 10, "user", "> Take the ferry.\nHm.")]
@@ -44,6 +46,8 @@ def test_a_hand_written_thread(spark):
         (9, None, None, 9, 0, 0, texts[9]),
         (11, None, None, 11, 0, 0, texts[11]),
         (12, 11, 1, 11, 1, 1, "I have one."),
+        (13, None, None, 13, 0, 0, texts[13]),
+        (14, 13, 1, 13, 1, 1, "Good."),
         (10, None, None, 10, 0, 0, "Hm."),
     ]
     with executed_plans(spark) as plans:
