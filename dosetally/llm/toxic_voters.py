@@ -66,8 +66,8 @@ class Evidence(NamedTuple):
 class Voters:
     """One voter for each lexicon and pattern, and some for bursts of any lexicon's terms within a passage.
 
-    A lexicon fires at one hit in a thousand words. Bursts and patterns fire anywhere, so a toxic passage is not
-    diluted by a long text. ``strengths`` tells how much a term weighs in the signals; the default is 1.
+    A lexicon fires at one hit in a thousand words. Bursts, patterns and signals go by a text's worst passage, so that
+    a long text does not dilute it. ``strengths`` tells how much a term weighs in the signals; the default is 1.
     """
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], strengths: Mapping[str, float]):
@@ -95,7 +95,7 @@ class Voters:
             for values in (is_new, is_new * self._strengths[entries].max(axis=0))
         )
         patterns = np.array([np.array(pc.match_substring_regex(tokens.texts, each)) for each in PATTERNS.values()])
-        density = np.bincount(owner, is_new, texts) / np.maximum(words.counts, 1)
+        density = burst / np.clip(words.counts, 1, _PASSAGE_WORDS)
         return Evidence(
             np.column_stack([lexicon_votes, burst[:, None] >= _BURSTS, patterns.T]),
             np.column_stack([np.log1p(burst), np.log1p(strength), np.log1p(100 * density), patterns.any(axis=0)]),
