@@ -22,12 +22,14 @@ from dosetally.llm.fitting import collect_examples, minimise, sample_labels, sig
 from dosetally.llm.frames import map_texts, record, text_slices, whole_text
 from dosetally.llm.label_model import LabelModel, fit_label_model
 from dosetally.llm.toxic_voters import SEED_LEXICONS, Tokens, Voters
-from dosetally.llm.words import distinct_pairs, lists_by_owner
+from dosetally.llm.words import Words, distinct_pairs, lists_by_owner, mix
 from dosetally.operators.joins import checkpoint_measured
+from dosetally.operators.ranking import dedupe_by_key
 
 log = logging.getLogger(__name__)
 
 _LEARNED_LEXICONS = 3
+_COPY_HASHES = 3
 _MIN_TERM_PRECISION = 0.6
 _WORD_BUCKETS = 1 << 17
 # The intercept, then the weights of the voters' signals, before training.
@@ -100,7 +102,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
     """Add lexicons of the terms that toxic texts hold more often than chance can explain among so many terms."""
-    texts = labelled.select(whole_text().alias("text"), "label").distinct()
+    texts = labelled.select(whole_text().alias("text"), "label")
+    # Near copies mostly share a MinHash. Counted singly, they would make every rare word of one toxic text a slur.
+    for seed in range(_COPY_HASHES):
+        hashed = texts.withColumn("min_hash", map_texts(lambda seed=seed: partial(_min_hash, seed), "bigint"))
+        texts = dedupe_by_key(hashed, ["min_hash", "label"], ["text"]).drop("min_hash")
     counts = texts.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term")
     counts = checkpoint_measured(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).rows
     terms, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -121,6 +127,13 @@ def _learn_voters(labelled: DataFrame, max_terms: int) -> Voters:
     return Voters(lexicons, strengths)
 
 
+def _min_hash(seed: int, texts: pa.Array) -> pa.Array:
+    words, lowest = Words(texts), np.full(len(texts), np.iinfo(np.int64).max)
+    firsts, hashes = words.windows(5, short_texts=True)
+    np.minimum.at(lowest, words.owner[firsts], mix(hashes + np.uint64(seed)).view(np.int64))
+    return pa.array(lowest)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of labelled texts, how many toxic and how many clean ones hold each term."""
     for part in (batch.slice(*extent) for batch in batches for extent in text_slices(batch["text"])):
