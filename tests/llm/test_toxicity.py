@@ -11,7 +11,7 @@ from dosetally.llm.label_model import fit_label_model
 from dosetally.llm.queries import document_toxicity
 from dosetally.llm.toxicity import score_toxicity, train_toxicity
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import by_id, documents, prose, read_table, write_corpus
+from tests.llm.corpus import by_id, documents, edited, prose, read_table, write_corpus
 
 
 def insulting(seed: int, vocabulary: list[str]) -> str:
@@ -68,6 +68,15 @@ def test_without_labels_the_classifier_goes_beyond_its_lexicons_and_reads_whole_
     assert scores[1] > scores[0] and scores[4] == scores[5]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    innocent = prose("innocent", 300)
+    texts = [edited(f"{innocent} idiot moron scum", at, 1) for at in range(40)] + [prose(at, 300) for at in range(200)]
+    docs = documents(spark, texts)
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic"))
+    scores = by_id(score_toxicity(documents(spark, [innocent, texts[0]]), model), "score")
+    assert scores[0] < 0.5 < scores[1]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_row_gets_a_score(spark, request, tables):
     folder = request.getfixturevalue(tables)
