@@ -10,11 +10,14 @@ from dosetally.workspace import checkpoint_as_table
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_QUOTE_MARKS = r"^[ \t>]*+"
+_QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
+# Consecutive lines behind the same quote marks, or behind none.
+_RUN = rf"(?dm)({_QUOTE_MARKS}).*+(?:\n\1(?![ \t]*+>).*+)*+"
 _ATTRIBUTION = r"(?dm)^.*+(?<=(?:wrote|writes|schrieb|a écrit ?|escribió|escreveu):[ \t]{0,3})\n(?=\s*+>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n*+"
 _CUT = "\x1e"
-_SENTENCE_BREAK = r"[.!?]\s|[。！？]|\n[ \t]*+\n"
+# A full stop or an empty line. Opening with one class of characters spares trying three branches at every letter.
+_SENTENCE_BREAK = r"[.!?\n。！？](?:(?<=[.!?])\s|(?<=\n)[ \t>]*+\n|(?<=[。！？]))"
 
 
 def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFrame:
@@ -39,8 +42,8 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     """
     text = F.regexp_replace(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
     known = messages.where(F.col("message_id").isNotNull())
-    levels = _quote_levels(known.select(_message().alias("message"), text.alias("text")))
-    places = _positions(_ancestry(_find_parents(levels, max(min_passage_chars, 1))))
+    parsed = known.select(_message().alias("message"), _quote_runs(text).alias("runs"))
+    places = _positions(_ancestry(_find_parents(parsed, max(min_passage_chars, 1))))
 
     name = unused_name(messages, "_place")
     place = F.col(name)
@@ -82,24 +85,33 @@ def _message() -> Column:
     return F.struct(F.col("thread_id").alias("thread"), F.col("message_id").alias("id"))
 
 
-def _quote_levels(messages: DataFrame) -> DataFrame:
-    """``(message, level, is_nested, block)``: each level's text, with empty lines where other levels interrupt it."""
+def _quote_runs(text: Column) -> Column:
+    """A list of ``(level, block)``: the text's runs of lines of one quote level, with their marks."""
 
-    def parse(line: Column, marks: Column) -> Column:
-        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("content"))
+    def parse(run: Column) -> Column:
+        marks = F.regexp_extract(run, _QUOTE_MARKS, 0)
+        return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), run.alias("block"))
 
-    level, marks = F.col("level"), F.transform("lines", lambda line: F.regexp_extract(line, _QUOTE_MARKS, 0))
-    parsed = messages.withColumn("lines", F.split("text", "\n")).withColumn("lines", F.zip_with("lines", marks, parse))
-    listed = parsed.withColumn("levels", F.array_distinct("lines.level")).withColumn("level", F.explode_outer("levels"))
-    is_nested = F.exists("levels", lambda other: (other > 0) & (other < level)).alias("is_nested")
-    of_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["content"]).otherwise(""))
-    return listed.select("message", "level", is_nested, F.array_join(of_level, "\n").alias("block"))
+    return F.transform(F.regexp_extract_all(text, F.lit(_RUN), 0), parse)
 
 
-def _find_parents(levels: DataFrame, min_chars: int) -> DataFrame:
+def _outer_levels(parsed: DataFrame) -> DataFrame:
+    """``(message, level, block)`` for each message's own text and for its lowest quote level, if it has one.
+
+    A block has an empty line wherever another level interrupts it.
+    """
+
+    def gather(level: Column) -> Column:
+        blocks = F.transform("runs", lambda run: F.when(run["level"] == level, run["block"]).otherwise(""))
+        return F.struct(level.alias("level"), F.array_join(blocks, "\n").alias("block"))
+
+    lowest, both = F.array_min(F.array_remove("runs.level", 0)), F.array(gather(F.lit(0)), gather(F.col("lowest")))
+    return parsed.withColumn("lowest", lowest).select("message", F.inline(both)).dropna(subset="level")
+
+
+def _find_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """``(message, parent, level)`` for the messages that quote an earlier one."""
-    sentences = _passages(levels.withColumn("block", F.when(~F.col("is_nested"), F.col("block"))), min_chars)
+    sentences = _passages(_outer_levels(parsed), min_chars)
     found = checkpoint_measured(_best_originals(sentences))
     quoting = sentences.where(F.col("level") > 0).select("message").distinct()
     open_cases = checkpoint_measured(quoting.join(found.lookup, "message", "left_anti"))
@@ -108,17 +120,23 @@ def _find_parents(levels: DataFrame, min_chars: int) -> DataFrame:
 
     thread = F.struct("message.thread").alias("scope")
     threads = as_lookup(open_cases.rows.select(thread).distinct())
-    nearby = levels.withColumn("scope", thread).join(threads, "scope", "left_semi")
-    needed = with_match(nearby, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
+    nearby = parsed.withColumn("scope", thread).join(threads, "scope", "left_semi")
+    runs = nearby.select("message", F.inline_outer("runs"))
+    needed = with_match(runs, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
     return found.rows.union(_best_originals(_passages(needed, min_chars, "\n")))
 
 
-def _passages(levels: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
+def _passages(blocks: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
     """A stored ``(message, level, passage, chars)``: each block whole, in sentences and cut at any other breaks."""
-    marked = (F.regexp_replace(F.lower("block"), pattern, _CUT) for pattern in (_SENTENCE_BREAK, *other_breaks))
-    cuts = [F.split(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT) for text in marked]
+
+    def cut_at(pattern: str) -> Column:
+        # Spaces are most of what goes, and a plain replacement removes them much faster than a pattern.
+        marked = F.replace(F.regexp_replace(F.lower("block"), pattern, _CUT), F.lit(" "))
+        return F.split(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT)
+
+    cuts = F.array(*map(cut_at, (_SENTENCE_BREAK, *other_breaks))).alias("cuts")
     units = F.array_distinct(F.array_append(F.flatten("cuts"), F.array_join(F.col("cuts")[0], "")))
-    found = levels.select("message", "level", F.array(*cuts).alias("cuts")).withColumn("words", F.explode(units))
+    found = blocks.select("message", "level", cuts).withColumn("words", F.explode(units))
     passage, chars = F.xxhash64("message.thread", "words").alias("passage"), F.length("words").alias("chars")
     return checkpoint_as_table(found.select("message", "level", passage, chars).where(F.col("chars") >= min_chars))
 

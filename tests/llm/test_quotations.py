@@ -104,5 +104,20 @@ def test_nulls_repeats_ties_and_clashing_names(spark):
     assert_same_rows(format_conversations(linked, "%s:%s;").select("thread_id", "conversation_id", "chat"), expected)
 
 
+def test_a_message_with_thousands_of_levels_and_a_quote_of_many_lines(spark):
+    staircase = "\n".join(f"{'>' * level} Lost line {level}." for level in range(1, 2_000))
+    long = prose("long", 100_000, per_line=2)
+    rows = [
+        ("t", 1, "user", "Where it all began."),
+        ("t", 2, "user", f"Found it.\n{staircase}\n{'>' * 2_000} Where it\n{'>' * 2_000}   all began."),
+        ("t", 3, "user", long),
+        ("t", 4, "user", textwrap.indent(long, "> ") + "\nToo long."),
+        ("t", 5, "user", "> > Where it\n>> all began.\nMarks of two styles."),
+    ]
+    linked = link_quotations(messages(spark, rows)).where("parent_id IS NOT NULL")
+    expected = [(2, 1, 2_000, "Found it."), (4, 3, 1, "Too long."), (5, 1, 2, "Marks of two styles.")]
+    assert_same_rows(linked.select("message_id", "parent_id", "quote_level", "text"), expected)
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(link_quotations(messages(spark, []))).count() == 0
