@@ -4,6 +4,7 @@ A rewriter gets a match and a function ``move(domain, value, size)`` that permut
 the replacement for the match's group ``value``, or None if that fails its format's validation.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ _MONTHS = "January February March April May June July August September October N
 _OCTETS_BY_WIDTH = [[str(octet) for octet in range(256) if len(str(octet)) == width] for width in (1, 2, 3)]
 # Hexadecimal letters are classes of their own, so that a hexadecimal secret stays one.
 _SECRET_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
+_SECRET_PIECE_CHARS = 4096
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 
 class Format(NamedTuple):
@@ -85,16 +88,22 @@ def _iban(match: re.Match, move: Move) -> str | None:
     return _lay_out(match["value"], complete(moved), "[^ ]")
 
 
-def _cpf(match: re.Match, move: Move) -> str | None:
+def _cpf(match: re.Match, move: Move, weights: int = 10) -> str | None:
+    """Two check digits modulo 11. From the right, the weights rise from 2, and start again after ``weights`` digits."""
+
     def complete(body: str) -> str:
         for _ in range(2):
-            body += str(10 * sum(int(digit) * weight for weight, digit in enumerate(reversed(body), 2)) % 11 % 10)
+            body += str(10 * sum(int(digit) * (2 + at % weights) for at, digit in enumerate(reversed(body))) % 11 % 10)
         return body
 
     digits = _digits(match["value"])
-    if complete(digits[:9]) != digits:
+    if complete(digits[:-2]) != digits:
         return None
-    return _lay_out(match["value"], complete(_move_text(move, "cpf", digits[:9])))
+    return _lay_out(match["value"], complete(_move_text(move, "cpf", digits[:-2])))
+
+
+def _cnpj(match: re.Match, move: Move) -> str | None:
+    return _cpf(match, move, weights=8)
 
 
 def _ssn(match: re.Match, move: Move) -> str | None:
@@ -111,11 +120,9 @@ def _north_american_phone(match: re.Match, move: Move) -> str:
     return _lay_out(match["value"], _move_symbols(move, "phone", _digits(match["value"]), alphabets))
 
 
-def _international_phone(match: re.Match, move: Move) -> str | None:
+def _international_phone(match: re.Match, move: Move) -> str:
     """The first two digits, which tell the country or region, stay."""
     digits = _digits(match["value"])
-    if not 9 <= len(digits) <= 15:
-        return None
     return _lay_out(match["value"], digits[:2] + _move_text(move, f"phone{digits[:2]}", digits[2:]))
 
 
@@ -127,9 +134,28 @@ def _ipv4(match: re.Match, move: Move) -> str | None:
     return ".".join(_move_symbols(move, "ip", octets, alphabets))
 
 
+def _ipv6(match: re.Match, move: Move) -> str | None:
+    """Leading zeros stay, so that the short and the long form of an address get the same pseudonym."""
+    address = match["value"].lower()
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return None
+
+    def alphabet(at: int) -> str:
+        if address[at].isalpha():
+            return "abcdef"
+        if address[at] != ":" and address[:at].rpartition(":")[2].strip("0"):
+            return string.digits
+        return address[at] if address[at] in ":0" else string.digits[1:]
+
+    alphabets = [alphabet(at) for at in range(len(address))]
+    return _with_capitals(match["value"], _move_symbols(move, "ipv6", address, alphabets))
+
+
 def _date(match: re.Match, move: Move, least_day: int = 1) -> str | None:
     """A day moves to the same other day in every notation. Days of the month below ``least_day`` are passed over."""
-    month = match["month"]
+    month = match["month"].title()
     try:
         number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3]) + 1
         day = date(int(match["year"]), number, int(match["day"]))
@@ -145,7 +171,10 @@ def _date(match: re.Match, move: Move, least_day: int = 1) -> str | None:
         width = min(len(month), len(match["day"]))
         fields = {"month": f"{day.month:0{width}}", "day": f"{day.day:0{width}}"}
     else:
-        fields = {"month": _MONTHS[day.month - 1][: None if month in _MONTHS else 3], "day": str(day.day)}
+        spelled = _MONTHS[day.month - 1][: None if month in _MONTHS else 3]
+        fields = {"month": spelled.upper() if match["month"].isupper() else spelled, "day": str(day.day)}
+        if match["ordinal"]:
+            fields["ordinal"] = _ORDINAL_ENDINGS.get(day.day, "th")
     text, origin = match["value"], match.start("value")
     for name, field in sorted((fields | {"year": str(day.year)}).items(), key=lambda item: -match.start(item[0])):
         text = text[: match.start(name) - origin] + field + text[match.end(name) - origin :]
@@ -158,53 +187,95 @@ def _month_first_date(match: re.Match, move: Move) -> str | None:
 
 
 def _email(match: re.Match, move: Move) -> str:
-    """The top-level domain and the use of capitals stay, and capitals do not change the pseudonym."""
+    """The top-level domain and the use of capitals stay, and capitals do not change the pseudonym.
+
+    Letters of scripts without capitals stay too: many of those put no space between an address and its sentence.
+    """
     name, dot, top_level = match["value"].rpartition(".")
-    lowered = "".join(character.lower() if character.isascii() else character for character in name)
-    moved = _move_text(move, "email", lowered, (string.digits, string.ascii_lowercase))
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(name, moved)) + dot + top_level
+    lowered = "".join(character.lower() if _has_two_cases(character) else character for character in name)
+    scripts = {_small_letters_near(character) for character in set(lowered) if not character.isascii()}
+    moved = _move_text(move, "email", lowered, (string.digits, string.ascii_lowercase, *scripts))
+    return _with_capitals(name, moved) + dot + top_level
+
+
+def _has_two_cases(character: str) -> bool:
+    return character.swapcase() != character == character.swapcase().swapcase()
+
+
+def _small_letters_near(character: str) -> str:
+    """The small letters in a character's block of 128 code points, which are as a rule of its script."""
+    first = ord(character) // 128 * 128
+    return "".join(near for near in map(chr, range(first, first + 128)) if near.islower() and _has_two_cases(near))
+
+
+def _with_capitals(model: str, symbols: Sequence[str]) -> str:
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(model, symbols))
 
 
 def _secret(match: re.Match, move: Move) -> str:
-    return _move_text(move, "secret", match["value"], _SECRET_CLASSES)
+    """A long secret is permuted piece by piece, as the time for one piece grows with the square of its length."""
+    value, size = match["value"], _SECRET_PIECE_CHARS
+    pieces = ((f"secret{at or ''}", value[at : at + size]) for at in range(0, len(value), size))
+    return "".join(_move_text(move, domain, piece, _SECRET_CLASSES) for domain, piece in pieces)
 
 
 def _assigned_secret(match: re.Match, move: Move) -> str | None:
     """A plain word after a colon, as in "password: required", is prose."""
-    return None if match["value"].rstrip(".!?").isalpha() and match["sign"] == ": " else _secret(match, move)
+    is_prose = match["value"].rstrip(".!?").isalpha() and re.fullmatch(": +", match["sign"])
+    return None if is_prose else _secret(match, move)
 
 
-def _number(kind: str, value: str, rewrite: Callable, prefix: str = "") -> Format:
-    """A format that is no part of a longer word, dotted number or hyphenated number."""
-    pattern = rf"(?<![A-Za-z\d])(?<!\d[.-]){prefix}(?P<value>{value})(?![.-]?\d)(?:(?=T\d)|(?![A-Za-z]))"
+def _number(kind: str, value: str, rewrite: Callable, prefix: str = "", joiners: str = ".-") -> Format:
+    """A format that is no part of a longer word, nor of a longer number that ``joiners`` hold together."""
+    pattern = rf"(?<![A-Za-z\d])(?<!\d[{joiners}]){prefix}(?P<value>{value})(?![{joiners}]?\d)(?:(?=T\d)|(?![A-Za-z]))"
     return Format(kind, "[0-9]", re.compile(pattern, re.ASCII), rewrite)
 
 
-_YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
-_MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(f'{name}|{name[:3]}' for name in _MONTHS)})"
+_YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_SPELLINGS = "|".join(f"{name}|{name[:3]}" for name in _MONTHS)
+_MONTH_NAME, _NTH_DAY = rf"(?P<month>{_SPELLINGS}|{_SPELLINGS.upper()})\.?", rf"{_DAY}(?P<ordinal>st|nd|rd|th)?"
+# The countries whose IBANs end on a full group of four, by their groups after the first. Only that number tells
+# the last group from a word that follows.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN = "".join(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{groups}}}|" for groups, countries in _IBAN_GROUPS.items())
+_IBAN += r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 _EMAIL = r"(?<![\w.%+-])(?P<value>[\w.%+-]{1,128}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
-_KEY_WITH_PREFIX = r"\b(?:A[KS]IA|gh[pousr]_|xox[abps]-|sk_(?:live|test)_)(?P<value>[A-Za-z0-9-]{16,4096})"
+_KEY_WITH_PREFIX = r"\b(?:A[KS]IA|gh[pousr]_|xox[abps]-|sk_(?:live|test)_)(?P<value>[A-Za-z0-9-]{16,})"
+_BEARER_TOKEN = r"\bBearer (?=[A-Za-z._~+/-]*+[0-9])(?P<value>[A-Za-z0-9._~+/-]{16,})"
 _ASSIGNMENT = (
-    r"(?i:passw(?:or)?d|secret|token|api[_-]?key)(?P<sign>[\"']? ?[=:] ?[\"']?)(?P<value>[^\s\"',;<>()]{6,4096})"
+    r"(?i:passw(?:or)?d|secret|token|(?:api|access|private|secret)[_-]?key)"
+    r"(?P<sign>[\"']? *+[=:] *+[\"']?)(?!Bearer )(?P<value>[^\s\"',;<>()]{6,})"
 )
 
-# Where matches overlap, the earlier format wins.
+# Where matches overlap, the earlier format wins. A hyphen next to a date that has none makes a range of days.
 FORMATS = (
     Format("email", "@", re.compile(_EMAIL), _email),
     Format("secret", "A[KS]IA|_|xox", re.compile(_KEY_WITH_PREFIX), _secret),
+    Format("secret", "Bearer ", re.compile(_BEARER_TOKEN), _secret),
     Format("secret", "[=:]", re.compile(_ASSIGNMENT), _assigned_secret),
-    _number("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
+    _number("iban", _IBAN, _iban),
     _number("card", r"\d{16}|[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     _number("national_id", r"\d{3}\.\d{3}\.\d{3}-\d\d", _cpf),
+    _number("national_id", r"\d\d\.\d{3}\.\d{3}/\d{4}-\d\d", _cnpj),
     _number("national_id", r"\d{3}-\d\d-\d{4}", _ssn),
     _number("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
+    _number("ip", r"(?i:(?=[a-f:]{0,38}\d)[\da-f]{4}(?:::?[\da-f]{1,4}){2,7})", _ipv6),
     _number("phone", r"[2-9]\d\d[ .-]?[2-9]\d\d[ .-]?\d{4}", _north_american_phone, r"\+1[ .-]?"),
     _number("phone", r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}", _north_american_phone, "(?:1[.-]?)?"),
-    _number("phone", r"\+[1-9]\d{0,14}(?:[ .-]?\(\d{1,4}\)\d{0,8})?(?:[ .-]\d{1,10}){0,5}", _international_phone),
-    _number("date", rf"{_YEAR}(?P<mark>[-/.]){_MONTH}(?P=mark){_DAY}", _date),
-    _number("date", rf"{_DAY}(?P<mark>[-/.]){_MONTH}(?P=mark){_YEAR}", _date),
-    _number("date", rf"{_MONTH}(?P<mark>[-/]){_DAY}(?P=mark){_YEAR}", _month_first_date),
-    _number("date", rf"{_MONTH_NAME} {_DAY}, {_YEAR}", _date),
-    _number("date", rf"{_DAY} {_MONTH_NAME} {_YEAR}", _date),
+    _number("phone", r"\+[1-9](?:(?:[ .-]?\(|\)?[ .-]?)\d){8,14}", _international_phone),
+    _number("date", rf"{_YEAR}-{_MONTH}-{_DAY}", _date),
+    _number("date", rf"{_YEAR}(?P<mark>[/.]){_MONTH}(?P=mark){_DAY}", _date, joiners="."),
+    _number("date", rf"{_DAY}-{_MONTH}-{_YEAR}", _date),
+    _number("date", rf"{_DAY}(?P<mark>[/.]){_MONTH}(?P=mark){_YEAR}", _date, joiners="."),
+    _number("date", rf"{_MONTH}-{_DAY}-{_YEAR}", _month_first_date),
+    _number("date", rf"{_MONTH}/{_DAY}/{_YEAR}", _month_first_date, joiners="."),
+    _number("date", rf"{_MONTH_NAME} {_NTH_DAY}, {_YEAR}", _date, joiners="."),
+    _number("date", rf"{_NTH_DAY}(?P<mark>[ -]){_MONTH_NAME}(?P=mark){_YEAR}", _date, joiners="."),
 )
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))

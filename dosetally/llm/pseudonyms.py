@@ -21,7 +21,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(),
 def pseudonymise(docs: DataFrame, secret: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Rewrite the personal data in ``text``, and add ``n_replaced`` and ``spans``.
 
-    ``kinds`` selects among e-mail addresses, secrets, IBANs, cards, national ids (CPF and SSN), IPv4 addresses,
+    ``kinds`` selects among e-mail addresses, secrets, IBANs, cards, national ids (CPF, CNPJ, SSN), IP addresses,
     phone numbers and dates. A value must pass its format's validation, such as a check digit or the calendar,
     and its pseudonym does too. The pseudonym depends only on the value and ``secret``, not on its punctuation;
     it is never the value itself, and no two values share one. No table of values is kept or shuffled.
