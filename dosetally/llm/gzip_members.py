@@ -1,7 +1,7 @@
 """Reading any byte range of a file of concatenated gzip members, without an index and without the bytes before it."""
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
@@ -9,6 +9,7 @@ _MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _BUFFER_BYTES = 1024 * 1024
 _STEP_BYTES = 16 * 1024
+_HELD_BYTES = 4 * 1024 * 1024
 # Deflate copies at most this many bytes in a row unchanged.
 _LONGEST_STORED_BLOCK = 65_535
 
@@ -20,8 +21,8 @@ class GzipMembers:
         self._file, self._size, self._signature = file, file.size(), signature
         self._buffer_start, self._buffer = 0, b""
 
-    def starting_in(self, start: int, end: int) -> Iterator[tuple[int, int, bytes | None]]:
-        """The offset, length and content of each member that starts in a range. Damage has the content None.
+    def starting_in(self, start: int, end: int) -> Iterator[tuple[int, int, Iterable[bytes] | None]]:
+        """The offset, length and content, in pieces, of each member that starts in a range. Damage has None.
 
         Reading runs from the range's first certain member to the next range's. Both neighbours find that
         boundary by the same rule, so however a file is cut into ranges, each byte is reported exactly once.
@@ -59,19 +60,32 @@ class GzipMembers:
             while (found := chunk.find(_MAGIC, found + 1)) >= 0:
                 yield base + found
 
-    def _decode(self, at: int) -> tuple[bytes, int] | None:
-        """The content and end of the member at an offset, unless its header, signature or checksum is wrong."""
-        inflater, content = zlib.decompressobj(_GZIP_FRAMING), bytearray()
+    def _decode(self, start: int) -> tuple[Iterable[bytes], int] | None:
+        """The content and end of the member at an offset, unless its header, signature or checksum is wrong.
+
+        A large member is checked without being held, and inflated again as its content is used.
+        """
+        held = bytearray()
+        try:
+            for piece, end in self._inflate(start):
+                if len(held) <= _HELD_BYTES:
+                    held += piece
+                if not self._signature.startswith(held[: len(self._signature)]):
+                    return None
+        except (zlib.error, EOFError):
+            return None
+        if len(held) > _HELD_BYTES:
+            return (piece for piece, _ in self._inflate(start)), end
+        return ([bytes(held)], end) if len(held) >= len(self._signature) else None
+
+    def _inflate(self, at: int) -> Iterator[tuple[bytes, int]]:
+        """The pieces of a member's content, each with the offset that has been read up to."""
+        inflater = zlib.decompressobj(_GZIP_FRAMING)
         while not inflater.eof:
-            chunk = self._read(at, _STEP_BYTES)
-            try:
-                content += inflater.decompress(chunk)
-            except zlib.error:
-                return None
-            if not chunk or not self._signature.startswith(content[: len(self._signature)]):
-                return None
-            at += len(chunk)
-        return (bytes(content), at - len(inflater.unused_data)) if len(content) >= len(self._signature) else None
+            if not (chunk := self._read(at, _STEP_BYTES)):
+                raise EOFError("The file ends inside a member.")
+            piece, at = inflater.decompress(chunk), at + len(chunk)
+            yield piece, at - len(inflater.unused_data)
 
     def _read(self, at: int, length: int) -> bytes:
         end = min(at + length, self._size)

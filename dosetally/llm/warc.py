@@ -9,7 +9,7 @@ import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -39,6 +39,8 @@ RECORD_SCHEMA = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 4 * 1024 * 1024
+_USUAL_HEAD_BYTES = 512
+_LONGEST_HEAD_BYTES = 16 * 1024 * 1024
 
 
 def open_by_scheme(location: str) -> tuple[FileSystem, str]:
@@ -91,7 +93,7 @@ def read_warc(
 
     Files are cut into ranges of ``split_bytes``, so many tasks share a large one. A task looks for the gzip
     magic in its range, validates each candidate by decoding it, and owns the records that start inside. It holds one
-    member at a time, so a file that was compressed as a whole is read correctly, but by one task and in memory.
+    record at a time, so a file that was compressed as a whole, and cannot be shared, still needs little memory.
 
     ``headers`` has the record's fields under lower-case names. ``payload`` is the block without its HTTP head.
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from it; a revisit has no payload and
@@ -169,28 +171,36 @@ def _read_ranges(
         with store.open_input_file(path) as file:
             members = GzipMembers(file, b"WARC/").starting_in(split["start"], split["start"] + split_bytes)
             for offset, length, content in members:
-                records = _parse_records(content) if content else [{"problem": "not a compressed record"}]
-                rows += [{"file": split["path"], "offset": offset, "length": length} | record for record in records]
-                held_bytes += len(content) if content else length
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held_bytes = [], 0
+                for record in _parse_records(content) if content else [{"problem": "not a compressed record"}]:
+                    rows.append({"file": split["path"], "offset": offset, "length": length} | record)
+                    held_bytes += _USUAL_HEAD_BYTES + len(record.get("payload", b""))
+                    if held_bytes >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _parse_records(content: bytes) -> Iterator[dict]:
+def _parse_records(content: Iterable[bytes]) -> Iterator[dict]:
     """The records of one member: as a rule one, but all of them in a file that was compressed as a whole."""
-    at = 0
-    while at < len(content):
-        head_end = content.find(_BLANK_LINE, at)
-        headers = _parse_fields(content[at:head_end]) if head_end >= 0 and content.startswith(b"WARC/", at) else {}
-        length, at = _content_length(headers), head_end + len(_BLANK_LINE)
-        record = {"record_type": headers.get("warc-type"), "headers": headers}
-        if length is None or not content.startswith(_BLANK_LINE, at + length):
+    pieces, pending = iter(content), bytearray()
+
+    def read_until(enough: Callable[[], bool]) -> bool:
+        while not enough() and (piece := next(pieces, None)) is not None:
+            pending.extend(piece)
+        return enough()
+
+    while read_until(lambda: len(pending) > 0):
+        read_until(lambda: _BLANK_LINE in pending or len(pending) > _LONGEST_HEAD_BYTES)
+        head_end = pending.find(_BLANK_LINE)
+        headers = _parse_fields(pending[:head_end]) if head_end >= 0 and pending.startswith(b"WARC/") else {}
+        del pending[: head_end + len(_BLANK_LINE)]
+        record, length = {"record_type": headers.get("warc-type"), "headers": headers}, _content_length(headers)
+        read_until(lambda: length is None or len(pending) >= length + len(_BLANK_LINE))
+        if length is None or not pending.startswith(_BLANK_LINE, length):
             yield record | {"problem": "wrong length"}
             return
-        yield record | _parse_block(headers, content[at : at + length])
-        at += length + len(_BLANK_LINE)
+        yield record | _parse_block(headers, bytes(pending[:length]))
+        del pending[: length + len(_BLANK_LINE)]
 
 
 def _parse_block(headers: dict[str, str], block: bytes) -> dict:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dosetally.llm.gzip_members import GzipMembers
 from dosetally.llm.queries import archived_pages
-from dosetally.llm.warc import read_warc, write_warc
+from dosetally.llm.warc import _parse_records, read_warc, write_warc
 from dosetally.sources.tables import load_table
 from dosetally.statements import sql_statements
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -23,7 +24,8 @@ def member(block: bytes, level: int = 6, fields: bytes = b"") -> bytes:
 
 def read_in_ranges(data: bytes, size: int) -> list[tuple]:
     reader = GzipMembers(pa.BufferReader(data), b"WARC/")
-    return [found for start in range(0, len(data), size) for found in reader.starting_in(start, start + size)]
+    found = (each for start in range(0, len(data), size) for each in reader.starting_in(start, start + size))
+    return [(offset, length, content and b"".join(content)) for offset, length, content in found]
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, corpus_dir):
@@ -81,6 +83,20 @@ def test_damage_costs_only_the_damaged_records(size):
     assert [at for at, (_, _, content) in enumerate(found) if content is None] == [0, 70, 119]
 
 
+def test_a_large_file_compressed_as_a_whole_is_not_held_in_memory():
+    blocks = [b"%07d " % number * 10_000 for number in range(1_000)]
+    data = gzip.compress(b"".join(gzip.decompress(member(block, 0)) for block in blocks), 1)
+    tracemalloc.start()
+    try:
+        [(_, length, content)] = GzipMembers(pa.BufferReader(data), b"WARC/").starting_in(0, 1_000)
+        same = [record["payload"] == block for record, block in zip(_parse_records(content), blocks, strict=True)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert all(same) and length == len(data) and peak < sum(map(len, blocks)) / 3
+    assert [content for _, _, content in read_in_ranges(data[:-1], len(data))] == [None]
+
+
 def test_other_writers_records_are_parsed_and_their_faults_named(spark, tmp_path):
     wrong_digest = member(b"b", fields=b"WARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\n")
     too_short = gzip.compress(b"WARC/1.0\r\nWARC-Type: request\r\nContent-Length: 99\r\n\r\nc")
