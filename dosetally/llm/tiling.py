@@ -99,7 +99,9 @@ def _in_core() -> Column:
 def _visits(homes: DataFrame, blocks: Column) -> Measured:
     housed = homes.join(as_lookup(homes.groupBy("id").agg(blocks)), "id").withColumn("home", F.struct("id", "blocks"))
 
-    # Most nodes lie within one cell. Only the others make a leaf meet cells besides its own.
+    # Most nodes lie within one cell. Only the others make a leaf meet cells besides its own. A node's cells are named
+    # by leaves no higher than its lowest, and leaves are numbered by hash, so the larger a node, the fewer there can
+    # be: about the square root of all leaves at most.
     met = housed.select("leaf", "home", F.explode("nodes").alias("node"))
     mixed = as_lookup(met.groupBy("node").agg(F.collect_set("home").alias("cells")).where(F.size("cells") > 1))
     away = met.join(mixed, "node").groupBy("leaf").agg(F.flatten(F.collect_set("cells")).alias("cells"))
