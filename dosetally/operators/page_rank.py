@@ -6,12 +6,14 @@ spread evenly, which only rescales ``y``. Each node holds an estimate of ``y`` a
 equation; if no residual exceeds ``e``, no estimate has a relative error above ``e``.
 """
 
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.operators.aggregates import grand_total
-from dosetally.operators.joins import as_lookup
+from dosetally.operators.joins import as_lookup, fits_broadcast
 from dosetally.workspace import checkpoint_as_table
 
 _STEPS = 8
@@ -30,11 +32,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be at least 0 and below 1")
     transitions = checkpoint_as_table(_transitions(nodes, edges, damping))
     state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias(_RESIDUALS[0]))
+    # Every step has one row per node, so one measurement holds for all. Steps too large to broadcast are stored,
+    # as adaptive execution can split a hub's share of a join only if the other side is not an aggregate.
+    widest = nodes.select("node", *(F.lit(-sys.float_info.max).alias(name) for name in ("estimate", *_RESIDUALS)))
+    hand_on = F.broadcast if fits_broadcast(widest) else as_lookup
     largest = 1.0
     while largest > tolerance:
-        # Adaptive execution can split a hub's share of a join only if the other side is stored, not an aggregate.
         for step in range(_STEPS):
-            state = _spread(as_lookup(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
+            state = _spread(hand_on(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
         state, largest = _extrapolate(checkpoint_as_table(state))
     return state.select("node", (F.col("estimate") / grand_total(state, "estimate")).alias("score"))
 
