@@ -19,7 +19,7 @@ from dosetally.functions.delimited import (
     split_fields,
 )
 from dosetally.functions.text import is_filled
-from dosetally.operators.joins import lookup_join
+from dosetally.operators.joins import as_lookup, lookup_join
 from dosetally.plans.exports.headers import bound_position, keyword_matches
 from dosetally.sources.archive import archived_headers
 from dosetally.sources.sinks import publish_table
@@ -48,7 +48,7 @@ def cut_export_report(lines: DataFrame) -> DataFrame:
     is_cut = (F.size("fields") < F.col("width")) | (~looks_whole("line_text") & ends_inside_quotes("line_text"))
     last_record, last_cut = (F.max(F.when(kind, F.col("line_no"))) for kind in (is_record, is_record & is_cut))
     return (
-        lookup_join(split, checkpoint(layouts), "file_name")
+        split.join(as_lookup(layouts), "file_name", "left")
         .groupBy("file_name")
         .agg(
             (F.sum(F.octet_length("line_text")) + F.count("*") - 1).alias("size_bytes"),
