@@ -26,8 +26,8 @@ SEED_LEXICONS = {
 }
 # Turns of phrase that attack someone, matched against the lower-cased text.
 PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such |nothing but )?(?:an? )?(?:idiot|moron|loser|fool|stupid|worthless)",
-    "threat": r"\b(?:i(?:'ll| will)|going to|gonna) (?:kill|hurt|beat|destroy) you\b",
+    "name_calling": r"\byou(?:['’]re| are)? (?:such |nothing but )?(?:an? )?(?:idiot|moron|loser|fool|stupid|worthless)",
+    "threat": r"\b(?:i(?:['’]ll| will)|going to|gonna) (?:kill|hurt|beat|destroy) you\b",
     "death_wish": r"\b(?:kill yourself|go die|drop dead|(?:hope|wish) you (?:die|were dead))\b",
     "dismissal": r"\b(?:shut up|go to hell|screw you|nobody likes you|i hate you)\b",
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#!1]+t|b[*#!1]+tch|a[$*]{2}hole|id[1!]ot|m0r[o0]n)",

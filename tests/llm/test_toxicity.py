@@ -83,3 +83,10 @@ def test_every_row_gets_a_score(spark, request, tables):
     result = document_toxicity(spark, folder)
     sound = F.col("score").between(0, 1) & F.col("held_out").isNotNull() & F.col("predicted").isin(0, 1)
     assert_same_rows(result.select("doc_id", sound), [(doc["doc_id"], True) for doc in read_table(folder, "documents")])
+
+
+def test_a_typographic_apostrophe_scores_like_a_plain_one(spark):
+    plain = ["I'll hurt you.", "You're such a fool."]
+    docs = documents(spark, [*plain, *(text.replace("'", "’") for text in plain)])
+    scores = by_id(score_toxicity(docs, train_toxicity(docs.limit(0))), "score")
+    assert scores[:2] == scores[2:] and scores[0] >= 0.5
