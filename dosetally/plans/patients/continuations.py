@@ -1,10 +1,13 @@
 """Finding, among many people with one birthday and home, whose dose history a fragment continues.
 
 A fragment whose first dose is a later step of the schedule is a stray. A fragment that lacks a step after one of
-its doses has an opening. Under each of a few keys, from fine to coarse, a stray is compared with the openings that
-fall due nearest to its day. That is a sorted neighbourhood, so the work per stray does not grow with its block.
+its doses has an opening. A stray is weighed against every opening of its block, though not one by one: under each
+set of fields on which they may agree, openings that are otherwise alike are counted and weighed together.
 """
 
+import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +17,9 @@ from dosetally.operators.ranking import dedupe_by_key
 from dosetally.workspace import checkpoint_as_table
 
 _BLOCK = ["birth_date", "sex", "ethnic_group", "home", "step"]
-_FINER_KEYS = (("facility",), ("postcode", "product", "priority_group"), ("postcode", "priority_group"), ())
-_NEIGHBOURS = 2
 _COURSE = ["earlier_step", "earlier_product", "step"]
+# The strays of a key are dealt to tasks in groups of about this size. Each group meets all of the key's openings.
+_STRAYS_PER_SALT = 256
 
 # Log-odds that two doses are one person's, if they agree on a field and if they do not.
 _FIELD_WEIGHTS = {"facility": (3.0, -1.0), "postcode": (1.1, -2.3), "priority_group": (0.5, -4.0)}
@@ -38,84 +41,113 @@ def continuation_links(fragments: DataFrame) -> DataFrame:
     intervals = checkpoint_as_table(_usual_intervals(fragments))
     first = F.get("doses", 0)
     strays = fragments.where(first["step"] > 1).withColumns({"home": first["home"], "step": first["step"]})
-    strays = checkpoint_as_table(strays.select(F.col("first_seq").alias("stray"), *_BLOCK, "doses").dropna())
-    openings = checkpoint_as_table(_openings(fragments, intervals).join(strays, _BLOCK, "left_semi"))
-
-    pairs = _neighbours(strays, openings).join(strays, "stray").join(openings.drop(*_BLOCK[:-1]), ["host", "step"])
-    weeks = F.floor(F.datediff(first["day"], "earlier.day") / 7)
-    weighed = lookup_join(pairs.where(_fit_together()).withColumn("weeks", weeks), intervals, [*_COURSE, "weeks"])
-    odds = weighed.withColumn("odds", F.exp(_evidence(F.col("earlier"), first)))
-    chance = F.col("odds") / (F.sum("odds").over(Window.partitionBy("stray")) + F.col("crowd"))
-    likely = odds.withColumn("chance", chance).where(F.col("chance") >= _CERTAINTY)
+    strays = strays.select(F.col("first_seq").alias("stray"), *_BLOCK, "doses").dropna()
+    strays = checkpoint_as_table(strays.where(_in_date_order(F.col("doses"))))
+    openings = checkpoint_as_table(_openings(fragments).join(strays, _BLOCK, "left_semi"))
+    crowds = openings.groupBy(*_BLOCK, "is_gap").count().groupBy(*_BLOCK).agg(F.max("count").alias("crowd"))
+
+    weeks = F.floor(F.datediff(first["day"], "earlier_day") / 7)
+    fitting = _with_opening_counts(strays, openings).where(_fit_together())
+    weighed = lookup_join(fitting.withColumn("weeks", weeks), intervals, [*_COURSE, "weeks"])
+    least_odds, added_odds = _odds(first)
+    best = weighed.groupBy("stray", *_BLOCK).agg(
+        F.max(F.struct(least_odds.alias("odds"), "host")).alias("best"),
+        F.sum(added_odds * F.col("openings")).alias("all_odds"),
+    )
+    chance = F.col("best.odds") / (F.col("all_odds") + F.col("crowd"))
+    likely = best.join(as_lookup(crowds), _BLOCK).where(chance >= _CERTAINTY).select("stray", "step", "best.*")
     return dedupe_by_key(likely, ["host", "step"], [F.desc("odds"), "stray"]).select("stray", "host")
 
 
 def _usual_intervals(fragments: DataFrame) -> DataFrame:
-    """For each course from dose to dose: the ``share`` that takes so many ``weeks``, and the ``usual_weeks``."""
+    """For each course from dose to dose: the ``share`` that takes so many ``weeks``."""
     steps = fragments.select("doses", F.posexplode("doses").alias("at", "dose")).where(F.col("at") > 0)
     earlier = F.get("doses", F.col("at") - 1)
     weeks = F.floor(F.datediff("dose.day", earlier["day"]) / 7)
     counts = steps.groupBy(*_earlier_keys(earlier), "dose.step", weeks.alias("weeks")).count()
     course = Window.partitionBy(*_COURSE)
     share = F.col("count") / (F.sum("count").over(course) + _CHANCE_WEEKS)
-    usual = F.max_by("weeks", F.struct("count", "weeks")).over(course)
-    return counts.select(*_COURSE, "weeks", share.alias("share"), usual.alias("usual_weeks"))
+    return counts.select(*_COURSE, "weeks", share.alias("share"))
 
 
 def _earlier_keys(earlier: Column) -> list[Column]:
     return [earlier["step"].alias("earlier_step"), F.coalesce(earlier["product"], F.lit("")).alias("earlier_product")]
 
 
-def _openings(fragments: DataFrame, intervals: DataFrame) -> DataFrame:
-    """A row for each of the two steps after a dose that its fragment lacks, with the day that it falls ``due``."""
+def _openings(fragments: DataFrame) -> DataFrame:
+    """A row for each of the two steps after a dose that its fragment lacks."""
     earlier = F.col("earlier")
     after = fragments.withColumn("earlier", F.explode("doses")).select("*", "earlier.home", *_earlier_keys(earlier))
     next_had = F.array_min(F.filter("doses.step", lambda step: step > F.col("earlier_step")))
     lacking = after.withColumn("step", F.explode(F.array(F.col("earlier_step") + 1, F.col("earlier_step") + 2)))
     lacking = lacking.where(F.col("step") < F.coalesce(next_had, F.lit(max(DOSE_STEPS.values()) + 1)))
-    usual = intervals.where(F.col("weeks") == F.col("usual_weeks")).select(*_COURSE, "usual_weeks")
-    due = F.unix_date(earlier["day"]) + 7 * F.zeroifnull("usual_weeks")
     own = [F.col("first_seq").alias("host"), F.col("doses").alias("host_doses"), next_had.isNotNull().alias("is_gap")]
-    return lookup_join(lacking, usual, _COURSE).select(*own, *_BLOCK, *_COURSE[:-1], "earlier", due.alias("due"))
+    return lacking.select(*own, *_BLOCK, *_COURSE[:-1], "earlier")
 
 
-def _neighbours(strays: DataFrame, openings: DataFrame) -> DataFrame:
-    """``(stray, host, crowd)``. A key's openings are reduced to a calendar first, which bounds its list."""
+def _with_opening_counts(strays: DataFrame, openings: DataFrame) -> DataFrame:
+    """A row for each stray, set of ``agreed`` fields, and kind of opening in its block that has those values.
 
-    def keys(dose: Column) -> Column:
-        hashes = (F.xxhash64(F.lit(at), *_BLOCK, *(dose[name] for name in key)) for at, key in enumerate(_FINER_KEYS))
-        return F.explode(F.array(*hashes)).alias("key")
-
-    keyed = openings.select(keys(F.col("earlier")), "is_gap", "due", "host")
-    hosts = F.array(F.min("host"), F.max("host")).alias("hosts")
-    days = keyed.groupBy("key", "is_gap", "due").agg(hosts, F.count("*").alias("openings"))
-    calendars = days.groupBy("key", "is_gap").agg(
-        F.collect_list(F.struct("due", "hosts")).alias("days"), F.sum("openings").alias("openings")
+    ``openings`` counts the kind. ``host`` is null if there are several, as none of them could then be the likeliest.
+    """
+    key, earlier = [*_BLOCK, "agreed"], F.col("earlier")
+    kind = [
+        *_COURSE[:-1],
+        "is_gap",
+        earlier["day"].alias("earlier_day"),
+        F.struct(*(earlier[field].isNotNull().alias(field) for field in [*_FIELD_WEIGHTS, "product"])).alias("known"),
+        _schedule(F.filter("host_doses", lambda dose: dose["step"] > F.col("step"))).alias("following"),
+    ]
+    offered = openings.where(_in_date_order(F.col("host_doses"))).withColumn("agreed", _field_sets(earlier))
+    counts = offered.select("host", *key, *kind)
+    counts = counts.groupBy(*counts.columns[1:]).agg(
+        F.count("*").alias("openings"), F.when(F.count("*") == 1, F.min("host")).alias("host")
     )
 
-    first = F.get("doses", 0)
-    sought = strays.select("stray", F.unix_date(first["day"]).alias("day"), keys(first))
-    by_distance = F.transform("days", lambda entry: entry.withField("due", F.abs(entry["due"] - F.col("day"))))
-    nearest = F.flatten(F.slice(F.array_sort(by_distance), 1, _NEIGHBOURS)["hosts"])
-    return (
-        sought.join(as_lookup(calendars), "key")
-        .groupBy("stray")
-        .agg(F.array_distinct(F.flatten(F.collect_list(nearest))).alias("hosts"), F.max("openings").alias("crowd"))
-        .select("stray", F.explode("hosts").alias("host"), "crowd")
-    )
+    sought = strays.withColumn("agreed", _field_sets(F.get("doses", 0)))
+    demand = sought.groupBy(*key).agg(F.ceil(F.count("*") / _STRAYS_PER_SALT).alias("salts"))
+    busy, salts = as_lookup(demand.where("salts > 1")), F.coalesce("salts", F.lit(1))
+    sought = sought.join(busy, key, "left").withColumn("salt", F.pmod(F.xxhash64("stray"), salts)).drop("salts")
+    counts = counts.join(busy, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return sought.join(counts.drop("salts").hint("merge"), [*key, "salt"])
+
+
+def _field_sets(dose: Column) -> Column:
+    """One row for each subset of the dose's known fields: a struct of its values, with null for the others."""
+    choices = [(dose[field].alias(field), F.lit(None).alias(field)) for field in _FIELD_WEIGHTS]
+    return F.explode(F.array_distinct(F.array(*(F.struct(*fields) for fields in product(*choices)))))
+
+
+def _schedule(doses: Column) -> Column:
+    return F.transform(doses, lambda dose: F.struct(dose["step"].alias("step"), dose["day"].alias("day")))
+
+
+def _in_date_order(doses: Column) -> Column:
+    return doses["day"] == F.sort_array(doses["day"])
 
 
 def _fit_together() -> Column:
     """Whether the doses of stray and host are different steps, in date order."""
-    days = F.array_sort(F.concat("doses", "host_doses"))["day"]
-    return ~F.arrays_overlap("doses.step", "host_doses.step") & (days == F.array_sort(days))
+    both = F.sort_array(F.concat(_schedule(F.col("doses")), "following"))
+    is_later = F.get("doses", 0)["day"] >= F.col("earlier_day")
+    return is_later & ~F.arrays_overlap("doses.step", "following.step") & _in_date_order(both)
 
 
-def _evidence(earlier: Column, later: Column) -> Column:
-    def weigh(field: str, agrees: float, differs: float) -> Column:
-        return F.when(earlier[field] == later[field], agrees).when(earlier[field] != later[field], differs).otherwise(0)
+def _odds(later: Column) -> tuple[Column, Column]:
+    """The odds of an opening that agrees on just the ``agreed`` fields, and the part of them that this set adds.
 
-    fields = sum(weigh(field, *weights) for field, weights in _FIELD_WEIGHTS.items())
-    product = F.when(later["step"] == 2, weigh("product", *_SECOND_DOSE_PRODUCT_WEIGHTS)).otherwise(0)
+    An opening is met under every subset of the fields that it agrees on. Its true odds are both the greatest
+    of the first values and the sum of the second.
+    """
+    same_product = F.col("earlier_product") == later["product"]
+    agrees, differs = _SECOND_DOSE_PRODUCT_WEIGHTS
+    counts = (later["step"] == 2) & F.col("known.product")
+    vaccine = F.when(counts & same_product, agrees).when(counts & ~same_product, differs).otherwise(0)
     interval = F.log(F.greatest(F.col("share") * _CHANCE_WEEKS, F.lit(0.02)))
-    return fields + product + interval + F.col("is_gap").cast("int") * _GAP_WEIGHT
+    least = added = vaccine + interval + F.col("is_gap").cast("int") * _GAP_WEIGHT
+    for field, (agrees, differs) in _FIELD_WEIGHTS.items():
+        is_agreed = F.col("agreed")[field].isNotNull()
+        otherwise = F.when(F.col("known")[field] & later[field].isNotNull(), differs).otherwise(0)
+        least += F.when(is_agreed, agrees).otherwise(otherwise)
+        added += F.when(is_agreed, math.log(math.exp(agrees) - math.exp(differs))).otherwise(otherwise)
+    return F.exp(least), F.exp(added)

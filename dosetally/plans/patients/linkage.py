@@ -11,7 +11,8 @@
    claimed by two fragments on different days, and the steps are in date order. Two neighbours with the same
    birthday both have a first dose, and so stay apart.
 
-No step pairs up the fragments of a block, so a huge block costs no more per row than a small one.
+Matching counts alike histories together, so its work per fragment grows with the distinct courses and dates of the
+block. No other step pairs up the fragments of a block.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,13 +1,21 @@
 """Linking records to people. Everyone named here is made up."""
 
+import math
+import random
+from collections import Counter, namedtuple
+from datetime import date, timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosetally.plans.patients.continuations import continuation_links
 from dosetally.plans.patients.linkage import patient_record_linkage
 from dosetally.sources.tables import load_table
 from tests.made_up import dose_frame
 
 FIRST, SECOND, BOOSTER = ("1ª Dose", "2021-05-01"), ("2ª Dose", "2021-07-01"), ("Reforço", "2021-12-01")
+Dose = namedtuple("Dose", "step day home postcode facility product priority_group")
 
 
 def record(patient, born, dose, **others):
@@ -69,6 +77,79 @@ def test_an_id_is_split_on_all_the_evidence_but_not_on_one_slip(spark):
     assert {row.paciente_id for row in rows if row.shared_id} == {"same birthday", "no birthday"}
 
 
+def test_a_host_is_found_behind_nearer_days_and_among_others_of_its_day(spark):
+    def at(patient, born, dose, facility="A", postcode="11111"):
+        course = {"vacina_codigo": "85", "vacina_grupo_codigo": "201"}
+        return record(patient, born, dose, local_codigo=facility, paciente_cep=postcode, **course)
+
+    doses = [at(f"usual {n}", f"1940-01-{n + 1:02}", dose) for n in range(20) for dose in (FIRST, SECOND)]
+    for born, days in {"1950-01-01": ["2021-05-05", "2021-05-06"], "1960-01-01": [FIRST[1]] * 2}.items():
+        before, after = (
+            [
+                at(f"same facility {born} {n}", born, (FIRST[0], day), postcode="22222"),
+                at(f"same postcode {born} {n}", born, (FIRST[0], day), facility="B"),
+            ]
+            for n, day in enumerate(days)
+        )
+        doses += [*before, at(f"host {born}", born, FIRST), *after, at(f"stray {born}", born, SECOND)]
+        # First doses on another day, so that no block fits into one history.
+        doses += [at(f"far {born} {code}", born, (FIRST[0], "2021-02-01"), "C", code) for code in ("11111", "22222")]
+    person = {row.paciente_id: row.person_id for row in patient_record_linkage(dose_frame(spark, doses)).collect()}
+    assert [person[f"stray {born}"] == person[f"host {born}"] for born in ("1950-01-01", "1960-01-01")] == [True, True]
+    assert len(set(person.values())) == len(person) - 2
+
+
+def links_by_weighing_every_pair(histories: list[list[Dose]]) -> list[tuple[int, int]]:
+    def course(one, other):
+        return one.step, one.product, other.step, (other.day - one.day).days // 7
+
+    taken = Counter(course(*pair) for doses in histories for pair in pairwise(doses))
+    totals = Counter(key[:3] for key in taken.elements())
+
+    def odds(one, other, is_gap):
+        weights = {"facility": (3.0, -1.0), "postcode": (1.1, -2.3), "priority_group": (0.5, -4.0)}
+        weights |= {"product": (1.3, -2.5)} if other.step == 2 else {}
+        values = {field: (getattr(one, field), getattr(other, field)) for field in weights}
+        fields = sum(weights[field][a != b] for field, (a, b) in values.items() if a and b)
+        key = course(one, other)
+        return math.exp(fields + 2.5 * is_gap) * max(26 * taken[key] / (totals[key[:3]] + 26), 0.02)
+
+    claims = {}
+    for stray, doses in enumerate(histories):
+        step, crowd, scores = doses[0].step, Counter(), {}
+        for host, had in enumerate(histories):
+            earlier = [dose for dose in had if step - 2 <= dose.step <= step]
+            if earlier and earlier[-1].step != step:
+                crowd[is_gap := had[-1].step > step] += 1
+                both = sorted(dose[:2] for dose in doses + had)
+                if all(a[0] < b[0] and a[1] <= b[1] for a, b in pairwise(both)):
+                    scores[host] = odds(earlier[-1], doses[0], is_gap)
+        host = max(scores, key=scores.get, default=None)
+        if scores and scores[host] >= 0.85 * (sum(scores.values()) + max(crowd.values())):
+            claims.setdefault((host, step), []).append((-scores[host], stray))
+    return [(min(rivals)[1], host) for (host, _), rivals in claims.items()]
+
+
+def test_counted_openings_give_the_links_of_weighing_every_pair(spark):
+    rng, histories = random.Random(0), []
+    for _ in range(900):
+        day, doses = date(2021, 1, 1) + timedelta(rng.randrange(300)), []
+        usual = [str(rng.randrange(values)) for values in (100, 100, 3, 10)]
+        for step in range(1, rng.randint(2, 4) + 1):
+            doses.append(Dose(step, day, "1", *(rng.choice([value] * 18 + [None, "0"]) for value in usual)))
+            day += timedelta(rng.choice([56] * 12 + [84, -3]))
+        moved = [dose for dose in doses if rng.random() < (0, 0.8, 0.2, 0.2)[dose.step - 1]]
+        histories += filter(None, [moved, *[[dose for dose in doses if dose not in moved]] * rng.choice([1] * 9 + [2])])
+
+    fields = ", ".join(f"{name} string" for name in Dose._fields[2:])
+    schema = f"first_seq long, doses array<struct<step int, day date, {fields}>>"
+    traits = {"birth_date": F.lit(date(1950, 1, 1)), "sex": F.lit("F"), "ethnic_group": F.lit("")}
+    fragments = spark.createDataFrame(list(enumerate(histories)), schema).withColumns(traits)
+    expected = links_by_weighing_every_pair(histories)
+    assert len(expected) > 100
+    assert sorted(map(tuple, continuation_links(fragments).collect())) == sorted(expected)
+
+
 def recall_and_precision(doses: DataFrame) -> tuple[float, float]:
     """How a tenth of the second doses, once moved to new ids, are returned to their owners."""
     moved = (F.col("vacina_dose") == "2ª Dose") & (F.pmod(F.xxhash64("paciente_id"), F.lit(10)) == 0)
