@@ -28,8 +28,8 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     it. Passages are reduced to their lower-case letters and digits and hashed, so a quote may be trimmed or wrapped
     anew; those shorter than ``min_passage_chars`` are ignored. The original of a passage is the earliest message
     that holds it unquoted. A message's parent is the earlier original that it quotes at the lowest level, then at the
-    greatest length, then the latest. The passages tried first are its lowest quote level, whole and by sentence. Only
-    if none is found are all its levels tried, by line too, so a deep thread shuffles no more than a flat one.
+    greatest length, then the latest. Its lowest quote level is first tried whole. Unless one message holds all of it,
+    all its levels are tried, by sentence and by line too.
     The added columns are
 
     - ``parent_id`` and ``quote_level``, null without a parent. Above level 1, a message in between is missing;
@@ -112,7 +112,7 @@ def _outer_levels(parsed: DataFrame) -> DataFrame:
 def _find_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """``(message, parent, level)`` for the messages that quote an earlier one."""
     sentences = _passages(_outer_levels(parsed), min_chars)
-    found = checkpoint_measured(_best_originals(sentences))
+    found = checkpoint_measured(_best_originals(sentences.where("level = 0 OR whole")))
     quoting = sentences.where(F.col("level") > 0).select("message").distinct()
     open_cases = checkpoint_measured(quoting.join(found.lookup, "message", "left_anti"))
     if not open_cases.count:
@@ -122,12 +122,16 @@ def _find_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     threads = as_lookup(open_cases.rows.select(thread).distinct())
     nearby = parsed.withColumn("scope", thread).join(threads, "scope", "left_semi")
     runs = nearby.select("message", F.inline_outer("runs"))
-    needed = with_match(runs, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
-    return found.rows.union(_best_originals(_passages(needed, min_chars, "\n")))
+    needed, wholes = (
+        with_match(rows, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
+        for rows in (runs, sentences.where("whole"))
+    )
+    passages = _passages(needed, min_chars, "\n").union(wholes.drop("open")).drop("whole").distinct()
+    return found.rows.union(_best_originals(passages))
 
 
 def _passages(blocks: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
-    """A stored ``(message, level, passage, chars)``: each block whole, in sentences and cut at any other breaks."""
+    """A stored ``(message, level, passage, chars, whole)``: each block whole, in sentences and cut at other breaks."""
 
     def cut_at(pattern: str) -> Column:
         # Spaces are most of what goes, and a plain replacement removes them much faster than a pattern.
@@ -136,9 +140,12 @@ def _passages(blocks: DataFrame, min_chars: int, *other_breaks: str) -> DataFram
 
     cuts = F.array(*map(cut_at, (_SENTENCE_BREAK, *other_breaks))).alias("cuts")
     units = F.array_distinct(F.array_append(F.flatten("cuts"), F.array_join(F.col("cuts")[0], "")))
-    found = blocks.select("message", "level", cuts).withColumn("words", F.explode(units))
+    size = F.length(F.array_join(F.col("cuts")[0], ""))
+    found = blocks.select("message", "level", cuts).withColumn("size", size).withColumn("words", F.explode(units))
     passage, chars = F.xxhash64("message.thread", "words").alias("passage"), F.length("words").alias("chars")
-    return checkpoint_as_table(found.select("message", "level", passage, chars).where(F.col("chars") >= min_chars))
+    whole = (F.length("words") == F.col("size")).alias("whole")
+    passages = found.select("message", "level", passage, chars, whole)
+    return checkpoint_as_table(passages.where(F.col("chars") >= min_chars))
 
 
 def _best_originals(passages: DataFrame) -> DataFrame:

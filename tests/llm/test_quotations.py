@@ -55,6 +55,19 @@ def test_a_hand_written_thread(spark):
     assert not re.search("Python|Pandas|Arrow|Window", "".join(plans))
 
 
+def test_a_matching_fragment_does_not_end_the_search(spark):
+    texts = {
+        1: "1. Buy milk\n2. Buy eggs",
+        2: "1. Restart the service\n2. Check the log",
+        3: "> 1. Restart the service\nDone.",
+        4: "Open the valve.",
+        5: "First this\n1. Open the valve\nand wait",
+        6: "> 1. Open the valve\nIt is stuck.",
+    }
+    linked = link_quotations(messages(spark, [("t", number, "user", text) for number, text in texts.items()]))
+    assert_same_rows(linked.where("parent_id IS NOT NULL").select("message_id", "parent_id"), [(3, 2), (6, 5)])
+
+
 def test_random_reply_trees_are_recovered_from_rewrapped_quotes(spark, without_broadcasts):
     rng, bodies, sent, lineage = random.Random(0), {}, {}, {}
     for number in range(300):
