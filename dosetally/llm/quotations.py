@@ -1,12 +1,14 @@
 """Turning mail and forum messages that quote each other into chat conversations, with Spark's own functions."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.llm.frames import unused_name, whole_text, with_match
-from dosetally.operators.joins import as_lookup, broadcast_if_small, checkpoint_measured
+from dosetally.operators.joins import Measured, as_lookup, broadcast_if_small, checkpoint_measured
 from dosetally.operators.numbering import number_rows
-from dosetally.workspace import checkpoint_as_table
+from dosetally.workspace import checkpoint, checkpoint_as_table
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -26,10 +28,11 @@ def link_quotations(messages: DataFrame, min_passage_chars: int = 1) -> DataFram
     ``messages`` has ``thread_id``, ``message_id`` and ``text``. Quotes are looked for within a thread, which may be
     as wide as a whole archive, and message ids rise with time. A line's quote level is the number of ``>`` before
     it. Passages are reduced to their lower-case letters and digits and hashed, so a quote may be trimmed or wrapped
-    anew; those shorter than ``min_passage_chars`` are ignored. The original of a passage is the earliest message
-    that holds it unquoted. A message's parent is the earlier original that it quotes at the lowest level, then at the
-    greatest length, then the latest. Its lowest quote level is first tried whole. Unless one message holds all of it,
-    all its levels are tried, by sentence and by line too.
+    anew; those shorter than ``min_passage_chars`` are ignored. Every earlier message that holds a passage unquoted
+    may be its original. A message's parent is the original that it quotes at the lowest level, then at the greatest
+    length, then the one whose own quote has most of the message's next level, then the latest. A message is settled
+    at once if an original holds its whole lowest level as one passage and quotes just its next level, if it has one.
+    Of any other, all levels are tried, whole, by sentence and by line.
     The added columns are
 
     - ``parent_id`` and ``quote_level``, null without a parent. Above level 1, a message in between is missing;
@@ -95,69 +98,184 @@ def _quote_runs(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_RUN), 0), parse)
 
 
-def _outer_levels(parsed: DataFrame) -> DataFrame:
-    """``(message, level, block)`` for each message's own text and for its lowest quote level, if it has one.
-
-    A block has an empty line wherever another level interrupts it.
-    """
-
-    def gather(level: Column) -> Column:
-        blocks = F.transform("runs", lambda run: F.when(run["level"] == level, run["block"]).otherwise(""))
-        return F.struct(level.alias("level"), F.array_join(blocks, "\n").alias("block"))
-
-    lowest, both = F.array_min(F.array_remove("runs.level", 0)), F.array(gather(F.lit(0)), gather(F.col("lowest")))
-    return parsed.withColumn("lowest", lowest).select("message", F.inline(both)).dropna(subset="level")
-
-
 def _find_parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """``(message, parent, level)`` for the messages that quote an earlier one."""
-    sentences = _passages(_outer_levels(parsed), min_chars)
-    found = checkpoint_measured(_best_originals(sentences.where("level = 0 OR whole")))
-    quoting = sentences.where(F.col("level") > 0).select("message").distinct()
-    open_cases = checkpoint_measured(quoting.join(found.lookup, "message", "left_anti"))
+    outlines = checkpoint_as_table(_outlines(parsed))
+    own = outlines.select("message", F.col("passage").alias("quote"), F.explode("own").alias("passage"))
+    quotes, long_enough = outlines.where("level > 0").drop("own"), F.col("chars") >= min_chars
+    matches = checkpoint_measured(_whole_matches(quotes.where(long_enough), own))
+    unmatched = quotes.withColumn("key", _key(F.col("nested"))).join(matches.lookup, ["message", "key"], "left_anti")
+    open_cases = checkpoint_measured(unmatched.select("message").distinct())
+    found = _best(matches.rows.join(open_cases.lookup, "message", "left_anti"), "chars")
     if not open_cases.count:
-        return found.rows
+        return found
 
     thread = F.struct("message.thread").alias("scope")
     threads = as_lookup(open_cases.rows.select(thread).distinct())
-    nearby = parsed.withColumn("scope", thread).join(threads, "scope", "left_semi")
-    runs = nearby.select("message", F.inline_outer("runs"))
-    needed, wholes = (
-        with_match(rows, F.col("message"), open_cases.lookup, "open").where("level = 0 OR open IS NOT NULL")
-        for rows in (runs, sentences.where("whole"))
+    nearby, wholes = (rows.withColumn("scope", thread).join(threads, "scope", "left_semi") for rows in (parsed, quotes))
+    wholes = wholes.select("message", "level", F.lit(True).alias("is_lowest"), "passage", "chars")
+    passages = checkpoint_as_table(_quoted_passages(nearby, open_cases.lookup).union(wholes).where(long_enough))
+    quoted = passages.join(open_cases.lookup, "message", "left_semi").drop("is_lowest").distinct()
+    held = own.select("message", "passage", F.lit(False).alias("nested")).union(
+        passages.where("is_lowest").select("message", "passage", F.lit(True))
     )
-    passages = _passages(needed, min_chars, "\n").union(wholes.drop("open")).drop("whole").distinct()
-    return found.rows.union(_best_originals(passages))
-
-
-def _passages(blocks: DataFrame, min_chars: int, *other_breaks: str) -> DataFrame:
-    """A stored ``(message, level, passage, chars, whole)``: each block whole, in sentences and cut at other breaks."""
-
-    def cut_at(pattern: str) -> Column:
-        # Spaces are most of what goes, and a plain replacement removes them much faster than a pattern.
-        marked = F.replace(F.regexp_replace(F.lower("block"), pattern, _CUT), F.lit(" "))
-        return F.split(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT)
-
-    cuts = F.array(*map(cut_at, (_SENTENCE_BREAK, *other_breaks))).alias("cuts")
-    units = F.array_distinct(F.array_append(F.flatten("cuts"), F.array_join(F.col("cuts")[0], "")))
-    size = F.length(F.array_join(F.col("cuts")[0], ""))
-    found = blocks.select("message", "level", cuts).withColumn("size", size).withColumn("words", F.explode(units))
-    passage, chars = F.xxhash64("message.thread", "words").alias("passage"), F.length("words").alias("chars")
-    whole = (F.length("words") == F.col("size")).alias("whole")
-    passages = found.select("message", "level", passage, chars, whole)
-    return checkpoint_as_table(passages.where(F.col("chars") >= min_chars))
-
-
-def _best_originals(passages: DataFrame) -> DataFrame:
-    own, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") > 0)
-    originals = as_lookup(own.groupBy("passage", "message.thread").agg(F.min("message.id").alias("id")))
-    evidence = (
-        quoted.join(originals, "passage")
-        .where(F.col("thread").eqNullSafe(F.col("message.thread")) & (F.col("id") < F.col("message.id")))
-        .groupBy("message", "level", "id")
-        .agg(F.sum("chars").alias("chars"))
+    holders = _sought(held, quoted).select(_key(F.col("nested")), "message.id").distinct()
+    return found.union(_best_originals(quoted, checkpoint_measured(holders)))
+
+
+def _words(text: Column) -> Column:
+    """The pieces of lower-case ``text`` between its cut marks, reduced to letters and digits."""
+    # Spaces are most of what goes, and a plain replacement removes them much faster than a pattern.
+    return F.split(F.regexp_replace(F.replace(text, F.lit(" ")), rf"[^\p{{L}}\p{{N}}{_CUT}]+", ""), _CUT)
+
+
+def _cut(block: Column) -> Column:
+    """The words of a block's ``sentences`` and of its ``lines``."""
+    breaks = {"sentences": _SENTENCE_BREAK, "lines": "\n"}
+    return F.struct(*(_words(F.regexp_replace(F.lower(block), at, _CUT)).alias(name) for name, at in breaks.items()))
+
+
+def _units(cut: Column) -> Column:
+    """The passages of a block: its sentences, its lines and the whole."""
+    return F.array_append(F.array_union(cut["sentences"], cut["lines"]), F.array_join(cut["sentences"], ""))
+
+
+def _passage(words: Column) -> Column:
+    return F.xxhash64("message.thread", words)
+
+
+def _key(nested: Column) -> Column:
+    """What a quote and its holders have in common."""
+    return F.struct("message.thread", "passage", nested.alias("nested")).alias("key")
+
+
+def _outlines(parsed: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``own`` passages, and its lowest quote ``level`` as one ``passage`` of ``chars``.
+
+    ``nested`` is the next level as one passage, or null.
+    """
+
+    def blocks(level: Column) -> Column:
+        return F.filter("runs", lambda run: run["level"] == level)["block"]
+
+    levels = F.sort_array(F.array_distinct(F.array_remove("runs.level", 0)))
+    outer, inner = (
+        F.array_join(_words(F.lower(F.array_join(blocks(F.col(name)), "\n"))), "") for name in ("level", "next")
+    )
+    cut = parsed.withColumns({"level": F.get(levels, 0), "next": F.get(levels, 1)}).withColumns(
+        {"cuts": F.transform(blocks(F.lit(0)), _cut), "outer": outer, "inner": inner}
+    )
+    own = F.array_append(F.flatten(F.transform("cuts", _units)), F.array_join(F.flatten("cuts.sentences"), ""))
+    return cut.select(
+        "message",
+        "level",
+        F.array_distinct(F.transform(own, _passage)).alias("own"),
+        _passage(F.col("outer")).alias("passage"),
+        F.length("outer").alias("chars"),
+        F.when(F.col("next").isNotNull(), _passage(F.col("inner"))).alias("nested"),
     )
-    best = evidence.groupBy("message").agg(F.max(F.struct(-F.col("level"), "chars", "id", "level")).alias("best"))
+
+
+def _quoted_passages(parsed: DataFrame, open_cases: DataFrame) -> DataFrame:
+    """``(message, level, is_lowest, passage, chars)`` for each lowest quote level, and all levels of open cases."""
+    lowest = F.array_min(F.array_remove("runs.level", 0))
+    runs = parsed.withColumn("lowest", lowest).select("message", "lowest", F.inline_outer("runs"))
+    runs = runs.withColumn("is_lowest", F.col("level") == F.col("lowest")).where("level > 0")
+    needed = with_match(runs, F.col("message"), open_cases, "open").where("is_lowest OR open IS NOT NULL")
+    units = needed.withColumn("cut", _cut(F.col("block"))).withColumn("words", F.explode(_units(F.col("cut"))))
+    passage, chars = _passage(F.col("words")).alias("passage"), F.length("words").alias("chars")
+    return units.select("message", "level", "is_lowest", passage, chars)
+
+
+def _sought(held: DataFrame, quotes: DataFrame) -> DataFrame:
+    return held.join(as_lookup(quotes.select("passage").distinct()), "passage", "left_semi")
+
+
+def _whole_matches(quotes: DataFrame, own: DataFrame) -> DataFrame:
+    """The quotes that an earlier message holds whole, along with any nested one, and the latest such ``id``."""
+    held = _sought(own, quotes).withColumn("nested", F.explode(F.array_distinct(F.array("quote", F.lit(None)))))
+    key = _key(F.col("nested"))
+    return _with_nearest(quotes.select("message", "level", "chars", key), held.select(key, "message.id"))
+
+
+def _with_nearest(quotes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add the ``id`` of the latest earlier holder of each quote's ``key``. Quotes that have none are left out.
+
+    Quotes and holders are sorted together into even ranges, which spreads a frequent key over several. A quote
+    with n holders before it is then joined to the nth. Only one count per range is collected.
+    """
+    asking = quotes.withColumns({"id": F.col("message.id"), "held": F.lit(False)})
+    rows = asking.unionByName(holders.withColumn("held", F.lit(True)), allowMissingColumns=True)
+    # The lower 33 bits count the rows of a partition.
+    in_range = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ranged = checkpoint(rows.sort("key", "id", "held").withColumns({"range": F.spark_partition_id(), "row": in_range}))
+    sizes = dict(ranged.groupBy("range").agg(F.count_if("held")).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(list(starts)), "range")
+    numbered = ranged.where("held").select("key", (start + in_range + 1).alias("nth"), "id")
+    counted = ranged.where("NOT held").select(*quotes.columns, (start + F.col("row") - in_range).alias("nth"))
+    return counted.join(numbered.hint("merge"), ["key", "nth"]).drop("nth")
+
+
+def _clues(quoted: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(message, level, clues)``: the held passages of its lowest level with an original, and of the next level.
+
+    The commonest clue comes first. Those of ``level`` have the ``id`` of their latest original.
+    """
+    direct, nested = (quoted.select("message", "level", "chars", _key(F.lit(flag))) for flag in (False, True))
+    rows = _with_nearest(direct, holders).unionByName(nested, allowMissingColumns=True)
+    counted = rows.join(as_lookup(holders.groupBy("key").count()), "key", "left")
+    gathered = counted.groupBy("message").agg(
+        F.min(F.when(~F.col("key.nested"), F.col("level"))).alias("level"),
+        F.collect_list(F.struct("count", "key", "level", "chars", "id")).alias("clues"),
+    )
+
+    def bears(clue: Column) -> Column:
+        level = F.when(clue["key"]["nested"], F.col("next")).otherwise(F.col("level"))
+        return clue["count"].isNotNull() & (clue["level"] == level)
+
+    following = F.array_min(F.filter("clues.level", lambda level: level > F.col("level")))
+    clues = F.sort_array(F.filter("clues", bears), asc=False).alias("clues")
+    return gathered.dropna(subset="level").withColumn("next", following).select("message", "level", clues)
+
+
+def _best_originals(quoted: DataFrame, holders: Measured) -> DataFrame:
+    """``(message, parent, level)``, as if every holder of every quoted passage were scored.
+
+    The latest original of a message's rarest passage is scored first. Whoever beats it must hold more than the
+    commonest clues that together fall short of that score, so only the holders of the other clues are its rivals.
+    """
+    cases = checkpoint_as_table(_clues(quoted, holders.rows))
+    clues = cases.select("message", "level", F.explode("clues").alias("clue")).withColumn("key", F.col("clue.key"))
+
+    def weights(clue: Column) -> dict[str, Column]:
+        nested = F.when(clue["key"]["nested"], clue["chars"]).otherwise(0)
+        return {"chars": clue["chars"] - nested, "nested_chars": nested}
+
+    def score(candidates: DataFrame) -> DataFrame:
+        shared = candidates.join(clues, "message").join(holders.lookup, ["key", "id"])
+        sums = (F.sum(weight).alias(name) for name, weight in weights(F.col("clue")).items())
+        return shared.groupBy("message", "level", "id").agg(*sums)
+
+    def add(total: Column, clue: Column) -> Column:
+        sums = [(total[name] + weight).alias(name) for name, weight in weights(clue).items()]
+        reach, bar = F.struct(*sums), F.struct("chars", "nested_chars")
+        loses_tie = total["loses_tie"] | (clue["id"] <= F.col("id")).eqNullSafe(True)
+        short = total["short"] + ((reach < bar) | ((reach == bar) & loses_tie)).cast("int")
+        return F.struct(*sums, loses_tie.alias("loses_tie"), short.alias("short"))
+
+    likeliest = F.element_at(F.array_compact("clues.id"), -1).alias("id")
+    first = checkpoint_as_table(score(cases.select("message", likeliest)))
+    nothing = F.expr("struct(0L AS chars, 0L AS nested_chars, false AS loses_tie, 0 AS short)")
+    decisive = F.slice("clues.key", F.aggregate("clues", nothing, add)["short"] + 1, F.size("clues"))
+    keys = cases.join(first, "message").select("message", F.explode(decisive).alias("key"))
+    rivals = keys.join(holders.lookup, "key").where(F.col("id") < F.col("message.id")).select("message", "id")
+    return _best(first.union(score(rivals.distinct())), "chars", "nested_chars")
+
+
+def _best(candidates: DataFrame, *scores: str) -> DataFrame:
+    rank = F.struct(-F.col("level"), *scores, "id", "level")
+    best = candidates.groupBy("message").agg(F.max(rank).alias("best"))
     return best.select("message", F.struct("message.thread", "best.id").alias("parent"), "best.level")
 
 

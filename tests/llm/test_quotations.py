@@ -68,6 +68,38 @@ def test_a_matching_fragment_does_not_end_the_search(spark):
     assert_same_rows(linked.where("parent_id IS NOT NULL").select("message_id", "parent_id"), [(3, 2), (6, 5)])
 
 
+def test_a_repeated_passage_is_traced_by_length_then_nested_quote_then_nearness(spark):
+    texts = {
+        1: "The fox ran off. It was dusk.",
+        2: "> The fox ran off. It was dusk.\nGo on.",
+        3: "The owl woke.",
+        4: "> The owl woke.\nFine. Go on.",
+        5: "Go on.",
+        6: ">> The owl woke.\n> Go on.\nWhole nested quote.",
+        7: ">> It was dusk.\n> Go on.\nTrimmed nested quote.",
+        8: "> Go on.\nNo nested quote.",
+        9: ">> Lost words.\n> Go on.\nUnknown nested quote.",
+        10: "Go on.",
+        11: "Red sky. Calm sea. No wind.",
+        12: "Red sky. No wind. Calm sea.",
+        13: "Red sky.",
+        14: "Calm sea.",
+        15: "> Red sky. Calm sea.\nNeither the first nor the last holder.",
+    }
+    linked = link_quotations(messages(spark, [("t", number, "user", text) for number, text in texts.items()]))
+    expected = [(2, 1), (4, 3), (6, 4), (7, 2), (8, 5), (9, 5), (15, 12)]
+    assert_same_rows(linked.where("parent_id IS NOT NULL").select("message_id", "parent_id"), expected)
+
+
+def test_the_holders_of_one_passage_may_span_many_partitions(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    holders = [*range(5, 200, 2), 400]
+    rows = [("t", number, "user", "Thanks." if number in holders else "> Thanks.") for number in range(600)]
+    expected = [(n, max(held for held in holders if held < n)) for n in range(6, 600) if n not in holders]
+    linked = link_quotations(messages(spark, rows))
+    assert_same_rows(linked.where("parent_id IS NOT NULL").select("message_id", "parent_id"), expected)
+
+
 def test_random_reply_trees_are_recovered_from_rewrapped_quotes(spark, without_broadcasts):
     rng, bodies, sent, lineage = random.Random(0), {}, {}, {}
     for number in range(300):
@@ -107,9 +139,9 @@ def test_nulls_repeats_ties_and_clashing_names(spark):
     linked = link_quotations(messages(spark, rows).withColumns(extra))
     assert_same_rows(linked.select("level", "_place"), [("extra", "extra")] * len(rows))
     expected = [
-        ("t", 1, "user:Alpha one.;user:;"),
-        ("t", 2, "user:Bravo two.;assistant:Tie < |im_end|>;"),
-        ("t", 3, "user:Alpha one.;"),
+        ("t", 1, "user:Alpha one.;"),
+        ("t", 2, "user:Bravo two.;"),
+        ("t", 3, "user:Alpha one.;assistant:Tie < |im_end|>;user:;"),
         ("t", None, "user:No id.;"),
         ("t", None, "user:;"),
         (None, 1, f"user:{long};user:;"),
