@@ -44,7 +44,10 @@ def csv_scan_multi(
 
 def csv_header(spark: SparkSession, path: Paths, sep: str = SEPARATOR, **options) -> DataFrame:
     """``(position, name)`` of the columns that a scan of ``path`` would have, as written. Only one line is read."""
-    line = spark.read.options(**options).text(path, recursiveFileLookup=True).where(has_text("value")).limit(1)
+    lines = spark.read.options(**options).text(path, recursiveFileLookup=True).where(has_text("value"))
+    # ``take`` asks a file's splits in order. A ``limit`` within a plan keeps the line of whichever arrives first.
+    first = F.lit([row.value for row in lines.take(1)]).cast("array<string>")
+    line = spark.tvf.explode(first).toDF("value")
     swap = (sep + SEPARATOR, SEPARATOR + sep)
     names = line.select(F.posexplode(split_fields(F.translate("value", *swap))))
     return names.select((F.col("pos") + 1).alias("position"), F.translate("col", *swap).alias("name"))

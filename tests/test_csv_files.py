@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from dosetally.sources.csv_files import csv_header, csv_scan, csv_scan_multi, csv_scan_quoted, csv_scan_truncated
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, input_bytes_read
 
 LINES = [
     '\ufeff"id";g;v;z',
@@ -71,3 +71,13 @@ def test_files_are_combined_by_position_unless_headers_are_checked(spark, tmp_pa
 def test_a_header_is_listed_in_order_and_as_written(spark, tmp_path):
     (tmp_path / "a.csv").write_text("g;g;;a.b")
     assert_same_rows(csv_header(spark, str(tmp_path)), [(1, "g"), (2, "g"), (3, ""), (4, "a.b")], ordered=True)
+
+
+@pytest.mark.parametrize("blank_lines", [0, 150_000])
+def test_later_splits_of_a_file_do_not_compete_for_its_header(spark, tmp_path, set_conf, blank_lines):
+    set_conf("spark.sql.files.maxPartitionBytes", 100_000)
+    path, names = tmp_path / "a.csv", []
+    path.write_text("\n" * blank_lines + "g;v\n" + "SP;ALFA\n" * 500_000)
+    read = input_bytes_read(spark, lambda: names.extend(csv_header(spark, str(path)).collect()))
+    assert_same_rows(names, [(1, "g"), (2, "v")], ordered=True)
+    assert read < path.stat().st_size / 4
