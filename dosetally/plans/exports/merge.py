@@ -9,6 +9,7 @@ from dosetally.campaign import EXPORT_COLUMNS
 from dosetally.functions.delimited import BYTE_ORDER_MARK, split_fields
 from dosetally.functions.text import empty_to_null
 from dosetally.operators.filters import drop_empty
+from dosetally.operators.key_filter import SparseJoin, split_repeats
 from dosetally.operators.ranking import dedupe_by_key
 from dosetally.plans.exports.damage import check_lines
 from dosetally.plans.exports.headers import export_layouts
@@ -37,7 +38,8 @@ def merge_exports_into_records(doses: DataFrame, lines: DataFrame, folder: str)
 
     The first run fills the table from ``doses``. Of the sound lines of standard files, the last one per
     document id wins; other files and lines go to ``rejected_files`` and ``rejected_lines``. Only inserted
-    and updated rows are written, in one step, so running the merge again changes nothing.
+    and updated rows are written, in one step, so running the merge again changes nothing. The table is never
+    shuffled as a whole, only the rows whose document id repeats or is among the incoming ones.
     """
     target = current_doses(doses.sparkSession, folder)
     if not target.versions.live():
@@ -45,18 +47,19 @@ def merge_exports_into_records(doses: DataFrame, lines: DataFrame, folder: str)
         target.replace(current.select(*[empty_to_null(name).alias(name) for name in EXPORT_COLUMNS]))
 
     record = F.struct(*EXPORT_COLUMNS)
-    incoming = checkpoint_as_table(_incoming_records(lines, folder))
-    stored = target.lookup(incoming.select("document_id")).select("document_id", record.alias("stored"))
+    incoming = _incoming_records(lines, folder)
+    known = checkpoint_as_table(target.lookup(incoming.select("document_id")))
+    stored = SparseJoin(known.select("document_id", record.alias("stored")), target.keys)
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == record, "unchanged")
         .otherwise("updated")
     )
-    compared = incoming.join(stored, "document_id", "left").select(*EXPORT_COLUMNS, action.alias("action"))
+    compared = stored.extend(incoming).select(*EXPORT_COLUMNS, action.alias("action"))
     merged = checkpoint_as_table(compared)
+    kept = SparseJoin(known.select("document_id"), target.keys).unmatched(target.read())
     target.upsert(merged.where(F.col("action") != "unchanged"))
-    actions = merged.select("document_id", "action")
-    return target.read().join(actions, "document_id", "left").fillna("kept", "action")
+    return kept.withColumn("action", F.lit("kept")).unionByName(merged)
 
 
 def _incoming_records(lines: DataFrame, folder: str) -> DataFrame:
@@ -71,9 +74,11 @@ def _incoming_records(lines: DataFrame, folder: str) -> DataFrame:
     publish_table(checked.where(F.col("reason").isNotNull()), f"{folder}/rejected_lines")
 
     values = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(EXPORT_COLUMNS)]
-    records = (
+    records = checkpoint_as_table(
         checked.where(F.col("reason").isNull() & ~F.col("line_text").rlike(_NO_DOCUMENT_ID))
         .withColumn("fields", split_fields("line_text"))
         .select("file_name", "line_no", *values)
     )
-    return dedupe_by_key(records, ["document_id"], [F.desc("file_name"), F.desc("line_no")]).select(*EXPORT_COLUMNS)
+    suspects, singles = split_repeats(records, ["document_id"])
+    last = dedupe_by_key(suspects, ["document_id"], [F.desc("file_name"), F.desc("line_no")])
+    return last.union(singles).select(*EXPORT_COLUMNS)

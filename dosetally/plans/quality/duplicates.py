@@ -8,6 +8,7 @@ from dosetally.functions.text import empty_to_null, is_filled
 from dosetally.operators.aggregates import group_count
 from dosetally.operators.filters import drop_empty
 from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.key_filter import split_repeats
 from dosetally.operators.ranking import TOP_N, dedupe_by_key, top_n_with_ties
 from dosetally.plans.patients.visits import dated_doses
 from dosetally.plans.ranking.rules import PAIR, dose_counts
@@ -31,8 +32,9 @@ def record_fingerprint() -> Column:
 
 
 def current_versions(doses: DataFrame) -> DataFrame:
-    """The last delivery of each dose, by arrival and then ``seq``."""
-    return _current(doses).drop("own_seq")
+    """The last delivery of each dose, by arrival and then ``seq``. Doses that came once are not shuffled."""
+    suspects, singles = split_repeats(with_dose_key(doses), DOSE_KEY)
+    return _last_deliveries(suspects).union(singles).drop("own_seq")
 
 
 def latest_record_per_document(doses: DataFrame, folder: str) -> DataFrame:
@@ -40,10 +42,12 @@ def latest_record_per_document(doses: DataFrame, folder: str) -> DataFrame:
 
     ``deliveries`` says how often the dose was sent, and ``versions`` in how many different forms.
     """
-    forms = group_count(with_dose_key(doses), [*DOSE_KEY, record_fingerprint()])
+    suspects, singles = split_repeats(with_dose_key(doses), DOSE_KEY)
+    forms = group_count(suspects, [*DOSE_KEY, record_fingerprint()])
     history = forms.groupBy(*DOSE_KEY).agg(F.sum("count").alias("deliveries"), F.count("*").alias("versions"))
     resent = history.where(F.col("deliveries") > 1)
-    current = _current(doses).join(resent, DOSE_KEY, "left").fillna(1, ["deliveries", "versions"])
+    last = _last_deliveries(suspects).join(resent, DOSE_KEY, "left")
+    current = last.unionByName(singles, allowMissingColumns=True).fillna(1, ["deliveries", "versions"])
     stored = publish_table(current.select(*doses.columns, "deliveries", "versions"), f"{folder}/current_records")
     return stored.select(
         "seq", "document_id", "paciente_uf", "vacina_nome", "vacina_data", "received_at", "deliveries", "versions"
@@ -77,5 +81,5 @@ def same_day_double_doses(doses: DataFrame) -> DataFrame:
     )
 
 
-def _current(doses: DataFrame) -> DataFrame:
-    return dedupe_by_key(with_dose_key(doses), DOSE_KEY, [F.desc("received_at"), F.desc("seq")])
+def _last_deliveries(keyed: DataFrame) -> DataFrame:
+    return dedupe_by_key(keyed, DOSE_KEY, [F.desc("received_at"), F.desc("seq")])

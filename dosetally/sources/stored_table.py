@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from dosetally.operators.joins import broadcast_if_small
+from dosetally.operators.key_filter import SparseJoin
 from dosetally.operators.ranking import dedupe_by_key
 from dosetally.sources.versions import CHANGES, FULL, Version, VersionedFolder
 from dosetally.workspace import checkpoint
@@ -52,10 +52,9 @@ class StoredTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted``, a stored or cached table of key columns.
 
-        While ``wanted`` is small enough to broadcast, the table is filtered where it lies, not shuffled.
+        The table is filtered where it lies. If ``wanted`` is too large to broadcast, the likely matches are shuffled.
         """
-        keys = broadcast_if_small(wanted)
-        return self._read(before, lambda rows: rows.join(keys, wanted.columns, "left_semi").select(rows.columns))
+        return self._read(before, SparseJoin(wanted, wanted.columns).matching)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -104,4 +103,4 @@ class StoredTable:
         rows = changed.where(~F.col(_DELETED).eqNullSafe(True)).select(self.schema.names)
         if stored is None:
             return rows
-        return stored.join(changed.select(self.keys), self.keys, "left_anti").select(rows.columns).union(rows)
+        return SparseJoin(changed.select(self.keys), self.keys).unmatched(stored.select(rows.columns)).union(rows)

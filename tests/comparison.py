@@ -3,11 +3,12 @@
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,6 +58,11 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def input_bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """The bytes that a job's tasks read from files, by the events that Spark recorded."""
+    return stage_metric_total(spark, job, "inputBytes")
+
+
+def stage_metric_total(spark: SparkSession, job: Callable[[], object], metric: str) -> int:
+    """The sum of one of Spark's metrics over all stages that a job ran."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -67,7 +73,14 @@ def input_bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(number) for number in core.statusTracker().getJobIdsForTag(tag)]
     stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+    store, recorded = core.statusStore(), []
+    for stage in stages:
+        with suppress(Py4JJavaError):
+            recorded.append(store.lastStageAttempt(stage))
+    # A long session forgets skipped stages at once. Every stage that ran must still be there.
+    completed = [stage for stage in recorded if stage.status().name() == "COMPLETE"]
+    assert len(completed) == sum(store.job(info.jobId).numCompletedStages() for info in jobs)
+    return sum(getattr(stage, metric)() for stage in recorded)
 
 
 def assert_matches_sql(df: DataFrame, data_dir, statement: str, ordered: bool = False) -> None:
