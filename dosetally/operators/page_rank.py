@@ -7,16 +7,19 @@ equation; if no residual exceeds ``e``, no estimate has a relative error above `
 """
 
 import sys
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.operators.aggregates import grand_total
-from dosetally.operators.joins import as_lookup, fits_broadcast
+from dosetally.operators.joins import as_lookup, checkpoint_measured, fits_broadcast
 from dosetally.workspace import checkpoint_as_table
 
 _STEPS = 8
+_BROADCAST_STEPS = 16 * _STEPS
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS + 1)]
 
 
@@ -32,15 +35,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be at least 0 and below 1")
     transitions = checkpoint_as_table(_transitions(nodes, edges, damping))
     state = nodes.select("node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias(_RESIDUALS[0]))
-    # Every step has one row per node, so one measurement holds for all. Steps too large to broadcast are stored,
-    # as adaptive execution can split a hub's share of a join only if the other side is not an aggregate.
+    # Every broadcast passes through the calling program, so all steps together must stay within the limit. Each has
+    # one row per node, so one measurement holds for all.
     widest = nodes.select("node", *(F.lit(-sys.float_info.max).alias(name) for name in ("estimate", *_RESIDUALS)))
-    hand_on = F.broadcast if fits_broadcast(widest) else as_lookup
+    broadcasts_left = _BROADCAST_STEPS if fits_broadcast(widest, times=_BROADCAST_STEPS) else 0
     largest = 1.0
     while largest > tolerance:
-        for step in range(_STEPS):
-            state = _spread(hand_on(state), transitions, _RESIDUALS[step], _RESIDUALS[step + 1])
-        state, largest = _extrapolate(checkpoint_as_table(state))
+        take_steps = _broadcast_steps if broadcasts_left > 0 else _shuffled_steps
+        broadcasts_left -= _STEPS
+        state, largest = _extrapolate(checkpoint_as_table(take_steps(state, transitions)))
     return state.select("node", (F.col("estimate") / grand_total(state, "estimate")).alias("score"))
 
 
@@ -51,13 +54,33 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     return moves.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share")
 
 
-def _spread(state: DataFrame, transitions: DataFrame, residual: str, name: str) -> DataFrame:
-    """Add ``A`` times a residual. A node's other columns travel on its edge to itself, saving a join."""
-    carried = [f"max(if(node = target, {kept}, null)) AS {kept}" for kept in state.columns[1:]]
+def _broadcast_steps(state: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Add the residuals of the next steps. A node's other columns travel on its edge to itself, saving a join."""
+    for residual, name in pairwise(_RESIDUALS):
+        carried = [F.expr(f"max(if(node = target, {kept}, null)) AS {kept}") for kept in state.columns[1:]]
+        state = _spread(F.broadcast(state), transitions, residual, name, *carried)
+    return state
+
+
+def _shuffled_steps(state: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Add the residuals of the next steps without a broadcast, which the hint keeps Spark from choosing itself.
+
+    Each step is stored, as adaptive execution can split a hub's share of a join only if the other side is not an
+    aggregate.
+    """
+    steps = [checkpoint_measured(state).rows]
+    for residual, name in pairwise(_RESIDUALS):
+        steps.append(checkpoint_measured(_spread(steps[-1].hint("shuffle_hash"), transitions, residual, name)).rows)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps)
+    return stacked.groupBy("node").agg(*[F.max(name).alias(name) for name in stacked.columns[1:]])
+
+
+def _spread(state: DataFrame, transitions: DataFrame, residual: str, name: str, *carried: Column) -> DataFrame:
+    """Each node's ``carried`` aggregates and, as ``name``, its part of ``A`` times a residual."""
     return (
         transitions.join(state, "node")
         .groupBy("target")
-        .agg(*map(F.expr, carried), F.expr(f"sum({residual} * share) AS {name}"))
+        .agg(*carried, F.expr(f"sum({residual} * share) AS {name}"))
         .withColumnRenamed("target", "node")
     )
 

@@ -96,6 +96,17 @@ def test_a_hub_s_edges_are_split_among_tasks(spark, set_conf):
     assert steps and all("skew=true" in plan for plan in steps)
 
 
+def test_scores_that_would_fit_one_broadcast_are_not_broadcast_at_every_step(spark, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, 100_000)
+    moves = {(node, 0): 1 for node in range(1, 100)}
+    edges = spark.range(1, 100).selectExpr("id AS source", "0L AS target", "1 AS weight")
+    with executed_plans(spark) as plans:
+        scores = dict(page_rank(spark.range(100).toDF("node"), edges).collect())
+    steps = [plan for plan in plans if "Join" in plan and "residual" in plan]
+    assert steps and not any("Broadcast" in plan for plan in steps)
+    assert scores == pytest.approx(stationary_shares(range(100), moves), rel=2e-8)
+
+
 def test_hub_scores_are_the_walk_s_long_run_shares(spark, tmp_path):
     folder = write_tables(tmp_path, **awkward_tables())
     records = f"SELECT paciente_id, day, local_codigo FROM ({sql_statements()['dated_doses']}) ORDER BY seq"
